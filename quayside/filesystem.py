@@ -4,6 +4,7 @@ They go through Hadoop, so they work for every path that Spark can read. None re
 """
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified(spark: SparkSession, path: str) -> str:
+    """When a file was last changed, in ISO 8601."""
+    system, location = _open(spark, path)
+    millis = system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(millis / 1000, UTC).isoformat()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, so that it means the same from any working folder."""
     system, location = _open(spark, path)

@@ -12,7 +12,8 @@ Schema = StructType | str
 
 
 def as_struct(schema: Schema) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    """``schema`` as stored data has it, where every field may be null."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
 def quoted(name: str) -> str:
@@ -34,8 +35,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
-    return spark.range(0).select(nulls).limit(0)
+    return literal_frame(spark, [], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

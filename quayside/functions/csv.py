@@ -64,8 +64,11 @@ class CsvFormat:
         last = F.element_at(tokens, -1)
         return last.startswith(self.quote) & ~matches(last, self._quoted_pattern())
 
-    def value(self, token: Column) -> Column:
-        """The text that a token of a well-formed line stands for."""
+    def values(self, tokens: Column) -> Column:
+        """The texts that the tokens of a well-formed line stand for."""
+        return F.transform(tokens, self._value)
+
+    def _value(self, token: Column) -> Column:
         value = F.when(token.isin(*self.null_tokens), None)
         if self.quote:
             inside = token.substr(F.lit(2), F.length(token) - 2)
@@ -88,6 +91,10 @@ class CsvFormat:
         return f"(?: *+(?:{piece}))*+" if self.trim else f"(?:{piece})*+"
 
 
+# The format that reads what escaped_record() writes.
+ESCAPED_FORMAT = CsvFormat(quote=None, escape="\\", null_tokens=(NULL_MARKER,))
+
+
 def quoted_record(schema: StructType) -> Column:
     """A row as CSV in which everything but numbers is quoted. Null is two quotes."""
 

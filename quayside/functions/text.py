@@ -24,9 +24,14 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def drop_suffix(text: Column, suffix: str) -> Column:
+    shortened = F.substring(text, 1, F.length(text) - len(suffix))
+    return F.when(text.endswith(suffix), shortened).otherwise(text)
+
+
 def drop_carriage_return(line: Column) -> Column:
     """Remove one final carriage return, which a CRLF line end leaves behind."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return drop_suffix(line, "\r")
 
 
 def split_fields(line: Column, delimiter: str) -> Column:
@@ -49,6 +54,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def uncompressed_name(path: Column) -> Column:
+    """The base name that a file has once it is unpacked."""
+    return drop_suffix(base_name(path), ".gz")
+
+
 def parent_folder(path: Column) -> Column:
     """What precedes the last slash; empty if the path has none."""
     return F.left(path, F.length(path) - F.length(base_name(path)) - 1)

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import quoted
 from quayside.functions.text import if_matches
 
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -104,12 +105,12 @@ def local_time(utc_time: Column, zone: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone, utc_time)
 
 
-def is_known_zone(spark: SparkSession, zone: Column) -> Column:
-    """Whether ``zone`` is exactly an IANA name that Spark knows. Offsets and ``PST`` are not."""
+def is_known_zone(spark: SparkSession, column_name: str) -> Column:
+    """Whether the column is exactly an IANA name that Spark knows. Offsets and ``PST`` are not."""
     java = spark._jvm.java
     listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
     names = {name for name in listed if not name.startswith("SystemV/")}.union(_FIXED_OFFSET_ZONES)
-    return F.array_contains(F.split(F.lit(",".join(sorted(names))), ","), zone)
+    return F.expr(f"{quoted(column_name)} IN ({', '.join(map(repr, sorted(names)))})")
 
 
 def format_seconds(time: Column) -> Column:

@@ -12,8 +12,15 @@ from quayside.functions.text import if_matches
 
 ROOT = "$"
 
-# The JSON kind that the first letters of a variant's type stand for. All others are numbers.
-_KINDS = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
+# How the SQL types of each kind of JSON value begin.
+_KINDS = {
+    "number": "BIGINT|DECIMAL|DOUBLE",
+    "string": "STRING",
+    "object": "OBJECT",
+    "array": "ARRAY",
+    "boolean": "BOOLEAN",
+    "null": "VOID",
+}
 
 
 def value_at(doc: Column, path: str) -> Column:
@@ -26,11 +33,14 @@ def type_at(doc: Column, path: str = ROOT) -> Column:
     return F.schema_of_variant(value_at(doc, path))
 
 
+def is_kind(value: Column, kind: str) -> Column:
+    return type_at(value).rlike(rf"\A(?:{_KINDS[kind]})")
+
+
 def kind_at(doc: Column, path: str = ROOT) -> Column:
     """object, array, string, number, boolean or null; missing if the path leads nowhere."""
-    kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
-    kind = F.coalesce(F.try_element_at(kinds, type_at(doc, path).substr(1, 3)), F.lit("number"))
-    return F.when(value_at(doc, path).isNull(), "missing").otherwise(kind)
+    value = value_at(doc, path)
+    return F.coalesce(*[F.when(is_kind(value, kind), kind) for kind in _KINDS], F.lit("missing"))
 
 
 def text_at(doc: Column, path: str = ROOT) -> Column:

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from quayside.frames import with_once
 from quayside.functions.variants import elements_at, value_at
+from quayside.session import apply_job_settings
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING_TOKEN})*+)(-?\d[\d.eE+-]*+)'
-_INEXACT_NUMBER = r"\d(?:[\d.]{38}|[\d.]*+[eE])"
+_INEXACT_NUMBER = r"\d[eE]|[\d.]{39}"
 _NUMBER_MARK = r"\\u0000number:"
 
 
 def with_object(rows: DataFrame, text: str, name: str = "doc") -> DataFrame:
     """Add column ``text`` parsed as a variant; null unless it is exactly one JSON object."""
-    _accept_repeated_keys(rows)
+    apply_job_settings(rows.sparkSession)
     source, parsed = F.col(text), F.col("_parsed")
     enclosed = F.concat(F.lit("["), source, F.lit(","), F.hash(source).cast("string"), F.lit("]"))
     opens_object = source.startswith("{") | source.rlike(r"\A\s*\{")
@@ -40,7 +41,7 @@ def with_array(rows: DataFrame, text: str, name: str = "elements") -> DataFrame:
 
     Each element is a variant of its own, so the size limit of variants doesn't limit the array.
     """
-    _accept_repeated_keys(rows)
+    apply_job_settings(rows.sparkSession)
     source, parsed = F.col(text), F.col("_parsed")
     enclosed = F.concat(F.lit("["), source, F.lit(",["), F.hash(source).cast("string"), F.lit("]]"))
     is_one_value = F.get(F.get(parsed, 1), 0).try_cast("bigint") == F.hash(source)
@@ -57,7 +58,9 @@ def flatten(
     Those columns are computed once per parent. Null and empty arrays give no rows.
     """
     parents = rows.select(*keep, elements.alias("_elements"))
-    return parents.select("*", F.posexplode("_elements").alias(index, value)).drop("_elements")
+    # For an inner explode Spark adds a filter on the array, which would compute it twice more.
+    exploded = parents.select("*", F.posexplode_outer("_elements").alias(index, value))
+    return exploded.where(F.col(index).isNotNull()).drop("_elements")
 
 
 def exact_elements(text: Column, doc: Column, path: str) -> Column:
@@ -74,8 +77,3 @@ def exact_json(element: Column) -> Column:
     """JSON text of one of :func:`exact_elements`."""
     text = F.coalesce(F.to_json(element), F.lit("null"))
     return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]+)"', "$1")
-
-
-def _accept_repeated_keys(rows: DataFrame) -> None:
-    """An object that repeats a key is valid JSON; let its last value win instead of losing it."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -1,53 +1,65 @@
 """Splitting nested rows into flat tables linked by generated keys, and joining them back."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from quayside.frames import column, union_all, unique_name
+from quayside.frames import column, quoted, union_all, unique_name
 from quayside.operators.numbering import number_rows
 
-_Leaf = tuple[str, Column, DataType]
-
 # The entry of a key column's metadata that names the table with its list's elements.
 _CHILD_TABLE = "child_table"
 _LONGEST_TABLE_NAME = 120
 
 
-def relationalize(rows: DataFrame, root_name: str) -> dict[str, DataFrame]:
+class Leaf(NamedTuple):
+    """A column of a flat table. For a list, ``expand`` gives the leaves of a named element."""
+
+    name: str
+    value: Column
+    expand: Callable[[str, Column], Iterable["Leaf"]] | None = None
+
+
+def relationalize(
+    rows: DataFrame, root_name: str, leaves: Iterable[Leaf] | None = None
+) -> dict[str, DataFrame]:
     """Split ``rows`` into a root table and one child table per list, at any depth.
 
-    Structs become dotted columns, and maps count as lists of entries. A table that has lists
-    numbers its rows from 1, and that number takes the place of each list. The list's elements go
-    to the table ``<root>_<list>``, with that number as ``id``, their position from 0 as
-    ``index``, and their content as ``<list>.val``. Null and empty lists give no child rows.
+    A table that has lists numbers its rows from 1, and that number takes the place of each list.
+    The list's elements go to the table ``<root>_<list>``, with that number as ``id``, their
+    position from 0 as ``index``, and their content as ``<list>.val``. Null and empty lists give
+    no child rows.
+
+    By default the root's ``leaves`` follow from the schema: structs become dotted columns, and
+    maps count as lists of entries.
     """
-    tables: dict[str, DataFrame] = {}
-    pending = {root_name: rows}
+    if leaves is None:
+        fields = rows.schema
+        leaves = (leaf for f in fields for leaf in _leaves(f.name, column(f.name), f.dataType))
+    tables, names = {}, [root_name]
+    pending = deque([(root_name, rows, list(leaves))])
     while pending:
-        name = next(iter(pending))
-        nested = pending[name]
-        leaves = _uniquely_named(
-            leaf
-            for field in nested.schema
-            for leaf in _leaves(field.name, column(field.name), field.dataType)
-        )
-        if any(isinstance(kind, ArrayType) for _, _, kind in leaves):
+        name, nested, table_leaves = pending.popleft()
+        if any(leaf.expand for leaf in table_leaves):
             nested = number_rows(nested, "_key")
-        key, columns = F.col("_key"), []
-        for path, value, kind in leaves:
-            if isinstance(kind, ArrayType):
-                child = unique_name(_child_name(root_name, path), [*tables, *pending])
-                elements = F.posexplode(value).alias("index", f"{path}.val")
-                pending[child] = nested.select(key.alias("id"), elements)
-                columns.append(key.alias(path, metadata={_CHILD_TABLE: child}))
-            else:
-                columns.append(value.alias(path))
-        tables[name] = nested.select(columns)
-        del pending[name]
+        key, columns = F.col("_key"), {}
+        for leaf in table_leaves:
+            path = unique_name(leaf.name, columns)
+            if leaf.expand is None:
+                columns[path] = leaf.value.alias(path)
+                continue
+            names.append(unique_name(_child_name(root_name, path), names))
+            columns[path] = key.alias(path, metadata={_CHILD_TABLE: names[-1]})
+            elements = nested.select(key.alias("id"), F.posexplode(leaf.value).alias("index", "val"))
+            link = [Leaf("id", F.col("id")), Leaf("index", F.col("index"))]
+            pending.append((names[-1], elements, [*link, *leaf.expand(f"{path}.val", F.col("val"))]))
+        tables[name] = nested.select(*columns.values())
     return tables
 
 
@@ -74,7 +86,7 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(parent_column).cast("string").alias("parent_column"),
             row_id.cast("bigint").alias("id"),
             index.cast("int").alias("index"),
-            F.to_json(F.struct(*map(column, rows.drop(*link).columns))).alias("cells"),
+            F.to_json(F.struct(*map(quoted, rows.drop(*link).columns))).alias("cells"),
         )
 
     return union_all(stacked(name, rows) for name, rows in tables.items())
@@ -103,20 +115,14 @@ def _child_name(root_name: str, path: str) -> str:
     return re.sub(r"\W", "_", f"{root_name}_{path}", flags=re.ASCII)[:_LONGEST_TABLE_NAME]
 
 
-def _leaves(path: str, value: Column, kind: DataType) -> Iterator[_Leaf]:
+def _leaves(path: str, value: Column, kind: DataType) -> Iterator[Leaf]:
     if isinstance(kind, StructType):
         for field in kind:
             yield from _leaves(f"{path}.{field.name}", value[field.name], field.dataType)
     elif isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        yield path, F.map_entries(value), ArrayType(entry)
+        yield from _leaves(path, F.map_entries(value), ArrayType(entry))
+    elif isinstance(kind, ArrayType):
+        yield Leaf(path, value, partial(_leaves, kind=kind.elementType))
     else:
-        yield path, value, kind
-
-
-def _uniquely_named(leaves: Iterable[_Leaf]) -> list[_Leaf]:
-    named: dict[str, _Leaf] = {}
-    for path, value, kind in leaves:
-        path = unique_name(path, named)
-        named[path] = path, value, kind
-    return list(named.values())
+        yield Leaf(path, value)

@@ -1,37 +1,73 @@
 """Finding the shape of JSON documents about which nothing is known beforehand."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import unique_name
 from quayside.functions import variants
-from quayside.functions.variants import ROOT
+from quayside.operators.relationalize import Leaf
 
 # Documents with more paths than this use keys as data, and make no sense as columns.
 MOST_PATHS = 5_000
 
-_DEEPEST_PARSED_NESTING = 1_000
-_VISITED = "array<struct<path:string,kind:string>>"
+_TALLIES = """
+    path string, kind string, value_count bigint, doc_count bigint, first_arrived_at timestamp_ntz
+"""
 
 
-def profile_paths(docs: DataFrame, doc: str = "doc", arrived_at: str = "arrived_at") -> DataFrame:
+def profile_paths(docs: DataFrame, hex_keys: bool = False) -> DataFrame:
     """Count the values and documents at every path and JSON kind, and tell when each first came.
 
-    Paths look like ``$.events[].f``. A document is walked and tallied within its own row, so
-    only the totals per path are shuffled.
+    ``docs`` has valid JSON text in ``line``, and ``arrived_at``. Paths look like
+    ``$.events[].f``; with ``hex_keys``, dots and brackets inside keys can't be taken for steps.
+
+    Spark's expressions can't recurse, so documents are walked in Python, one Arrow batch at a
+    time. Only each batch's totals per path are shuffled.
     """
-    visited = F.col("visited")
-    walked = docs.select(arrived_at, F.sort_array(_walk(F.col(doc))).alias("visited"))
-    values = walked.select("*", F.posexplode(visited).alias("position", "value"))
-    is_first_in_doc = ~F.col("value").eqNullSafe(F.get(visited, F.col("position") - 1))
-    return values.groupBy("value.path", "value.kind").agg(
-        F.count("*").alias("value_count"),
-        F.count_if(is_first_in_doc).alias("doc_count"),
-        F.min(arrived_at).alias("first_arrived_at"),
+
+    def tally_batches(batches):
+        import json
+        from collections import Counter
+
+        import pyarrow as pa
+
+        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+        spell = (lambda key: key.encode(errors="replace").hex()) if hex_keys else str
+
+        def count_values(text):
+            nodes = [("$", json.loads(text, parse_int=float))]
+            for path, value in nodes:
+                if type(value) is dict:
+                    nodes += [(f"{path}.{spell(key)}", member) for key, member in value.items()]
+                elif type(value) is list:
+                    nodes += [(f"{path}[]", element) for element in value]
+            return Counter([(path, type(value)) for path, value in nodes])
+
+        for batch in batches:
+            values, documents, first_seen = Counter(), Counter(), {}
+            for text, arrived_at in zip(*batch.sort_by("arrived_at").to_pydict().values()):
+                found = count_values(text)
+                values.update(found)
+                documents.update(found.keys())
+                first_seen |= {key: arrived_at for key in found if key not in first_seen}
+            yield pa.record_batch(
+                {
+                    "path": pa.array([p.encode(errors="replace") for p, _ in values], pa.string()),
+                    "kind": pa.array([kinds.get(kind, "null") for _, kind in values], pa.string()),
+                    "value_count": pa.array(values.values(), pa.int64()),
+                    "doc_count": pa.array(map(documents.get, values), pa.int64()),
+                    "first_arrived_at": pa.array(map(first_seen.get, values), pa.timestamp("us")),
+                }
+            )
+
+    tallies = docs.select("line", "arrived_at").mapInArrow(tally_batches, _TALLIES)
+    return tallies.groupBy("path", "kind").agg(
+        F.sum("value_count").alias("value_count"),
+        F.sum("doc_count").alias("doc_count"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
     )
 
 
@@ -43,45 +79,38 @@ class Shape:
     members: dict[str, "Shape"] = field(default_factory=dict)
     element: "Shape | None" = None
 
-    def typed(self, value: Column) -> Column:
-        """A variant of this shape as ordinary structs, arrays and scalars.
+    def leaves(self, name: str, value: Column) -> Iterator[Leaf]:
+        """The flat columns and lists that a variant of this shape consists of.
 
-        Where several kinds occur, the result is a struct with one field for each, so that no
-        value is lost. Numbers are kept as their exact text, as no numeric type holds them all.
+        Where several kinds occur, each gets a column of its own, such as ``rv.string`` and
+        ``rv.array``, so that no value is lost. Numbers keep their exact text, because no numeric
+        type holds them all.
         """
-        kinds = sorted(self.kinds - {"null"})
-        if len(kinds) > 1:
-            return F.struct(*[self._as_kind(kind, value).alias(kind) for kind in kinds])
-        return self._as_kind(kinds[0] if kinds else "string", value)
-
-    def typed_members(self, value: Column) -> list[Column]:
-        """One column per key. Keys that differ only in case get numbered names."""
-        columns: dict[str, Column] = {}
-        for key, shape in sorted(self.members.items()):
-            columns[unique_name(key or "_", columns)] = shape.typed(_member(value, key))
-        return [member.alias(name) for name, member in columns.items()]
-
-    def _as_kind(self, kind: str, value: Column) -> Column:
-        if kind == "array":
-            element = self.element or Shape()
-            return F.transform(variants.elements_at(value), lambda item: element.typed(item))
-        if kind == "object" and self.members:
-            return F.struct(*self.typed_members(value))
-        if kind == "boolean":
-            return variants.boolean_at(value)
-        return F.when(variants.kind_at(value) == kind, variants.text_at(value))
-
-
-def discover_shape(docs: DataFrame, doc: str = "doc") -> Shape:
+        kinds = sorted(self.kinds - {"null"}) or ["string"]
+        for kind in kinds:
+            path = name if len(kinds) == 1 else f"{name}.{kind}"
+            if kind == "array":
+                yield Leaf(path, variants.elements_at(value), (self.element or Shape()).leaves)
+            elif kind == "object" and self.members:
+                for key, shape in sorted(self.members.items()):
+                    yield from shape.leaves(f"{path}.{key}", _member(value, key))
+            elif kind == "boolean":
+                yield Leaf(path, variants.boolean_at(value))
+            elif len(kinds) == 1:
+                yield Leaf(path, variants.text_at(value))
+            else:
+                yield Leaf(path, F.when(variants.is_kind(value, kind), variants.text_at(value)))
+
+
+def discover_shape(docs: DataFrame) -> Shape:
     """The shape that covers every value of every document."""
-    values = docs.select(F.inline(_walk(F.col(doc), F.hex)))
-    found = values.distinct().take(MOST_PATHS + 1)
+    found = profile_paths(docs, hex_keys=True).select("path", "kind").take(MOST_PATHS + 1)
     if len(found) > MOST_PATHS:
         raise ValueError(f"The documents have over {MOST_PATHS} paths; flatten them as maps")
     root = Shape()
     for path, kind in found:
         shape = root
-        for step in re.findall(r"\[\]|\.[0-9A-F]*", path):
+        for step in re.findall(r"\[\]|\.[0-9a-f]*", path):
             if step == "[]":
                 shape.element = shape.element or Shape()
                 shape = shape.element
@@ -95,47 +124,3 @@ def _member(value: Column, key: str) -> Column:
     if re.fullmatch(r"\w+", key, re.ASCII):
         return variants.value_at(value, f"$.{key}")
     return F.try_element_at(variants.members_at(value), F.lit(key))
-
-
-def _walk(doc: Column, spell_key: Callable[[Column], Column] = lambda key: key) -> Column:
-    """The path and kind of every value in ``doc``, gathered one level of nesting at a time."""
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(
-            path.alias("path"),
-            value.alias("value"),
-            variants.members_at(value).alias("members"),
-            variants.elements_at(value).alias("elements"),
-        )
-
-    def children(parent: Column) -> Column:
-        members = F.transform(
-            F.map_entries(parent.members),
-            lambda entry: node(F.concat(parent.path, F.lit("."), spell_key(entry.key)), entry.value),
-        )
-        elements = F.transform(
-            parent.elements, lambda item: node(F.concat(parent.path, F.lit("[]")), item)
-        )
-        return F.coalesce(members, elements, F.array())
-
-    def described(found: Column) -> Column:
-        kind = F.when(found.members.isNotNull(), "object").when(found.elements.isNotNull(), "array")
-        kind = kind.otherwise(variants.kind_at(found.value))
-        return F.struct(found.path.alias("path"), kind.alias("kind"))
-
-    def state(level: Column, visited: Column) -> Column:
-        nodes = "path:string,value:variant,members:map<string,variant>,elements:array<variant>"
-        return F.struct(
-            level.cast(f"array<struct<{nodes}>>").alias("level"),
-            visited.cast(_VISITED).alias("visited"),
-        )
-
-    def descend(walk: Column, _: Column) -> Column:
-        below = F.flatten(F.transform(walk.level, children))
-        visited = F.concat(walk.visited, F.transform(walk.level, described))
-        return F.when(F.size(walk.level) > 0, state(below, visited)).otherwise(walk)
-
-    brackets = F.regexp_count(F.to_json(doc), F.lit(r"[\[{]"))
-    enough_levels = F.sequence(F.lit(0), F.least(brackets, F.lit(_DEEPEST_PARSED_NESTING)))
-    start = state(F.array(node(F.lit(ROOT), doc)), F.array())
-    return F.aggregate(enough_levels, start, descend, lambda walk: walk.visited)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import with_once
+from quayside.frames import column, quoted, with_once
 from quayside.functions.csv import CsvFormat
 from quayside.functions.numbers import parse_number
 from quayside.functions.text import drop_carriage_return, field, null_if_empty, split_fields
@@ -22,7 +22,7 @@ class ColumnRule:
     max_length: int | None = None
     parse: Callable[[Column], Column] | None = None
 
-    def faults(self, text: Column, value: Column) -> dict[str, Column]:
+    def faults(self, text: Column) -> dict[str, Column]:
         """The errors that this column can have, each with the condition under which it does."""
         faults = {}
         if self.required:
@@ -30,7 +30,7 @@ class ColumnRule:
         if self.max_length is not None:
             faults["length"] = F.length(text) > self.max_length
         if self.parse is not None:
-            faults["type"] = text.isNotNull() & value.isNull()
+            faults["type"] = text.isNotNull() & column(self.name).isNull()
         return faults
 
 
@@ -53,7 +53,7 @@ def timestamp(name: str, parse: Callable[[Column], Column], required: bool = Fal
 
 
 def table_schema(rules: Iterable[ColumnRule]) -> str:
-    return ", ".join(f"{rule.name} {rule.sql_type}" for rule in rules)
+    return ", ".join(f"{quoted(rule.name)} {rule.sql_type}" for rule in rules)
 
 
 def split_lines(lines: DataFrame, csv_format: CsvFormat, names: Sequence[str]) -> DataFrame:
@@ -62,13 +62,8 @@ def split_lines(lines: DataFrame, csv_format: CsvFormat, names: Sequence[str]) -
     ``error`` is quote for a malformed line, column_count for one with another number of fields,
     and otherwise null. Header lines are not treated specially.
     """
-    tokens = F.col("_tokens")
-    error = F.when(csv_format.is_malformed(tokens), "quote")
-    error = error.when(F.size(tokens) != len(names), "column_count")
-    split = with_once(lines, "_tokens", csv_format.tokens(F.col("line")))
-    written = {name: field(tokens, number) for number, name in enumerate(names, start=1)}
-    values = {name: csv_format.value(F.col(name)) for name in names}
-    return split.withColumns({**written, "error": error}).withColumns(values).drop("_tokens")
+    named = [f"get(_fields, {place}) AS {quoted(name)}" for place, name in enumerate(names)]
+    return _with_csv_fields(lines, csv_format, len(names)).selectExpr("*", *named).drop("_fields")
 
 
 def check_lines(lines: DataFrame, csv_format: CsvFormat, rules: Sequence[ColumnRule]) -> DataFrame:
@@ -77,9 +72,8 @@ def check_lines(lines: DataFrame, csv_format: CsvFormat, rules: Sequence[ColumnR
     ``error`` is as in :func:`split_lines`, or else null, length or type for the first field that
     breaks its rule. ``field_no`` is that field's position from 1.
     """
-    numbered = dict(enumerate(rules, start=1))
-    split = split_lines(lines, csv_format, [_text_name(number) for number in numbered])
-    return _judged(split, numbered, lines.columns)
+    split = _with_csv_fields(lines, csv_format, len(rules))
+    return _judged(split, dict(enumerate(rules, start=1)))
 
 
 def pick_fields(lines: DataFrame, delimiter: str, rules: Mapping[int, ColumnRule]) -> DataFrame:
@@ -87,28 +81,30 @@ def pick_fields(lines: DataFrame, delimiter: str, rules: Mapping[int, ColumnRule
 
     Quotes aren't special, an empty field is null, and a line may have more fields than are picked.
     """
-    fields = F.col("_fields")
-    split = lines.withColumn("_fields", split_fields(drop_carriage_return(F.col("line")), delimiter))
-    texts = {_text_name(number): null_if_empty(field(fields, number)) for number in rules}
-    error = F.when(F.size(fields) < max(rules), "column_count")
-    return _judged(split.withColumns({**texts, "error": error}), rules, lines.columns)
-
-
-def _judged(split: DataFrame, rules: Mapping[int, ColumnRule], keep: Sequence[str]) -> DataFrame:
-    error = F.col("error")
-    values, verdict = {}, F.when(error.isNotNull(), _verdict(error, None))
-    for number, rule in sorted(rules.items()):
-        text = F.col(_text_name(number))
-        values[rule.name] = rule.parse(text) if rule.parse else text
-        for fault, condition in rule.faults(text, F.col(rule.name)).items():
-            verdict = verdict.when(condition, _verdict(F.lit(fault), number))
-    judged = with_once(split.withColumns(values), "_verdict", verdict)
-    return judged.select(*keep, *values, "_verdict.*")
+    written = split_fields(drop_carriage_return(F.col("line")), delimiter)
+    split = with_once(lines, "_fields", F.transform(written, null_if_empty))
+    error = F.when(F.size("_fields") < max(rules), "column_count")
+    return _judged(split.withColumn("error", error), rules)
 
 
-def _text_name(number: int) -> str:
-    return f"_text_{number}"
+def _with_csv_fields(lines: DataFrame, csv_format: CsvFormat, count: int) -> DataFrame:
+    tokens = F.col("_tokens")
+    error = F.when(csv_format.is_malformed(tokens), "quote")
+    error = error.when(F.size(tokens) != count, "column_count")
+    split = with_once(lines, "_tokens", csv_format.tokens(F.col("line")))
+    return split.withColumns({"_fields": csv_format.values(tokens), "error": error}).drop("_tokens")
 
 
-def _verdict(error: Column, field_no: int | None) -> Column:
-    return F.struct(error.alias("error"), F.lit(field_no).cast("int").alias("field_no"))
+def _judged(split: DataFrame, rules: Mapping[int, ColumnRule]) -> DataFrame:
+    fields, error = F.col("_fields"), F.col("error")
+    values, faults = {}, {}
+    for number, rule in sorted(rules.items()):
+        text = field(fields, number)
+        values[rule.name] = rule.parse(text) if rule.parse else text
+        faults |= {f"{kind} {number}": found for kind, found in rule.faults(text).items()}
+    first_fault = F.when(error.isNotNull(), error)
+    for label, found in faults.items():
+        first_fault = first_fault.when(found, label)
+    judged = with_once(split.withColumns(values), "_fault", F.split(first_fault, " "))
+    verdict = {"error": F.get("_fault", 0), "field_no": F.get("_fault", 1).cast("int")}
+    return judged.withColumns(verdict).drop("_fields", "_fault")

@@ -24,11 +24,11 @@ def means(cleaned: DataFrame, *by: str) -> DataFrame:
 def drop_report(entries: DataFrame) -> DataFrame:
     """Per year, how many entries :func:`clean` keeps, and the first reason why it drops others."""
     entries = lower_case_names(entries)
-    all_readable = sum(_numeric_measures().values()).isNotNull()
+    any_unreadable = F.exists(F.array(*_numeric_measures().values()), F.isnull)
     fate = (
         F.when(any_null(entries.columns), "null")
         .when(any_token(MEASURES, MISSING_TOKENS), "sentinel")
-        .when(~all_readable, "unreadable")
+        .when(any_unreadable, "unreadable")
         .otherwise("kept")
     )
     counts = [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.relationalize import relationalize
+from quayside.operators.relationalize import Leaf, relationalize
 from quayside.operators.shapes import discover_shape
 from quayside.plans.devices.telemetry import shred_events
 from quayside.sinks.landing import LandingTable
@@ -34,6 +34,7 @@ def load_and_shred(warehouse: Warehouse, stage: Stage) -> Table:
 
 def write_relational(warehouse: Warehouse, docs: DataFrame, root_name: str) -> dict[str, Table]:
     """Discover the shape of ``docs`` and write them as a root table and linked child tables."""
-    content = discover_shape(docs).typed(F.col("doc")).alias("doc")
-    nested = docs.select("file_name", F.col("line_no").alias("doc_no"), content)
-    return replace_tables(warehouse, relationalize(nested, root_name))
+    place = [Leaf("file_name", F.col("file_name")), Leaf("doc_no", F.col("line_no"))]
+    content = discover_shape(docs).leaves("doc", F.col("doc"))
+    parsed = docs.select("file_name", "line_no", "doc")
+    return replace_tables(warehouse, relationalize(parsed, root_name, [*place, *content]))

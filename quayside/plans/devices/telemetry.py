@@ -49,11 +49,14 @@ def whole_events(docs: DataFrame) -> DataFrame:
     """One row per event, as JSON text that keeps unknown keys and every digit."""
     events = exact_elements(F.col("line"), F.col("doc"), _EVENTS)
     members = variants.members_at(F.col("event"))
-    return (
-        flatten(docs, events, "event_index", "event", *_place(), *_device())
-        .withColumn("value", exact_json(F.col("event")))
-        .withColumn("key_count", F.array_size(F.map_keys(members)))
-        .drop("event")
+    return flatten(docs, events, "event_index", "event", *_place(), *_device()).select(
+        "file_name",
+        "doc_no",
+        "event_index",
+        "device_type",
+        "version",
+        exact_json(F.col("event")).alias("value"),
+        F.array_size(F.map_keys(members)).alias("key_count"),
     )
 
 

@@ -70,7 +70,7 @@ def enrich(logs: DataFrame, ip_locations: DataFrame, *keep: str) -> DataFrame:
     """
     spark = logs.sparkSession
     ranges = ip_locations.select("start_ip_int", "end_ip_int", *_PLACE)
-    ranges = ranges.where(is_known_zone(spark, F.col("timezone")))
+    ranges = ranges.where(is_known_zone(spark, "timezone"))
 
     address = F.when(F.col("datetime_iso8601").isNotNull(), ip_to_int("ip_address"))
     events = with_once(logs, "address", address).where(F.col("address").isNotNull())

@@ -38,6 +38,13 @@ def game_logs_raw_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_view(warehouse)
 
 
+def game_logs_current_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed view as it is replaced when the first feed is retired: the logs with no agent."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.load_raw(warehouse, TableStage(GAME_LOGS.read(spark, folder)))
+    return jobs.publish_view(warehouse, feeds=("address", "neither"))
+
+
 def game_logs_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the table of events with place, local time, weekday and time of day."""
     warehouse = Warehouse.scratch(spark)
@@ -64,6 +71,13 @@ def game_logs_auto_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.typed_landing_table(warehouse).read()
 
 
+def game_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the typed landing table has set aside, each with its place and reason."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.auto_ingest(warehouse, TableStage(GAME_LOGS.stream(spark, folder)))
+    return jobs.typed_landing_table(warehouse).rejects()
+
+
 def game_logs_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched table, with one row per event key, after the logs have streamed in."""
     warehouse, stage = Warehouse.scratch(spark), TableStage(GAME_LOGS.stream(spark, folder))

@@ -52,6 +52,8 @@ WITH {_LOGS}
 SELECT file_name, row_no, agent, ip_address, user_event, user_login, datetime_iso8601 FROM logs
 """
 
+LOGS_WITHOUT_AGENT = f"{TYPED_LOGS} WHERE agent IS NULL"
+
 ENRICHED_EVENTS = f"WITH {_EVENTS} SELECT * FROM enriched"
 
 EVENTS_AFTER_TWO_MERGES = f"""
@@ -73,6 +75,18 @@ WHERE coalesce(length(user_event), 0) <= 25
   AND greatest(length(file_name), length(user_login), length(ip_address)) <= 100
 """
 
+REJECTED_LINES = f"""
+WITH {_LOGS}
+SELECT file_name, row_no AS line_no, staged.arrived_at,
+       CASE WHEN logs.row_no IS NULL THEN 'not a JSON object'
+            WHEN length(file_name) > 100 THEN 'log_file_name is longer than 100'
+            WHEN length(user_event) > 25 THEN 'user_event is longer than 25'
+            WHEN length(user_login) > 100 THEN 'user_login is longer than 100'
+            WHEN length(ip_address) > 100 THEN 'ip_address is longer than 100' END AS error,
+       staged.raw_log AS rejected_text
+FROM game_logs AS staged LEFT JOIN logs USING (file_name, row_no) WHERE error IS NOT NULL
+"""
+
 RAW_WITHOUT_TEST_RECORDS = f"""
 WITH {_LOGS} SELECT file_name, row_no, user_login FROM logs WHERE NOT contains(raw_log, 'fake user')
 """

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.csv import escaped_record
+from quayside.functions.csv import ESCAPED_FORMAT, escaped_record
 from quayside.operators.validation import table_schema
-from quayside.plans.incidents.layout import INCIDENT_COLUMNS, INCIDENT_FORMAT
+from quayside.plans.incidents.layout import EXPORTED_COLUMNS, INCIDENT_COLUMNS, INCIDENT_FORMAT
 from quayside.sinks.exports import export_text
 from quayside.sinks.landing import LandingTable, OnError
 from quayside.sinks.loaders import load_csv
@@ -35,3 +35,9 @@ def unload_incidents(warehouse: Warehouse, table: str = TABLE_NAME) -> str:
     incidents = incident_table(warehouse, table).read()
     lines = incidents.select(escaped_record(incidents.schema))
     return export_text(warehouse.output("exports/incidents"), lines)
+
+
+def restore_incidents(warehouse: Warehouse, export: Stage, table: str = TABLE_NAME) -> DataFrame:
+    """Replace the table with the files of an export, or change nothing if one has a bad line."""
+    target = incident_table(warehouse, table)
+    return load_csv(target, export, ESCAPED_FORMAT, EXPORTED_COLUMNS, truncate=True)

@@ -1,7 +1,9 @@
 """The format of incident files and the columns of the incident table."""
 
+from dataclasses import replace
+
 from quayside.functions.csv import CsvFormat
-from quayside.functions.times import parse_day_first
+from quayside.functions.times import parse_day_first, parse_iso
 from quayside.operators.validation import timestamp, varchar, whole_number
 
 INCIDENT_FORMAT = CsvFormat(escape="\\", trim=True, null_tokens=("", "NULL"), header_lines=1)
@@ -23,3 +25,9 @@ INCIDENT_COLUMNS = (
     varchar("street", 255),
 )
 COLUMN_NAMES = tuple(rule.name for rule in INCIDENT_COLUMNS)
+
+# The same columns as an export has them, with the year first in its times.
+EXPORTED_COLUMNS = tuple(
+    replace(rule, parse=parse_iso) if rule.parse is parse_day_first else rule
+    for rule in INCIDENT_COLUMNS
+)

@@ -13,7 +13,7 @@ from quayside.sinks.landing import LOADED, LoadAborted, OnError
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.inputs import ParquetInput
 from quayside.sources.replay import stage_as_files
-from quayside.sources.stage import LINES, TableStage
+from quayside.sources.stage import LINES, FolderStage, TableStage
 
 INCIDENT_LINES = ParquetInput("incident_lines", LINES, spread_by=("file_name", "line_no"))
 
@@ -80,6 +80,13 @@ def incident_unload_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(export, lineSep="\n").toDF("line")
 
 
+def incident_export_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The incident table of another warehouse, restored from the loaded table's CSV export."""
+    export, warehouse = jobs.unload_incidents(_loaded(spark, folder)), Warehouse.scratch(spark)
+    jobs.restore_incidents(warehouse, FolderStage(spark, export))
+    return jobs.incident_table(warehouse).read()
+
+
 def incident_district_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded offenses, incidents and shootings per district and offense group."""
     return reports.district_counts(jobs.incident_table(_loaded(spark, folder)).read())

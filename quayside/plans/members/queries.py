@@ -1,6 +1,6 @@
 """Legislator jobs over the inputs ``persons``, ``memberships`` and ``organizations`` of a folder."""
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ MEMBERSHIPS = ParquetInput(
     "memberships",
     """person_id string, organization_id string, role string, area_id string,
     on_behalf_of_id string, legislative_period_id string, start_date string, end_date string""",
+    spread_by=("person_id", "area_id", "start_date"),
 )
 ORGANIZATIONS = ParquetInput(
     "organizations", "id string, name string, classification string, type string, seats int"
@@ -99,8 +100,8 @@ def persons_json_inferred_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The folder's datasets, in a catalog database that belongs to that folder alone."""
-    catalog = Catalog.create(spark, f"members_{hashlib.sha256(str(folder).encode()).hexdigest()[:12]}")
+    """The folder's datasets in a new catalog database, so that no one else's names change."""
+    catalog = Catalog.create(spark, f"members_{uuid.uuid4().hex[:12]}")
     for dataset in INPUTS:
         catalog.register(dataset.name, dataset.path(folder))
     return catalog

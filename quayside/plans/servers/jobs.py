@@ -30,8 +30,12 @@ def load_access_logs(
     With ``database``, the rows that it doesn't have yet are then appended to its ``access_log``.
     """
     table, logs = access_log_table(warehouse), stage.named(records.ACCESS_LOG_FILE)
-    lines = records.access_records(logs.lines(table.new_entries(logs)))
-    outcomes = table.load(pass_over_header(lines, records.ACCESS_LOG_HEADER_LINES))
+
+    def read_records(entries: DataFrame) -> DataFrame:
+        lines = records.access_records(logs.lines(entries))
+        return pass_over_header(lines, records.ACCESS_LOG_HEADER_LINES)
+
+    outcomes = table.load_new(logs, read_records)
     if database is not None:
         copy = database.table("access_log", ACCESS_LOG)
         unsent = ChangeStream(table, warehouse.output("positions/access_log"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.history import valid_at
 from quayside.plans.stores import jobs
 from quayside.plans.stores.jobs import CHANGES, KEY, STORE_LOG
 from quayside.sinks.table import Table
@@ -65,6 +66,13 @@ def store_versions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_versions(Warehouse.scratch(spark), STORE_CHANGES.read(spark, folder)).read()
 
 
+def store_history_read(
+    spark: SparkSession, folder: str, moment: datetime = REPORTING_DATE
+) -> DataFrame:
+    """The stores at an instant, filtered from the written history table without a shuffle."""
+    return valid_at(store_versions(spark, folder), moment)
+
+
 def store_state_diff(spark: SparkSession, folder: str, since: datetime = REPORTING_DATE) -> DataFrame:
     """The stores that were added, removed or changed since an instant."""
     return STORE_LOG.differences_since(STORE_CHANGES.read(spark, folder), since).select(

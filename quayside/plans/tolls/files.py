@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import (
-    base_name,
     drop_carriage_return,
     field,
     parent_folder,
     split_fields,
     split_padded,
+    uncompressed_name,
 )
 from quayside.operators.joins import align_by_position
 
@@ -68,8 +68,8 @@ def check_alignment(lines: DataFrame) -> DataFrame:
 def _side_by_side(lines: DataFrame) -> DataFrame:
     path = F.col("file_name")
     placed = lines.withColumn("folder", parent_folder(path))
-    text = drop_carriage_return(F.col("line"))
-    return align_by_position(placed, ["folder", "line_no"], base_name(path), FILE_NAMES, text)
+    side, text = uncompressed_name(path), drop_carriage_return(F.col("line"))
+    return align_by_position(placed, ["folder", "line_no"], side, FILE_NAMES, text)
 
 
 def _first_field(line: Column, delimiter: str) -> Column:

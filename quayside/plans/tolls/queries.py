@@ -10,7 +10,7 @@ from quayside.sources.inputs import ParquetInput
 from quayside.sources.replay import stage_as_files
 from quayside.streaming.topics import MESSAGE_KEY, MESSAGES
 
-TOLL_MESSAGES = ParquetInput("toll_messages", MESSAGES)
+TOLL_MESSAGES = ParquetInput("toll_messages", MESSAGES, spread_by=MESSAGE_KEY)
 
 
 def toll_consolidate(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +30,11 @@ def toll_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.toll_table(_consumed(spark, folder)).read()
 
 
+def toll_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the consumer has set aside, each once, with the field at fault."""
+    return jobs.rejects_table(_consumed(spark, folder)).read()
+
+
 def toll_plaza_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles per plaza, type and hour after all messages have streamed in."""
     warehouse = _consumed(spark, folder)

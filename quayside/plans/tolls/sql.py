@@ -37,10 +37,10 @@ FROM (
 
 _DECODED = r"""
 split AS MATERIALIZED (
-    SELECT DISTINCT partition_id, msg_offset, string_split(try(decode(payload)), ',') AS f
+    SELECT DISTINCT partition_id, msg_offset, payload, string_split(try(decode(payload)), ',') AS f
     FROM toll_messages
 ), decoded AS MATERIALIZED (
-    SELECT partition_id, msg_offset,
+    SELECT partition_id, msg_offset, payload,
            CASE WHEN NOT ends_with(f[1], '0000') AND regexp_full_match(f[1],
                     '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) +(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)'
                     || ' +\d\d? +\d\d:\d\d:[0-5]\d +\d{4}')
@@ -56,7 +56,11 @@ split AS MATERIALIZED (
     FROM split
 )"""
 
-PASSAGES = f"WITH {_DECODED} SELECT * EXCLUDE (error) FROM decoded WHERE error IS NULL"
+PASSAGES = f"WITH {_DECODED} SELECT * EXCLUDE (payload, error) FROM decoded WHERE error IS NULL"
+
+REJECTED_MESSAGES = f"""
+WITH {_DECODED} SELECT partition_id, msg_offset, payload, error FROM decoded WHERE error IS NOT NULL
+"""
 
 HOURLY_COUNTS = f"""
 SELECT toll_plaza_id, vehicle_type, date_trunc('hour', "timestamp") AS hour_start,

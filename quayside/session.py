@@ -16,6 +16,16 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# SQL settings that the jobs rely on. They are applied to any session that leaves them unset.
+JOB_SETTINGS = {
+    # An object that repeats a key is valid JSON: its last value wins, and it isn't lost.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Raw tables are read about once, and shredding their documents costs more than it saves.
+    "spark.sql.variant.writeShredding.enabled": "false",
+    # The JVM only interprets longer methods, which wide projections otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,6 +37,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def apply_job_settings(spark: SparkSession) -> None:
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -67,9 +83,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -10,13 +10,14 @@ Records have the table's columns and these:
 * ``line``, the text to keep if the record is rejected.
 """
 
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import filesystem
-from quayside.frames import column
+from quayside.frames import empty_frame, quoted
 from quayside.operators.joins import lookup_join
 from quayside.session import cached
 from quayside.sinks.table import Table
@@ -34,6 +35,30 @@ _HISTORY = """
     rows_loaded bigint, errors_seen bigint, first_error_line bigint, first_error string
 """
 
+_REJECTED_TEXT = "CASE WHEN error IS NOT NULL THEN line END AS rejected_text"
+_PART = """
+    CASE WHEN error IS NOT NULL THEN 'rejects'
+         WHEN line_no IS NULL OR _in_bad_file THEN 'skipped'
+         ELSE 'rows' END AS part
+"""
+
+# Grouping by the error first leaves only numbers to aggregate over the many good rows.
+_OUTCOMES = f"""
+    WITH per_error AS (
+        SELECT file_name, error, max(arrived_at) AS arrived_at, count(line_no) AS parsed,
+               count_if(part = 'rows') AS loaded, count(error) AS errors,
+               min(line_no) FILTER (WHERE error IS NOT NULL) AS bad_line
+        FROM {{records}} GROUP BY file_name, error
+    )
+    SELECT file_name, max(arrived_at) AS arrived_at,
+           CASE WHEN sum(errors) = 0 THEN '{LOADED}'
+                WHEN sum(loaded) > 0 THEN '{PARTIALLY_LOADED}'
+                ELSE '{LOAD_FAILED}' END AS status,
+           sum(parsed) AS rows_parsed, sum(loaded) AS rows_loaded, sum(errors) AS errors_seen,
+           min(bad_line) AS first_error_line, min_by(error, bad_line) AS first_error
+    FROM per_error GROUP BY file_name
+"""
+
 
 class OnError(StrEnum):
     """What a bad record keeps out of the table."""
@@ -83,6 +108,24 @@ class LandingTable(Table):
         compared = lookup_join(entries, seen, ["file_name"], "left")
         return compared.where(F.col("_loaded").isNull() | is_new).select(entries.columns)
 
+    def load_new(
+        self,
+        stage: Stage,
+        read_records: Callable[[DataFrame], DataFrame],
+        entries: DataFrame | None = None,
+        on_error: OnError = OnError.CONTINUE,
+        tag: str = "",
+    ) -> DataFrame:
+        """Load what ``read_records`` makes of the new entries; if there are none, write nothing.
+
+        An aborting load also judges the files that failed before, because it promises that
+        everything offered is in the table afterwards.
+        """
+        new = self.new_entries(stage, entries, retry_failed=on_error == OnError.ABORT)
+        if self.exists() and new.isEmpty():
+            return empty_frame(self.spark, _HISTORY)
+        return self.load(read_records(new), on_error, tag=tag)
+
     def load(
         self,
         records: DataFrame,
@@ -92,7 +135,7 @@ class LandingTable(Table):
     ) -> DataFrame:
         """Write ``records`` and return the history entries that this load added."""
         if self.has(tag):
-            return self._read_folders([], _HISTORY)
+            return empty_frame(self.spark, _HISTORY)
         with self.writing(Mode.REPLACE if truncate else Mode.APPEND, tag) as folder:
             if on_error == OnError.SKIP_FILE:
                 with cached(records):
@@ -106,40 +149,16 @@ class LandingTable(Table):
 
     def _write_records(self, records: DataFrame, folder: str) -> None:
         """Sort the records into rows, rejects and the rest in a single pass."""
-        is_bad = F.col("error").isNotNull()
-        is_skipped = F.col("line_no").isNull() | F.col("_in_bad_file")
-        columns = {name: F.col(name) for name in ("file_name", "arrived_at")}
-        columns["line_no"] = F.col("line_no").cast("bigint")
-        columns |= {field.name: column(field.name).cast(field.dataType) for field in self.schema}
-        columns["error"] = F.col("error")
-        columns["rejected_text"] = F.when(is_bad, F.col("line"))
-        columns["part"] = F.when(is_bad, "rejects").when(is_skipped, "skipped").otherwise("rows")
-        parts = records.select([value.alias(name) for name, value in columns.items()])
+        kept = dict.fromkeys(["file_name", "line_no", "arrived_at", *self.schema.names, "error"])
+        parts = records.selectExpr(*map(quoted, kept), _REJECTED_TEXT, _PART)
         parts.write.partitionBy("part").parquet(f"{folder}/records")
         for part in ("rows", "rejects"):
             filesystem.make_folder(self.spark, _part_folder(folder, part))
 
     def _write_history(self, folder: str) -> DataFrame:
-        written = self._read_folders([f"{folder}/records"], f"{_LINEAGE}, error string, part string")
-        bad_line = F.when(F.col("error").isNotNull(), F.col("line_no"))
-        # Grouping by the error first leaves only numbers to aggregate over the many good rows.
-        per_error = written.groupBy("file_name", "error").agg(
-            F.max("arrived_at").alias("arrived_at"),
-            F.count("line_no").alias("parsed"),
-            F.count_if(F.col("part") == "rows").alias("loaded"),
-            F.count("error").alias("errors"),
-            F.min(bad_line).alias("bad_line"),
-        )
-        status = F.when(F.sum("errors") == 0, LOADED).when(F.sum("loaded") > 0, PARTIALLY_LOADED)
-        per_error.groupBy("file_name").agg(
-            F.max("arrived_at").alias("arrived_at"),
-            status.otherwise(LOAD_FAILED).alias("status"),
-            F.sum("parsed").alias("rows_parsed"),
-            F.sum("loaded").alias("rows_loaded"),
-            F.sum("errors").alias("errors_seen"),
-            F.min("bad_line").alias("first_error_line"),
-            F.min_by("error", "bad_line").alias("first_error"),
-        ).write.parquet(f"{folder}/history")
+        schema = f"{_LINEAGE}, error string, part string"
+        written = self._read_folders([f"{folder}/records"], schema)
+        self.spark.sql(_OUTCOMES, records=written).write.parquet(f"{folder}/history")
         return self._read_folders([f"{folder}/history"], _HISTORY)
 
     def _loads(self) -> list[str]:

@@ -51,12 +51,13 @@ def pass_over_header(records: DataFrame, header_lines: int) -> DataFrame:
 
 def load_documents(table: LandingTable, stage: Stage, tag: str = "") -> DataFrame:
     """Append the new files' JSON lines, setting bad lines aside. Returns the files' outcomes."""
-    return table.load(document_records(stage.lines(table.new_entries(stage))), tag=tag)
+    return table.load_new(stage, lambda new: document_records(stage.lines(new)), tag=tag)
 
 
 def load_arrays(table: LandingTable, stage: Stage, entries: DataFrame | None = None) -> DataFrame:
     """Append the new files' array elements, setting bad files aside. Returns their outcomes."""
-    return table.load(element_records(stage.files(table.new_entries(stage, entries))))
+    entries = stage.with_empty_files(stage.entries() if entries is None else entries)
+    return table.load_new(stage, lambda new: element_records(stage.files(new)), entries)
 
 
 def load_csv(
@@ -67,12 +68,12 @@ def load_csv(
     truncate: bool = False,
     on_error: OnError = OnError.ABORT,
 ) -> DataFrame:
-    """Load CSV files strictly: the new ones, or after ``truncate`` all. Returns their outcomes.
+    """Load CSV files strictly: the new ones, or after ``truncate`` all. Returns their outcomes."""
 
-    An aborting load also judges the files that earlier loads skipped, as it promises that
-    everything offered is in the table afterwards.
-    """
-    retry_failed = on_error == OnError.ABORT
-    entries = stage.entries() if truncate else table.new_entries(stage, retry_failed=retry_failed)
-    records = check_lines(stage.lines(entries), csv_format, rules)
-    return table.load(pass_over_header(records, csv_format.header_lines), on_error, truncate)
+    def read_records(entries: DataFrame) -> DataFrame:
+        records = check_lines(stage.lines(entries), csv_format, rules)
+        return pass_over_header(records, csv_format.header_lines)
+
+    if truncate:
+        return table.load(read_records(stage.entries()), on_error, truncate=True)
+    return table.load_new(stage, read_records, on_error=on_error)

@@ -82,7 +82,7 @@ class Table(VersionedFolder):
         if self.has(tag):
             return
         if self.schema is not None:
-            rows = rows.select([column(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+            rows = rows.to(self.schema)
         with self.writing(mode, tag) as folder:
             rows.write.parquet(self._rows_folder(folder))
 

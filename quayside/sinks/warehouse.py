@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.frames import Schema
-from quayside.session import scratch_folder
+from quayside.session import apply_job_settings, scratch_folder
 from quayside.sinks.landing import LandingTable
 from quayside.sinks.table import KeyedTable, Table
 from quayside.sinks.versions import VersionedFolder
@@ -20,6 +20,9 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        apply_job_settings(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse below the cluster's shared folder."""

@@ -1,40 +1,37 @@
 """Finding the datasets among staged text files of unknown formats, and naming them for SQL.
 
-Every line is evidence. A first pass lets each line vote for the ways in which it could be split,
-and a second classifies every value. Only the list of datasets and their columns leaves the cluster.
+One pass over all lines finds each file's layout, and a second classifies every value. Only the
+list of datasets and their columns leaves the cluster.
 """
 
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.frames import literal_frame, unique_name
-from quayside.functions import variants
-from quayside.functions.csv import CsvFormat
+from quayside.functions import times, variants
 from quayside.functions.numbers import PLAIN_DECIMAL, parse_number
-from quayside.functions.text import base_name, drop_carriage_return, matches
-from quayside.functions.times import parse_ctime, parse_day_first, parse_iso
+from quayside.functions.text import drop_carriage_return, matches
 from quayside.operators.documents import objects
 from quayside.operators.joins import lookup_join
 from quayside.session import checkpointed
+from quayside.sources.layouts import detect_layouts, split_by_layout
 
-DELIMITERS = (",", "\t", "#", ":", "|", ";")
 MISSING_TOKENS = ("", "NA", "NULL")
 
-# A column gets a type if at least this share of its values fit it.
+# A column gets a type if at least this share of its values are written like that type.
 FITTING_SHARE = 0.9
-# A shorter file says too little about itself, and is read like the files that are named like it.
-FEWEST_TELLING_LINES = 20
 # More datasets or columns than this mean that names hold data, and no catalog would be of use.
 MOST_ENTRIES = 100_000
 
 _LAYOUT = ("pattern", "format", "delimiter", "field_count", "header")
-_COMMA_SEPARATED = CsvFormat(escape="\\", trim=True)
+# Digits with a leading zero are a code, not a number.
 _COUNTING_NUMBER = r"[+-]?(?:0|[1-9]\d{0,17})"
-_ALL_NAMES = rf"[A-Za-z_][\w ]*+(?:[{''.join(DELIMITERS)}][A-Za-z_][\w ]*+)*+"
+_TIMESTAMP = "|".join([times.ISO_TIMESTAMP, times.DAY_FIRST, times.CTIME])
 
 # The kinds of value that each type holds, from the narrowest type on.
 _TYPES = {
@@ -66,218 +63,118 @@ class FoundColumn:
 
     @property
     def misfit_count(self) -> int:
-        """How many values the type reads as null."""
+        """How many values aren't written like the column's type."""
         holds_all = self.data_type in ("string", "variant")
         return 0 if holds_all else self.kinds.total() - self._fitting(self.data_type)
 
+    def typed(self, value: Column) -> Column:
+        text = F.trim(value.cast("string"))
+        if self.data_type == "timestamp_ntz":
+            parsers = times.parse_iso, times.parse_day_first, times.parse_ctime
+            value = F.coalesce(*[parse(text) for parse in parsers])
+        elif self.data_type in ("bigint", "double"):
+            value = parse_number(text, PLAIN_DECIMAL, self.data_type)
+        return value.try_cast(self.data_type).alias(self.name)
+
     def _fitting(self, data_type: str) -> int:
         return sum(self.kinds[kind] for kind in _TYPES[data_type])
 
 
-@dataclass
 class Dataset:
     """Files whose names follow one pattern and whose lines have one layout."""
 
-    name: str
-    layout: Row
-    columns: list[FoundColumn] = field(default_factory=list)
+    def __init__(self, name: str, layout: Row, kinds: Mapping[str, Counter]):
+        self.name = name
+        self.layout = layout
+        self.columns: list[FoundColumn] = []
+        taken = ["file_name", "line_no"]
+        for key, label in self._labels(kinds).items():
+            taken.append(unique_name(label, taken))
+            self.columns.append(FoundColumn(taken[-1], key, kinds[key]))
+
+    def view(self, records: DataFrame) -> DataFrame:
+        """This dataset's part of ``records``, under the discovered columns."""
+        rows, cells = records.where(F.col("dataset") == self.layout.dataset), F.col("cells")
+        if self.layout.format == "json":
+            rows = objects(rows).withColumn("cells", variants.members_at(F.col("doc")))
+            typed = [found.typed(F.try_element_at(cells, F.lit(found.key))) for found in self.columns]
+        else:
+            rows = rows.withColumn("cells", split_by_layout())
+            typed = [found.typed(F.get(cells, int(found.key))) for found in self.columns]
+        return rows.select("file_name", "line_no", *typed)
+
+    def describe(self) -> list[tuple]:
+        layout = self.layout
+        table = self.name, layout.pattern, layout.format, layout.delimiter, bool(layout.header)
+        table += layout.file_count, layout.line_count
+        return [
+            (*table, place, found.name, found.data_type, found.kinds.total(), found.misfit_count)
+            for place, found in enumerate(self.columns, start=1)
+        ]
+
+    def _labels(self, kinds: Mapping[str, Counter]) -> dict[str, str]:
+        layout = self.layout
+        if layout.format == "json":
+            return {key: key or "_" for key in sorted(kinds)}
+        separator = None if layout.format == "padded" else layout.delimiter or "\n"
+        names = layout.header.split(separator) if layout.header else []
+        if len(names) != layout.field_count:
+            names = [f"field_{number + 1}" for number in range(layout.field_count)]
+        return {str(place): name.strip().lower() for place, name in enumerate(names)}
 
 
 def crawl(lines: DataFrame, prefix: str = "crawled_") -> DataFrame:
     """Register a typed view for each dataset in a stage's ``lines``; returns their columns.
 
     No data is copied. A view has ``file_name`` and ``line_no`` before the discovered columns, and
-    reads a value that doesn't fit its column's type as null.
+    reads a value that doesn't fit its column's type as null. Blank lines aren't records.
     """
     lines = lines.withColumn("line", drop_carriage_return(F.col("line"))).where("trim(line) <> ''")
     files = checkpointed(detect_layouts(lines).withColumn("dataset", F.xxhash64(*_LAYOUT)))
-    sizes = F.count("*").alias("file_count"), F.sum("line_count").alias("line_count")
-    datasets: dict[int, Dataset] = {}
-    for layout in _bounded(files.groupBy("dataset", *_LAYOUT).agg(*sizes), "line_count"):
-        words = "_".join(re.findall("[a-z]+", layout.pattern.lower()))
-        name = unique_name(prefix + words, [dataset.name for dataset in datasets.values()])
-        datasets[layout.dataset] = Dataset(name, layout)
-
     placed = lookup_join(lines, files.drop("pattern", "line_count"), ["file_name"])
     records = placed.where(F.col("header").isNull() | (F.col("line_no") != 1))
+
     kinds: dict[int, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
-    for found in _bounded(_value_kinds(records).groupBy("dataset", "key", "kind").count(), "count"):
+    for found in _bounded(_value_kinds(records).groupBy("dataset", "key", "kind").count()):
         kinds[found.dataset][found.key][found.kind] += found["count"] if found.kind else 0
-    for number, dataset in datasets.items():
-        dataset.columns = _columns(dataset.layout, kinds[number])
-        _view(dataset, records.where(F.col("dataset") == number)).createOrReplaceTempView(dataset.name)
-    report = [row for dataset in datasets.values() for row in _describe(dataset)]
-    return literal_frame(lines.sparkSession, report, _REPORT)
-
 
-def detect_layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its name's ``pattern``, ``format``, ``delimiter``, ``field_count`` and ``header``.
-
-    The format is json, delimited, padded or single (one value per line). Among the layouts that
-    most lines agree on, the one with the most fields wins.
-    """
-    line = F.col("line")
-    is_names = matches(line, _ALL_NAMES)
-    first_line = F.when((F.col("line_no") == 1) & is_names, line)
-    ballots = checkpointed(
-        lines.groupBy(
-            "file_name", _votes(line).alias("votes"), is_names.alias("is_names"), first_line.alias("first")
-        )
-        .count()
-        .withColumn("pattern", _name_pattern(F.col("file_name")))
-    )
-    # A first line of names is a header unless many of the other lines look like it.
-    other_name_lines = F.sum(F.when(F.col("is_names"), F.col("count"))) - 1
-    files = ballots.groupBy("file_name", "pattern").agg(
-        F.sum("count").alias("line_count"),
-        F.when(other_name_lines * 2 < F.sum("count"), F.max("first")).alias("header"),
-    )
-    files = files.join(_winners(ballots, "file_name", "own"), "file_name")
-    files = lookup_join(files, _winners(ballots, "pattern", "common"), ["pattern"])
-    is_telling = F.col("line_count") >= FEWEST_TELLING_LINES
-    layout = F.when(is_telling | (F.col("common.format") == "single"), F.col("own"))
-    files = files.withColumn("layout", layout.otherwise(F.col("common")))
-    return files.select("file_name", "pattern", "line_count", "layout.*", "header")
-
-
-def _name_pattern(path: Column) -> Column:
-    """The top folder and the base name, with a star for other folders and for every number."""
-    top_folder = F.when(path.contains("/"), F.concat(F.substring_index(path, "/", 1), F.lit("/**")))
-    return F.regexp_replace(F.concat_ws("/", top_folder, base_name(path)), r"\d+", "*")
-
-
-def _votes(line: Column) -> Column:
-    """The layouts that one line is consistent with."""
-
-    def layout(file_format: str, delimiter: str | None, field_count: Column) -> Column:
-        return F.struct(
-            F.lit(file_format).alias("format"),
-            F.lit(delimiter).cast("string").alias("delimiter"),
-            field_count.cast("int").alias("field_count"),
-        )
-
-    def occurrences(mark: str) -> Column:
-        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(mark)))
-
-    single = layout("single", None, F.lit(1))
-    delimited = [layout("delimited", mark, occurrences(mark) + 1) for mark in DELIMITERS]
-    padded = layout("padded", " ", F.regexp_count(line, F.lit("[^ ]+")))
-    as_json = F.array(layout("json", None, F.lit(None)), single)
-    return F.when(F.ltrim(line).startswith("{"), as_json).otherwise(F.array(*delimited, padded, single))
-
-
-def _winners(ballots: DataFrame, by: str, name: str) -> DataFrame:
-    vote, support = F.col("vote"), F.col("support")
-    tallies = (
-        ballots.select(by, "count", F.explode("votes").alias("vote"))
-        .where(vote.format.isin("json", "single") | (vote.field_count > 1))
-        .groupBy(by, "vote")
-        .agg(F.sum("count").alias("support"))
-    )
-    # Every line votes for "single", so the largest tally is the number of lines.
-    majorities = tallies.withColumn("all", F.max(support).over(Window.partitionBy(by)))
-    merit = F.struct(vote.format == "json", vote.field_count, vote.format != "padded", support, vote)
-    return majorities.where(support * 2 > F.col("all")).groupBy(by).agg(F.max_by(vote, merit).alias(name))
+    sizes = F.count("*").alias("file_count"), F.sum("line_count").alias("line_count")
+    layouts = _bounded(files.groupBy("dataset", *_LAYOUT).agg(*sizes))
+    names, report = [], []
+    for layout in sorted(layouts, key=lambda layout: (-layout.line_count, layout.dataset)):
+        words = re.findall("[a-z]+", layout.pattern.lower())
+        names.append(unique_name(prefix + "_".join(words), names))
+        dataset = Dataset(names[-1], layout, kinds[layout.dataset])
+        dataset.view(records).createOrReplaceTempView(dataset.name)
+        report += dataset.describe()
+    return literal_frame(lines.sparkSession, report, _REPORT)
 
 
 def _value_kinds(records: DataFrame) -> DataFrame:
     """``dataset, key, kind`` for every value; the kind of a missing value is null."""
-    is_json = F.col("format") == "json"
-    texts = records.where(~is_json).select(
-        "dataset", "field_count", F.posexplode(_fields()).alias("key", "text")
-    )
-    texts = texts.where(F.col("key") < F.col("field_count"))
-    from_text = texts.select("dataset", F.col("key").cast("string"), _text_kind(F.col("text")))
-
-    members = objects(records.where(is_json)).select(
-        "dataset", F.explode(variants.members_at(F.col("doc"))).alias("key", "value")
-    )
-    value, kind = F.col("value"), F.col("json_kind")
-    members = members.withColumn("json_kind", variants.kind_at(value))
-    members = members.withColumn("text", F.when(kind.isin("string", "number"), variants.text_at(value)))
-    json_kind = F.when(kind.isin("object", "array", "boolean"), kind).otherwise(_text_kind(F.col("text")))
-    return from_text.union(members.select("dataset", "key", json_kind)).toDF("dataset", "key", "kind")
-
-
-def _fields() -> Column:
-    """The values of a line that isn't JSON, split as its file's layout says."""
-    line, delimiter = F.col("line"), F.col("delimiter")
-    comma_separated = F.transform(_COMMA_SEPARATED.tokens(line), _COMMA_SEPARATED.value)
-    literal_delimiter = F.concat(F.lit("\\"), delimiter)
-    return (
-        F.when(delimiter == ",", comma_separated)
-        .when(F.col("format") == "padded", F.split(F.trim(line), " +"))
-        .when(F.col("format") == "delimited", F.split(line, literal_delimiter))
-        .otherwise(F.array(line))
-    )
-
-
-def _text_kind(text: Column) -> Column:
-    value = F.trim(text)
-    return (
-        F.when(value.isNull() | value.isin(*MISSING_TOKENS), None)
-        .when(matches(value, _COUNTING_NUMBER), "integer")
-        .when(value.contains(".") & matches(value, PLAIN_DECIMAL), "decimal")
-        .when(value.contains(":") & _any_timestamp(value).isNotNull(), "timestamp")
+    is_json, value, text = F.col("format") == "json", F.col("value"), F.col("text")
+    text_kind = (
+        F.when(text.isNull() | text.isin(*MISSING_TOKENS), None)
+        .when(text.contains(":"), F.when(matches(text, _TIMESTAMP), "timestamp").otherwise("text"))
+        .when(~matches(text, PLAIN_DECIMAL), "text")
+        .when(text.contains("."), "decimal")
+        .when(matches(text, _COUNTING_NUMBER), "integer")
         .otherwise("text")
     )
 
+    fields = records.where(~is_json).select("*", F.posexplode(split_by_layout()).alias("key", "value"))
+    fields = fields.where(F.col("key") < F.col("field_count")).withColumn("text", F.trim(value))
+    from_text = fields.select("dataset", F.col("key").cast("string"), text_kind.alias("kind"))
 
-def _any_timestamp(text: Column) -> Column:
-    return F.coalesce(parse_iso(text), parse_day_first(text), parse_ctime(text))
+    members = objects(records.where(is_json)).select("*", F.explode(variants.members_at(F.col("doc"))))
+    members = members.withColumn("text", F.trim(variants.text_at(value)))
+    is_text_or_number = ~variants.type_at(value).substr(1, 3).isin("OBJ", "ARR", "BOO")
+    json_kind = F.when(is_text_or_number, text_kind).otherwise(variants.kind_at(value))
+    return from_text.union(members.select("dataset", "key", json_kind))
 
 
-def _columns(layout: Row, kinds: dict[str, Counter]) -> list[FoundColumn]:
-    if layout.format == "json":
-        labels = {key: key or "_" for key in sorted(kinds)}
-    else:
-        names = re.findall(r"\w[\w ]*" if layout.format != "padded" else r"\w+", layout.header or "")
-        if len(names) != layout.field_count:
-            names = [f"field_{number + 1}" for number in range(layout.field_count)]
-        labels = {str(place): name.strip().lower() for place, name in enumerate(names)}
-    taken = ["file_name", "line_no"]
-    for label in labels.values():
-        taken.append(unique_name(label, taken))
-    return [FoundColumn(name, key, kinds[key]) for name, key in zip(taken[2:], labels)]
-
-
-def _view(dataset: Dataset, records: DataFrame) -> DataFrame:
-    cells = F.col("cells")
-    if dataset.layout.format == "json":
-        rows = objects(records).withColumn("cells", variants.members_at(F.col("doc")))
-        values = [F.try_element_at(cells, F.lit(found.key)) for found in dataset.columns]
-    else:
-        rows = records.withColumn("cells", _fields())
-        values = [F.get(cells, int(found.key)) for found in dataset.columns]
-    typed = [
-        _as_type(value, found.data_type).alias(found.name)
-        for value, found in zip(values, dataset.columns)
-    ]
-    return rows.select("file_name", "line_no", *typed)
-
-
-def _as_type(value: Column, data_type: str) -> Column:
-    text = F.trim(value.cast("string"))
-    if data_type == "timestamp_ntz":
-        return _any_timestamp(text)
-    if data_type in ("bigint", "double"):
-        return parse_number(text, PLAIN_DECIMAL, data_type)
-    return value.try_cast(data_type)
-
-
-def _describe(dataset: Dataset) -> list[tuple]:
-    layout = dataset.layout
-    table = dataset.name, layout.pattern, layout.format, layout.delimiter, layout.header is not None
-    sizes = layout.file_count, layout.line_count
-    return [
-        (*table, *sizes, place, found.name, found.data_type, found.kinds.total(), found.misfit_count)
-        for place, found in enumerate(dataset.columns, start=1)
-    ]
-
-
-def _bounded(summary: DataFrame, size: str) -> list[Row]:
-    """The rows of a summary, largest first."""
-    rows = summary.orderBy(F.desc(size), *summary.columns).take(MOST_ENTRIES + 1)
+def _bounded(summary: DataFrame) -> list[Row]:
+    rows = summary.take(MOST_ENTRIES + 1)
     if len(rows) > MOST_ENTRIES:
         raise ValueError(f"Found over {MOST_ENTRIES} datasets or columns; crawl a narrower stage")
     return rows

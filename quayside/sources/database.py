@@ -1,7 +1,7 @@
 """Tables of a relational database, read and written in parallel over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import IntegralType
 
-from quayside.frames import Schema, as_struct, column, empty_frame
+from quayside.frames import Schema, as_struct, empty_frame
 from quayside.session import cached
 
 # The SQL states by which databases say that a table doesn't exist.
@@ -125,17 +125,20 @@ class DatabaseTable:
                 if staging.count() != rows.count():
                     raise RuntimeError(f"A task wrote its rows twice; {self.name} is unchanged")
                 database.writer(rows.limit(0)).mode("ignore").save(dbtable=self.name)
-                names = ", ".join(map(database.quoted, rows.columns))
-                move = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging.name}"
-                database.execute(*first, move)
+                database.execute(*first, self._insert_from(staging.name, rows.columns))
             finally:
                 database.execute(f"DROP TABLE {staging.name}")
 
+    def _insert_from(self, source: str, names: Sequence[str]) -> str:
+        """The table may spell its columns in another case, and have more of them."""
+        own = self.database.reader().load(dbtable=self.name).columns
+        spelling = {name.lower(): name for name in own}
+        into = ", ".join(self.database.quoted(spelling.get(name.lower(), name)) for name in names)
+        picked = ", ".join(map(self.database.quoted, names))
+        return f"INSERT INTO {self.name} ({into}) SELECT {picked} FROM {source}"
+
     def _declared(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            return rows
-        declared = as_struct(self.schema)
-        return rows.select([column(f.name).cast(f.dataType).alias(f.name) for f in declared])
+        return rows if self.schema is None else rows.to(as_struct(self.schema))
 
     def _ask(self, aggregates: str) -> tuple:
         return self.database.reader().load(query=f"SELECT {aggregates} FROM {self.name}").first()

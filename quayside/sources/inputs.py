@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import filesystem
+from quayside.session import apply_job_settings
 
 # Spark makes no split smaller than 4 MB, but far less compressed text is worth a task to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -40,6 +41,7 @@ class ParquetInput:
         return self._prepared(spark.readStream.schema(self.schema).parquet(pattern), folder)
 
     def _prepared(self, rows: DataFrame, folder: str) -> DataFrame:
+        apply_job_settings(rows.sparkSession)
         return self._spread(rows, folder).withColumnsRenamed(dict(self.rename))
 
     def _spread(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -50,4 +52,4 @@ class ParquetInput:
         size = filesystem.total_bytes(spark, self.path(folder))
         tasks = min(cores, math.ceil(size / _PARSE_TASK_BYTES))
         splits = math.ceil(size / _SMALLEST_SPLIT_BYTES)
-        return rows.repartition(tasks, *self.spread_by) if tasks > splits else rows
+        return rows.repartition(tasks, *self.spread_by) if splits <= 0.75 * tasks else rows

@@ -10,7 +10,7 @@ were loaded before cost nothing. Content comes in three forms:
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import filesystem
-from quayside.frames import empty_frame, union_all
-from quayside.functions.text import base_name
+from quayside.frames import literal_frame
+from quayside.functions.text import drop_suffix, uncompressed_name
 from quayside.functions.times import utc_wall_time
+from quayside.operators.joins import lookup_join
 from quayside.operators.numbering import number_within
 from quayside.session import setting
 
@@ -64,6 +65,10 @@ class Stage(ABC):
     def listing(self) -> DataFrame:
         """``file_name, size_bytes, arrived_at``; one row per file."""
 
+    def with_empty_files(self, entries: DataFrame) -> DataFrame:
+        """``entries`` and, if the stage has no entries for them, all of its empty files."""
+        return entries
+
     def select(
         self,
         prefix: str = "",
@@ -85,8 +90,8 @@ class Stage(ABC):
         return self.where(wanted)
 
     def named(self, *base_names: str) -> Self:
-        """The files that have one of these names, in whichever folder."""
-        return self.where(base_name(F.col("file_name")).isin(*base_names))
+        """The files that have one of these names, in whichever folder, plain or gzipped."""
+        return self.where(uncompressed_name(F.col("file_name")).isin(*base_names))
 
 
 @dataclass(frozen=True)
@@ -132,32 +137,41 @@ class FolderStage(Stage):
     """The files below ``root``, named by their relative path. Arrival is modification time.
 
     Compression follows from the suffix, such as ``.gz``. Like all of Spark's file sources, this
-    passes over files of zero bytes and names that start with a dot or an underscore.
+    passes over names that start with a dot or an underscore.
 
     Files of up to ``small_file_bytes`` are cut into lines as they are read. Larger ones are read
-    in parallel splits, whose line counts then give the line numbers.
+    in parallel splits, whose line counts then give the line numbers. Up to ``files_per_batch``
+    files are opened by name; for more than that, the folder is scanned and the others dropped.
     """
 
     spark: SparkSession
     root: str
-    small_file_bytes: int = 8 << 20
-    files_per_batch: int = 10_000
+    small_file_bytes: int = 4 << 20
+    files_per_batch: int = 50_000
     subfolder: str = ""
     conditions: tuple[Column, ...] = ()
     files_grow = False
 
     def entries(self) -> DataFrame:
-        folder = f"{self.root}/{self.subfolder}"
-        if self.subfolder and not filesystem.exists(self.spark, folder):
-            return self._listed(empty_frame(self.spark, _BINARY_FILES))
-        return self._listed(self._load(self.spark.read.format("binaryFile"), [self.subfolder]))
+        return self._entries_of(self._binary_files())
 
     def arrivals(self) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch)
         # By default a file stream ignores files that are a week older than its newest one.
         reader = reader.option("maxFileAge", "36500d")
-        return self._listed(reader.load(filesystem.literal_path(self.root)))
+        return self._entries_of(reader.load(filesystem.literal_path(self.root)))
+
+    def with_empty_files(self, entries: DataFrame) -> DataFrame:
+        """Spark lists files of zero bytes, but no scan gives a row for them."""
+        files = self._binary_files()
+        uris = literal_frame(self.spark, zip(files.inputFiles()), "uri string")
+        listed = uris.select(self._relative(_decoded(F.col("uri"))))
+        empty = [
+            (f"{self._absolute_root}/{name}", filesystem.modified(self.spark, self._path(name)), 0, "")
+            for (name,) in listed.subtract(files.select(self._relative(files.path))).toLocalIterator()
+        ]
+        return entries.unionByName(self._entries_of(literal_frame(self.spark, empty, _BINARY_FILES)))
 
     def where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
@@ -169,65 +183,84 @@ class FolderStage(Stage):
         return replace(selected, subfolder=max(self.subfolder, folder, key=len))
 
     def lines(self, entries: DataFrame | None = None) -> DataFrame:
-        sizes = self._sizes(entries)
-        small = [name for name, size in sizes.items() if size <= self.small_file_bytes]
-        large = sizes.keys() - small
-        parts = [cut_into_lines(self._texts(small))]
-        if large:
-            parts.append(self._lines_by_split(large))
-        return union_all(parts)
+        entries = self.entries() if entries is None else entries
+        is_small = F.col("size_bytes") <= self.small_file_bytes
+        lines = cut_into_lines(self.where(is_small)._texts(entries))
+        if entries.where(~is_small).isEmpty():
+            return lines
+        reader = self.spark.read.format("text").option("lineSep", "\n")
+        splits = self.where(~is_small)._scan(reader, entries).withColumnRenamed("value", "line")
+        numbered = number_within(splits, "line_no", ["file_name"], "split")
+        return lines.union(numbered.select(lines.columns))
 
     def files(self, entries: DataFrame | None = None) -> DataFrame:
-        if entries is None and not self.conditions:
-            return self._texts([""])
-        return self._texts(self._sizes(entries))
+        return _and_empty(self._texts(entries), entries, "body")
 
     def contents(self, entries: DataFrame | None = None) -> DataFrame:
-        stored = self._load(self.spark.read.format("binaryFile"), self._sizes(entries))
-        return stored.select(*self._lineage(), "content")
+        return _and_empty(self._scan(self.spark.read.format("binaryFile"), entries), entries, "content")
 
     def listing(self) -> DataFrame:
-        return self.entries()
+        return self.with_empty_files(self.entries())
+
+    @property
+    def _absolute_root(self) -> str:
+        return filesystem.absolute_path(self.spark, self.root).rstrip("/")
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _relative(self, location: Column) -> Column:
+        without_scheme_and_host = F.regexp_replace(location, r"\A[^:/]+:(?://[^/]*)?", "")
+        return F.substr(without_scheme_and_host, F.lit(len(self._absolute_root) + 2))
+
+    def _selected(self, rows: DataFrame) -> DataFrame:
+        return reduce(lambda kept, condition: kept.where(condition), self.conditions, rows)
+
+    def _binary_files(self) -> DataFrame:
+        return self._load(self.spark.read.format("binaryFile"), None)
 
-    def _listed(self, binary_files: DataFrame) -> DataFrame:
+    def _entries_of(self, binary_files: DataFrame) -> DataFrame:
         entries = binary_files.select(
             self._relative(F.col("path")).alias("file_name"),
             F.col("length").alias("size_bytes"),
             utc_wall_time(F.col("modificationTime")).alias("arrived_at"),
         )
-        return reduce(lambda rows, condition: rows.where(condition), self.conditions, entries)
-
-    def _sizes(self, entries: DataFrame | None) -> dict[str, int]:
-        """Names and sizes only: the list of files from which Spark plans any scan."""
-        entries = self.entries() if entries is None else entries
-        return dict(entries.select("file_name", "size_bytes").collect())
-
-    def _load(self, reader: DataFrameReader, names: Iterable[str]) -> DataFrame:
-        paths = [filesystem.literal_path(f"{self.root}/{name}") for name in names]
+        return self._selected(entries)
+
+    def _texts(self, entries: DataFrame | None) -> DataFrame:
+        texts = self._scan(self.spark.read.format("text").option("wholetext", True), entries)
+        text = F.col("value")
+        body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+        return texts.withColumn("body", body)
+
+    def _scan(self, reader: DataFrameReader, entries: DataFrame | None) -> DataFrame:
+        """What ``reader`` finds in these files, beside their entry and the start of its split."""
+        if entries is None:
+            return self._selected(self._with_origin(self._load(reader, None)))
+        wanted = self._selected(entries).select("file_name")
+        names = [name for (name,) in wanted.take(self.files_per_batch + 1)]
+        if len(names) > self.files_per_batch:
+            return lookup_join(self._scan(reader, None), wanted, ["file_name"], "left_semi")
+        return self._with_origin(self._load(reader, names))
+
+    def _load(self, reader: DataFrameReader, names: Sequence[str] | None) -> DataFrame:
+        if names is None:
+            is_there = not self.subfolder or filesystem.exists(self.spark, self._path(self.subfolder))
+            names = [self.subfolder] if is_there else []
+        paths = [filesystem.literal_path(self._path(name)) for name in names]
         # Left alone, Spark lists many folders with one task for each of them.
         tasks = max(self.spark.sparkContext.defaultParallelism, 8)
         with setting(self.spark, _LISTING_TASKS, str(tasks)):
             return reader.option("recursiveFileLookup", True).load(paths)
 
-    def _texts(self, names: Iterable[str]) -> DataFrame:
-        texts = self._load(self.spark.read.format("text").option("wholetext", True), names)
-        return texts.select(*self._lineage(), F.col("value").alias("body"))
-
-    def _lines_by_split(self, names: Iterable[str]) -> DataFrame:
-        texts = self._load(self.spark.read.format("text").option("lineSep", "\n"), names)
-        split = F.col("_metadata.file_block_start").alias("split")
-        lines = texts.select(*self._lineage(), split, F.col("value").alias("line"))
-        return number_within(lines, "line_no", ["file_name"], "split").drop("split")
-
-    def _lineage(self) -> tuple[Column, Column]:
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        arrived_at = utc_wall_time(F.col("_metadata.file_modification_time"))
-        return self._relative(path).alias("file_name"), arrived_at.alias("arrived_at")
-
-    def _relative(self, location: Column) -> Column:
-        path = F.regexp_replace(location, r"\A[^:/]+:(?://[^/]*)?", "")
-        root = filesystem.absolute_path(self.spark, self.root).rstrip("/")
-        return F.substr(path, F.lit(len(root) + 2))
+    def _with_origin(self, scanned: DataFrame) -> DataFrame:
+        return scanned.select(
+            "*",
+            self._relative(_decoded(F.col("_metadata.file_path"))).alias("file_name"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            utc_wall_time(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+            F.col("_metadata.file_block_start").alias("split"),
+        )
 
 
 def cut_into_lines(files: DataFrame) -> DataFrame:
@@ -238,6 +271,18 @@ def cut_into_lines(files: DataFrame) -> DataFrame:
 
 
 def lines_of(body: Column) -> Column:
-    """A text's lines as an array, without a byte order mark. A final line feed starts no line."""
-    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?"), 1)
+    """A text's lines as an array. A final line feed ends the last line and starts no other."""
+    return F.when(body != "", F.split(drop_suffix(body, "\n"), "\n"))
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _and_empty(scanned: DataFrame, entries: DataFrame | None, name: str) -> DataFrame:
+    """Column ``name`` of the scanned files, and of the entries that had nothing to scan."""
+    files = scanned.select("file_name", "arrived_at", name)
+    if entries is None:
+        return files
+    nothing = F.lit("").cast(files.schema[name].dataType)
+    return files.union(entries.where("size_bytes = 0").select("file_name", "arrived_at", nothing))

@@ -40,6 +40,7 @@ def land_files(warehouse: Warehouse, stage: Stage, every: str | None = None) ->
     }
 
     def land(entries: DataFrame, tag: str) -> None:
+        entries = stage.with_empty_files(entries)
         if area.exists():
             landed = area.read().select(F.col("source_key").alias("file_name"))
             entries = lookup_join(entries, landed, ["file_name"], "left_anti")

@@ -1,12 +1,30 @@
-"""Comparing a Spark result with a DuckDB result: names, types and rows in any order."""
+"""Building small frames, and comparing results by names, types and rows in any order."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from quayside.frames import as_struct
+
+
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(as_struct(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def frame(rows: Iterable[tuple], schema: str) -> DataFrame:
+    return SparkSession.active().createDataFrame(arrow_table(rows, schema), as_struct(schema))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
@@ -25,8 +43,7 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
-def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
-    actual = result.toArrow()
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -1,21 +1,29 @@
 """One local Spark session for all tests, and an empty warehouse for each."""
 
+import gzip
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from quayside import filesystem
+from quayside.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from quayside.session import build_session
 from quayside.sinks.warehouse import Warehouse
+from quayside.sources.stage import FolderStage
+from tests.odd_inputs import write_inputs
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving shows any result that depends on the session's zone.
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -33,6 +41,69 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> Path:
+    return write_inputs(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["generated", "odd"])
+def input_folder(request, data_dir, odd_folder) -> str:
+    return str(odd_folder if request.param == "odd" else data_dir / "sf0.01")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stage(spark, tmp_path) -> FolderStage:
+    (tmp_path / "stage").mkdir()
+    return FolderStage(spark, str(tmp_path / "stage"))
+
+
+@pytest.fixture
+def put(stage):
+    """Put a file of these lines on the stage, gzipped if its name says so."""
+
+    def put_file(name: str, *lines: str) -> Path:
+        path, content = Path(stage.root, name), "".join(f"{line}\n" for line in lines).encode()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        return path
+
+    return put_file
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Make the job in a block die around its n-th commit: just before it, or just after it."""
+
+    @contextmanager
+    def crashing(commit: int = 1, committed: bool = False):
+        create_marker, calls = filesystem.create_marker, []
+
+        def create_or_die(spark, path):
+            calls.append(path)
+            if committed or len(calls) != commit:
+                create_marker(spark, path)
+            if len(calls) == commit:
+                raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(filesystem, "create_marker", create_or_die)
+            yield
+
+    return crashing
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def join_strategy(request, spark):
+    """Run a test as it is, and again as if no side were small and every repeated key were hot."""
+    settings = {BROADCAST_BYTES_SETTING: "-1", HOT_KEY_ROWS_SETTING: "2"}
+    if request.param == "salted":
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+    yield request.param
+    for key in settings:
+        spark.conf.unset(key)

@@ -23,9 +23,11 @@ from quayside.plans.tolls import sql as tolls_sql
 
 STATED_RESULTS = {
     games.game_logs_raw_load: games_sql.TYPED_LOGS,
+    games.game_logs_current_feed: games_sql.LOGS_WITHOUT_AGENT,
     games.game_logs_enrich: games_sql.ENRICHED_EVENTS,
     games.game_logs_incremental_merge: games_sql.EVENTS_AFTER_TWO_MERGES,
     games.game_logs_auto_ingest: games_sql.TYPED_LANDING,
+    games.game_rejected_lines: games_sql.REJECTED_LINES,
     games.game_raw_purge: games_sql.RAW_WITHOUT_TEST_RECORDS,
     games.game_enriched_purge: games_sql.EVENTS_WITHOUT_TEST_GAMER,
     games.game_session_lengths: games_sql.SESSION_LENGTHS,
@@ -63,6 +65,7 @@ STATED_RESULTS = {
     incidents.incident_row_errors: incidents_sql.ROW_ERRORS,
     incidents.incident_load_history: incidents_sql.LOAD_HISTORY,
     incidents.incident_unload_csv: incidents_sql.UNLOADED_LINES,
+    incidents.incident_export_reload: incidents_sql.LOADED_INCIDENTS,
     incidents.incident_district_counts: incidents_sql.DISTRICT_COUNTS,
     members.member_history_build: members_sql.HISTORY,
     members.member_history_by_organization: members_sql.ORGANIZATION_FOLDERS,
@@ -83,6 +86,7 @@ STATED_RESULTS = {
     tolls.toll_consolidate: tolls_sql.CONSOLIDATED_LINES,
     tolls.toll_alignment_check: tolls_sql.FOLDER_ALIGNMENT,
     tolls.toll_stream_load: tolls_sql.PASSAGES,
+    tolls.toll_rejected_messages: tolls_sql.REJECTED_MESSAGES,
     tolls.toll_plaza_hourly_stream: tolls_sql.HOURLY_COUNTS,
     tolls.toll_messages_publish: tolls_sql.PUBLISHED_MESSAGES,
     servers.access_log_load: servers_sql.ACCESS_LOG,
@@ -96,6 +100,7 @@ STATED_RESULTS = {
     stores.store_update_column: stores_sql.STORES_WITHOUT_MANAGERS,
     stores.store_restore_managers: stores_sql.RESTORED_STORES,
     stores.store_versions: stores_sql.VERSIONS,
+    stores.store_history_read: stores_sql.STORES_AT_REPORTING_DATE,
     stores.store_state_diff: stores_sql.DIFFERENCES,
     stores.store_stream_upsert: stores_sql.CURRENT_STORES,
 }
