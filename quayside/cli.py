@@ -46,7 +46,7 @@ OPTIONS = {
     "changes": {"help": "folder of Parquet files of store changes"},
     "datasets": {"help": "folder that has one subfolder per dataset"},
     "file_format": {"help": "format of the datasets"},
-    "every": {"help": "keep running at an interval such as '5 minutes', instead of catching up once"},
+    "every": {"help": "keep running at an interval such as '5 minutes'; else catch up once"},
     "run_id": {"help": "name of this run, the same for each retry of it"},
     "prefix": {"help": "read only files whose path starts with this"},
     "pattern": {"help": "read only files in whose path this regular expression occurs"},
@@ -276,8 +276,8 @@ def _open(spark: SparkSession, option: str, value):
         case "topic":
             return KafkaTopic(*value.rsplit("/", 1))
         case "database":
-            given = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-            return Database(spark, value, given)
+            given = {key: os.environ.get(name) for key, name in CREDENTIALS.items()}
+            return Database(spark, value, {key: text for key, text in given.items() if text})
     return value
 
 

@@ -5,13 +5,18 @@ second of two documents that share a line. Here the text is parsed inside an arr
 the text's own hash: it was exactly one value if and only if that hash comes second.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import with_once
+from quayside.frames import quoted, with_once
 from quayside.functions.variants import elements_at, value_at
 from quayside.session import apply_job_settings
 
+NOT_AN_OBJECT = "not a JSON object"
+NOT_AN_ARRAY = "not a JSON array"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,11 +29,27 @@ def with_object(rows: DataFrame, text: str, name: str = "doc") -> DataFrame:
     """Add column ``text`` parsed as a variant; null unless it is exactly one JSON object."""
     apply_job_settings(rows.sparkSession)
     source, parsed = F.col(text), F.col("_parsed")
-    enclosed = F.concat(F.lit("["), source, F.lit(","), F.hash(source).cast("string"), F.lit("]"))
-    opens_object = source.startswith("{") | source.rlike(r"\A\s*\{")
-    is_one_value = F.try_variant_get(parsed, "$[1]", "bigint") == F.hash(source)
-    rows = rows.withColumn("_parsed", F.when(opens_object, F.try_parse_json(enclosed)))
-    return with_once(rows, name, F.when(is_one_value, value_at(parsed, "$[0]"))).drop("_parsed")
+    rows = rows.withColumn("_parsed", F.when(_opens_object(source), _parse_enclosed(source)))
+    document = F.when(_held_one_value(parsed, source), value_at(parsed, "$[0]"))
+    return with_once(rows, name, document).drop("_parsed")
+
+
+def with_texts(rows: DataFrame, text: str, keys: Sequence[str], name: str = "doc") -> DataFrame:
+    """Add some top-level ``keys`` of column ``text`` as a struct of strings.
+
+    The struct is null unless the text is exactly one JSON object. A value that isn't a string
+    gives its JSON text. For flat records this takes about half the time of :func:`with_object`.
+    """
+    apply_job_settings(rows.sparkSession)
+    source, parsed = F.col(text), F.col("_parsed")
+    schema = ", ".join(f"{quoted(key)} string" for key in (*keys, "_unreadable"))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unreadable"}
+    # Nothing can follow an object whose first closing brace is the last character of the text.
+    is_flat = F.octet_length(F.substring_index(source, "}", 1)) + 1 == F.octet_length(source)
+    is_one_value = is_flat | _held_one_value(_parse_enclosed(source), source)
+    is_one_object = _opens_object(source) & is_one_value
+    rows = rows.withColumn("_parsed", F.when(is_one_object, F.from_json(source, schema, options)))
+    return with_once(rows, name, F.when(parsed["_unreadable"].isNull(), parsed)).drop("_parsed")
 
 
 def objects(rows: DataFrame, text: str = "line", name: str = "doc") -> DataFrame:
@@ -77,3 +98,16 @@ def exact_json(element: Column) -> Column:
     """JSON text of one of :func:`exact_elements`."""
     text = F.coalesce(F.to_json(element), F.lit("null"))
     return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]+)"', "$1")
+
+
+def _opens_object(text: Column) -> Column:
+    return text.startswith("{") | text.rlike(r"\A\s*\{")
+
+
+def _parse_enclosed(text: Column) -> Column:
+    mark = F.hash(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+
+
+def _held_one_value(enclosed: Column, text: Column) -> Column:
+    return F.try_variant_get(enclosed, "$[1]", "bigint") == F.hash(text)

@@ -13,9 +13,11 @@ BROADCAST_BYTES_SETTING = "spark.quayside.join.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.quayside.join.hotKeyRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_DEFAULT_HOT_KEY_ROWS = 250_000
+_DEFAULT_HOT_KEY_ROWS = 10_000
+_SALTS_PER_TASK = 4
 _MOST_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
+_NESTED = (ArrayType, MapType, StructType, VariantType)
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -28,7 +30,7 @@ def total_bytes(schema: StructType) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("bigint")
     for field in schema:
         value = column(field.name)
-        if isinstance(field.dataType, ArrayType | MapType | StructType | VariantType):
+        if isinstance(field.dataType, _NESTED):
             value = F.to_json(value)
         elif not isinstance(field.dataType, StringType | BinaryType):
             continue
@@ -54,27 +56,32 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over tasks in proportion to its size.
 
-    Only the lookup rows of hot keys are copied. A row's salt is its input partition, which a
-    retried task reproduces. Keys beyond the hottest ones join unsalted, with the same result.
+    Only the lookup rows of hot keys are copied. A row's salt follows from its values and its
+    input partition, so that a retried task reproduces it and equal rows still part. Keys beyond
+    the hottest ones join unsalted, with the same result.
     """
-    share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    share = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    most_salts = _SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     hot_keys = checkpointed(
         rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / share).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > share)
+        .orderBy(F.desc("_rows"))
         .limit(_MOST_SALTED_KEYS)
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_rows")
 
     # Equal keys hash alike only if their types are the same.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salts = F.coalesce("_salts", F.lit(1))
-    left = salted(rows, F.spark_partition_id() % salts)
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / share), F.lit(most_salts)).cast("int")
+    scalars = [column(each.name) for each in rows.schema if not isinstance(each.dataType, _NESTED)]
+    values_hash = F.hash(*keys, *scalars).cast("bigint")
+    left = salted(rows, F.pmod(values_hash + F.spark_partition_id(), salts).cast("int"))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

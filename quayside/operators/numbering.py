@@ -4,19 +4,33 @@ Rows are stamped with their place in their partition and checkpointed, so that e
 and every retry, sees the same stamps. Only the sizes of the partitions are then added up.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
 from quayside.session import checkpointed
 
+# monotonically_increasing_id() counts the rows of a partition from 0 in this many low bits.
+_ROW_IN_PARTITION_BITS = 33
+
+
+def row_in_partition() -> Column:
+    """A row's position from 0 among the rows of its task."""
+    return F.monotonically_increasing_id() % (1 << _ROW_IN_PARTITION_BITS)
+
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
     """Add ``name``, which numbers all rows from 1 in no particular order."""
-    stamped = rows.withColumns({"_all": F.lit(0), "_partition": F.spark_partition_id()})
-    return number_within(stamped, name, ["_all"], "_partition").drop("_all", "_partition")
+    stamps = {"_partition": F.spark_partition_id(), name: row_in_partition()}
+    stamped = checkpointed(rows.withColumns(stamps))
+    sizes = dict(stamped.groupBy("_partition").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_partition")
+    return stamped.withColumn(name, start + F.col(name)).drop("_partition")
 
 
 def number_within(rows: DataFrame, name: str, keys: Sequence[str], block: str) -> DataFrame:

@@ -56,9 +56,10 @@ def relationalize(
                 continue
             names.append(unique_name(_child_name(root_name, path), names))
             columns[path] = key.alias(path, metadata={_CHILD_TABLE: names[-1]})
-            elements = nested.select(key.alias("id"), F.posexplode(leaf.value).alias("index", "val"))
-            link = [Leaf("id", F.col("id")), Leaf("index", F.col("index"))]
-            pending.append((names[-1], elements, [*link, *leaf.expand(f"{path}.val", F.col("val"))]))
+            elements = nested.select(key.alias("id"), F.posexplode(leaf.value))
+            link = [Leaf("id", F.col("id")), Leaf("index", F.col("pos"))]
+            content = leaf.expand(f"{path}.val", F.col("col"))
+            pending.append((names[-1], elements, [*link, *content]))
         tables[name] = nested.select(*columns.values())
     return tables
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import with_once
 from quayside.functions.numbers import parse_decimal
 from quayside.operators.cleaning import any_null, any_token, lower_case_names
 from quayside.operators.inference import MISSING_TOKENS
@@ -13,7 +14,7 @@ MEASURES = ("age", "height", "weight")
 
 def clean(entries: DataFrame) -> DataFrame:
     """The entries without any null or unreadable measure, with the measures as numbers."""
-    return lower_case_names(entries).withColumns(_numeric_measures()).dropna()
+    return _with_numeric_measures(entries).dropna()
 
 
 def means(cleaned: DataFrame, *by: str) -> DataFrame:
@@ -24,7 +25,7 @@ def means(cleaned: DataFrame, *by: str) -> DataFrame:
 def drop_report(entries: DataFrame) -> DataFrame:
     """Per year, how many entries :func:`clean` keeps, and the first reason why it drops others."""
     entries = lower_case_names(entries)
-    any_unreadable = F.exists(F.array(*_numeric_measures().values()), F.isnull)
+    any_unreadable = F.exists(_parsed_measures(), F.isnull)
     fate = (
         F.when(any_null(entries.columns), "null")
         .when(any_token(MEASURES, MISSING_TOKENS), "sentinel")
@@ -43,8 +44,7 @@ def estimate_weights(entries: DataFrame) -> DataFrame:
     """Weights for the entries that have none, from a linear fit on height, age and sex."""
     features = ["height", "age", "is_male"]
     is_male = F.when(F.col("sex") == "M", 1.0).when(F.col("sex") == "F", 0.0)
-    numeric = lower_case_names(entries).withColumns({**_numeric_measures(), "is_male": is_male})
-    usable = numeric.dropna(subset=features)
+    usable = _with_numeric_measures(entries).withColumn("is_male", is_male).dropna(subset=features)
     model = fit_linear(usable, features, "weight")
     estimate = model.estimate() if model else F.lit(None).cast("double")
     return usable.where(F.col("weight").isNull()).select(
@@ -52,5 +52,11 @@ def estimate_weights(entries: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_measures() -> dict[str, Column]:
-    return {name: parse_decimal(F.col(name)) for name in MEASURES}
+def _parsed_measures() -> Column:
+    return F.array(*[parse_decimal(F.col(name)) for name in MEASURES])
+
+
+def _with_numeric_measures(entries: DataFrame) -> DataFrame:
+    parsed = with_once(lower_case_names(entries), "_measures", _parsed_measures())
+    numbers = {name: F.get("_measures", place) for place, name in enumerate(MEASURES)}
+    return parsed.withColumns(numbers).drop("_measures")

@@ -49,9 +49,10 @@ def latest(landed: DataFrame, count: int = 1) -> DataFrame:
 def repeated(landed: DataFrame) -> DataFrame:
     """The transactions stored more than once, and whether their copies disagree."""
     details = F.struct("merchant_id", "amount", "currency", "approved", "type", "timestamp")
+    is_identified = F.col("transaction_id").isNotNull() & F.col("card_id").isNotNull()
     typed = typed_transactions(landed, "file_name")
     copies = typed.groupBy("transaction_id", "card_id").agg(
-        F.count_if(F.col("transaction_id").isNotNull() & F.col("card_id").isNotNull()).alias("copies"),
+        F.count_if(is_identified).alias("copies"),
         F.count_distinct("file_name").alias("files"),
         (F.min(details) != F.max(details)).alias("conflicting"),
     )
@@ -69,7 +70,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 
 def merchant_daily_totals(transactions: DataFrame) -> DataFrame:
-    """Approved purchases and refunds, and the number of declines, per merchant, day and currency."""
+    """Approved purchases and refunds, and the declines, per merchant, day and currency."""
 
     def approved_total(kind: str) -> Column:
         amount = F.when(F.col("approved") & (F.col("type") == kind), F.col("amount"))

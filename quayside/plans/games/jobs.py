@@ -12,15 +12,14 @@ from quayside.plans.games.logs import (
     EVENT_KEY,
     enrich,
     feed_version,
-    log_fields,
     typed_logs,
+    with_log_fields,
 )
 from quayside.sinks.landing import LandingTable
-from quayside.sinks.loaders import RAW_DOCUMENTS, document_records, load_documents
 from quayside.sinks.table import RowCounts, Table
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.writes import merge_unmatched, merge_unseen
-from quayside.sources.stage import Stage
+from quayside.sources.stage import LINES, Stage
 from quayside.streaming.batches import run_batches
 from quayside.streaming.changes import ChangeStream
 
@@ -34,7 +33,8 @@ LONGEST_TEXT = {"log_file_name": 100, "user_event": 25, "user_login": 100, "ip_a
 
 
 def raw_table(warehouse: Warehouse) -> LandingTable:
-    return warehouse.landing("raw/game_logs", RAW_DOCUMENTS)
+    """Every valid document as it was written, so that any later view can be applied to it."""
+    return warehouse.landing("raw/game_logs", LINES)
 
 
 def typed_landing_table(warehouse: Warehouse) -> LandingTable:
@@ -45,9 +45,10 @@ def enriched_table(warehouse: Warehouse) -> Table:
     return warehouse.table("refined/game_events", ENRICHED)
 
 
-def load_raw(warehouse: Warehouse, stage: Stage) -> DataFrame:
+def load_raw(warehouse: Warehouse, stage: Stage, tag: str = "") -> DataFrame:
     """Load the log files that are new, and return the outcome for each."""
-    return load_documents(raw_table(warehouse), stage)
+    table = raw_table(warehouse)
+    return table.load_new(stage, lambda new: with_log_fields(stage.lines(new)), tag=tag)
 
 
 def publish_view(
@@ -65,21 +66,22 @@ def publish_view(
 
 
 def rebuild_enriched(warehouse: Warehouse, raw: DataFrame, ip_locations: DataFrame) -> Table:
-    """Replace the enriched table with the events of the raw documents ``raw``."""
+    """Replace the enriched table with the events of ``raw``: staged lines or the raw table."""
     table = enriched_table(warehouse)
     table.replace(enrich(typed_logs(raw), ip_locations))
     return table
 
 
-def load_and_merge(warehouse: Warehouse, stage: Stage, ip_locations: DataFrame, run_id: str) -> None:
+def load_and_merge(
+    warehouse: Warehouse, stage: Stage, ip_locations: DataFrame, run_id: str
+) -> None:
     """One scheduled run: load the new files, then merge the whole raw table into the enriched one.
 
     Enriching old rows again picks up events whose address has only now got a range. A run that is
     started again with the same ``run_id`` skips the steps that it had finished.
     """
-    raw = raw_table(warehouse)
-    load_documents(raw, stage, tag=run_id)
-    events = enrich(typed_logs(raw.read()), ip_locations)
+    load_raw(warehouse, stage, tag=run_id)
+    events = enrich(typed_logs(raw_table(warehouse).read()), ip_locations)
     merge_unmatched(enriched_table(warehouse), events, EVENT_KEY, tag=run_id)
 
 
@@ -99,7 +101,7 @@ def stream_and_merge(
     """Land log files in the raw table as they arrive, and merge after each landing."""
 
     def land_and_merge(entries: DataFrame, tag: str) -> None:
-        raw_table(warehouse).load(document_records(stage.lines(entries)), tag=tag)
+        raw_table(warehouse).load(with_log_fields(stage.lines(entries)), tag=tag)
         merge_pending(warehouse, ip_locations)
 
     return run_batches(stage.arrivals(), land_and_merge, warehouse.checkpoint("game_logs"), every)
@@ -127,12 +129,11 @@ def purge_gamer(warehouse: Warehouse, gamer_name: str) -> RowCounts:
 
 
 def _typed_records(lines: DataFrame) -> DataFrame:
-    typed = document_records(lines).select(
+    typed = with_log_fields(lines).select(
         "*",
         F.col("file_name").alias("log_file_name"),
         F.col("line_no").alias("log_file_row_id"),
         utc_second(F.col("arrived_at")).alias("load_ltz"),
-        *log_fields(F.col("doc")),
     )
     too_long = [
         F.when(F.length(name) > longest, f"{name} is longer than {longest}")

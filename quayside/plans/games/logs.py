@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from quayside.frames import literal_frame, with_once
 from quayside.functions.addresses import ip_to_int
 from quayside.functions.times import is_known_zone, local_time, parse_iso
-from quayside.functions.variants import text_at
+from quayside.operators.documents import NOT_AN_OBJECT, with_texts
 from quayside.operators.ranges import join_ranges
 
-TEXT_KEYS = ("agent", "ip_address", "user_event", "user_login")
+LOG_KEYS = ("agent", "ip_address", "user_event", "user_login", "datetime_iso8601")
 EVENT_KEY = ("gamer_name", "game_event_utc", "game_event_name")
 ENRICHED = """
     ip_address string, gamer_name string, game_event_name string, game_event_utc timestamp_ntz,
@@ -34,15 +34,22 @@ TIMES_OF_DAY = {
 _PLACE = ("city", "region", "country", "timezone")
 
 
-def typed_logs(raw: DataFrame) -> DataFrame:
-    """Both feeds under one set of columns: the first has ``agent``, the second ``ip_address``."""
-    row_no = F.col("line_no").alias("row_no")
-    return raw.select("file_name", row_no, "arrived_at", *log_fields(F.col("doc")))
+def with_log_fields(lines: DataFrame) -> DataFrame:
+    """Add the typed keys of both feeds to each line, and an ``error`` if it isn't a JSON object."""
+    doc = F.col("doc")
+    return with_texts(lines, "line", LOG_KEYS).withColumns(
+        {
+            **{key: doc[key] for key in LOG_KEYS},
+            "datetime_iso8601": parse_iso(doc["datetime_iso8601"]),
+            "error": F.when(doc.isNull(), NOT_AN_OBJECT),
+        }
+    )
 
 
-def log_fields(doc: Column) -> list[Column]:
-    texts = [text_at(doc, f"$.{key}").alias(key) for key in TEXT_KEYS]
-    return [*texts, parse_iso(text_at(doc, "$.datetime_iso8601")).alias("datetime_iso8601")]
+def typed_logs(lines: DataFrame) -> DataFrame:
+    """The readable lines, typed. The first feed has ``agent``, the second ``ip_address``."""
+    logs = with_log_fields(lines).where(F.col("doc").isNotNull())
+    return logs.select("file_name", F.col("line_no").alias("row_no"), "arrived_at", *LOG_KEYS)
 
 
 def feed_version() -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.addresses import register_address_functions
 from quayside.functions.times import instant
-from quayside.operators.documents import objects
 from quayside.operators.ranges import overlapping_ranges
 from quayside.plans.games import jobs, quality, reports
 from quayside.plans.games.logs import enrich, typed_logs
@@ -48,7 +47,7 @@ def game_logs_current_feed(spark: SparkSession, folder: str) -> DataFrame:
 def game_logs_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the table of events with place, local time, weekday and time of day."""
     warehouse = Warehouse.scratch(spark)
-    raw = objects(GAME_LOGS.read(spark, folder))
+    raw = GAME_LOGS.read(spark, folder)
     return jobs.rebuild_enriched(warehouse, raw, IP_LOCATIONS.read(spark, folder)).read()
 
 
@@ -95,7 +94,7 @@ def game_raw_purge(spark: SparkSession, folder: str, text: str = TEST_GAMER) ->
 
 def game_enriched_purge(spark: SparkSession, folder: str, gamer: str = TEST_GAMER) -> DataFrame:
     """What is left of the enriched table once it is backed up and one gamer is deleted."""
-    warehouse, raw = Warehouse.scratch(spark), objects(GAME_LOGS.read(spark, folder))
+    warehouse, raw = Warehouse.scratch(spark), GAME_LOGS.read(spark, folder)
     table = jobs.rebuild_enriched(warehouse, raw, IP_LOCATIONS.read(spark, folder))
     jobs.purge_gamer(warehouse, gamer)
     return table.read()
@@ -139,7 +138,7 @@ def gamer_address_groups(spark: SparkSession, folder: str) -> DataFrame:
 def game_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per log file across the staged, raw, view and enriched layers."""
     lines, ranges = GAME_LOGS.read(spark, folder), IP_LOCATIONS.read(spark, folder)
-    return quality.layer_counts(lines, typed_logs(objects(lines)), ranges)
+    return quality.layer_counts(lines, typed_logs(lines), ranges)
 
 
 def game_data_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +169,7 @@ def ip_range_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_logs(objects(GAME_LOGS.read(spark, folder)))
+    return typed_logs(GAME_LOGS.read(spark, folder))
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,11 +25,12 @@ def cities(enriched: DataFrame) -> DataFrame:
 
 def rank_times_of_day(enriched: DataFrame) -> DataFrame:
     """Events per time of day, placed from the busiest. The ranking sees ten rows at most."""
-    tallies = enriched.groupBy(F.col("tod_name").alias("time_of_day")).agg(
-        F.count("*").alias("tally")
+    tallies = enriched.groupBy("tod_name").count()
+    entry = F.struct(-F.col("count"), F.col("tod_name").alias("time_of_day"), "count")
+    ranking = tallies.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+    return ranking.select(F.posexplode("ranking")).selectExpr(
+        "col.time_of_day", "col.count AS tally", "pos + 1 AS place"
     )
-    busiest_first = Window.orderBy(F.desc("tally"), "time_of_day")
-    return tallies.withColumn("place", F.row_number().over(busiest_first))
 
 
 def session_lengths(enriched: DataFrame) -> DataFrame:
@@ -58,12 +59,13 @@ def session_lengths_by_time_of_day(enriched: DataFrame) -> DataFrame:
 
 def play_time(logs: DataFrame) -> DataFrame:
     """Each gamer's real sessions: a login whose very next event is a logoff."""
-    events = logs.where(F.col("user_event").isin("login", "logoff")).select(
-        F.col("user_login").alias("gamer_name"),
-        F.col("datetime_iso8601").alias("time"),
-        (F.col("user_event") == "logoff").alias("is_logoff"),
+    counts = F.col("user_event").isin("login", "logoff") & F.col("user_login").isNotNull()
+    timed = with_once(logs, "time", F.when(counts, F.col("datetime_iso8601")))
+    events = (
+        timed.where(F.col("time").isNotNull())
+        .selectExpr("user_login AS gamer_name", "time", "user_event = 'logoff' AS is_logoff")
+        .distinct()
     )
-    events = events.where("gamer_name IS NOT NULL AND time IS NOT NULL").distinct()
     following = {"next_time": "time", "next_is_logoff": "is_logoff"}
     paired = with_next(events, ["gamer_name"], "time", following, tiebreak=["is_logoff"])
     starts_session = ~F.col("is_logoff") & F.col("next_is_logoff")
@@ -79,7 +81,8 @@ def play_time(logs: DataFrame) -> DataFrame:
 def address_groups(logs: DataFrame) -> DataFrame:
     """Groups of accounts that are linked, however indirectly, by playing from one address."""
     uses = with_once(logs, "address", ip_to_int("ip_address"))
-    return linked_groups(uses.withColumnRenamed("user_login", "gamer_name"), "gamer_name", "address")
+    uses = uses.withColumnRenamed("user_login", "gamer_name")
+    return linked_groups(uses, "gamer_name", "address")
 
 
 def daily_gamers(enriched: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ closed AS (
                      AND NOT contains(f[7], '/0000')
                 THEN try_strptime(f[7], '%d/%m/%Y %H:%M') END AS occurred,
            [CASE WHEN f[n] IS NULL THEN if(n IN (1, 2, 3, 7, 8, 9, 10, 11), 'null', NULL)
-                 WHEN length(f[n]) > [15, 10, 255, 255, 10, 2, NULL, NULL, NULL, 20, NULL, 10, 255][n]
+                 WHEN length(f[n])
+                     > [15, 10, 255, 255, 10, 2, NULL, NULL, NULL, 20, NULL, 10, 255][n]
                      THEN 'length'
                  WHEN n = 7 AND occurred IS NULL THEN 'type'
                  WHEN n IN (8, 9, 11) AND NOT regexp_full_match(f[n], '[+-]?\d{{1,38}}') THEN 'type'
@@ -35,7 +36,8 @@ closed AS (
     FROM tokenized
 ), checked AS MATERIALIZED (
     SELECT file_name, line_no, f, occurred,
-           CASE WHEN NOT well_formed THEN 'quote' WHEN len(f) <> 13 THEN 'column_count' END AS shape,
+           CASE WHEN NOT well_formed THEN 'quote'
+                WHEN len(f) <> 13 THEN 'column_count' END AS shape,
            CASE WHEN shape IS NULL
                 THEN [n FOR n IN range(1, 14) IF fault[n] IS NOT NULL][1]::INT END AS field_no,
            coalesce(shape, fault[field_no]) AS error
@@ -84,7 +86,8 @@ WITH files AS MATERIALIZED (
     JOIN (SELECT file_name, min(arrived_at) AS arrival FROM incident_lines GROUP BY ALL)
         USING (file_name)
 ), calls AS (
-    SELECT 1 AS call_no, true AS done, count(*) AS file_count, sum(size) AS added, sum(size) AS total
+    SELECT 1 AS call_no, true AS done, count(*) AS file_count, sum(size) AS added,
+           sum(size) AS total
     FROM files WHERE good AND appended
     UNION ALL
     SELECT 2, true, count(*), sum(size), sum(size) FROM files WHERE good AND reloaded

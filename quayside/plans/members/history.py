@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, salted_join
 
 
 def join_history(persons: DataFrame, memberships: DataFrame, organizations: DataFrame) -> DataFrame:
-    """One row per membership, person and organization that belong together."""
+    """One row per membership, person and organization that belong together.
+
+    Persons grow in number with the memberships, so they are never broadcast.
+    """
     bodies = organizations.selectExpr(
         "id AS organization_id", "name AS org_name", "classification", "type", "seats"
     )
-    seats = lookup_join(memberships, bodies, ["organization_id"]).withColumnRenamed("person_id", "id")
-    return lookup_join(seats, persons, ["id"]).select(
+    seats = lookup_join(memberships, bodies, ["organization_id"])
+    seats = seats.withColumnRenamed("person_id", "id")
+    return salted_join(seats, persons, ["id"]).select(
         *persons.columns, *memberships.drop("person_id").columns, *bodies.columns[1:]
     )
 
@@ -21,7 +25,7 @@ def join_losses(persons: DataFrame, memberships: DataFrame, organizations: DataF
     """The memberships that lack their person, their organization or both."""
     marked = memberships
     for partner, known in (("person", persons), ("organization", organizations)):
-        ids = known.select(F.col("id").alias(f"{partner}_id"), F.lit(True).alias(partner)).distinct()
+        ids = known.selectExpr(f"id AS {partner}_id", f"true AS {partner}").distinct()
         marked = lookup_join(marked, ids, [f"{partner}_id"], "left")
     no_person, no_organization = F.col("person").isNull(), F.col("organization").isNull()
     missing = F.when(~no_organization, "person").when(~no_person, "organization").otherwise("both")

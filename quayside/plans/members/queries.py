@@ -1,4 +1,4 @@
-"""Legislator jobs over the inputs ``persons``, ``memberships`` and ``organizations`` of a folder."""
+"""Legislator jobs over a folder's inputs ``persons``, ``memberships`` and ``organizations``."""
 
 import uuid
 

@@ -31,7 +31,7 @@ def latest_readings(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
 
 
 def summarize_windows(latest: DataFrame) -> DataFrame:
-    """One row per sensor with the statistics of its :func:`latest_readings`, and those as ``kept``."""
+    """Per sensor, the statistics of its :func:`latest_readings`, and those as ``kept``."""
     return latest.groupBy("sensor").agg(
         F.max("line_no").alias("last_line_no"),
         *[statistic.alias(name) for name, statistic in _statistics().items()],

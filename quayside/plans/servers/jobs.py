@@ -50,7 +50,9 @@ def export_visitors(warehouse: Warehouse, stage: Stage) -> DataFrame:
     return visitors
 
 
-def extract_accounts(warehouse: Warehouse, stage: Stage, database: Database | None = None) -> Target:
+def extract_accounts(
+    warehouse: Warehouse, stage: Stage, database: Database | None = None
+) -> Target:
     """Export all hosts' accounts as CSV and load that export as the table ``users``.
 
     Account files are complete lists, so each run replaces the export, the table and the rejects.

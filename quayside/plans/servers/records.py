@@ -11,6 +11,7 @@ from quayside.operators.validation import ColumnRule, pick_fields
 ACCESS_LOG_FILE = "access-log.txt"
 ACCOUNTS_FILE = "accounts.txt"
 ACCESS_LOG_HEADER_LINES = 1
+USER_ID = r"\d{1,18}"
 
 # The fields taken from each kind of file, by their position from 1.
 ACCESS_LOG_FIELDS = {
@@ -21,7 +22,7 @@ ACCESS_LOG_FIELDS = {
 }
 ACCOUNT_FIELDS = {
     1: ColumnRule("user_name", "string"),
-    3: ColumnRule("user_id", "bigint", parse=lambda text: parse_number(text, r"\d{1,18}", "bigint")),
+    3: ColumnRule("user_id", "bigint", parse=lambda text: parse_number(text, USER_ID, "bigint")),
     6: ColumnRule("home_directory", "string"),
 }
 

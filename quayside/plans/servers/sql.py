@@ -25,6 +25,7 @@ USERS = rf"""
 SELECT folder, nullif(f[1], '') AS user_name, TRY_CAST(f[3] AS BIGINT) AS user_id,
        nullif(f[6], '') AS home_directory
 FROM (
-    SELECT folder, string_split(text, ':') AS f FROM {TEXT_LINES_SQL} WHERE file_name = 'accounts.txt'
+    SELECT folder, string_split(text, ':') AS f
+    FROM {TEXT_LINES_SQL} WHERE file_name = 'accounts.txt'
 ) WHERE len(f) >= 6 AND regexp_full_match(f[3], '\d{{0,18}}')
 """

@@ -44,7 +44,7 @@ def store_clone_at_offset(
 
 
 def store_update_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Clear every store's manager, and show the managers of the version before beside the result."""
+    """Clear every store's manager, and show the previous version's managers beside the result."""
     warehouse = Warehouse.scratch(spark)
     table = jobs.rebuild_stores(warehouse, STORE_CHANGES.read(spark, folder))
     return _with_manager_before(table, jobs.update_stores(warehouse, {"s_manager": F.lit(None)}))
@@ -58,7 +58,8 @@ def store_restore_managers(
     table = jobs.rebuild_stores(warehouse, changes)
     damaged = jobs.restore_column(warehouse, STORE_LOG.before(changes, accident), "s_manager")
     restored = F.col("manager_before").isNull() & F.col("s_manager").isNotNull()
-    return _with_manager_before(table, damaged).withColumn("restored", restored).drop("manager_before")
+    compared = _with_manager_before(table, damaged)
+    return compared.withColumn("restored", restored).drop("manager_before")
 
 
 def store_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,9 @@ def store_history_read(
     return valid_at(store_versions(spark, folder), moment)
 
 
-def store_state_diff(spark: SparkSession, folder: str, since: datetime = REPORTING_DATE) -> DataFrame:
+def store_state_diff(
+    spark: SparkSession, folder: str, since: datetime = REPORTING_DATE
+) -> DataFrame:
     """The stores that were added, removed or changed since an instant."""
     return STORE_LOG.differences_since(STORE_CHANGES.read(spark, folder), since).select(
         KEY,

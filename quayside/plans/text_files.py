@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside.sources.inputs import ParquetInput
 
-TEXT_LINES = ParquetInput("text_lines", "folder string, file_name string, line_no bigint, line string")
+TEXT_LINES = ParquetInput(
+    "text_lines", "folder string, file_name string, line_no bigint, line string"
+)
 
 # The same rows in DuckDB SQL, with ``text`` as the line without a final carriage return.
 TEXT_LINES_SQL = r"(SELECT *, regexp_replace(line, '\r$', '') AS text FROM text_lines)"

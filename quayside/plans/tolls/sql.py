@@ -42,7 +42,8 @@ split AS MATERIALIZED (
 ), decoded AS MATERIALIZED (
     SELECT partition_id, msg_offset, payload,
            CASE WHEN NOT ends_with(f[1], '0000') AND regexp_full_match(f[1],
-                    '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) +(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)'
+                    '(Mon|Tue|Wed|Thu|Fri|Sat|Sun)'
+                    || ' +(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)'
                     || ' +\d\d? +\d\d:\d\d:[0-5]\d +\d{4}')
                 THEN try_strptime(regexp_replace(f[1], ' +', ' ', 'g')[5:], '%b %d %H:%M:%S %Y')
            END AS "timestamp",

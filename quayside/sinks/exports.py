@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from quayside.frames import Schema, column
 from quayside.functions.csv import quoted_header, quoted_record
+from quayside.operators.numbering import row_in_partition
 from quayside.sinks.versions import VersionedFolder
 from quayside.sources.files import STANDARD_CSV
 
 _EXPORTED_CSV = {**STANDARD_CSV, "lineSep": "\n"}
 
-# monotonically_increasing_id() counts the rows of a partition from 0 in this many low bits.
-_ROW_IN_PARTITION_BITS = 33
-
 
 def export_csv(
     output: VersionedFolder, rows: DataFrame, delimiter: str = ",", compression: str = "none"
@@ -81,8 +79,7 @@ def export_snapshot(rows: DataFrame, root: str, name: str, taken_at: datetime) -
     folder = taken_at.strftime("%Y/%m/%d/%H/%M/%S")
     records = rows.select(F.lit(folder).alias("folder"), quoted_record(rows.schema).alias("record"))
     if not rows.isEmpty():
-        opens_file = F.monotonically_increasing_id() % (1 << _ROW_IN_PARTITION_BITS) == 0
-        header = F.when(opens_file, quoted_header(rows.schema))
+        header = F.when(row_in_partition() == 0, quoted_header(rows.schema))
         lines = records.hint("rebalance").select(F.concat_ws("\n", header, column("record")))
         writer = lines.write.option("maxRecordsPerFile", 0)
         writer.text(f"{root}/{folder}/{name}.csv", compression="gzip", lineSep="\n")

@@ -172,7 +172,7 @@ class LandingTable(Table):
 
     def _write(self, rows: DataFrame, mode: Mode, tag: str) -> None:
         if mode is not Mode.REWRITE:
-            raise TypeError("New rows enter a landing table through load(), which keeps the history")
+            raise TypeError("New rows enter a landing table through load(), for the history's sake")
         super()._write(rows, mode, tag)
 
     def _rows_folder(self, version_folder: str) -> str:

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.csv import CsvFormat
-from quayside.operators.documents import with_array, with_object
+from quayside.operators.documents import NOT_AN_ARRAY, NOT_AN_OBJECT, with_array, with_object
 from quayside.operators.validation import ColumnRule, check_lines
 from quayside.sinks.landing import LandingTable, OnError
-from quayside.sources.stage import Stage
-
-NOT_AN_OBJECT = "not a JSON object"
-NOT_AN_ARRAY = "not a JSON array"
+from quayside.sources.stage import LINES, Stage
 
 # A raw table keeps the text as it was written beside the parsed document, which is faster to query.
-RAW_DOCUMENTS = "file_name string, line_no bigint, arrived_at timestamp_ntz, line string, doc variant"
+RAW_DOCUMENTS = f"{LINES}, doc variant"
 RAW_ELEMENTS = "file_name string, line_no bigint, arrived_at timestamp_ntz, doc variant"
 
 
@@ -46,12 +43,13 @@ def element_records(files: DataFrame) -> DataFrame:
 def pass_over_header(records: DataFrame, header_lines: int) -> DataFrame:
     """Mark the first lines of every file as not being records, whatever they hold."""
     is_record = ~F.col("line_no").between(1, header_lines)
-    return records.withColumns({name: F.when(is_record, F.col(name)) for name in ("line_no", "error")})
+    cleared = {name: F.when(is_record, F.col(name)) for name in ("line_no", "error")}
+    return records.withColumns(cleared)
 
 
-def load_documents(table: LandingTable, stage: Stage, tag: str = "") -> DataFrame:
+def load_documents(table: LandingTable, stage: Stage) -> DataFrame:
     """Append the new files' JSON lines, setting bad lines aside. Returns the files' outcomes."""
-    return table.load_new(stage, lambda new: document_records(stage.lines(new)), tag=tag)
+    return table.load_new(stage, lambda new: document_records(stage.lines(new)))
 
 
 def load_arrays(table: LandingTable, stage: Stage, entries: DataFrame | None = None) -> DataFrame:

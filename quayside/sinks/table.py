@@ -57,7 +57,7 @@ class Table(VersionedFolder):
     def update(self, values: Mapping[str, Column], where: Column | None = None) -> None:
         """Set columns in all rows, or in those for which ``where`` is true."""
         chosen = F.lit(True) if where is None else where
-        changed = {name: F.when(chosen, new).otherwise(column(name)) for name, new in values.items()}
+        changed = {key: F.when(chosen, new).otherwise(column(key)) for key, new in values.items()}
         self.rewrite(self.read().withColumns(changed))
 
     def delete(self, where: Column) -> RowCounts:
@@ -86,9 +86,6 @@ class Table(VersionedFolder):
         with self.writing(mode, tag) as folder:
             rows.write.parquet(self._rows_folder(folder))
 
-    def _rows_folder(self, version_folder: str) -> str:
-        return version_folder
-
     def _read_folders(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
         if schema is None:
             return self.spark.read.parquet(*map(filesystem.literal_path, folders))

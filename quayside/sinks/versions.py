@@ -84,6 +84,15 @@ class VersionedFolder:
         """Where the newest write is; for output that is only ever replaced, that is all of it."""
         return self.folder(self.live_versions()[-1])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows are no part of the content any more, for a retention policy.
+
+        Past reads need them, and so does a change stream that hasn't consumed them yet.
+        """
+        live = set(self.live_versions())
+        old = (each for each in self.versions() if each not in live and each.mode is not Mode.NOTE)
+        return [self._rows_folder(self.folder(version)) for version in old]
+
     @contextmanager
     def writing(self, mode: Mode = Mode.REPLACE, tag: str = "") -> Iterator[str]:
         """Yield a new folder, which becomes the next version if the block ends without error."""
@@ -98,3 +107,6 @@ class VersionedFolder:
         """Record ``tag`` without changing the content."""
         with self.writing(Mode.NOTE, tag):
             pass
+
+    def _rows_folder(self, version_folder: str) -> str:
+        return version_folder

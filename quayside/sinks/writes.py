@@ -45,7 +45,9 @@ def bulk_load(target: Target, rows: DataFrame, if_exists: IfExists) -> LoadRepor
     return LoadReport("LOADED", before, after, after - kept)
 
 
-def replace_tables(store: Warehouse | Database, frames: Mapping[str, DataFrame]) -> dict[str, Target]:
+def replace_tables(
+    store: Warehouse | Database, frames: Mapping[str, DataFrame]
+) -> dict[str, Target]:
     """Write each frame as the table of its name."""
     tables = {name: store.table(name, rows.schema) for name, rows in frames.items()}
     for name, table in tables.items():

@@ -39,7 +39,8 @@ class Catalog:
             if catalog.getTable(full_name).tableType != "EXTERNAL":
                 raise ValueError(f"{full_name} owns its data and is not replaced")
             self.spark.sql(f"DROP TABLE {full_name}")
-        catalog.createTable(full_name, filesystem.qualified(self.spark, path), file_format, **options)
+        location = filesystem.qualified(self.spark, path)
+        catalog.createTable(full_name, location, file_format, **options)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._full_name(name))

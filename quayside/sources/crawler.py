@@ -97,7 +97,7 @@ class Dataset:
         rows, cells = records.where(F.col("dataset") == self.layout.dataset), F.col("cells")
         if self.layout.format == "json":
             rows = objects(rows).withColumn("cells", variants.members_at(F.col("doc")))
-            typed = [found.typed(F.try_element_at(cells, F.lit(found.key))) for found in self.columns]
+            typed = [each.typed(F.try_element_at(cells, F.lit(each.key))) for each in self.columns]
         else:
             rows = rows.withColumn("cells", split_by_layout())
             typed = [found.typed(F.get(cells, int(found.key))) for found in self.columns]
@@ -162,11 +162,13 @@ def _value_kinds(records: DataFrame) -> DataFrame:
         .otherwise("text")
     )
 
-    fields = records.where(~is_json).select("*", F.posexplode(split_by_layout()).alias("key", "value"))
+    each_field = F.posexplode(split_by_layout()).alias("key", "value")
+    fields = records.where(~is_json).select("dataset", "field_count", each_field)
     fields = fields.where(F.col("key") < F.col("field_count")).withColumn("text", F.trim(value))
     from_text = fields.select("dataset", F.col("key").cast("string"), text_kind.alias("kind"))
 
-    members = objects(records.where(is_json)).select("*", F.explode(variants.members_at(F.col("doc"))))
+    each_member = F.explode(variants.members_at(F.col("doc"))).alias("key", "value")
+    members = objects(records.where(is_json)).select("dataset", each_member)
     members = members.withColumn("text", F.trim(variants.text_at(value)))
     is_text_or_number = ~variants.type_at(value).substr(1, 3).isin("OBJ", "ARR", "BOO")
     json_kind = F.when(is_text_or_number, text_kind).otherwise(variants.kind_at(value))

@@ -104,7 +104,7 @@ class DatabaseTable:
             return self._declared(whole)
         quoted = self.database.quoted(split_by)
         lowest, highest = self._ask(f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest")
-        ranges = {"lowerBound": lowest or 0, "upperBound": highest or 0, "partitionColumn": split_by}
+        ranges = {"partitionColumn": quoted, "lowerBound": lowest or 0, "upperBound": highest or 0}
         return self._declared(reader.load(numPartitions=self.database.connections, **ranges))
 
     def append(self, rows: DataFrame) -> None:

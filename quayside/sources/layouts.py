@@ -85,7 +85,8 @@ def _votes(line: Column) -> Column:
     single = layout("single", None, F.lit(1))
     delimited = [layout("delimited", mark, field_count(mark)) for mark in DELIMITERS]
     padded = layout("padded", " ", F.regexp_count(line, F.lit("[^ ]+")))
-    as_json = F.when(F.ltrim(line).startswith("{"), F.array(layout("json", None, F.lit(None)), single))
+    json = layout("json", None, F.lit(None))
+    as_json = F.when(F.ltrim(line).startswith("{"), F.array(json, single))
     return as_json.otherwise(F.array(*delimited, padded, single))
 
 
@@ -99,6 +100,7 @@ def _winners(ballots: DataFrame, by: str, name: str) -> DataFrame:
     )
     # Every line votes for "single", so the largest tally is the number of lines.
     tallies = tallies.withColumn("voters", F.max(support).over(Window.partitionBy(by)))
-    merit = F.struct(vote.format == "json", vote.field_count, vote.format != "padded", support, vote)
+    is_json, is_padded = vote.format == "json", vote.format == "padded"
+    merit = F.struct(is_json, vote.field_count, ~is_padded, support, vote)
     majorities = tallies.where(support * 2 > F.col("voters"))
     return majorities.groupBy(by).agg(F.max_by(vote, merit).alias(name))

@@ -4,40 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import base_name, parent_folder
-from quayside.sources.stage import BYTE_ORDER_MARK, FolderStage, Stage, TableStage, lines_of
+from quayside.operators.joins import lookup_join
+from quayside.session import checkpointed
+from quayside.sources.stage import BYTE_ORDER_MARK, FolderStage, Stage, TableStage, cut_into_lines
 
 _PIECE_BITS = 16
+_PIECE = ["file_name", "piece_no"]
 
 
 def stage_as_files(lines: DataFrame, folder: str, compression: str = "none") -> Stage:
-    """Write ``lines`` as text files below the new ``folder``, and return the stage that reads them.
+    """Write ``lines`` as text files below the new ``folder``, and return a stage that reads them.
 
-    A long file is written as pieces of at most 65,536 consecutive lines, so that no file has to
-    pass through one task. What a text file can't hold is taken from ``lines`` when the stage is
-    read: the original names, line numbers and arrival times, and any line that itself has a line
-    feed or a byte order mark.
+    A long file is written as pieces of at most 65,536 lines, so that no file has to pass through
+    one task. The stage gives each line its original file name, number and arrival time.
+
+    A text file can't hold gaps in its numbering, several arrival times, or a line that has a line
+    feed or a byte order mark. The stage reads such pieces from ``lines`` instead.
     """
-    name, line = F.col("file_name"), F.col("line")
-    readable_name = F.regexp_replace(F.right(base_name(name), F.lit(64)), r"[^\w.-]", "_")
-    piece = F.concat_ws("-", readable_name, F.md5(name), F.shiftright("line_no", _PIECE_BITS))
-    unwritable = line.contains("\n") | line.startswith(BYTE_ORDER_MARK)
-    pieces = lines.withColumn("piece", piece)
-
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = pieces.repartition(tasks, "piece").sortWithinPartitions("piece", "line_no")
-    texts = in_order.select("piece", F.when(unwritable, "").otherwise(line))
-    texts.write.partitionBy("piece").text(folder, compression=compression, lineSep="\n")
-
-    origin = F.struct("line_no", "arrived_at", F.when(unwritable, line).alias("line"))
-    index = pieces.groupBy(F.concat(F.lit("piece="), "piece").alias("piece"), "file_name").agg(
-        F.sort_array(F.collect_list(origin)).alias("origin")
-    )
+    pieces = lines.withColumn("piece_no", F.shiftright("line_no", _PIECE_BITS))
+    index = checkpointed(_index(pieces))
+    writable = index.where("is_plain")
+
+    named = lookup_join(pieces, writable.select(*_PIECE, "piece"), _PIECE)
+    # Creating a file is slow however small it is, so even a few lines are shared among all cores.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    in_order = named.repartition(tasks, "piece").sortWithinPartitions("piece", "line_no")
+    in_order.select("piece", "line").write.partitionBy("piece").text(folder, compression, "\n")
+
     written = FolderStage(lines.sparkSession, folder).files()
-    written = written.select(parent_folder(name).alias("piece"), "body")
-    # The files look small while they are compressed; a merge join keeps them from being broadcast.
-    indexed = written.repartition(tasks, "piece").join(index.hint("merge"), "piece")
-    paired = indexed.withColumn("text", lines_of(F.col("body"))).select(
-        "file_name", F.inline(F.arrays_zip("origin", "text"))
+    piece = F.substring_index(parent_folder(F.col("file_name")), "=", -1).alias("piece")
+    files = lookup_join(written.select(piece, "body"), writable, ["piece"])
+    replayed = cut_into_lines(files, F.col("first_line_no"))
+
+    unwritten = index.where("NOT is_plain").select(_PIECE)
+    if not unwritten.isEmpty():
+        rest = lookup_join(pieces, unwritten, _PIECE, "left_semi")
+        replayed = replayed.union(rest.select(replayed.columns))
+    # Spark packs the few large files into a few tasks and gives many tasks only tiny files.
+    return TableStage(replayed.repartition("file_name", "line_no"))
+
+
+def _index(pieces: DataFrame) -> DataFrame:
+    """One row per piece: where it starts, whether a text file can hold it, and that file's name."""
+    line, lines = F.col("line"), F.count("*")
+    has_no_gaps = F.max("line_no") - F.min("line_no") + 1 == lines
+    arrived_together = F.count("arrived_at").isin(0, lines) & F.equal_null(
+        F.min("arrived_at"), F.max("arrived_at")
+    )
+    has_plain_lines = ~F.bool_or(line.contains("\n") | line.startswith(BYTE_ORDER_MARK))
+    readable_name = F.regexp_replace(base_name(F.col("file_name")).substr(1, 64), r"[^\w.-]", "_")
+    return pieces.groupBy(_PIECE).agg(
+        F.min("line_no").alias("first_line_no"),
+        F.min("arrived_at").alias("arrived_at"),
+        (has_no_gaps & arrived_together & has_plain_lines).alias("is_plain"),
+        F.concat_ws("-", F.md5("file_name"), "piece_no", readable_name).alias("piece"),
     )
-    restored = F.coalesce("origin.line", "text").alias("line")
-    return TableStage(paired.select("file_name", "origin.line_no", "origin.arrived_at", restored))

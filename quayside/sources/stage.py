@@ -164,14 +164,14 @@ class FolderStage(Stage):
 
     def with_empty_files(self, entries: DataFrame) -> DataFrame:
         """Spark lists files of zero bytes, but no scan gives a row for them."""
-        files = self._binary_files()
+        files, root = self._binary_files(), self._absolute_root
         uris = literal_frame(self.spark, zip(files.inputFiles()), "uri string")
         listed = uris.select(self._relative(_decoded(F.col("uri"))))
         empty = [
-            (f"{self._absolute_root}/{name}", filesystem.modified(self.spark, self._path(name)), 0, "")
-            for (name,) in listed.subtract(files.select(self._relative(files.path))).toLocalIterator()
+            (f"{root}/{name}", filesystem.modified(self.spark, self._path(name)), 0, "")
+            for (name,) in listed.subtract(files.select(self._relative(files.path))).collect()
         ]
-        return entries.unionByName(self._entries_of(literal_frame(self.spark, empty, _BINARY_FILES)))
+        return entries.union(self._entries_of(literal_frame(self.spark, empty, _BINARY_FILES)))
 
     def where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
@@ -197,7 +197,8 @@ class FolderStage(Stage):
         return _and_empty(self._texts(entries), entries, "body")
 
     def contents(self, entries: DataFrame | None = None) -> DataFrame:
-        return _and_empty(self._scan(self.spark.read.format("binaryFile"), entries), entries, "content")
+        stored = self._scan(self.spark.read.format("binaryFile"), entries)
+        return _and_empty(stored, entries, "content")
 
     def listing(self) -> DataFrame:
         return self.with_empty_files(self.entries())
@@ -245,7 +246,8 @@ class FolderStage(Stage):
 
     def _load(self, reader: DataFrameReader, names: Sequence[str] | None) -> DataFrame:
         if names is None:
-            is_there = not self.subfolder or filesystem.exists(self.spark, self._path(self.subfolder))
+            folder = self._path(self.subfolder)
+            is_there = not self.subfolder or filesystem.exists(self.spark, folder)
             names = [self.subfolder] if is_there else []
         paths = [filesystem.literal_path(self._path(name)) for name in names]
         # Left alone, Spark lists many folders with one task for each of them.
@@ -263,16 +265,12 @@ class FolderStage(Stage):
         )
 
 
-def cut_into_lines(files: DataFrame) -> DataFrame:
-    """Turn whole files into numbered lines."""
-    lines = files.select("*", F.posexplode(lines_of(F.col("body"))).alias("position", "line"))
-    line_no = (F.col("position") + 1).cast("bigint").alias("line_no")
-    return lines.select("file_name", line_no, "arrived_at", "line")
-
-
-def lines_of(body: Column) -> Column:
-    """A text's lines as an array. A final line feed ends the last line and starts no other."""
-    return F.when(body != "", F.split(drop_suffix(body, "\n"), "\n"))
+def cut_into_lines(files: DataFrame, first_line_no: Column | int = 1) -> DataFrame:
+    """Turn whole files into numbered lines. A final line feed starts no further line."""
+    texts = F.split(drop_suffix(F.col("body"), "\n"), "\n")
+    lines = files.select("*", F.posexplode(texts).alias("position", "line"))
+    line_no = F.col("position").cast("bigint") + first_line_no
+    return lines.select("file_name", line_no.alias("line_no"), "arrived_at", "line")
 
 
 def _decoded(uri: Column) -> Column:

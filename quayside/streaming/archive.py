@@ -12,7 +12,9 @@ from quayside.sinks.warehouse import Warehouse
 from quayside.sources.stage import Stage
 from quayside.streaming.batches import run_batches
 
-LANDED_FILES = "source_key string, landed_key string, size_bytes bigint, sha256 string, content binary"
+LANDED_FILES = """
+    source_key string, landed_key string, size_bytes bigint, sha256 string, content binary
+"""
 
 
 def landing_area(warehouse: Warehouse) -> Table:

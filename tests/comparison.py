@@ -45,7 +45,8 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    for found, stated in zip(actual.schema, expected.schema):
+        assert _type_name(found.type) == _type_name(stated.type), found.name
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

@@ -6,9 +6,9 @@ All of it is made up for the tests, the card numbers, accounts and corrupted lin
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quayside.plans.athletes.queries import ATHLETE_EVENTS
@@ -87,7 +87,7 @@ def game_logs() -> list[tuple]:
         *("10.9.0.1", "10.9.1.1", "10.9.2.1", "10.9.3.1", "255.255.255.255", "0.0.0.0"),
         *("10.0.0.256", "10.0.0", " 10.0.0.1", "10.0.0.1\n", "::1", "", None, 5),
     ]
-    logins = ["Ann", "ann ", "", None, 42, True, 10**25, "é" * 100, "😀" * 101, "fake user", "￿"]
+    logins = ["Ann", "ann ", "", None, 42, True, 10**25, "é" * 100, "😀" * 101, "fake user", "\uffff"]
     lines = [
         *[log_line(time=time, event=("login", "logoff")[n % 2]) for n, time in enumerate(times)],
         *[log_line(f"chain{n // 2}", ip=address) for n, address in enumerate(addresses)],
@@ -164,7 +164,7 @@ def card_files() -> list[tuple]:
         "card_lower.json": json.dumps([card_element(currency="€")], ensure_ascii=False),
         "folder/": "[1]",
     }
-    rows = [(name, (EARLY, CUTOFF, LATE)[n % 3], body) for n, (name, body) in enumerate(bodies.items())]
+    rows = list(zip(bodies, cycle([EARLY, CUTOFF, LATE]), bodies.values()))
     return [*rows, rows[0], ("CARD_kept.json", datetime(2024, 3, 25), json.dumps(elements[-8:]))]
 
 
@@ -183,7 +183,8 @@ def device_docs() -> list[tuple]:
         *('{"events":[]}', '{"events":null}', '{"events":{"1":{"f":1}}}', '{"Events":[{}]}', "{}"),
         *('{"events":[{"f":1}', "[]", ""),
     ]
-    names = ["server/2.6/2024/03/a.json", "server/2.61/2024/03/a.json", "server/2.6/2024/03/a.json.tmp"]
+    names = [f"server/{version}/2024/03/a.json" for version in ("2.6", "2.61")]
+    names.append(f"{names[0]}.tmp")
     rows = [(names[0], 2 * n + 5, (EARLY, LATE)[n % 2], doc) for n, doc in enumerate(docs)]
     return [*rows, *[(name, 1, CUTOFF, docs[1]) for name in names[1:]]]
 
@@ -195,7 +196,8 @@ def incident_line(**fields: str) -> str:
 
 
 def incident_lines() -> list[tuple]:
-    texts = ['"a, ""b"" \\"', ' " padded " ', r"a\, b\\", '12" nail', '""', '"NULL"', "NULL", r"\ x\  "]
+    texts = ['"a, ""b"" \\"', ' " padded " ', '""', '"NULL"']
+    texts += [r"a\, b\\", '12" nail', "NULL", r"\ x\  "]
     good = [
         *[incident_line(f4=text, f13=text) for text in texts],
         incident_line(f13="ends with \\"),
@@ -230,7 +232,8 @@ def persons() -> list[tuple]:
 
     phone = {"type": "phone", "value": "555-0100"}
     twice = person("p1", [phone, None, phone, {"type": None, "value": None}])
-    return [twice, twice, person("p2", None, [{"url": None}]), person("p3", []), person("p4", [phone])]
+    others = person("p2", None, [{"url": None}]), person("p3", []), person("p4", [phone])
+    return [twice, twice, *others]
 
 
 def organizations() -> list[tuple]:
@@ -268,7 +271,7 @@ def text_lines() -> list[tuple]:
     files = {
         "toll/a/vehicle-data.csv": ["1,t,9,véhicule,2", '2,,9," van\r', "", "4,t"],
         "toll/a/tollplaza-data.tsv": ["1\tt\t9\tcar\t2\t4008\tG4\r", "2\t\t\t\t\t\ta,b", ""],
-        "toll/a/payment-data.txt": [f"   1 {payment}", f"2 {payment}", "", f" 5 {payment}\r\r", " "],
+        "toll/a/payment-data.txt": [f"  1 {payment}", f"2 {payment}", "", f" 5 {payment}\r\r", " "],
         "toll/b/payment-data.txt": ["1"],
         "/vehicle-data.csv": ["1,a\\,b\nc,d"],
         "web/a/access-log.txt": [

@@ -60,7 +60,7 @@ def split_with_spark(lines: list[str], form: CsvFormat) -> list:
 )
 def test_every_short_line_splits_as_the_rules_say(form):
     alphabet = [form.delimiter, form.quote or '"', form.escape or "\\", " ", "a"]
-    lines = ["".join(line) for size in range(7) for line in itertools.product(alphabet, repeat=size)]
+    lines = ["".join(line) for n in range(7) for line in itertools.product(alphabet, repeat=n)]
     lines += ["NULL, NULL ,\\NULL,NULLS", "a\r,b\r\r", "é\\😀,\\\r", "\\\\N,\\\\NN"]
     for line, fields in zip(lines, split_with_spark(lines, form), strict=True):
         assert fields == split_slowly(line, form), repr(line)
@@ -68,7 +68,8 @@ def test_every_short_line_splits_as_the_rules_say(form):
 
 def test_very_long_fields_do_not_overflow_the_stack():
     lines = ['"' + 'a""' * 100_000 + '",b', "a\\, " * 100_000 + "b"]
-    assert split_with_spark(lines, INCIDENT_FORMAT) == [['a"' * 100_000, "b"], ["a, " * 100_000 + "b"]]
+    expected = [['a"' * 100_000, "b"], ["a, " * 100_000 + "b"]]
+    assert split_with_spark(lines, INCIDENT_FORMAT) == expected
 
 
 def test_a_format_needs_distinct_single_characters():

@@ -18,7 +18,8 @@ from tests.comparison import frame, rows_of, run_sql
 
 def test_daily_gamers_are_close_to_the_exact_counts(spark, input_folder):
     estimated = rows_of(games.daily_gamers_approx(spark, input_folder))
-    for found, exact in zip(estimated, rows_of(run_sql(input_folder, EXACT_DAILY_GAMERS)), strict=True):
+    counted = rows_of(run_sql(input_folder, EXACT_DAILY_GAMERS))
+    for found, exact in zip(estimated, counted, strict=True):
         assert found[:3] == exact[:3]
         assert abs(found[3] - exact[3]) <= max(2, 0.05 * exact[3])
 
@@ -67,7 +68,8 @@ def test_linear_fit_equals_least_squares_and_predicts_held_out_rows():
     model = fit_linear(rows.where("n < 300"), ["x", "y"], "target")
     exact = np.linalg.lstsq(np.c_[np.ones(300), features[:300]], target[:300])[0]
     assert [model.intercept, *model.slopes.values()] == pytest.approx(exact, rel=1e-6)
-    assert rows.where("n >= 300").agg(F.avg(F.abs(model.estimate() - rows.target))).first()[0] < 0.12
+    mean_error = F.avg(F.abs(model.estimate() - rows.target))
+    assert rows.where("n >= 300").agg(mean_error).first()[0] < 0.12
 
 
 def test_linear_fit_copes_with_a_constant_feature_and_with_no_rows():

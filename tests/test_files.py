@@ -18,7 +18,8 @@ NOON = datetime(2024, 4, 8, 12)
 
 
 def test_every_snapshot_file_starts_with_the_header(spark, tmp_path):
-    rows = spark.range(60_000).selectExpr("id", "concat('a \"b\",\\n', sha2(string(id), 512)) AS note")
+    note = "concat('a \"b\",\\n', sha2(string(id), 512)) AS note"
+    rows = spark.range(60_000).selectExpr("id", note)
     exports.export_snapshot(rows, str(tmp_path), "notes", NOON)
     files = list(tmp_path.glob("2024/04/08/12/00/00/notes.csv/*.gz"))
     assert len(files) > 1
@@ -68,13 +69,15 @@ def test_csv_columns_get_the_narrowest_type_that_loses_nothing(spark, put):
     types = ["bigint", "decimal(38,0)", "string", "double", "string", "string"]
     assert [kind for _, kind in typed.dtypes] == types
     assert_same_rows(
-        typed, [(1, Decimal("9" * 19), "9" * 39, 1.0, "NaN", None), (None, 1, "1", 2.5, "a,b", None)]
+        typed,
+        [(1, Decimal("9" * 19), "9" * 39, 1.0, "NaN", None), (None, 1, "1", 2.5, "a,b", None)],
     )
 
 
 def test_json_keeps_rare_and_unexpected_fields_and_gains_missing_ones(spark, put):
     path = put("t.json", *['{"tags":[]}'] * 2_000, '{"tags":[{}],"n":1,"surprise":"2024-01-01"}')
-    rows = read_json_inferred(spark, str(path), "absent string, tags array<struct<a:string>>, n int")
+    expected = "absent string, tags array<struct<a:string>>, n int"
+    rows = read_json_inferred(spark, str(path), expected)
     assert rows.columns == ["absent", "tags", "n", "surprise"]
     assert_same_rows(rows.distinct(), [(None, (), None, None), (None, ((None,),), 1, "2024-01-01")])
 

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from quayside.functions import text, times, variants
 from quayside.functions.addresses import register_address_functions
 from quayside.functions.numbers import bucket_label, parse_decimal
-from quayside.operators.documents import exact_elements, exact_json, with_array, with_object
+from quayside.operators.documents import (
+    exact_elements,
+    exact_json,
+    with_array,
+    with_object,
+    with_texts,
+)
 from tests.comparison import frame
 
 
@@ -48,15 +55,19 @@ def test_times_in_a_daylight_saving_gap_of_the_session_stay_as_they_are():
     gap = datetime(2024, 3, 10, 2, 30)
     assert_gives(times.parse_iso, {"2024-03-10T02:30:00Z": gap, "2024-03-10T02:30:00+01:00": None})
     assert_gives(times.parse_day_first, {"10/3/2024 2:30": gap, "3/13/2024 2:30": None})
-    assert_gives(times.parse_ctime, {"Mon Mar 10 02:30:00 2024": gap, "Sun Mar 10 02:30 2024": None})
+    ctimes = {"Mon Mar 10 02:30:00 2024": gap, "Sun Mar 10 02:30 2024": None}
+    assert_gives(times.parse_ctime, ctimes)
     assert_gives(times.format_ctime, {gap: "Sun Mar 10 02:30:00 2024", None: None}, "timestamp_ntz")
-    hours = {gap: datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23, 59): datetime(1969, 12, 31, 23)}
+    hours = {time: time.replace(minute=0) for time in (gap, datetime(1969, 12, 31, 23, 59))}
     assert_gives(lambda time: times.truncate(time, times.HOUR), hours, "timestamp_ntz")
 
 
 def test_milliseconds_always_have_three_digits():
     fractions = {0: "000", 100_000: "100", 123_999: "123"}
-    expected = {datetime(900, 1, 2, 3, 4, 5, n): f"0900-01-02 03:04:05.{ms}" for n, ms in fractions.items()}
+    expected = {
+        datetime(900, 1, 2, 3, 4, 5, micros): f"0900-01-02 03:04:05.{millis}"
+        for micros, millis in fractions.items()
+    }
     assert_gives(times.format_millis, expected, "timestamp_ntz")
 
 
@@ -86,10 +97,12 @@ def test_address_functions_are_callable_from_sql(spark):
     assert_gives(lambda _: F.expr("ip_join_key(value)"), {"1.2.3.4": 0x0102} | invalid)
 
 
-def test_a_line_must_be_exactly_one_object():
+@pytest.mark.parametrize("parse", [with_object, partial(with_texts, keys=["a"])])
+def test_a_line_must_be_exactly_one_object(parse):
     valid = ["{}", ' {"a":[1]} \r', '{"a":1,"a":2}']
-    invalid = ['{"a":1} x', "{},{}", "{}{}", "{}]", "{},1]", '{"a":NaN}', '{"a":1,}', "[{}]", "1", ""]
-    parsed = with_object(frame([(line,) for line in valid + invalid], "line string"), "line")
+    invalid = ['{"a":1} x', "{},{}", "{}{}", "{}]", "{},1]", "[{}]", "1", ""]
+    invalid += ['{"a":NaN}', '{"a":1,}', '{"b":01}', '{"b":"\\x"}', '{"b":"\t"}', '{"a":"}', "{a}"]
+    parsed = parse(frame([(line,) for line in valid + invalid], "line string"), "line")
     assert [row.line for row in parsed.where("doc IS NOT NULL").select("line").collect()] == valid
 
 
@@ -107,18 +120,20 @@ def from_json(read, *arguments):
 def test_whole_numbers_round_halves_away_from_zero():
     rounded = {"[2.5]": 3, "[-2.5]": -3, '["0.4999999999999999999"]': 0, "[25e-1]": 3}
     rounded["[9007199254740993.5]"] = 9007199254740994
-    others = dict.fromkeys(["[true]", '["1e2"]', '[" 1"]', "[[1]]", "[]", "[1e39]", f'["{"9" * 38}.5"]'])
+    too_long = ["[1e39]", f'["{"9" * 38}.5"]']
+    others = dict.fromkeys(["[true]", '["1e2"]', '[" 1"]', "[[1]]", "[]", *too_long])
     assert_gives(from_json(variants.number_at, "decimal(38,0)"), rounded | others)
 
 
 def test_plain_text_spells_numbers_without_an_exponent():
-    numbers = {"[2.60]": "2.6", "[1e2]": "100", "[-1.5e-7]": "-0.00000015", "[1e40]": "1" + "0" * 40}
+    numbers = {"[2.60]": "2.6", "[1e2]": "100", "[-1.5e-7]": "-0.00000015", "[1e40]": str(10**40)}
     others = {'["1e2"]': "1e2", '[{"b": 1, "a": [null]}]': '{"a":[null],"b":1}', "[null]": None}
     assert_gives(from_json(variants.plain_text_at), numbers | others)
 
 
 def test_kinds_tell_null_from_missing():
-    kinds = {"[1.5]": "number", '["1"]': "string", "[null]": "null", "[]": "missing", "{}": "missing"}
+    kinds = {"[1.5]": "number", '["1"]': "string", "[null]": "null"}
+    kinds |= dict.fromkeys(["[]", "{}"], "missing")
     assert_gives(from_json(variants.kind_at), kinds | {"[[]]": "array", "[{}]": "object"})
 
 
@@ -128,9 +143,11 @@ def test_any_value_can_be_tested_for_its_type_as_a_variant():
 
 
 def test_exact_elements_keep_every_digit():
-    elements = ["1" * 50, "0." + "3" * 45, "-1.25E+400", '{"2e3":"a \\"7e1\\\\","b":[1e2,null]}', "null"]
+    elements = ["1" * 50, "0." + "3" * 45, "-1.25E+400", "null"]
+    elements.append('{"2e3":"a \\"7e1\\\\","b":[1e2,null]}')
     docs = with_object(frame([(f'{{"e":[{",".join(elements)}]}}',)], "line string"), "line")
-    printed = docs.select(F.transform(exact_elements(F.col("line"), F.col("doc"), "$.e"), exact_json))
+    exact = exact_elements(F.col("line"), F.col("doc"), "$.e")
+    printed = docs.select(F.transform(exact, exact_json))
 
     def exactly(texts):
         return [json.loads(item, parse_float=Decimal) for item in texts]

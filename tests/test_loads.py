@@ -5,6 +5,7 @@ All file contents are made up for the tests.
 
 import json
 import os
+import shutil
 from datetime import datetime
 
 import pytest
@@ -103,11 +104,14 @@ def test_a_purge_causes_no_second_load_or_refine(warehouse, stage, put):
     put("CARD_new.json", json.dumps([card_element(id=2)], indent=2))
     cards.land(warehouse, stage)
     assert cards.purge_landing(warehouse, now=datetime(2000, 1, 1)) == (2, 1)
+    (superseded,) = cards.landing_table(warehouse).superseded_folders()
+    shutil.rmtree(superseded)
 
     cards.land(warehouse, stage)
     assert not cards.refine(warehouse)
     assert cards.landing_table(warehouse).count() == 1
-    assert_same_rows(cards.refined_table(warehouse).read().select("transaction_id"), [("1",), ("2",)])
+    refined = cards.refined_table(warehouse).read()
+    assert_same_rows(refined.select("transaction_id"), [("1",), ("2",)])
 
 
 def test_the_events_table_is_replaced_and_keeps_raw_values_as_json(warehouse, stage, put):

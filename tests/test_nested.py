@@ -16,7 +16,9 @@ from tests.comparison import assert_same_rows, frame, rows_of, run_sql
 
 
 def test_structs_maps_and_lists_in_lists_all_become_flat():
-    schema = "who struct<name:string,tags:array<string>>, grid array<array<int>>, marks map<string,int>"
+    schema = """
+        who struct<name:string,tags:array<string>>, grid array<array<int>>, marks map<string,int>
+    """
     row = {"name": "a", "tags": ["x", None, "x"]}, [[1, 2], [], None, [3]], [("m", 5)]
     tables = relationalize(frame([row], schema), "t")
     assert {name: table.columns for name, table in tables.items()} == {
@@ -49,7 +51,8 @@ def test_history_children_regroup_into_the_original_lists(spark, input_folder):
 
     assert set(found) <= set(range(1, len(history) + 1))
     assert sum(map(len, found.values())) == sum(map(len, expected))
-    assert Counter(map(frozenset, found.values())) == Counter(map(frozenset, filter(None, expected)))
+    with_elements = filter(None, expected)
+    assert Counter(map(frozenset, found.values())) == Counter(map(frozenset, with_elements))
 
 
 def valid_documents(folder: str) -> dict[tuple, dict]:

@@ -50,7 +50,8 @@ def test_files_are_selected_by_prefix_suffix_pattern_or_name(stage, put):
         put(name, "{}")
     assert names(stage.select("v/2.6/", ".json")) == ["v/2.6/a.json"]
     assert names(stage.select("v/2.6", ".json")) == ["v/2.6/a.json", "v/2.61/a.json"]
-    assert names(stage.select(pattern="/[A-Z]")) == names(stage.named("A.json")) == ["v/2x6/A.json.gz"]
+    assert names(stage.select(pattern="/[A-Z]")) == ["v/2x6/A.json.gz"]
+    assert names(stage.named("A.json")) == ["v/2x6/A.json.gz"]
     assert names(stage.select(names=["v/2.61/a.json", "absent"])) == ["v/2.61/a.json"]
     assert stage.select("absent/").lines().count() == 0
 
@@ -80,11 +81,14 @@ def test_unselected_files_are_not_opened(stage, put, files_per_batch):
     assert stage.select(suffix=".txt").lines().count() == 1
 
 
-def test_replayed_files_give_back_exactly_the_archived_lines(tmp_path):
+def test_replayed_files_give_back_exactly_the_archived_lines(tmp_path, join_strategy):
     arrival = datetime(2024, 3, 4)
-    rows = [("long/file.txt", n * 7, arrival, f"line {n}") for n in range(30_000, 0, -1)]
-    odd = ["", "two\nlines", f"{BYTE_ORDER_MARK}marked", "end\r", ""]
-    rows += [(name, n, None, line) for name in ("", "_é/.x") for n, line in enumerate(odd, start=-1)]
+    rows = [("long/file.txt", n, arrival, f"line {n}") for n in range(80_000, 50_000, -1)]
+    rows += [(name, n, None, line) for name in ("", "_é/.=") for n, line in [(-1, "\r"), (-2, "")]]
+    rows += [("gaps", n * 7, arrival, "") for n in range(3)]
+    rows += [("two lines", 1, arrival, "a\nb"), ("marked", 1, arrival, BYTE_ORDER_MARK)]
+    rows += [("two arrivals", 1, arrival, "a"), ("two arrivals", 2, None, "b")]
     replayed = stage_as_files(frame(rows, LINES), str(tmp_path / "files"), "gzip")
     assert_same_rows(replayed.lines(), rows)
-    assert len(list(tmp_path.glob("files/piece=file.txt-*/*.gz"))) == 4
+    assert len(list(tmp_path.glob("files/*-file.txt/*.gz"))) == 2
+    assert len(list(tmp_path.glob("files/*/*.gz"))) == 4

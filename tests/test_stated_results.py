@@ -18,7 +18,8 @@ def folders(data_dir, odd_folder):
 def results(request, spark, folders):
     """Start all selected queries at once: on small inputs each leaves most cores idle."""
     ensure_callback_server_started(spark.sparkContext._gateway)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(query, inputs):
         return query(spark, str(folders[inputs])).toArrow()

@@ -34,7 +34,7 @@ from tests.comparison import assert_same_rows, frame, rows_of, run_sql
 
 @pytest.fixture
 def in_waves(tmp_path, crash):
-    """Run ``job(folder)`` on two waves of ``rows``; returns what ``between`` saw after the first."""
+    """Run ``job(folder)`` on two waves of ``rows``; returns what ``between`` saw in between."""
 
     def run(dataset, rows, job, between=lambda: None, **crash_point):
         folder, shuffled = tmp_path / "inputs", random.Random(11).sample(rows, len(rows))
@@ -154,12 +154,12 @@ def test_a_running_ingest_of_real_files_can_pause_and_catch_up(warehouse, stage,
 
 
 def test_real_files_land_byte_for_byte(warehouse, stage, put):
-    files = {name: put(name, *lines) for name, *lines in (("a/x.gz", "1"), ("b/x.gz", "2"), ("empty",))}
+    files = {"a/x.gz": put("a/x.gz", "1"), "b/x.gz": put("b/x.gz", "2"), "empty": put("empty")}
     archive.land_files(warehouse, stage)
     contents = {name: path.read_bytes() for name, path in files.items()}
     assert_same_rows(
         archive.landing_area(warehouse).read().select("source_key", "content", "sha256"),
-        [(name, content, hashlib.sha256(content).hexdigest()) for name, content in contents.items()],
+        [(name, raw, hashlib.sha256(raw).hexdigest()) for name, raw in contents.items()],
     )
 
 

@@ -46,7 +46,8 @@ def test_a_stopped_delete_leaves_the_old_table(table, crash):
 
 
 def test_a_write_whose_task_fails_adds_no_rows(spark, table):
-    failing = spark.range(0, 8, 1, 8).selectExpr("int(id) AS key", "if(id < 7, '', raise_error('lost')) AS value")
+    value = "if(id < 7, '', raise_error('lost')) AS value"
+    failing = spark.range(0, 8, 1, 8).selectExpr("int(id) AS key", value)
     with pytest.raises(Exception, match="lost"):
         table.append(failing)
     assert_same_rows(table.read(), ROWS)
@@ -76,7 +77,12 @@ def test_compaction_leaves_one_file_with_the_same_rows(table):
 def test_upserts_keep_the_highest_row_of_each_key_across_compactions(spark, tmp_path):
     schema = "key int, rank int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["rank"], compact_after=2)
-    batches = [[(1, 5, "a"), (2, 1, "b")], [(1, 4, "old")], [(2, 1, "tie")], [(1, 3, "older"), (3, 0, "c")]]
+    batches = [
+        [(1, 5, "a"), (2, 1, "b")],
+        [(1, 4, "old")],
+        [(2, 1, "tie")],
+        [(1, 3, "older"), (3, 0, "c")],
+    ]
     for batch in batches:
         table.upsert(frame(batch, schema))
     assert len(table.log.live_versions()) == 2
