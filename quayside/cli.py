@@ -34,13 +34,17 @@ from quayside.streaming import archive
 from quayside.streaming.topics import KafkaTopic
 
 # JDBC properties and the environment variables that hold them, out of sight of process lists.
-CREDENTIALS = {"user": "QUAYSIDE_JDBC_USER", "password": "QUAYSIDE_JDBC_PASSWORD"}
+JDBC_VARIABLES = {
+    "user": "QUAYSIDE_JDBC_USER",
+    "password": "QUAYSIDE_JDBC_PASSWORD",
+    "driver": "QUAYSIDE_JDBC_CLASS",
+}
 
 # A command takes the options that its function's parameters name.
 OPTIONS = {
     "warehouse": {"help": "folder of the tables, exports and stream positions"},
     "stage": {"help": "folder of the files to read"},
-    "database": {"help": "JDBC URL; see " + " and ".join(CREDENTIALS.values())},
+    "database": {"help": "JDBC URL; see " + ", ".join(JDBC_VARIABLES.values())},
     "topic": {"help": "Kafka topic, as host:port[,host:port]/name"},
     "ip_locations": {"help": "Parquet table of address ranges"},
     "changes": {"help": "folder of Parquet files of store changes"},
@@ -203,9 +207,10 @@ def account_extract(warehouse, stage, database=None):
 
 
 @command
-def sensor_stats(warehouse, stage, every=None):
-    """Update each sensor's statistics from its arriving readings."""
-    return sensors.track_sensors(warehouse, stage, every=every)
+def sensor_stats(warehouse, stage):
+    """Update each sensor's statistics from its log as it is now."""
+    sensors.update_windows(warehouse, stage.named(sensors.LOG_FILE).lines())
+    return sensors.current_stats(warehouse)
 
 
 @command
@@ -276,7 +281,7 @@ def _open(spark: SparkSession, option: str, value):
         case "topic":
             return KafkaTopic(*value.rsplit("/", 1))
         case "database":
-            given = {key: os.environ.get(name) for key, name in CREDENTIALS.items()}
+            given = {key: os.environ.get(name) for key, name in JDBC_VARIABLES.items()}
             return Database(spark, value, {key: text for key, text in given.items() if text})
     return value
 

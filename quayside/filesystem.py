@@ -4,13 +4,18 @@ They go through Hadoop, so they work for every path that Spark can read. None re
 """
 
 import re
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,22 +27,35 @@ def exists(spark: SparkSession, path: str) -> bool:
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; none if it doesn't exist."""
     system, location = _open(spark, folder)
-    if not system.exists(location):
+    statuses = system.listStatus(location) if system.exists(location) else []
+    if not statuses:
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # One string, "{<folder>/a,<folder>/b}", leaves the JVM much faster than thousands of objects.
+    listed = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = statuses[0].getPath().getParent().toString()
+    return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of everything below a folder."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of a file, or of each file below a folder, listed only as far as they are taken."""
     system, location = _open(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def modified(spark: SparkSession, path: str) -> str:
-    """When a file was last changed, in ISO 8601."""
+    pending = [location]
+    while pending:
+        listing = system.listStatusIterator(pending.pop())
+        while listing.hasNext():
+            status = listing.next()
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                yield status.getLen()
+
+
+def modified(spark: SparkSession, path: str) -> datetime:
+    """When a file was last changed."""
     system, location = _open(spark, path)
     millis = system.getFileStatus(location).getModificationTime()
-    return datetime.fromtimestamp(millis / 1000, UTC).isoformat()
+    return datetime.fromtimestamp(millis / 1000, UTC)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,8 @@ def column(name: str) -> Column:
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few constant rows as part of the query plan, so that no Python worker has to start."""
     struct = as_struct(schema)
-    text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    text = json.dumps(records, default=datetime.isoformat)
     single_row = spark.range(1, numPartitions=1)
     return single_row.select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
 

@@ -4,6 +4,8 @@ The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-d
 component analysis", 2020), which takes a logarithmic number of passes even on long chains.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,10 +76,8 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
 def _last_pass(links: DataFrame) -> DataFrame:
     """Label what is left of the graph, whose size has been checked, in a single task."""
 
-    def label_nodes(table):
-        import numpy as np
-        import pyarrow as pa
-
+    # An inner function travels to the executors whole, so they need no copy of this package.
+    def label_nodes(table: pa.Table) -> pa.Table:
         ends = pa.concat_arrays([end.combine_chunks() for end in table.columns])
         encoded = ends.dictionary_encode()
         left, right = encoded.indices.to_numpy().reshape(2, -1)

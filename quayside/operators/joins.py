@@ -87,17 +87,13 @@ def salted_join(
 
 
 def align_by_position(
-    rows: DataFrame, position: Sequence[str], side: Column, sides: Mapping[str, str], value: Column
+    rows: DataFrame, position: Sequence[str], sides: Mapping[str, Column]
 ) -> DataFrame:
-    """Put the ``value`` that several sides have at the same ``position`` into one row.
+    """Put what several interleaved sides have at the same ``position`` into one row.
 
-    ``sides`` maps each result column to a value of ``side``; it is null where that side has no
-    row. This is a full outer join of any number of sides in one scan and one shuffle.
+    Each of ``sides`` is null except in its own rows, of which a position has one at most. This is
+    a full outer join of any number of sides in one scan and one shuffle.
     """
-    wanted = rows.where(side.isin(*sides.values()))
-    tagged = wanted.select(*position, side.alias("_side"), value.alias("_value"))
-    columns = [
-        F.max(F.when(F.col("_side") == tag, F.col("_value"))).alias(name)
-        for name, tag in sides.items()
-    ]
-    return tagged.groupBy(*position).agg(*columns)
+    values = rows.select(*position, *[value.alias(name) for name, value in sides.items()])
+    present = [F.any_value(name, ignoreNulls=True).alias(name) for name in sides]
+    return values.groupBy(*position).agg(*present)

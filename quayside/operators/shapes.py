@@ -1,9 +1,12 @@
 """Finding the shape of JSON documents about which nothing is known beforehand."""
 
+import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,8 @@ def profile_paths(docs: DataFrame, hex_keys: bool = False) -> DataFrame:
     time. Only each batch's totals per path are shuffled.
     """
 
-    def tally_batches(batches):
-        import json
-        from collections import Counter
-
-        import pyarrow as pa
-
+    # An inner function travels to the executors whole, so they need no copy of this package.
+    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
         spell = (lambda key: key.encode(errors="replace").hex()) if hex_keys else str
 

@@ -37,11 +37,13 @@ def shred_events(docs: DataFrame) -> DataFrame:
 def daily_health(events: DataFrame) -> DataFrame:
     """Events, errors and temperatures per device type, version and UTC day."""
     event_day = utc_day_of_millis(F.col("t")).alias("event_day")
+    # The sum is exact unless it overflows 38 digits.
+    total = F.coalesce(F.try_sum("tmpi").cast("double"), F.sum(F.col("tmpi").cast("double")))
     return events.groupBy("device_type", "version", event_day).agg(
         F.count("*").alias("event_count"),
         F.count_if(F.col("errs") > 0).alias("error_events"),
         F.max("tmpi").alias("max_tmpi"),
-        F.avg(F.col("tmpi").cast("double")).alias("avg_tmpi"),
+        F.try_divide(total, F.count("tmpi")).alias("avg_tmpi"),
     )
 
 

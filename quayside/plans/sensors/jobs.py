@@ -31,19 +31,28 @@ def current_stats(warehouse: Warehouse) -> DataFrame:
     return window_table(warehouse).read().drop("kept")
 
 
-def track_sensors(
-    warehouse: Warehouse, stage: Stage, size: int = WINDOW_SIZE, every: str | None = None
-) -> StreamingQuery:
-    """After each batch, publish new statistics for the sensors that have new readings.
+def update_windows(
+    warehouse: Warehouse, lines: DataFrame, size: int = WINDOW_SIZE, tag: str = ""
+) -> None:
+    """Publish new statistics for the sensors that have readings in ``lines``, seen before or not.
 
     The readings that a sensor keeps are stored in its row of statistics, so both change together.
     Each task passes on at most ``size`` readings per sensor, however busy the sensor is.
     """
-    table, logs = window_table(warehouse), stage.named(LOG_FILE)
+    table = window_table(warehouse)
+    with cached(latest_readings(parse_readings(lines), size)) as arrived:
+        kept = table.read(only=arrived).select("sensor", F.inline("kept"))
+        candidates = arrived.unionByName(kept).repartition("sensor").distinct()
+        table.upsert(summarize_windows(latest_readings(candidates, size)), tag)
+
+
+def track_sensors(
+    warehouse: Warehouse, stage: Stage, size: int = WINDOW_SIZE, every: str | None = None
+) -> StreamingQuery:
+    """Update the statistics after each batch of a stream of log lines."""
+    logs = stage.named(LOG_FILE)
 
     def update(entries: DataFrame, tag: str) -> None:
-        with cached(latest_readings(parse_readings(logs.lines(entries)), size)) as arrived:
-            kept = table.read(only=arrived).select("sensor", F.inline("kept"))
-            table.upsert(summarize_windows(latest_readings(arrived.unionByName(kept), size)), tag)
+        update_windows(warehouse, logs.lines(entries), size, tag)
 
     return run_batches(logs.arrivals(), update, warehouse.checkpoint("sensor_windows"), every)

@@ -1,5 +1,7 @@
 """The three files of a toll folder, which describe the same vehicles line by line."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,43 +21,44 @@ FILE_NAMES = {
     "payment": "payment-data.txt",
 }
 
-# The fields taken from each file, by their position from 1.
+# The consecutive fields taken from each file, and the position from 1 of the first of them.
 FIELDS = {
-    "vehicle": {1: "row_id", 2: "passed_at", 3: "vehicle_id", 4: "vehicle_type"},
-    "plaza": {5: "axles", 6: "plaza_id", 7: "plaza_code"},
-    "payment": {11: "payment_type", 12: "vehicle_code"},
+    "vehicle": ("row_id", "passed_at", "vehicle_id", "vehicle_type"),
+    "plaza": ("axles", "plaza_id", "plaza_code"),
+    "payment": ("payment_type", "vehicle_code"),
 }
+FIRST_FIELD = {"vehicle": 1, "plaza": 5, "payment": 11}
 
 
 def consolidate(lines: DataFrame) -> DataFrame:
     """Nine fields per folder and line number; null where a file, a line or a field is missing."""
-    split = _side_by_side(lines).withColumns(
-        {
-            "vehicle": split_fields(F.col("vehicle"), ","),
-            "plaza": split_fields(F.col("plaza"), "\t"),
-            "payment": split_padded(F.col("payment")),
-        }
-    )
-    picked = [
+    text = F.col("text")
+    split = {
+        "vehicle": split_fields(text, ","),
+        "plaza": split_fields(text, "\t"),
+        "payment": split_padded(text),
+    }
+    wanted = {side: F.slice(split[side], FIRST_FIELD[side], len(FIELDS[side])) for side in split}
+    named = [
         field(F.col(side), number).alias(name)
-        for side, fields in FIELDS.items()
-        for number, name in fields.items()
+        for side, names in FIELDS.items()
+        for number, name in enumerate(names, start=1)
     ]
-    rows = split.select("folder", "line_no", *picked)
+    rows = _side_by_side(lines, wanted).select("folder", "line_no", *named)
     return rows.withColumn("vehicle_type", F.upper("vehicle_type"))
 
 
 def check_alignment(lines: DataFrame) -> DataFrame:
     """Per folder: each file's length, and the lines on which the three row ids don't agree."""
-    row_id = _first_field(F.col("vehicle"), ",")
-    agree = (
-        (row_id != "")
-        & (row_id == _first_field(F.col("plaza"), "\t"))
-        & (row_id == _first_field(F.ltrim("payment"), " "))
-    )
+    row_ids = {
+        "vehicle": F.substring_index("text", ",", 1),
+        "plaza": F.substring_index("text", "\t", 1),
+        "payment": F.substring_index(F.ltrim("text"), " ", 1),
+    }
+    agree = F.expr("vehicle <> '' AND vehicle = plaza AND vehicle = payment")
     misaligned_line = F.when(~agree.eqNullSafe(True), F.col("line_no"))
     return (
-        _side_by_side(lines)
+        _side_by_side(lines, row_ids)
         .groupBy("folder")
         .agg(
             *[F.count(side).alias(f"{side}_lines") for side in FILE_NAMES],
@@ -65,12 +68,16 @@ def check_alignment(lines: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(lines: DataFrame) -> DataFrame:
+def _side_by_side(lines: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Per folder and line number, what ``values`` takes from the ``text`` of each file's line."""
     path = F.col("file_name")
-    placed = lines.withColumn("folder", parent_folder(path))
-    side, text = uncompressed_name(path), drop_carriage_return(F.col("line"))
-    return align_by_position(placed, ["folder", "line_no"], side, FILE_NAMES, text)
-
-
-def _first_field(line: Column, delimiter: str) -> Column:
-    return F.substring_index(line, delimiter, 1)
+    placed = lines.withColumns(
+        {
+            "folder": parent_folder(path),
+            "name": uncompressed_name(path),
+            "text": drop_carriage_return(F.col("line")),
+        }
+    )
+    sides = {side: F.when(F.col("name") == FILE_NAMES[side], values[side]) for side in values}
+    toll_lines = placed.where(F.col("name").isin(*FILE_NAMES.values()))
+    return align_by_position(toll_lines, ["folder", "line_no"], sides)

@@ -35,6 +35,9 @@ _HISTORY = """
     rows_loaded bigint, errors_seen bigint, first_error_line bigint, first_error string
 """
 
+# Small row groups let many tasks refine a large file that one task had to land.
+_ROW_GROUP_BYTES = 8 << 20
+
 _REJECTED_TEXT = "CASE WHEN error IS NOT NULL THEN line END AS rejected_text"
 _PART = """
     CASE WHEN error IS NOT NULL THEN 'rejects'
@@ -81,11 +84,12 @@ class LandingTable(Table):
 
     def history(self) -> DataFrame:
         """One entry for each delivery of a file since the last truncation."""
-        return self._read_folders([f"{load}/history" for load in self._loads()], _HISTORY)
+        folders = [f"{folder}/history" for folder in self._live_folders()]
+        return self._read_folders(folders, _HISTORY)
 
     def rejects(self) -> DataFrame:
         """The bad records since the last truncation, with their place, error and text."""
-        folders = [_part_folder(load, "rejects") for load in self._loads()]
+        folders = [_part_folder(folder, "rejects") for folder in self._live_folders()]
         return self._read_folders(folders, _REJECTS)
 
     def new_entries(
@@ -151,7 +155,8 @@ class LandingTable(Table):
         """Sort the records into rows, rejects and the rest in a single pass."""
         kept = dict.fromkeys(["file_name", "line_no", "arrived_at", *self.schema.names, "error"])
         parts = records.selectExpr(*map(quoted, kept), _REJECTED_TEXT, _PART)
-        parts.write.partitionBy("part").parquet(f"{folder}/records")
+        writer = parts.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("part").parquet(f"{folder}/records")
         for part in ("rows", "rejects"):
             filesystem.make_folder(self.spark, _part_folder(folder, part))
 
@@ -161,20 +166,20 @@ class LandingTable(Table):
         self.spark.sql(_OUTCOMES, records=written).write.parquet(f"{folder}/history")
         return self._read_folders([f"{folder}/history"], _HISTORY)
 
-    def _loads(self) -> list[str]:
-        folders: list[str] = []
-        for version in self.versions():
-            if version.mode is Mode.REPLACE:
-                folders.clear()
-            if version.mode in (Mode.APPEND, Mode.REPLACE):
-                folders.append(self.folder(version))
-        return folders
+    def _live_folders(self) -> list[str]:
+        return [self.folder(version) for version in self.live_versions()]
 
     def _write(self, rows: DataFrame, mode: Mode, tag: str) -> None:
         if mode is not Mode.REWRITE:
             raise TypeError("New rows enter a landing table through load(), for the history's sake")
         super()._write(rows, mode, tag)
 
+    def _fill(self, folder: str, rows: DataFrame) -> None:
+        """A rewrite takes the history and the rejects along, each merged into a few files."""
+        super()._fill(folder, rows)
+        self.history().hint("rebalance").write.parquet(f"{folder}/history")
+        self.rejects().hint("rebalance").write.parquet(_part_folder(folder, "rejects"))
+
     def _rows_folder(self, version_folder: str) -> str:
         return _part_folder(version_folder, "rows")
 

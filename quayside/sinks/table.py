@@ -84,7 +84,13 @@ class Table(VersionedFolder):
         if self.schema is not None:
             rows = rows.to(self.schema)
         with self.writing(mode, tag) as folder:
-            rows.write.parquet(self._rows_folder(folder))
+            self._fill(folder, rows)
+
+    def _fill(self, folder: str, rows: DataFrame) -> None:
+        rows.write.parquet(self._rows_folder(folder))
+
+    def _rows_folder(self, version_folder: str) -> str:
+        return version_folder
 
     def _read_folders(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
         if schema is None:

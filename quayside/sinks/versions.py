@@ -10,9 +10,11 @@ versions stay readable. Each output must have one writer at a time.
 """
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from enum import StrEnum
 from urllib.parse import quote, unquote
 
@@ -58,6 +60,14 @@ class VersionedFolder:
         """The number of the newest version; 0 before the first write."""
         return max((version.number for version in self.versions()), default=0)
 
+    def latest_at(self, moment: datetime) -> int:
+        """The number of the version that was the newest at ``moment``, which must have a zone."""
+        versions = self.versions()
+        finished = bisect_right(
+            versions, moment, key=lambda each: filesystem.modified(self.spark, self._marker(each))
+        )
+        return versions[finished - 1].number if finished else 0
+
     def exists(self) -> bool:
         return bool(self.live_versions())
 
@@ -91,7 +101,7 @@ class VersionedFolder:
         """
         live = set(self.live_versions())
         old = (each for each in self.versions() if each not in live and each.mode is not Mode.NOTE)
-        return [self._rows_folder(self.folder(version)) for version in old]
+        return [self.folder(version) for version in old]
 
     @contextmanager
     def writing(self, mode: Mode = Mode.REPLACE, tag: str = "") -> Iterator[str]:
@@ -100,13 +110,13 @@ class VersionedFolder:
         yield self.folder(version)
         if self.latest() >= version.number:
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
-        marker = f"{version.number:06d}.{mode}.{version.attempt}.{quote(tag, safe='')}"
-        filesystem.create_marker(self.spark, f"{self.markers}/{marker}")
+        filesystem.create_marker(self.spark, self._marker(version))
 
     def note(self, tag: str) -> None:
         """Record ``tag`` without changing the content."""
         with self.writing(Mode.NOTE, tag):
             pass
 
-    def _rows_folder(self, version_folder: str) -> str:
-        return version_folder
+    def _marker(self, version: Version) -> str:
+        tag = quote(version.tag, safe="")
+        return f"{self.markers}/{version.number:06d}.{version.mode}.{version.attempt}.{tag}"

@@ -14,6 +14,7 @@ from quayside.session import cached
 
 # The SQL states by which databases say that a table doesn't exist.
 _NO_SUCH_TABLE = ("42", "S0002")
+_JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,9 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator:
         jvm = self.spark._jvm
+        if jdbc_class := self.properties.get("driver"):
+            # A class from --jars or --packages can't be found until Spark has registered it.
+            getattr(jvm, _JDBC_REGISTRY).register(jdbc_class)
         properties = jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)

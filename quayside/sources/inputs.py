@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,7 @@ class ParquetInput:
             return rows
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        size = filesystem.total_bytes(spark, self.path(folder))
-        tasks = min(cores, math.ceil(size / _PARSE_TASK_BYTES))
-        splits = math.ceil(size / _SMALLEST_SPLIT_BYTES)
+        sizes = list(islice(filesystem.file_sizes(spark, self.path(folder)), cores))
+        tasks = min(cores, math.ceil(sum(sizes) / _PARSE_TASK_BYTES))
+        splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
         return rows.repartition(tasks, *self.spread_by) if splits <= 0.75 * tasks else rows

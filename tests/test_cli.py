@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside import cli
+from quayside.plans.sensors.jobs import current_stats
 from tests.comparison import assert_same_rows
 from tests.odd_inputs import incident_line
 
@@ -44,3 +45,10 @@ def test_member_history_is_built_from_json(warehouse, stage, put):
     assert_same_rows(warehouse.table("hist_root_links").read(), [(1, 0, "a"), (1, 1, "b")])
     export = warehouse.output("exports/member_history_by_organization").current_folder()
     assert Path(export, "org_name=Upper").is_dir()
+
+
+def test_sensor_statistics_follow_a_log_that_grows(warehouse, stage, put):
+    for readings in (["1", "2"], ["1", "2", "6"]):
+        put("roof/temperature.log", *readings)
+        cli.main(["sensor-stats", "--warehouse", warehouse.root, "--stage", stage.root])
+    assert_same_rows(current_stats(warehouse), [("roof", 3, 3, 1.0, 6.0, 3.0)])

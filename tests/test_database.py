@@ -20,7 +20,8 @@ from tests.comparison import assert_same_rows, frame, rows_of, run_sql
 
 @pytest.fixture
 def database(spark):
-    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    return Database(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, 3)
 
 
 def table_names(database) -> list[tuple]:

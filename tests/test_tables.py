@@ -1,6 +1,7 @@
 """Tables change all at once or not at all, and keep their earlier versions."""
 
 import shutil
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ def test_update_and_delete_treat_a_null_condition_as_false(table):
     assert_same_rows(table.read(as_of=1), ROWS)
 
 
+def test_any_table_can_be_read_as_it_was_at_an_instant(table):
+    moment = datetime.now(UTC)
+    table.update({"value": F.lit(None)})
+    assert_same_rows(table.read(as_of=table.latest_at(moment)), ROWS)
+    assert table.latest_at(moment - timedelta(hours=1)) == 0
+    assert table.latest_at(moment + timedelta(hours=1)) == 2
+
+
 def test_a_stopped_delete_leaves_the_old_table(table, crash):
     with crash():
         table.delete(F.col("key") > 1)
