@@ -235,9 +235,11 @@ def store_restore(warehouse, changes, at, column="s_manager"):
 
 
 @command
-def crawl(stage):
-    """List the datasets and typed columns found in a folder of mixed files."""
-    return crawler.crawl(stage.lines())
+def crawl(stage, warehouse=None):
+    """List the datasets in a folder of mixed files and, given a warehouse, write them as tables."""
+    if warehouse is None:
+        return crawler.crawl(stage.lines())
+    return crawler.crawl(stage.lines(), register=warehouse.save)
 
 
 def build_parser() -> argparse.ArgumentParser:

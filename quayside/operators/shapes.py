@@ -1,72 +1,50 @@
-"""Finding the shape of JSON documents about which nothing is known beforehand."""
+"""Finding the shape of JSON documents about which nothing is known beforehand.
+
+The functions take rows with valid JSON text in ``line``, and ``arrived_at``. Spark's expressions
+can't recurse, so documents are walked in Python, one Arrow batch at a time. Only each batch's
+totals per path are shuffled.
+"""
 
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from quayside.frames import as_struct
 from quayside.functions import variants
 from quayside.operators.relationalize import Leaf
 
 # Documents with more paths than this use keys as data, and make no sense as columns.
 MOST_PATHS = 5_000
 
+_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _TALLIES = """
-    path string, kind string, value_count bigint, doc_count bigint, first_arrived_at timestamp_ntz
+    path string, kind string, value_count bigint, doc_count bigint, first_arrived_at timestamp_ntz,
+    whole_digits int, fraction_digits int
 """
+_BIGINT_DIGITS = 18
+_DECIMAL_DIGITS = 38
 
 
-def profile_paths(docs: DataFrame, hex_keys: bool = False) -> DataFrame:
+def profile_paths(docs: DataFrame) -> DataFrame:
     """Count the values and documents at every path and JSON kind, and tell when each first came.
 
-    ``docs`` has valid JSON text in ``line``, and ``arrived_at``. Paths look like
-    ``$.events[].f``; with ``hex_keys``, dots and brackets inside keys can't be taken for steps.
-
-    Spark's expressions can't recurse, so documents are walked in Python, one Arrow batch at a
-    time. Only each batch's totals per path are shuffled.
+    Paths look like ``$.events[].f``.
     """
-
-    # An inner function travels to the executors whole, so they need no copy of this package.
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-        spell = (lambda key: key.encode(errors="replace").hex()) if hex_keys else str
-
-        def count_values(text):
-            nodes = [("$", json.loads(text, parse_int=float))]
-            for path, value in nodes:
-                if type(value) is dict:
-                    nodes += [(f"{path}.{spell(key)}", member) for key, member in value.items()]
-                elif type(value) is list:
-                    nodes += [(f"{path}[]", element) for element in value]
-            return Counter([(path, type(value)) for path, value in nodes])
-
-        for batch in batches:
-            values, documents, first_seen = Counter(), Counter(), {}
-            for text, arrived_at in zip(*batch.sort_by("arrived_at").to_pydict().values()):
-                found = count_values(text)
-                values.update(found)
-                documents.update(found.keys())
-                first_seen |= {key: arrived_at for key in found if key not in first_seen}
-            yield pa.record_batch(
-                {
-                    "path": pa.array([p.encode(errors="replace") for p, _ in values], pa.string()),
-                    "kind": pa.array([kinds.get(kind, "null") for _, kind in values], pa.string()),
-                    "value_count": pa.array(values.values(), pa.int64()),
-                    "doc_count": pa.array(map(documents.get, values), pa.int64()),
-                    "first_arrived_at": pa.array(map(first_seen.get, values), pa.timestamp("us")),
-                }
-            )
-
-    tallies = docs.select("line", "arrived_at").mapInArrow(tally_batches, _TALLIES)
-    return tallies.groupBy("path", "kind").agg(
-        F.sum("value_count").alias("value_count"),
-        F.sum("doc_count").alias("doc_count"),
-        F.min("first_arrived_at").alias("first_arrived_at"),
+    return (
+        _tally(docs, spell_key=str, read_number=float)
+        .groupBy("path", "kind")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.sum("doc_count").alias("doc_count"),
+            F.min("first_arrived_at").alias("first_arrived_at"),
+        )
     )
 
 
@@ -77,37 +55,45 @@ class Shape:
     kinds: set[str] = field(default_factory=set)
     members: dict[str, "Shape"] = field(default_factory=dict)
     element: "Shape | None" = None
+    number_type: str | None = None
 
     def leaves(self, name: str, value: Column) -> Iterator[Leaf]:
         """The flat columns and lists that a variant of this shape consists of.
 
         Where several kinds occur, each gets a column of its own, such as ``rv.string`` and
-        ``rv.array``, so that no value is lost. Numbers keep their exact text, because no numeric
-        type holds them all.
+        ``rv.array``, so that no value is lost. What is always empty stays JSON text.
         """
         kinds = sorted(self.kinds - {"null"}) or ["string"]
         for kind in kinds:
-            path = name if len(kinds) == 1 else f"{name}.{kind}"
-            if kind == "array":
-                yield Leaf(path, variants.elements_at(value), (self.element or Shape()).leaves)
+            path, own = name, value
+            if len(kinds) > 1:
+                path, own = f"{name}.{kind}", F.when(variants.is_kind(value, kind), value)
+            if kind == "array" and self.element:
+                yield Leaf(path, variants.elements_at(value), self.element.leaves)
             elif kind == "object" and self.members:
                 for key, shape in sorted(self.members.items()):
                     yield from shape.leaves(f"{path}.{key}", _member(value, key))
-            elif kind == "boolean":
-                yield Leaf(path, variants.boolean_at(value))
-            elif len(kinds) == 1:
-                yield Leaf(path, variants.text_at(value))
             else:
-                yield Leaf(path, F.when(variants.is_kind(value, kind), variants.text_at(value)))
+                sql_type = {"number": self.number_type, "boolean": "boolean"}.get(kind, "string")
+                yield Leaf(path, own.cast(sql_type))
 
 
 def discover_shape(docs: DataFrame) -> Shape:
     """The shape that covers every value of every document."""
-    found = profile_paths(docs, hex_keys=True).select("path", "kind").take(MOST_PATHS + 1)
+
+    def count_digits(number: str) -> tuple[int, int]:
+        whole, _, fraction = number.lstrip("-").partition(".")
+        is_plain = (whole + fraction).isdigit()
+        return len(whole), len(fraction) if is_plain else _DECIMAL_DIGITS
+
+    # In hexadecimal, dots and brackets inside a key can't be taken for steps of its path.
+    tallies = _tally(docs, lambda key: key.encode(errors="replace").hex(), count_digits)
+    widest = tallies.groupBy("path", "kind").agg(F.max("whole_digits"), F.max("fraction_digits"))
+    found = widest.take(MOST_PATHS + 1)
     if len(found) > MOST_PATHS:
         raise ValueError(f"The documents have over {MOST_PATHS} paths; flatten them as maps")
     root = Shape()
-    for path, kind in found:
+    for path, kind, whole_digits, fraction_digits in found:
         shape = root
         for step in re.findall(r"\[\]|\.[0-9a-f]*", path):
             if step == "[]":
@@ -116,10 +102,60 @@ def discover_shape(docs: DataFrame) -> Shape:
             else:
                 shape = shape.members.setdefault(bytes.fromhex(step[1:]).decode(), Shape())
         shape.kinds.add(kind)
+        if kind == "number":
+            shape.number_type = _number_type(whole_digits, fraction_digits)
     return root
 
 
+def _number_type(whole_digits: int, fraction_digits: int) -> str:
+    """The narrowest type that holds such numbers exactly; where none does, they stay text."""
+    digits = whole_digits + fraction_digits
+    if fraction_digits == 0 and digits <= _BIGINT_DIGITS:
+        return "bigint"
+    return f"decimal({digits},{fraction_digits})" if digits <= _DECIMAL_DIGITS else "string"
+
+
 def _member(value: Column, key: str) -> Column:
     if re.fullmatch(r"\w+", key, re.ASCII):
         return variants.value_at(value, f"$.{key}")
     return F.try_element_at(variants.members_at(value), F.lit(key))
+
+
+def _tally(
+    docs: DataFrame,
+    spell_key: Callable[[str], str],
+    read_number: Callable[[str], float | tuple[int, int]],
+) -> DataFrame:
+    """Each batch's ``_TALLIES``. Numbers read as counts of digits are tallied per such count.
+
+    Inner functions travel to the executors whole, so those need no copy of this package.
+    """
+
+    def count_values(text: str) -> Counter:
+        nodes = [("$", json.loads(text, parse_int=read_number, parse_float=read_number))]
+        for path, value in nodes:
+            if type(value) is dict:
+                nodes += [(f"{path}.{spell_key(key)}", member) for key, member in value.items()]
+            elif type(value) is list:
+                nodes += [(f"{path}[]", element) for element in value]
+        return Counter([(path, v if type(v) is tuple else type(v)) for path, v in nodes])
+
+    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, documents, first_seen = Counter(), Counter(), {}
+            for text, arrived_at in zip(*batch.sort_by("arrived_at").to_pydict().values()):
+                found = count_values(text)
+                values.update(found)
+                documents.update(found.keys())
+                first_seen |= {key: arrived_at for key in found if key not in first_seen}
+            rows = []
+            for key, count in values.items():
+                path, form = key
+                form, digits = (float, form) if type(form) is tuple else (form, (None, None))
+                place = path.encode(errors="replace"), _KINDS.get(form, "null")
+                row = *place, count, documents[key], first_seen[key], *digits
+                rows.append(dict(zip(arrow_schema.names, row)))
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    arrow_schema = to_arrow_schema(as_struct(_TALLIES))
+    return docs.select("line", "arrived_at").mapInArrow(tally_batches, _TALLIES)

@@ -96,6 +96,9 @@ def _with_csv_fields(lines: DataFrame, csv_format: CsvFormat, count: int) -> Dat
 
 
 def _judged(split: DataFrame, rules: Mapping[int, ColumnRule]) -> DataFrame:
+    taken = {rule.name.lower() for rule in rules.values()} & {*split.columns, "field_no"}
+    if taken:
+        raise ValueError(f"The column names {sorted(taken)} are needed to report bad lines")
     fields, error = F.col("_fields"), F.col("error")
     values, faults = {}, {}
     for number, rule in sorted(rules.items()):

@@ -6,7 +6,7 @@ list of datasets and their columns leaves the cluster.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -94,7 +94,10 @@ class Dataset:
 
     def view(self, records: DataFrame) -> DataFrame:
         """This dataset's part of ``records``, under the discovered columns."""
-        rows, cells = records.where(F.col("dataset") == self.layout.dataset), F.col("cells")
+        # The name's prefix says nothing new, but unlike the dataset's number it reaches the scan.
+        is_near = F.col("file_name").startswith(self.layout.pattern.partition("*")[0])
+        rows = records.where(is_near & (F.col("dataset") == self.layout.dataset))
+        cells = F.col("cells")
         if self.layout.format == "json":
             rows = objects(rows).withColumn("cells", variants.members_at(F.col("doc")))
             typed = [each.typed(F.try_element_at(cells, F.lit(each.key))) for each in self.columns]
@@ -115,7 +118,8 @@ class Dataset:
     def _labels(self, kinds: Mapping[str, Counter]) -> dict[str, str]:
         layout = self.layout
         if layout.format == "json":
-            return {key: key or "_" for key in sorted(kinds)}
+            commonest_first = sorted(kinds, key=lambda key: (-kinds[key].total(), key))
+            return {key: key or "_" for key in commonest_first}
         separator = None if layout.format == "padded" else layout.delimiter or "\n"
         names = layout.header.split(separator) if layout.header else []
         if len(names) != layout.field_count:
@@ -123,11 +127,20 @@ class Dataset:
         return {str(place): name.strip().lower() for place, name in enumerate(names)}
 
 
-def crawl(lines: DataFrame, prefix: str = "crawled_") -> DataFrame:
-    """Register a typed view for each dataset in a stage's ``lines``; returns their columns.
+def _as_view(name: str, rows: DataFrame) -> None:
+    rows.createOrReplaceTempView(name)
 
-    No data is copied. A view has ``file_name`` and ``line_no`` before the discovered columns, and
-    reads a value that doesn't fit its column's type as null. Blank lines aren't records.
+
+def crawl(
+    lines: DataFrame,
+    prefix: str = "crawled_",
+    register: Callable[[str, DataFrame], object] = _as_view,
+) -> DataFrame:
+    """Find the datasets in a stage's ``lines``, ``register`` each by name and list their columns.
+
+    By default a dataset becomes a view, and no data is copied; pass ``warehouse.save`` to get
+    Parquet tables. Rows have ``file_name`` and ``line_no`` before the discovered columns, in which
+    a value that doesn't fit the type is null. Blank lines aren't records.
     """
     lines = lines.withColumn("line", drop_carriage_return(F.col("line"))).where("trim(line) <> ''")
     files = checkpointed(detect_layouts(lines).withColumn("dataset", F.xxhash64(*_LAYOUT)))
@@ -145,7 +158,7 @@ def crawl(lines: DataFrame, prefix: str = "crawled_") -> DataFrame:
         words = re.findall("[a-z]+", layout.pattern.lower())
         names.append(unique_name(prefix + "_".join(words), names))
         dataset = Dataset(names[-1], layout, kinds[layout.dataset])
-        dataset.view(records).createOrReplaceTempView(dataset.name)
+        register(dataset.name, dataset.view(records))
         report += dataset.describe()
     return literal_frame(lines.sparkSession, report, _REPORT)
 

@@ -114,7 +114,8 @@ class TableStage(Stage):
         return replace(self, rows=self.rows.where(condition))
 
     def lines(self, entries: DataFrame | None = None) -> DataFrame:
-        return self.rows if entries is None else entries
+        rows = self.rows if entries is None else entries
+        return cut_into_lines(self.files(rows)) if "body" in rows.columns else rows
 
     def files(self, entries: DataFrame | None = None) -> DataFrame:
         return (self.rows if entries is None else entries).dropDuplicates(["file_name"])
@@ -267,7 +268,8 @@ class FolderStage(Stage):
 
 def cut_into_lines(files: DataFrame, first_line_no: Column | int = 1) -> DataFrame:
     """Turn whole files into numbered lines. A final line feed starts no further line."""
-    texts = F.split(drop_suffix(F.col("body"), "\n"), "\n")
+    body = F.col("body")
+    texts = F.when(body != "", F.split(drop_suffix(body, "\n"), "\n"))
     lines = files.select("*", F.posexplode(texts).alias("position", "line"))
     line_no = F.col("position").cast("bigint") + first_line_no
     return lines.select("file_name", line_no.alias("line_no"), "arrived_at", "line")

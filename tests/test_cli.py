@@ -52,3 +52,10 @@ def test_sensor_statistics_follow_a_log_that_grows(warehouse, stage, put):
         put("roof/temperature.log", *readings)
         cli.main(["sensor-stats", "--warehouse", warehouse.root, "--stage", stage.root])
     assert_same_rows(current_stats(warehouse), [("roof", 3, 3, 1.0, 6.0, 3.0)])
+
+
+def test_crawled_datasets_become_tables(warehouse, stage, put):
+    put("stock/day1.tsv", "sku\tcount", "a1\t3", "b2\t4")
+    cli.main(["crawl", "--warehouse", warehouse.root, "--stage", stage.root])
+    stock = warehouse.table("crawled_stock_day_tsv").read()
+    assert_same_rows(stock.select("sku", "count"), [("a1", 3), ("b2", 4)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.csv import ESCAPED_FORMAT, CsvFormat, escaped_record, quoted_record
+from quayside.operators.validation import check_lines, varchar
 from quayside.plans.incidents.layout import INCIDENT_FORMAT
 from tests.comparison import frame
 
@@ -78,6 +79,11 @@ def test_a_format_needs_distinct_single_characters():
             CsvFormat(**arguments)
 
 
+def test_a_column_cannot_take_a_name_that_error_reports_need():
+    with pytest.raises(ValueError, match="error"):
+        check_lines(frame([], "line string"), CsvFormat(), [varchar("Error", 5)])
+
+
 def test_quoted_records_leave_only_numbers_bare():
     rows = frame([(1, "007", 'a "b", c\\'), (None, None, "")], "n int, code string, note string")
     records = [record for (record,) in rows.select(quoted_record(rows.schema)).collect()]

@@ -67,13 +67,6 @@ def valid_documents(folder: str) -> dict[tuple, dict]:
     return documents
 
 
-def comparable(scalar):
-    try:
-        return scalar if isinstance(scalar, bool) else Decimal(scalar)
-    except ArithmeticError:
-        return scalar
-
-
 def test_every_scalar_of_every_document_is_reachable_from_its_root_row(spark, input_folder):
     def scalars_in(value, positions, key=""):
         if isinstance(value, dict):
@@ -83,23 +76,26 @@ def test_every_scalar_of_every_document_is_reachable_from_its_root_row(spark, in
             for index, element in enumerate(value):
                 yield from scalars_in(element, (*positions, index), key)
         elif value is not None:
-            yield positions, key.rpartition(".")[2], comparable(value)
+            yield positions, key.rpartition(".")[2], type(value), value
 
     rows = devices.device_relationalize_any_depth(spark, input_folder).collect()
     children = defaultdict(list)
     for row in rows:
         children[row.parent_table, row.parent_column, row.id].append(row)
 
+    list_columns = {(row.parent_table, row.parent_column) for row in rows}
+
     def scalars_below(row, positions):
-        for name, cell in json.loads(row.cells).items():
+        for name, cell in json.loads(row.cells, parse_float=Decimal, parse_int=Decimal).items():
             assert not isinstance(cell, dict | list)
-            if type(cell) is int:
+            if (row.table_name, name) in list_columns:
                 for child in children.pop((row.table_name, name, cell), []):
                     yield from scalars_below(child, (*positions, child["index"]))
-            elif name != "file_name" and cell != "{}":
+            elif name not in ("file_name", "doc_no") and cell not in ("{}", "[]"):
                 added = {"val", "string", "number", "boolean", "array", "object"}
                 key = [step for step in name.removesuffix("_2").split(".") if step not in added][-1]
-                yield positions, key, comparable(cell)
+                value = Decimal(cell) if name.endswith(".number") else cell
+                yield positions, key, type(value), value
 
     found = Counter()
     for root in children.pop((None, None, None)):

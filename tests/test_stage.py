@@ -9,7 +9,7 @@ import pytest
 
 from quayside.session import setting
 from quayside.sources.replay import stage_as_files
-from quayside.sources.stage import BYTE_ORDER_MARK, LINES
+from quayside.sources.stage import BYTE_ORDER_MARK, LINES, TableStage
 from tests.comparison import assert_same_rows, frame
 
 
@@ -23,6 +23,7 @@ def test_lines_are_numbered_in_every_file(spark, stage, put, small_file_bytes):
         "long.txt": [f"line {n}" for n in range(5_000)],
         "a b/c+d%41 [x]*.txt.gz": ["first\r", "", "é\rx", ""],
         "key=value/blank.txt": [""],
+        "nothing.txt.gz": [],
     }
     for name, lines in files.items():
         put(name, *lines)
@@ -81,6 +82,12 @@ def test_unselected_files_are_not_opened(stage, put, files_per_batch):
     assert stage.select(suffix=".txt").lines().count() == 1
 
 
+def test_a_table_of_whole_files_gives_each_file_s_lines_once():
+    files = frame([("a", None, "x\n\ny")] * 2, "file_name string, arrived_at date, body string")
+    lines = TableStage(files).lines().select("line_no", "line")
+    assert_same_rows(lines, [(1, "x"), (2, ""), (3, "y")])
+
+
 def test_replayed_files_give_back_exactly_the_archived_lines(tmp_path, join_strategy):
     arrival = datetime(2024, 3, 4)
     rows = [("long/file.txt", n, arrival, f"line {n}") for n in range(80_000, 50_000, -1)]
