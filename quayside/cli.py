@@ -19,6 +19,7 @@ from quayside.plans.devices import jobs as devices
 from quayside.plans.games import jobs as games
 from quayside.plans.incidents import jobs as incidents
 from quayside.plans.members import jobs as members
+from quayside.plans.registry import find_queries
 from quayside.plans.sensors import jobs as sensors
 from quayside.plans.servers import jobs as servers
 from quayside.plans.stores import jobs as stores
@@ -40,7 +41,7 @@ JDBC_VARIABLES = {
     "driver": "QUAYSIDE_JDBC_CLASS",
 }
 
-# A command takes the options that its function's parameters name.
+# A command takes the options that its function's parameters name, apart from spark.
 OPTIONS = {
     "warehouse": {"help": "folder of the tables, exports and stream positions"},
     "stage": {"help": "folder of the files to read"},
@@ -55,6 +56,9 @@ OPTIONS = {
     "prefix": {"help": "read only files whose path starts with this"},
     "pattern": {"help": "read only files in whose path this regular expression occurs"},
     "names": {"help": "read only these files", "nargs": "+"},
+    "name": {"help": "name of the query"},
+    "inputs": {"help": "folder of the Parquet inputs"},
+    "output": {"help": "new folder for the result, as Parquet"},
     "table": {"help": "name of the table"},
     "text": {"help": "text that marks a document as a test record"},
     "gamer": {"help": "exact name of the gamer"},
@@ -242,12 +246,32 @@ def crawl(stage, warehouse=None):
     return crawler.crawl(stage.lines(), register=warehouse.save)
 
 
+@command
+def query(spark, name, inputs, output=None):
+    """Run one of the queries over a folder of Parquet inputs; show its result, or write it."""
+    known = find_queries()
+    if name not in known:
+        raise SystemExit(f"There is no query {name}; the command 'queries' lists them")
+    result = known[name](spark, inputs)
+    return result if output is None else result.write.parquet(output)
+
+
+@command
+def queries():
+    """List the queries and what they return."""
+    summaries = {name: each.__doc__.splitlines()[0] for name, each in find_queries().items()}
+    return "\n".join(f"{name}: {summary}" for name, summary in summaries.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for parameter in inspect.signature(job).parameters.values():
+            if parameter.name == "spark":
+                options.set_defaults(spark=None)
+                continue
             options.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 required=parameter.default is parameter.empty,
@@ -262,8 +286,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = COMMANDS[options.pop("command")]
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    result = job(**{name: _open(spark, name, value) for name, value in options.items()})
+    result = job(**{name: _open(name, value) for name, value in options.items()})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
@@ -272,8 +295,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def _open(spark: SparkSession, option: str, value):
+def _open(option: str, value):
+    """The object that an option's text stands for."""
+    spark = SparkSession.getActiveSession() or build_session()
     match option:
+        case "spark":
+            return spark
         case "warehouse":
             return Warehouse(spark, value)
         case "stage":

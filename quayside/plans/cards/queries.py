@@ -16,7 +16,11 @@ from quayside.sources.inputs import ParquetInput
 from quayside.sources.stage import Stage, TableStage
 from quayside.streaming import archive
 
-CARD_FILES = ParquetInput("card_files", "file_name string, arrived_at timestamp_ntz, body string")
+CARD_FILES = ParquetInput(
+    "card_files",
+    "file_name string, arrived_at timestamp_ntz, body string",
+    spread_by=("file_name",),
+)
 
 CYCLE_TIMES = (datetime(2024, 3, 15), datetime(2024, 3, 15), datetime(2024, 3, 29), None)
 _CYCLE_REPORT = """
@@ -101,7 +105,8 @@ def card_stage_listing(
     spark: SparkSession, folder: str, pattern: str = jobs.FILE_PATTERN
 ) -> DataFrame:
     """The staged files whose name has ``pattern`` in it, with size and time."""
-    listing = _stage(spark, folder).select(pattern=pattern).listing()
+    stage = TableStage(CARD_FILES.unspread().read(spark, folder))
+    listing = stage.select(pattern=pattern).listing()
     return listing.selectExpr("file_name AS name", "size_bytes", "arrived_at AS last_modified")
 
 

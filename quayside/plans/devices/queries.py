@@ -1,7 +1,5 @@
 """Telemetry jobs and reports over the input ``device_docs`` of a folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ def device_relationalize_any_depth(spark: SparkSession, folder: str) -> DataFram
 
 def device_docs_preview(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Any few staged documents, unparsed. The scan stops as soon as it has them."""
-    lines = replace(DEVICE_DOCS, spread_by=()).read(spark, folder)
+    lines = DEVICE_DOCS.unspread().read(spark, folder)
     return lines.selectExpr("file_name", "line_no AS doc_no", "line AS doc").limit(count)
 
 

@@ -25,11 +25,19 @@ documents AS MATERIALIZED (
     FROM texts
 )"""
 
+# Listing each range under every block of 65,536 addresses that it touches avoids a nested loop.
+_LOGS_IN_RANGES = """
+logs JOIN (
+    SELECT *, unnest(range(greatest(start_ip_int >> 16, 0), least(end_ip_int >> 16, 65535) + 1))
+           AS block
+    FROM ip_locations WHERE start_ip_int <= end_ip_int
+) ON block = ip_int >> 16 AND ip_int BETWEEN start_ip_int AND end_ip_int"""
+
 _EVENTS = f"""{_LOGS}, placed AS MATERIALIZED (
     SELECT file_name, arrived_at, ip_address, user_login AS gamer_name,
            user_event AS game_event_name, datetime_iso8601 AS game_event_utc,
            city, region, country, timezone
-    FROM logs JOIN ip_locations ON ip_int BETWEEN start_ip_int AND end_ip_int
+    FROM {_LOGS_IN_RANGES}
     WHERE datetime_iso8601 IS NOT NULL AND timezone IN (SELECT name FROM pg_timezone_names())
 ), traced AS MATERIALIZED (
     SELECT *, timezone(timezone, timezone('UTC', game_event_utc)) AS gamer_ltz_name,
@@ -217,7 +225,7 @@ FROM logs WHERE datetime_iso8601 IS NOT NULL GROUP BY ALL
 
 UNMATCHED_ADDRESSES = f"""
 WITH {_LOGS}, covered AS (
-    SELECT ip_address FROM logs JOIN ip_locations ON ip_int BETWEEN start_ip_int AND end_ip_int
+    SELECT ip_address FROM {_LOGS_IN_RANGES}
 )
 SELECT ip_address, if(ip_int IS NULL, 'invalid', 'no_range') AS reason, ip_int,
        ip_int // 65536 AS join_key, count(*) AS event_count

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import islice
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,10 @@ class ParquetInput:
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
+    def unspread(self) -> Self:
+        """The same input for a job that parses nothing."""
+        return replace(self, spread_by=())
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         path = filesystem.literal_path(self.path(folder))
         return self._prepared(spark.read.schema(self.schema).parquet(path), folder)

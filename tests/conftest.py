@@ -1,4 +1,4 @@
-"""One local Spark session for all tests, and an empty warehouse for each."""
+"""One local Spark session, which tries each task twice, and empty folders for each test."""
 
 import gzip
 import os
@@ -19,7 +19,7 @@ from tests.odd_inputs import write_inputs
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows any result that depends on the session's zone.

@@ -59,3 +59,11 @@ def test_crawled_datasets_become_tables(warehouse, stage, put):
     cli.main(["crawl", "--warehouse", warehouse.root, "--stage", stage.root])
     stock = warehouse.table("crawled_stock_day_tsv").read()
     assert_same_rows(stock.select("sku", "count"), [("a1", 3), ("b2", 4)])
+
+
+def test_a_listed_query_can_be_run_by_name(spark, odd_folder, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "\ndevice_docs_preview: Any few staged documents" in capsys.readouterr().out
+    places = ["--inputs", str(odd_folder), "--output", str(tmp_path / "result")]
+    cli.main(["query", "--name", "device_docs_preview", *places])
+    assert spark.read.parquet(places[-1]).count() == 10
