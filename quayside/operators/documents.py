@@ -44,10 +44,10 @@ def with_texts(rows: DataFrame, text: str, keys: Sequence[str], name: str = "doc
     source, parsed = F.col(text), F.col("_parsed")
     schema = ", ".join(f"{quoted(key)} string" for key in (*keys, "_unreadable"))
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unreadable"}
-    # Nothing can follow an object whose first closing brace is the last character of the text.
-    is_flat = F.octet_length(F.substring_index(source, "}", 1)) + 1 == F.octet_length(source)
-    is_one_value = is_flat | _held_one_value(_parse_enclosed(source), source)
-    is_one_object = _opens_object(source) & is_one_value
+    # Nothing can follow an object whose first closing brace ends the text.
+    is_flat = source.rlike(r"\A\s*\{[^}]*\}[ \t\r\n]*\z")
+    stands_alone = _opens_object(source) & _held_one_value(_parse_enclosed(source), source)
+    is_one_object = is_flat | stands_alone
     rows = rows.withColumn("_parsed", F.when(is_one_object, F.from_json(source, schema, options)))
     return with_once(rows, name, F.when(parsed["_unreadable"].isNull(), parsed)).drop("_parsed")
 

@@ -76,6 +76,8 @@ def salted_join(
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_rows")
 
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
     # Equal keys hash alike only if their types are the same.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / share), F.lit(most_salts)).cast("int")

@@ -13,7 +13,7 @@ def unmatched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
     Source rows that share a new key are all kept, and a null in the key never matches.
     """
-    return lookup_join(source, target.select(*keys).distinct(), keys, "left_anti")
+    return lookup_join(source, target.select(*keys), keys, "left_anti")
 
 
 def unseen_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside import filesystem
 from quayside.frames import Schema, as_struct, column, empty_frame
+from quayside.operators.joins import lookup_join
 from quayside.operators.windows import newest
 from quayside.sinks.versions import Mode, Version, VersionedFolder
 
@@ -126,8 +127,8 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All current rows, or those whose non-null key occurs in ``only``."""
         written = self.log.read()
-        if only is not None:
-            written = written.join(only.select(self.keys).distinct(), self.keys, "left_semi")
+        if only is not None and self.log.exists():
+            written = lookup_join(written, only.select(self.keys), self.keys, "left_semi")
         return newest(written, self.keys, self.order).drop("_version")
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
