@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpointed
+from quayside.session import checkpointed, written
 
 # Contraction stops once the links that are left are few enough for one task's memory.
 LAST_PASS_LINKS = 200_000
@@ -42,16 +42,16 @@ def _component_labels(links: DataFrame, last_pass_links: int) -> DataFrame:
     """``node`` and ``label`` of every linked node; a label is some node of the same component."""
     contractions = []
     while True:
-        links = checkpointed(links.select("node", "other").where("node <> other").distinct())
+        links = written(links.select("node", "other").where("node <> other").distinct())
         if links.count() <= last_pass_links:
             break
-        leaders = checkpointed(_leaders(links, seed=len(contractions)))
+        leaders = written(_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
         links = _relabel(_relabel(links, "node", leaders), "other", leaders)
 
     labels = checkpointed(_last_pass(links))
     for leaders in reversed(contractions):
-        labels = checkpointed(_relabel(leaders, "label", labels))
+        labels = written(_relabel(leaders, "label", labels))
     return labels
 
 

@@ -72,6 +72,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table. This is the one to use in a loop.
+
+    A checkpoint inherits Spark's size estimate of its plan. Every join multiplies such estimates,
+    and after a dozen passes the planner spends minutes on numbers of millions of digits.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again."""

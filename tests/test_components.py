@@ -28,3 +28,5 @@ def test_chains_stars_and_loners_end_in_the_right_groups(last_pass_links):
     uses += [("😀", 900), ("\uffff", 900), ("", 901), ("", 901), (None, 500), ("nowhere", None)]
     groups = linked_groups(frame(uses, "name string, value int"), "name", "value", last_pass_links)
     assert_same_rows(groups, groups_by_merging(uses))
+    # A size estimate that grows with every pass would stall the planner on larger graphs.
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
