@@ -81,6 +81,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def takes_any_letter(spark: SparkSession) -> bool:
+    """Whether names may go beyond ASCII, which a JVM in the C locale can't spell for a disk."""
+    return _java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

@@ -74,7 +74,7 @@ def game_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the typed landing table has set aside, each with its place and reason."""
     warehouse = Warehouse.scratch(spark)
     jobs.auto_ingest(warehouse, TableStage(GAME_LOGS.stream(spark, folder)))
-    return jobs.typed_landing_table(warehouse).rejects()
+    return jobs.typed_landing_table(warehouse).rejects().drop("field_no")
 
 
 def game_logs_stream_merge(spark: SparkSession, folder: str) -> DataFrame:

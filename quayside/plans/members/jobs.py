@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from quayside.operators.relationalize import relationalize
 from quayside.plans.members.history import join_history
-from quayside.sinks.exports import export_compacted, export_partitioned
+from quayside.sinks.exports import export_compacted, export_partitioned, read_partitioned
 from quayside.sinks.table import Table
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.writes import Target, replace_tables
@@ -25,8 +25,7 @@ def write_by_organization(warehouse: Warehouse, history: DataFrame) -> DataFrame
     """Export one folder per organization name, and return the export as read back."""
     output = warehouse.output("exports/member_history_by_organization")
     folder = export_partitioned(output, history, "org_name")
-    # With the schema given, a name such as 007 isn't taken for a number.
-    return warehouse.spark.read.schema(history.schema).parquet(folder)
+    return read_partitioned(warehouse.spark, folder, history.schema, "org_name")
 
 
 def compact_history(warehouse: Warehouse, history: DataFrame, file_count: int) -> DataFrame:

@@ -10,14 +10,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.frames import Schema, column
+from quayside import filesystem
+from quayside.frames import Schema, as_struct, column
 from quayside.functions.csv import quoted_header, quoted_record
+from quayside.functions.text import matches
 from quayside.operators.numbering import row_in_partition
 from quayside.sinks.versions import VersionedFolder
 from quayside.sources.files import STANDARD_CSV
 
 _EXPORTED_CSV = {**STANDARD_CSV, "lineSep": "\n"}
 
+# Escaping can triple a value's bytes, and file systems take names of 255.
+_LONGEST_FOLDER_VALUE = 75
+_FOLDER_OF_NULLS = "__HIVE_DEFAULT_PARTITION__"
+_TRUE_VALUE = "_true_value"
+
 
 def export_csv(
     output: VersionedFolder, rows: DataFrame, delimiter: str = ",", compression: str = "none"
@@ -53,15 +60,30 @@ def export_json(output: VersionedFolder, rows: DataFrame) -> str:
 
 
 def export_partitioned(output: VersionedFolder, rows: DataFrame, by: str) -> str:
-    """Parquet with one folder per value of ``by``; null and empty values share one.
+    """Parquet with one folder per value of the text column ``by``; null and empty share one.
 
-    Rebalancing gives a rare value a single file and still spreads a hot one over many tasks.
+    Rebalancing gives a rare value a single file and still spreads a hot one over many tasks. A
+    text that can't be a folder's name gets a stand-in, which :func:`read_partitioned` undoes.
     """
+    value = column(by)
+    fits = (F.octet_length(value) <= _LONGEST_FOLDER_VALUE) & (value != _FOLDER_OF_NULLS)
+    if not filesystem.takes_any_letter(rows.sparkSession):
+        fits &= matches(value, r"\p{ASCII}*")
+    readable = F.regexp_replace(value.substr(1, 40), r"\W", "_")
+    stand_in = F.when(~fits, F.concat_ws("-", readable, F.md5(value)))
+    named = rows.withColumns({by: stand_in.otherwise(value), _TRUE_VALUE: F.when(~fits, value)})
     with output.writing() as folder:
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(folder)
+        named.hint("rebalance", by).write.partitionBy(by).parquet(folder)
     return folder
 
 
+def read_partitioned(spark: SparkSession, folder: str, schema: Schema, by: str) -> DataFrame:
+    """What :func:`export_partitioned` wrote. With the schema given, 007 isn't read as a number."""
+    stored = spark.read.schema(as_struct(schema).add(_TRUE_VALUE, "string")).parquet(folder)
+    restored = stored.withColumn(by, F.coalesce(_TRUE_VALUE, column(by)))
+    return restored.to(as_struct(schema))
+
+
 def export_compacted(output: VersionedFolder, rows: DataFrame, file_count: int) -> str:
     """Parquet in ``file_count`` files of about equal size."""
     with output.writing() as folder:

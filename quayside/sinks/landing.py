@@ -6,7 +6,7 @@ Records have the table's columns and these:
 * ``file_name`` and ``arrived_at``;
 * ``line_no``, the record's place in its file. It is null in a row that isn't a record, such as a
   header, and only makes sure that a file without records gets into the history;
-* ``error``, null for a good record;
+* ``error``, null for a good record, and optionally ``field_no``, the field at fault;
 * ``line``, the text to keep if the record is rejected.
 """
 
@@ -29,7 +29,7 @@ PARTIALLY_LOADED = "PARTIALLY_LOADED"
 LOAD_FAILED = "LOAD_FAILED"
 
 _LINEAGE = "file_name string, line_no bigint, arrived_at timestamp_ntz"
-_REJECTS = f"{_LINEAGE}, error string, rejected_text string"
+_REJECTS = f"{_LINEAGE}, error string, field_no int, rejected_text string"
 _HISTORY = """
     file_name string, arrived_at timestamp_ntz, status string, rows_parsed bigint,
     rows_loaded bigint, errors_seen bigint, first_error_line bigint, first_error string
@@ -153,7 +153,10 @@ class LandingTable(Table):
 
     def _write_records(self, records: DataFrame, folder: str) -> None:
         """Sort the records into rows, rejects and the rest in a single pass."""
-        kept = dict.fromkeys(["file_name", "line_no", "arrived_at", *self.schema.names, "error"])
+        wanted = {"file_name", "line_no", "arrived_at", "error", "field_no", *self.schema.names}
+        if missing := wanted - {"field_no", *records.columns}:
+            raise ValueError(f"The records lack the columns {sorted(missing)}")
+        kept = [name for name in records.columns if name in wanted]
         parts = records.selectExpr(*map(quoted, kept), _REJECTED_TEXT, _PART)
         writer = parts.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("part").parquet(f"{folder}/records")

@@ -48,6 +48,14 @@ def test_exported_csv_reads_back_exactly(spark, warehouse, delimiter):
     assert_same_rows(exports.read_exported_csv(spark, folder, schema, delimiter), rows)
 
 
+def test_any_text_survives_as_a_partition_value(spark, warehouse):
+    names = ["007", "a/b=%41", "Zoë", "/" * 300, "/" * 301, "__HIVE_DEFAULT_PARTITION__", None]
+    rows, schema = [(name, n) for n, name in enumerate(names)], "name string, n int"
+    folder = exports.export_partitioned(warehouse.output("out"), frame(rows, schema), "name")
+    assert len(list(Path(folder).glob("name=*"))) == len(names)
+    assert_same_rows(exports.read_partitioned(spark, folder, schema, "name"), rows)
+
+
 def test_a_rerun_replaces_an_export_only_once_it_is_complete(warehouse, stage, put, crash):
     def exported() -> list[bytes]:
         folder = Path(warehouse.output("exports/visitors").current_folder())

@@ -1,4 +1,7 @@
-"""Column expressions, on values whose results are worked out by hand."""
+"""Column expressions, on values whose results are worked out by hand.
+
+All values, the broken JSON included, are made up for the tests.
+"""
 
 import json
 from datetime import UTC, datetime

@@ -39,8 +39,8 @@ def test_a_bad_file_is_skipped_until_it_arrives_repaired(warehouse, stage, put,
     assert_same_rows(incidents.load_incidents(warehouse, stage).select(*OUTCOME), first)
     assert incidents.load_incidents(warehouse, stage).isEmpty()
     assert_same_rows(
-        table.rejects().select("line_no", "error", "rejected_text"),
-        [(3, "type", incident_line(f8="x")), (4, "column_count", "short")],
+        table.rejects().select("line_no", "error", "field_no", "rejected_text"),
+        [(3, "type", 8, incident_line(f8="x")), (4, "column_count", None, "short")],
     )
 
     put("bad.csv.gz", "header", incident_line(f1="I2"))

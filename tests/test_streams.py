@@ -63,7 +63,7 @@ def test_auto_ingest(spark, warehouse, in_waves, stated):
     in_waves(GAME_LOGS, odd_inputs.game_logs(), job, committed=True)
     table = games.typed_landing_table(warehouse)
     assert_same_rows(table.read(), stated(games_sql.TYPED_LANDING))
-    assert_same_rows(table.rejects(), stated(games_sql.REJECTED_LINES))
+    assert_same_rows(table.rejects().drop("field_no"), stated(games_sql.REJECTED_LINES))
 
 
 @pytest.mark.parametrize("commit", [1, 2], ids=["after landing", "after merging"])
