@@ -10,17 +10,13 @@ from quayside.frames import literal_frame
 from quayside.functions.times import instant
 from quayside.plans.cards import jobs, transactions
 from quayside.plans.cards.transactions import typed_transactions
-from quayside.sinks.loaders import element_records
+from quayside.sinks.loaders import staged_elements
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.inputs import ParquetInput
 from quayside.sources.stage import Stage, TableStage
 from quayside.streaming import archive
 
-CARD_FILES = ParquetInput(
-    "card_files",
-    "file_name string, arrived_at timestamp_ntz, body string",
-    spread_by=("file_name",),
-)
+CARD_FILES = ParquetInput("card_files", "file_name string, arrived_at timestamp_ntz, body string")
 
 CYCLE_TIMES = (datetime(2024, 3, 15), datetime(2024, 3, 15), datetime(2024, 3, 29), None)
 _CYCLE_REPORT = """
@@ -105,8 +101,7 @@ def card_stage_listing(
     spark: SparkSession, folder: str, pattern: str = jobs.FILE_PATTERN
 ) -> DataFrame:
     """The staged files whose name has ``pattern`` in it, with size and time."""
-    stage = TableStage(CARD_FILES.unspread().read(spark, folder))
-    listing = stage.select(pattern=pattern).listing()
+    listing = _stage(spark, folder).select(pattern=pattern).listing()
     return listing.selectExpr("file_name AS name", "size_bytes", "arrived_at AS last_modified")
 
 
@@ -140,6 +135,4 @@ def _stage(spark: SparkSession, folder: str) -> Stage:
 
 
 def _elements(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that landing every card file gives, without writing them."""
-    files = _stage(spark, folder).select(pattern=jobs.FILE_PATTERN).files()
-    return element_records(files).where("error IS NULL AND line_no IS NOT NULL")
+    return staged_elements(_stage(spark, folder).select(pattern=jobs.FILE_PATTERN))

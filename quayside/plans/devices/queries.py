@@ -16,7 +16,8 @@ from quayside.sources.stage import TableStage
 DEVICE_DOCS = ParquetInput(
     "device_docs",
     "file_name string, doc_no bigint, arrived_at timestamp_ntz, doc string",
-    spread_by=("file_name", "doc_no"),
+    spread=True,
+    unique_key=("file_name", "doc_no"),
     rename={"doc_no": "line_no", "doc": "line"},
 )
 

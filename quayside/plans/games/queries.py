@@ -18,7 +18,8 @@ from quayside.sources.stage import TableStage
 GAME_LOGS = ParquetInput(
     "game_logs",
     "file_name string, row_no bigint, arrived_at timestamp_ntz, raw_log string",
-    spread_by=("file_name", "row_no"),
+    spread=True,
+    unique_key=("file_name", "row_no"),
     rename={"row_no": "line_no", "raw_log": "line"},
 )
 IP_LOCATIONS = ParquetInput(

@@ -15,7 +15,9 @@ from quayside.sources.inputs import ParquetInput
 from quayside.sources.replay import stage_as_files
 from quayside.sources.stage import LINES, FolderStage, TableStage
 
-INCIDENT_LINES = ParquetInput("incident_lines", LINES, spread_by=("file_name", "line_no"))
+INCIDENT_LINES = ParquetInput(
+    "incident_lines", LINES, spread=True, unique_key=("file_name", "line_no")
+)
 
 _CALL_REPORT = """
     call_no int, status string, files_loaded bigint, rows_loaded bigint, table_rows bigint

@@ -28,7 +28,7 @@ MEMBERSHIPS = ParquetInput(
     "memberships",
     """person_id string, organization_id string, role string, area_id string,
     on_behalf_of_id string, legislative_period_id string, start_date string, end_date string""",
-    spread_by=("person_id", "area_id", "start_date"),
+    spread=True,
 )
 ORGANIZATIONS = ParquetInput(
     "organizations", "id string, name string, classification string, type string, seats int"
@@ -89,7 +89,7 @@ def member_join_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def membership_organizations(spark: SparkSession, folder: str) -> DataFrame:
     """The organizations that memberships name, known or not."""
-    return MEMBERSHIPS.read(spark, folder).select("organization_id").distinct()
+    return MEMBERSHIPS.unspread().read(spark, folder).select("organization_id").distinct()
 
 
 def persons_json_inferred_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from quayside.sources.inputs import ParquetInput
 from quayside.sources.replay import stage_as_files
 from quayside.streaming.topics import MESSAGE_KEY, MESSAGES
 
-TOLL_MESSAGES = ParquetInput("toll_messages", MESSAGES, spread_by=MESSAGE_KEY)
+TOLL_MESSAGES = ParquetInput("toll_messages", MESSAGES, spread=True)
 
 
 def toll_consolidate(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,20 @@ def element_records(files: DataFrame) -> DataFrame:
     return exploded.withColumn("line_no", line_no.cast("bigint")).drop("elements", "position")
 
 
+def staged_elements(stage: Stage, large_file_bytes: int = 4 << 20) -> DataFrame:
+    """The rows that :func:`load_arrays` would land, for querying files without loading them.
+
+    One task has to parse a file, but the elements of a large one are then shared among many.
+    """
+    files, is_large = stage.files(), F.octet_length("body") > large_file_bytes
+    small, large = (
+        element_records(files.where(size)).where("error IS NULL AND line_no IS NOT NULL")
+        for size in (~is_large, is_large)
+    )
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return small.union(large.repartition(tasks, "file_name", "line_no"))
+
+
 def pass_over_header(records: DataFrame, header_lines: int) -> DataFrame:
     """Mark the first lines of every file as not being records, whatever they hold."""
     is_record = ~F.col("line_no").between(1, header_lines)

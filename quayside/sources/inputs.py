@@ -20,14 +20,15 @@ _PARSE_TASK_BYTES = 128 << 10
 class ParquetInput:
     """The file or folder ``<name>.parquet`` of an input folder.
 
-    ``spread_by`` names columns that tell rows apart. If it is given, an input too small to have a
-    split for every core is shuffled on them, so that its text is parsed in parallel. A large
-    input is never shuffled. ``rename`` maps stored column names to those that jobs expect.
+    With ``spread``, an input too small to have a split for every core is dealt out to all cores,
+    so that its text is parsed in parallel; a ``unique_key`` makes that cheaper. A large input is
+    never shuffled. ``rename`` maps stored column names to those that jobs expect.
     """
 
     name: str
     schema: str
-    spread_by: tuple[str, ...] = ()
+    spread: bool = False
+    unique_key: tuple[str, ...] = ()
     rename: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, folder: str) -> str:
@@ -35,7 +36,7 @@ class ParquetInput:
 
     def unspread(self) -> Self:
         """The same input for a job that parses nothing."""
-        return replace(self, spread_by=())
+        return replace(self, spread=False)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         path = filesystem.literal_path(self.path(folder))
@@ -51,11 +52,11 @@ class ParquetInput:
         return self._spread(rows, folder).withColumnsRenamed(dict(self.rename))
 
     def _spread(self, rows: DataFrame, folder: str) -> DataFrame:
-        if not self.spread_by:
+        if not self.spread:
             return rows
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
         sizes = list(islice(filesystem.file_sizes(spark, self.path(folder)), cores))
         tasks = min(cores, math.ceil(sum(sizes) / _PARSE_TASK_BYTES))
         splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
-        return rows.repartition(tasks, *self.spread_by) if splits <= 0.75 * tasks else rows
+        return rows.repartition(tasks, *self.unique_key) if splits <= 0.75 * tasks else rows

@@ -41,7 +41,7 @@ def stage_as_files(lines: DataFrame, folder: str, compression: str = "none") ->
         rest = lookup_join(pieces, unwritten, _PIECE, "left_semi")
         replayed = replayed.union(rest.select(replayed.columns))
     # Spark packs the few large files into a few tasks and gives many tasks only tiny files.
-    return TableStage(replayed.repartition("file_name", "line_no"))
+    return TableStage(replayed.repartition(tasks, "file_name", "line_no"))
 
 
 def _index(pieces: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from quayside.plans.games import jobs as games
 from quayside.plans.games.queries import IP_LOCATIONS
 from quayside.plans.incidents import jobs as incidents
 from quayside.sinks.landing import LoadAborted, OnError
+from quayside.sinks.loaders import staged_elements
 from tests.comparison import assert_same_rows, frame
 from tests.odd_inputs import card_element, incident_line, ip_locations, log_line
 
@@ -114,6 +115,15 @@ def test_a_purge_causes_no_second_load_or_refine(warehouse, stage, put):
     assert_same_rows(refined.select("transaction_id"), [("1",), ("2",)])
 
 
+def test_staged_elements_are_the_same_whichever_files_count_as_large(stage, put):
+    for name, body in {"a.json": "[1]", "b.json": "[2,null,4]", "cut.json": "[5,6,7,8"}.items():
+        put(name, body)
+    expected = [("a.json", 1, 1), ("b.json", 1, 2), ("b.json", 2, None), ("b.json", 3, 4)]
+    for large_file_bytes in (0, 5, 100):
+        elements = staged_elements(stage, large_file_bytes)
+        assert_same_rows(elements.selectExpr("file_name", "line_no", "int(doc)"), expected)
+
+
 def test_the_events_table_is_replaced_and_keeps_raw_values_as_json(warehouse, stage, put):
     put("a.json", '{"events":[{"rv":"7"},{"rv":7}]}')
     devices.load_and_shred(warehouse, stage)
