@@ -48,6 +48,13 @@ def test_exported_csv_reads_back_exactly(spark, warehouse, delimiter):
     assert_same_rows(exports.read_exported_csv(spark, folder, schema, delimiter), rows)
 
 
+def test_compaction_gives_the_chosen_number_of_files(spark, warehouse):
+    rows = spark.range(0, 1_000, 1, 20)
+    compacted = spark.read.parquet(exports.export_compacted(warehouse.output("out"), rows, 3))
+    assert len(compacted.inputFiles()) == 3
+    assert_same_rows(compacted, [(n,) for n in range(1_000)])
+
+
 def test_any_text_survives_as_a_partition_value(spark, warehouse):
     names = ["007", "a/b=%41", "Zoë", "/" * 300, "/" * 301, "__HIVE_DEFAULT_PARTITION__", None]
     rows, schema = [(name, n) for n, name in enumerate(names)], "name string, n int"
