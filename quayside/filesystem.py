@@ -1,10 +1,13 @@
 """The few file-system calls that Spark's readers and writers don't cover.
 
-They go through Hadoop, so they work for every path that Spark can read. None removes anything.
+They go through Hadoop, so they work for every path that Spark can read. None removes a path that
+it was given.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -75,6 +78,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with an unused name inside ``parent``, and remove it after the block."""
+    folder = f"{parent}/quayside-{uuid.uuid4().hex}"
+    system, location = _open(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if one is there already."""
     system, location = _open(spark, path)

@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,11 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: Literal["merge", "shuffle_hash"] = "merge",
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over tasks in proportion to its size.
 
@@ -79,13 +84,14 @@ def salted_join(
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
     # Equal keys hash alike only if their types are the same.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    types = rows.schema.toNullable()
+    lookup = lookup.withColumns({key: F.col(key).cast(types[key].dataType) for key in keys})
     salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / share), F.lit(most_salts)).cast("int")
     scalars = [column(each.name) for each in rows.schema if not isinstance(each.dataType, _NESTED)]
     values_hash = F.hash(*keys, *scalars).cast("bigint")
     left = salted(rows, F.pmod(values_hash + F.spark_partition_id(), salts).cast("int"))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def align_by_position(

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import filesystem
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -66,20 +68,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/quayside-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed, with all that is in it, at the end of a block."""
+    with filesystem.new_folder(spark, shared_folder(spark)) as folder:
+        yield folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table. This is the one to use in a loop.
 
     A checkpoint inherits Spark's size estimate of its plan. Every join multiplies such estimates,
     and after a dozen passes the planner spends minutes on numbers of millions of digits.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
