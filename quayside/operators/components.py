@@ -4,21 +4,16 @@ The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-d
 component analysis", 2020), which takes a logarithmic number of passes even on long chains.
 """
 
-import numpy as np
-import pyarrow as pa
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpointed, written
-
-# Contraction stops once the links that are left are few enough for one task's memory.
-LAST_PASS_LINKS = 200_000
+from quayside.session import checkpointed, temporary_folder, written
 
 
-def linked_groups(
-    uses: DataFrame, member: str, shared: str, last_pass_links: int = LAST_PASS_LINKS
-) -> DataFrame:
+def linked_groups(uses: DataFrame, member: str, shared: str) -> DataFrame:
     """Group the members that are connected by chains of ``shared`` values.
 
     Returns ``member``, ``group_name`` (the group's smallest member) and ``group_size``. Users of
@@ -28,31 +23,38 @@ def linked_groups(
     uses = checkpointed(uses.select(F.col(member).alias("node"), shared).dropna().distinct())
     hubs = uses.groupBy(shared).agg(F.min("node").alias("other"), F.count("*").alias("users"))
     hubs = hubs.where(F.col("users") > 1).drop("users")
-    labels = _component_labels(lookup_join(uses, hubs, [shared]), last_pass_links)
+    labels = component_labels(lookup_join(uses, hubs, [shared]))
 
     members = uses.select(F.col("node").alias(member)).distinct()
-    labelled = checkpointed(_relabel(members.withColumn("label", F.col(member)), "label", labels))
+    labelled = checkpointed(relabel(members.withColumn("label", F.col(member)), "label", labels))
     groups = labelled.groupBy("label").agg(
         F.min(member).alias("group_name"), F.count("*").alias("group_size")
     )
     return lookup_join(labelled, groups, ["label"]).drop("label")
 
 
-def _component_labels(links: DataFrame, last_pass_links: int) -> DataFrame:
-    """``node`` and ``label`` of every linked node; a label is some node of the same component."""
-    contractions = []
-    while True:
-        links = written(links.select("node", "other").where("node <> other").distinct())
-        if links.count() <= last_pass_links:
-            break
-        leaders = written(_leaders(links, seed=len(contractions)))
-        contractions.append(leaders)
-        links = _relabel(_relabel(links, "node", leaders), "other", leaders)
+def component_labels(links: DataFrame) -> DataFrame:
+    """From pairs ``node`` and ``other``: each linked ``node``, and a ``label`` for its component.
 
-    labels = checkpointed(_last_pass(links))
-    for leaders in reversed(contractions):
-        labels = written(_relabel(leaders, "label", labels))
-    return labels
+    A label is some node of the component. The graph is contracted until no link is left.
+    """
+    with temporary_folder(links.sparkSession) as folder:
+        contractions = []
+        for number in count():
+            links = links.select("node", "other").where("node <> other").distinct()
+            links = written(links, f"{folder}/links-{number}")
+            if links.isEmpty():
+                break
+            # A second pass in the same order finishes a star, which a new order would only halve.
+            leaders = written(_leaders(links, seed=number // 2), f"{folder}/leaders-{number}")
+            contractions.append(leaders)
+            links = relabel(relabel(links, "node", leaders), "other", leaders)
+
+        labels = contractions.pop() if contractions else links.toDF("node", "label")
+        while len(contractions) > 1:
+            labels = relabel(contractions.pop(), "label", labels)
+            labels = written(labels, f"{folder}/labels-{len(contractions)}")
+        return written(relabel(contractions[0], "label", labels) if contractions else labels)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -66,28 +68,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
 
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(name), F.col("label").alias("_new"))
     joined = lookup_join(rows, lookup, [name], "left")
     return joined.withColumn(name, F.coalesce("_new", name)).drop("_new")
-
-
-def _last_pass(links: DataFrame) -> DataFrame:
-    """Label what is left of the graph, whose size has been checked, in a single task."""
-
-    # An inner function travels to the executors whole, so they need no copy of this package.
-    def label_nodes(table: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([end.combine_chunks() for end in table.columns])
-        encoded = ends.dictionary_encode()
-        left, right = encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(encoded.dictionary))
-        while (root[left] != root[right]).any():
-            pairs = root[left], root[right]
-            np.minimum.at(root, np.maximum(*pairs), np.minimum(*pairs))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": encoded.dictionary, "label": encoded.dictionary.take(root)})
-
-    node_type = links.schema["node"].dataType.simpleString()
-    return links.groupBy().applyInArrow(label_nodes, f"node {node_type}, label {node_type}")

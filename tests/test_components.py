@@ -2,9 +2,7 @@
 
 import random
 
-import pytest
-
-from quayside.operators.components import LAST_PASS_LINKS, linked_groups
+from quayside.operators.components import component_labels, linked_groups
 from tests.comparison import assert_same_rows, frame
 
 
@@ -18,15 +16,19 @@ def groups_by_merging(uses: list[tuple]) -> list[tuple]:
     return [(member, min(group), len(group)) for group in groups for member in group]
 
 
-@pytest.mark.parametrize("last_pass_links", [0, 40, LAST_PASS_LINKS])
-def test_chains_stars_and_loners_end_in_the_right_groups(last_pass_links):
+def test_chains_stars_and_loners_end_in_the_right_groups():
     chance = random.Random(9)
     names = [f"chain{n}" for n in chance.sample(range(1_000), 60)]
     uses = [(name, n + step) for n, name in enumerate(names) for step in (0, 1)]
     uses += [(f"star{n}", 500) for n in range(40)] + [("busy", 600 + n) for n in range(40)]
     uses += [(f"any{chance.randrange(60)}", 700 + chance.randrange(60)) for _ in range(70)]
     uses += [("😀", 900), ("\uffff", 900), ("", 901), ("", 901), (None, 500), ("nowhere", None)]
-    groups = linked_groups(frame(uses, "name string, value int"), "name", "value", last_pass_links)
+    groups = linked_groups(frame(uses, "name string, value int"), "name", "value")
     assert_same_rows(groups, groups_by_merging(uses))
     # A size estimate that grows with every pass would stall the planner on larger graphs.
     assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
+
+
+def test_a_graph_without_links_has_no_labels():
+    labels = component_labels(frame([(1, 1)], "node int, other int"))
+    assert labels.columns == ["node", "label"] and labels.isEmpty()
