@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +52,26 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def hot_key_marker(
+    rows: DataFrame, keys: Sequence[str], name: str
+) -> Callable[[DataFrame], DataFrame]:
+    """Find the hottest keys of ``rows``, and return a function that adds column ``name``.
+
+    For a hot key, that is the number of tasks that its rows are worth; otherwise it is null.
+    """
+    share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    key_hash = F.xxhash64(*keys)
+    hot_keys = checkpointed(
+        rows.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.count("*") / share).alias(name))
+        .where(F.col(name) > 1)
+        .orderBy(F.desc(name))
+        .limit(_MOST_SALTED_KEYS)
+    )
+    is_key = key_hash == F.col("_key_hash")
+    return lambda frame: frame.join(F.broadcast(hot_keys), is_key, "left").drop("_key_hash")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -65,28 +85,18 @@ def salted_join(
     input partition, so that a retried task reproduces it and equal rows still part. Keys beyond
     the hottest ones join unsalted, with the same result.
     """
-    settings = rows.sparkSession.conf
-    share = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    most_salts = _SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot_keys = checkpointed(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > share)
-        .orderBy(F.desc("_rows"))
-        .limit(_MOST_SALTED_KEYS)
-    )
+    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_shares = hot_key_marker(rows, keys, "_shares")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_rows")
+        return with_shares(side).withColumn("_salt", salt).drop("_shares")
 
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
     # Equal keys hash alike only if their types are the same.
     types = rows.schema.toNullable()
     lookup = lookup.withColumns({key: F.col(key).cast(types[key].dataType) for key in keys})
-    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / share), F.lit(most_salts)).cast("int")
+    salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(most_salts)).cast("int")
     scalars = [column(each.name) for each in rows.schema if not isinstance(each.dataType, _NESTED)]
     values_hash = F.hash(*keys, *scalars).cast("bigint")
     left = salted(rows, F.pmod(values_hash + F.spark_partition_id(), salts).cast("int"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.frames import union_all
 from quayside.functions.times import MINUTE, period_number
+from quayside.operators.joins import hot_key_marker
 
 # Lengths of the runs of sequence numbers that one task works on, as powers of two.
 _RUN_BITS = (14, 28)
@@ -29,6 +30,7 @@ def look_back(
     run, and at last to the window of the whole key.
 
     Each of ``runs`` must be constant over consecutive rows only, and ``order`` must have no ties.
+    A null run stands for all rows of its key, which are then finished at once.
     """
     is_open, is_head, is_tail = F.col("_open"), F.col("_head"), F.col("_tail")
     helpers = ("_run", "_open", "_head", "_tail")
@@ -36,9 +38,11 @@ def look_back(
     finished = []
     for run in runs:
         window = Window.partitionBy(*keys, "_run").orderBy(*order)
+        # A plain test would be pushed below the shuffle, which the branches then couldn't share.
+        is_cut = F.count("_run").over(window.rowsBetween(0, 0)) > 0
         edges = {
-            "_head": F.row_number().over(window) <= reach,
-            "_tail": F.lead(is_open, reach).over(window).isNull(),
+            "_head": is_cut & (F.row_number().over(window) <= reach),
+            "_tail": is_cut & F.lead(is_open, reach).over(window).isNull(),
         }
         placed = remaining.withColumn("_run", run).withColumns(edges)
         finished.append(placed.withColumns(compute(window)).where(is_open & ~is_head))
@@ -58,16 +62,17 @@ def with_next(
 ) -> DataFrame:
     """Add columns of each key's next row in time; ``values`` maps new names to source columns.
 
-    ``time`` and ``tiebreak`` together must be unique within a key. No task sees more of one key
-    than ``run_seconds`` worth of rows, or two rows for each such period.
+    ``time`` and ``tiebreak`` together must be unique within a key. Rows are shuffled once. Only a
+    hot key is cut into runs of ``run_seconds``, whose first and last rows meet in a second shuffle.
     """
     newest_first = [F.desc(name) for name in (time, *tiebreak)]
 
     def next_values(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(source).over(window) for name, source in values.items()}
 
-    run = period_number(F.col(time), run_seconds)
-    return look_back(rows, keys, newest_first, [run], 1, next_values)
+    run = F.when(F.col("_hot").isNotNull(), F.struct(period_number(F.col(time), run_seconds)))
+    marked = hot_key_marker(rows, keys, "_hot")(rows)
+    return look_back(marked, keys, newest_first, [run], 1, next_values).drop("_hot")
 
 
 def with_trailing(

@@ -61,7 +61,7 @@ def play_time(logs: DataFrame) -> DataFrame:
     """Each gamer's real sessions: a login whose very next event is a logoff."""
     counts = F.col("user_event").isin("login", "logoff") & F.col("user_login").isNotNull()
     timed = with_once(logs, "time", F.when(counts, F.col("datetime_iso8601")))
-    events = (
+    events = checkpointed(
         timed.where(F.col("time").isNotNull())
         .selectExpr("user_login AS gamer_name", "time", "user_event = 'logoff' AS is_logoff")
         .distinct()

@@ -11,7 +11,7 @@ from quayside.operators.windows import newest, repeat_rows, with_next, with_trai
 from tests.comparison import assert_same_rows, frame, physical_plan
 
 
-def test_next_row_is_found_across_runs_and_gaps():
+def test_next_row_is_found_across_runs_and_gaps(join_strategy):
     chance, start = random.Random(4), datetime(1969, 12, 31, 23)
     expected = []
     for key, size in (("busy", 300), ("", 20), (None, 5), ("once", 1)):
@@ -23,6 +23,15 @@ def test_next_row_is_found_across_runs_and_gaps():
     assert_same_rows(paired, expected)
 
 
+def test_rows_of_keys_that_are_not_hot_are_shuffled_once(spark):
+    rows = spark.range(1_000).selectExpr("id % 50 AS key", "timestamp_seconds(id * 3600) AS time")
+    rows = rows.withColumn("time", F.col("time").cast("timestamp_ntz")).distinct()
+    paired = with_next(rows, ["key"], "time", {"next_time": "time"})
+    assert sum(row.next_time is None for row in paired.collect()) == 50
+    # Spark drops the branch for the edges of runs from the final plan only if no row took it.
+    assert "Union" not in physical_plan(paired).partition("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize("size", [1, 2, 60])
 def test_trailing_window_reaches_back_over_any_number_of_runs(size):
     chance = random.Random(size)
