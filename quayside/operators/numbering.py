@@ -1,7 +1,7 @@
 """Dense row numbers without sorting the rows or passing them through one task.
 
-Rows are stamped with their place in their partition and checkpointed, so that every later read,
-and every retry, sees the same stamps. Only the sizes of the partitions are then added up.
+Rows are stamped with their place in their partition and stored, so that every later read, and
+every retry, sees the same stamps. Only the sizes of the partitions are then added up.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpointed
+from quayside.session import checkpointed, written
 
 # monotonically_increasing_id() counts the rows of a partition from 0 in this many low bits.
 _ROW_IN_PARTITION_BITS = 33
@@ -24,9 +24,12 @@ def row_in_partition() -> Column:
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, which numbers all rows from 1 in no particular order."""
+    """Add ``name``, which numbers all rows from 1 in no particular order.
+
+    The rows are stored as Parquet, so each use of the result reads only the columns that it needs.
+    """
     stamps = {"_partition": F.spark_partition_id(), name: row_in_partition()}
-    stamped = checkpointed(rows.withColumns(stamps))
+    stamped = written(rows.withColumns(stamps))
     sizes = dict(stamped.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_partition")
