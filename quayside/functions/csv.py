@@ -26,7 +26,8 @@ class CsvFormat:
 
     A field that starts with ``quote`` runs to its closing quote, and two quotes inside it mean
     one. In any other field, ``escape`` makes the next character plain. ``trim`` drops the spaces
-    around a field. Unquoted fields that are written as one of ``null_tokens`` are null.
+    around a field. Unquoted fields that are written as one of ``null_tokens`` are null. With
+    ``crlf``, a carriage return that ends the line is no part of the last field.
     """
 
     delimiter: str = ","
@@ -35,6 +36,7 @@ class CsvFormat:
     trim: bool = False
     null_tokens: tuple[str, ...] = ("",)
     header_lines: int = 0
+    crlf: bool = True
 
     def __post_init__(self) -> None:
         marks = [mark for mark in (self.delimiter, self.quote, self.escape) if mark is not None]
@@ -54,7 +56,8 @@ class CsvFormat:
             closed = rf"{self._quoted_pattern()}(?={padding}(?:{delimiter}|\z))"
             forms = [closed, f"{re.escape(self.quote)}.*+", *forms]
         pattern = rf"(?s){delimiter}{padding}({'|'.join(forms)})"
-        every_field_led = F.concat(F.lit(self.delimiter), drop_carriage_return(line))
+        record = drop_carriage_return(line) if self.crlf else line
+        every_field_led = F.concat(F.lit(self.delimiter), record)
         return F.regexp_extract_all(every_field_led, F.lit(pattern), 1)
 
     def is_malformed(self, tokens: Column) -> Column:
@@ -92,7 +95,7 @@ class CsvFormat:
 
 
 # The format that reads what escaped_record() writes.
-ESCAPED_FORMAT = CsvFormat(quote=None, escape="\\", null_tokens=(NULL_MARKER,))
+ESCAPED_FORMAT = CsvFormat(quote=None, escape="\\", null_tokens=(NULL_MARKER,), crlf=False)
 
 
 def quoted_record(schema: StructType) -> Column:
@@ -111,8 +114,12 @@ def quoted_header(schema: StructType) -> str:
     return ",".join('"' + name.replace('"', '""') + '"' for name in schema.names)
 
 
-def escaped_record(schema: StructType) -> Column:
-    """A row as CSV without quotes: a backslash precedes every backslash and comma of a value."""
+def escaped_record(schema: StructType, exact: bool = False) -> Column:
+    r"""A row as CSV without quotes: a backslash precedes every backslash and comma of a value.
+
+    The text ``\N`` then looks like null, and readers drop a byte order mark that starts a file.
+    ``exact`` escapes that N and that mark too, so that every value reads back as it was.
+    """
 
     def written(field: StructField) -> Column:
         value = column(field.name)
@@ -120,6 +127,8 @@ def escaped_record(schema: StructType) -> Column:
         text = format_millis(value) if is_time else value.cast("string")
         for special in ("\\", ","):
             text = F.replace(text, F.lit(special), F.lit("\\" + special))
+        if exact:
+            text = F.regexp_replace(text, r"\A﻿|(?<=\A\\\\)N\z", r"\\$0")
         return F.coalesce(text, F.lit(NULL_MARKER))
 
     return F.concat_ws(",", *map(written, schema))

@@ -1,6 +1,9 @@
 """Loading incident files into their table, and unloading the table again."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.csv import ESCAPED_FORMAT, escaped_record
 from quayside.operators.validation import table_schema
@@ -11,6 +14,8 @@ from quayside.sinks.loaders import load_csv
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.stage import Stage
 
+logger = logging.getLogger(__name__)
+
 TABLE_NAME = "refined/incidents"
 
 
@@ -30,10 +35,17 @@ def load_incidents(
     return load_csv(target, stage, INCIDENT_FORMAT, INCIDENT_COLUMNS, truncate, on_error)
 
 
-def unload_incidents(warehouse: Warehouse, table: str = TABLE_NAME) -> str:
-    """Export the table as headerless, backslash-escaped CSV, and return the folder."""
+def unload_incidents(warehouse: Warehouse, table: str = TABLE_NAME, exact: bool = False) -> str:
+    r"""Export the table as headerless, backslash-escaped CSV, and return the folder.
+
+    For a backup, ask for an ``exact`` export. In any other, the text ``\N`` can't be told from
+    null, and a warning says how many rows have it.
+    """
     incidents = incident_table(warehouse, table).read()
-    lines = incidents.select(escaped_record(incidents.schema))
+    texts = F.array(*[name for name, kind in incidents.dtypes if kind == "string"])
+    if not exact and (unclear := incidents.where(F.array_contains(texts, r"\N")).count()):
+        logger.warning(r"%d rows of %s have the text \N, which reads back as null", unclear, table)
+    lines = incidents.select(escaped_record(incidents.schema, exact))
     return export_text(warehouse.output("exports/incidents"), lines)
 
 

@@ -15,7 +15,7 @@ from tests.comparison import frame
 
 def split_slowly(line: str, form: CsvFormat) -> list[str | None] | None:
     """The line's fields, or None if it is malformed."""
-    rest, fields = list(line.removesuffix("\r")), []
+    rest, fields = list(line.removesuffix("\r") if form.crlf else line), []
 
     def skip_padding():
         while form.trim and rest[:1] == [" "]:
