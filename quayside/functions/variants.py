@@ -7,20 +7,27 @@ and a value of the wrong kind all give null; none of them is an error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import INTEGER, PLAIN_DECIMAL, parse_number
-from quayside.functions.text import if_matches
+from quayside.functions.numbers import INTEGER, PLAIN_DECIMAL
 
 ROOT = "$"
 
+# A variant holds a number with an exponent, or of over 38 digits, as a double. To keep every digit,
+# a number can be held as a string instead: this mark, and then the number as it was written.
+NUMBER_MARK = "\0number:"
+
 # How the SQL types of each kind of JSON value begin.
 _KINDS = {
-    "number": "BIGINT|DECIMAL|DOUBLE",
-    "string": "STRING",
-    "object": "OBJECT",
-    "array": "ARRAY",
-    "boolean": "BOOLEAN",
-    "null": "VOID",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "OBJ": "object",
+    "ARR": "array",
+    "BOO": "boolean",
+    "VOI": "null",
 }
+# Longer exponents would take a decimal cast very long, and give zero or nothing anyway.
+_MARKED_NUMBER = rf"(?<=\A{NUMBER_MARK})[\d.-]++(?:[eE][+-]?0*\d{{1,4}})?"
 
 
 def value_at(doc: Column, path: str) -> Column:
@@ -33,14 +40,17 @@ def type_at(doc: Column, path: str = ROOT) -> Column:
     return F.schema_of_variant(value_at(doc, path))
 
 
-def is_kind(value: Column, kind: str) -> Column:
-    return type_at(value).rlike(rf"\A(?:{_KINDS[kind]})")
-
-
 def kind_at(doc: Column, path: str = ROOT) -> Column:
     """object, array, string, number, boolean or null; missing if the path leads nowhere."""
-    value = value_at(doc, path)
-    return F.coalesce(*[F.when(is_kind(value, kind), kind) for kind in _KINDS], F.lit("missing"))
+    kinds = F.create_map(*[F.lit(word) for entry in _KINDS.items() for word in entry])
+    kind = F.coalesce(F.try_element_at(kinds, type_at(doc, path).substr(1, 3)), F.lit("missing"))
+    return F.when(text_at(doc, path).startswith(NUMBER_MARK), "number").otherwise(kind)
+
+
+def without_mark(text: Column) -> Column:
+    """The text of a marked number as it was written; any other text as it is."""
+    digits = F.substr(text, F.lit(len(NUMBER_MARK) + 1))
+    return F.when(text.startswith(NUMBER_MARK), digits).otherwise(text)
 
 
 def text_at(doc: Column, path: str = ROOT) -> Column:
@@ -64,7 +74,9 @@ def boolean_at(doc: Column, path: str = ROOT) -> Column:
 
 def identifier_at(doc: Column, path: str = ROOT) -> Column:
     """An integer's exact digits, never by way of a double, or a string's text."""
-    return F.coalesce(if_matches(text_at(doc, path), INTEGER), string_at(doc, path))
+    text = text_at(doc, path)
+    digits = F.regexp_substr(text, F.lit(rf"(?:\A|(?<=\A{NUMBER_MARK})){INTEGER}\z"))
+    return F.coalesce(digits, F.when(~text.startswith(NUMBER_MARK), string_at(doc, path)))
 
 
 def number_at(doc: Column, path: str, sql_type: str) -> Column:
@@ -72,9 +84,11 @@ def number_at(doc: Column, path: str, sql_type: str) -> Column:
 
     Decimal types round halves away from zero, and a number that doesn't fit gives null.
     """
-    plain = parse_number(text_at(doc, path), PLAIN_DECIMAL, sql_type)
-    with_exponent = F.when(type_at(doc, path) == "DOUBLE", F.try_variant_get(doc, path, sql_type))
-    return F.coalesce(plain, with_exponent)
+    text = text_at(doc, path)
+    exact = F.regexp_substr(text, F.lit(rf"(?:\A{PLAIN_DECIMAL}|{_MARKED_NUMBER})\z"))
+    is_number = text.startswith(NUMBER_MARK) | (type_at(doc, path) == "DOUBLE")
+    nearest = F.when(is_number, F.substring_index(text, ":", -1).try_cast("double"))
+    return F.coalesce(exact.try_cast(sql_type), nearest.try_cast(sql_type))
 
 
 def elements_at(doc: Column, path: str = ROOT) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.frames import quoted, with_once
-from quayside.functions.variants import elements_at, value_at
+from quayside.functions.variants import NUMBER_MARK, value_at
 from quayside.session import apply_job_settings
 
 NOT_AN_OBJECT = "not a JSON object"
@@ -20,9 +20,17 @@ NOT_AN_ARRAY = "not a JSON array"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING_TOKEN})*+)(-?\d[\d.eE+-]*+)'
-_INEXACT_NUMBER = r"\d[eE]|[\d.]{39}"
-_NUMBER_MARK = r"\\u0000number:"
+_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING_TOKEN})*+)({_NUMBER_TOKEN})'
+_ESCAPED_MARK = NUMBER_MARK.replace("\0", r"\\u0000")
+
+# Signs of a number that a variant would round, and of one that Spark would print differently.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
+_RESPELLED_NUMBER = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE])'
+
+# Spark's parser refuses documents that are nested deeper.
+_DEEPEST = 1000
+_USUAL_DEPTH = 4
 
 
 def with_object(rows: DataFrame, text: str, name: str = "doc") -> DataFrame:
@@ -38,7 +46,8 @@ def with_texts(rows: DataFrame, text: str, keys: Sequence[str], name: str = "doc
     """Add some top-level ``keys`` of column ``text`` as a struct of strings.
 
     The struct is null unless the text is exactly one JSON object. A value that isn't a string
-    gives its JSON text. For flat records this takes about half the time of :func:`with_object`.
+    gives its JSON text, with numbers as they were written. For flat records this takes about half
+    the time of :func:`with_object`.
     """
     apply_job_settings(rows.sparkSession)
     source, parsed = F.col(text), F.col("_parsed")
@@ -48,8 +57,11 @@ def with_texts(rows: DataFrame, text: str, keys: Sequence[str], name: str = "doc
     is_flat = source.rlike(r"\A\s*\{[^}]*\}[ \t\r\n]*\z")
     stands_alone = _opens_object(source) & _held_one_value(_parse_enclosed(source), source)
     is_one_object = is_flat | stands_alone
-    rows = rows.withColumn("_parsed", F.when(is_one_object, F.from_json(source, schema, options)))
-    return with_once(rows, name, F.when(parsed["_unreadable"].isNull(), parsed)).drop("_parsed")
+    exact = F.when(source.rlike(_RESPELLED_NUMBER), _with_marked_numbers(source)).otherwise(source)
+    rows = rows.withColumn("_parsed", F.when(is_one_object, F.from_json(exact, schema, options)))
+    texts = F.struct(*[_without_marks(parsed[key]).alias(key) for key in keys])
+    is_read = parsed.isNotNull() & parsed["_unreadable"].isNull()
+    return with_once(rows, name, F.when(is_read, texts)).drop("_parsed")
 
 
 def objects(rows: DataFrame, text: str = "line", name: str = "doc") -> DataFrame:
@@ -84,20 +96,44 @@ def flatten(
     return exploded.where(F.col(index).isNotNull()).drop("_elements")
 
 
-def exact_elements(text: Column, doc: Column, path: str) -> Column:
-    """The elements at ``path`` in a form that :func:`exact_json` prints with every digit.
+def exact_document(text: Column, doc: Column) -> Column:
+    """``doc`` in a form from which typed reads and :func:`exact_json` get every digit.
 
-    A variant holds a number with an exponent, or of over 38 digits, as a double. The rare
-    document that has one is parsed again from ``text``, with its numbers as marked strings.
+    The rare document with a number that a variant rounds is parsed again from ``text``, with its
+    numbers as marked strings.
     """
-    marked = F.try_parse_json(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
-    return elements_at(F.when(text.rlike(_INEXACT_NUMBER), marked).otherwise(doc), path)
+    exact = F.try_parse_json(_with_marked_numbers(text))
+    return F.when(doc.isNotNull() & text.rlike(_INEXACT_NUMBER), exact).otherwise(doc)
+
+
+def exact_array(text: Column) -> Column:
+    """The elements of a JSON array as in :func:`exact_document`; null if none needs that form."""
+    exact = F.from_json(_with_marked_numbers(text), "array<variant>", _STANDARD_JSON)
+    return F.when(text.rlike(_INEXACT_NUMBER), exact)
+
+
+def exact_json(value: Column) -> Column:
+    """JSON text of a part of an :func:`exact_document`."""
+    return _without_marks(F.coalesce(F.to_json(value), F.lit("null")))
+
+
+def depth_bound(text: Column) -> Column:
+    """A number that is at least the depth to which valid JSON nests, and usually close to it."""
+    brackets = F.regexp_replace(text, rf'(?:{_STRING_TOKEN}|[^"\[\]{{}}]++)++', "")
+    brackets = F.translate(brackets, "{}", "[]")
+    for _ in range(_USUAL_DEPTH):
+        brackets = F.replace(brackets, F.lit("[]"))
+    return F.least(F.shiftright(F.length(brackets), 1) + _USUAL_DEPTH, F.lit(_DEEPEST))
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    """JSON with every number as a marked string. What wasn't valid doesn't become so."""
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_ESCAPED_MARK}$2"')
 
 
-def exact_json(element: Column) -> Column:
-    """JSON text of one of :func:`exact_elements`."""
-    text = F.coalesce(F.to_json(element), F.lit("null"))
-    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]+)"', "$1")
+def _without_marks(text: Column) -> Column:
+    plain = F.regexp_replace(text, rf'\A{NUMBER_MARK}|"{_ESCAPED_MARK}([^"]+)"', "$1")
+    return F.when(text.contains(NUMBER_MARK[1:]), plain).otherwise(text)
 
 
 def _opens_object(text: Column) -> Column:

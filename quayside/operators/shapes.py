@@ -1,33 +1,22 @@
 """Finding the shape of JSON documents about which nothing is known beforehand.
 
-The functions take rows with valid JSON text in ``line``, and ``arrived_at``. Spark's expressions
-can't recurse, so documents are walked in Python, one Arrow batch at a time. Only each batch's
-totals per path are shuffled.
+The functions take rows with valid JSON text in ``line`` and its variant in ``doc``. One expression
+walks a document level by level, to any depth, so only each task's totals per path are shuffled.
 """
 
-import json
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.frames import as_struct
+from quayside.frames import with_once
 from quayside.functions import variants
+from quayside.operators.documents import depth_bound
 from quayside.operators.relationalize import Leaf
 
-# Documents with more paths than this use keys as data, and make no sense as columns.
-MOST_PATHS = 5_000
-
-_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-_TALLIES = """
-    path string, kind string, value_count bigint, doc_count bigint, first_arrived_at timestamp_ntz,
-    whole_digits int, fraction_digits int
-"""
+_NODES = "array<struct<path: string, pointer: string, kind: string, value: variant>>"
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
 
@@ -35,17 +24,24 @@ _DECIMAL_DIGITS = 38
 def profile_paths(docs: DataFrame) -> DataFrame:
     """Count the values and documents at every path and JSON kind, and tell when each first came.
 
-    Paths look like ``$.events[].f``.
+    Paths look like ``$.events[].f``. The rows need an ``arrived_at``.
     """
-    return (
-        _tally(docs, spell_key=str, read_number=float)
-        .groupBy("path", "kind")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.sum("doc_count").alias("doc_count"),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-        )
+    nodes = _nodes(F.col("doc"), spell_key=lambda key: key)
+    labels = F.transform(nodes, lambda node: F.concat_ws(" ", node["kind"], node["path"]))
+    found = with_once(docs, "labels", labels)
+    found = with_once(found, "distinct", F.array_distinct("labels"))
+    counted = found.select(
+        "arrived_at",
+        F.size("labels").alias("values"),
+        F.posexplode_outer(F.concat("labels", "distinct")).alias("place", "label"),
+    )
+    is_value, parts = F.col("place") < F.col("values"), F.split("label", " ", 2)
+    totals = counted.groupBy("label").agg(
+        F.count_if(is_value).alias("value_count"),
+        F.count_if(~is_value).alias("doc_count"),
+        F.min("arrived_at").alias("first_arrived_at"),
     )
+    return totals.select(parts[1].alias("path"), parts[0].alias("kind"), *totals.columns[1:])
 
 
 @dataclass
@@ -57,54 +53,126 @@ class Shape:
     element: "Shape | None" = None
     number_type: str | None = None
 
+    def at(self, path: str) -> "Shape":
+        """The shape at a path whose keys are in hexadecimal; it is made if it isn't there yet."""
+        shape = self
+        for step in re.findall(r"\[\]|\.[0-9A-F]*", path):
+            if step == "[]":
+                shape.element = shape.element or Shape()
+                shape = shape.element
+            else:
+                key = bytes.fromhex(step[1:]).decode(errors="replace")
+                shape = shape.members.setdefault(key, Shape())
+        return shape
+
     def leaves(self, name: str, value: Column) -> Iterator[Leaf]:
         """The flat columns and lists that a variant of this shape consists of.
 
         Where several kinds occur, each gets a column of its own, such as ``rv.string`` and
-        ``rv.array``, so that no value is lost. What is always empty stays JSON text.
+        ``rv.array``, so that no value is lost. What has no known content shows when it is empty.
         """
         kinds = sorted(self.kinds - {"null"}) or ["string"]
         for kind in kinds:
-            path, own = name, value
+            path, text = name, variants.without_mark(variants.text_at(value))
             if len(kinds) > 1:
-                path, own = f"{name}.{kind}", F.when(variants.is_kind(value, kind), value)
+                path, text = f"{name}.{kind}", F.when(variants.kind_at(value) == kind, text)
             if kind == "array" and self.element:
                 yield Leaf(path, variants.elements_at(value), self.element.leaves)
             elif kind == "object" and self.members:
                 for key, shape in sorted(self.members.items()):
                     yield from shape.leaves(f"{path}.{key}", _member(value, key))
+            elif kind in ("array", "object"):
+                yield Leaf(path, F.when(text.isin("[]", "{}"), text))
             else:
                 sql_type = {"number": self.number_type, "boolean": "boolean"}.get(kind, "string")
-                yield Leaf(path, own.cast(sql_type))
+                yield Leaf(path, text.cast(sql_type))
 
 
-def discover_shape(docs: DataFrame) -> Shape:
-    """The shape that covers every value of every document."""
-
-    def count_digits(number: str) -> tuple[int, int]:
-        whole, _, fraction = number.lstrip("-").partition(".")
-        is_plain = (whole + fraction).isdigit()
-        return len(whole), len(fraction) if is_plain else _DECIMAL_DIGITS
+def discover_leaves(docs: DataFrame, name: str, paths: int = 500, depth: int = 16) -> list[Leaf]:
+    """Flat columns and lists that hold every value of the documents.
 
+    The commonest ``paths``, down to ``depth`` steps, get columns of their own. If there are more,
+    as where keys are data, the list ``other`` has a JSON pointer ``key``, a ``kind`` and a text
+    ``value`` for each scalar on them. So no single process ever needs to know all keys.
+    """
+    doc, node = F.col("doc"), F.col("node")
     # In hexadecimal, dots and brackets inside a key can't be taken for steps of its path.
-    tallies = _tally(docs, lambda key: key.encode(errors="replace").hex(), count_digits)
-    widest = tallies.groupBy("path", "kind").agg(F.max("whole_digits"), F.max("fraction_digits"))
-    found = widest.take(MOST_PATHS + 1)
-    if len(found) > MOST_PATHS:
-        raise ValueError(f"The documents have over {MOST_PATHS} paths; flatten them as maps")
-    root = Shape()
-    for path, kind, whole_digits, fraction_digits in found:
-        shape = root
-        for step in re.findall(r"\[\]|\.[0-9a-f]*", path):
-            if step == "[]":
-                shape.element = shape.element or Shape()
-                shape = shape.element
-            else:
-                shape = shape.members.setdefault(bytes.fromhex(step[1:]).decode(), Shape())
-        shape.kinds.add(kind)
-        if kind == "number":
-            shape.number_type = _number_type(whole_digits, fraction_digits)
-    return root
+    nodes = with_once(docs, "nodes", _nodes(doc, spell_key=F.hex))
+    number = F.when(node["kind"] == "number", variants.without_mark(node["value"].cast("string")))
+    digits = F.split(F.ltrim(number, F.lit("-")), r"\.")
+    fraction = F.when(number.rlike("[eE]"), _DECIMAL_DIGITS).otherwise(F.length(F.get(digits, 1)))
+    # A path occurs once more for each document, without a kind. No parent is rarer than its child.
+    once = F.transform(F.array_distinct(F.col("nodes")["path"]), lambda path: _node(path))
+    commonest = (
+        nodes.select(F.explode_outer(F.concat("nodes", once.cast(_NODES))).alias("node"))
+        .groupBy(node["path"].alias("path"))
+        .agg(
+            F.count_if(node["kind"].isNull()).alias("documents"),
+            F.collect_set(node["kind"]).alias("kinds"),
+            F.max(F.length(F.get(digits, 0))).alias("whole_digits"),
+            F.max(fraction).alias("fraction_digits"),
+        )
+        .withColumn("too_deep", F.regexp_count("path", F.lit(r"[.\[]")) > depth)
+        .orderBy("too_deep", F.desc("documents"), "path")
+        .take(paths + 1)
+    )
+
+    root, chosen = Shape(), [found for found in commonest[:paths] if not found.too_deep]
+    for found in chosen:
+        shape = root.at(found.path)
+        shape.kinds = set(found.kinds)
+        shape.number_type = _number_type(found.whole_digits or 0, found.fraction_digits or 0)
+    leaves = list(root.leaves(name, doc))
+    if len(chosen) < len(commonest):
+        leaves.append(_other_scalars(doc, [found.path for found in chosen]))
+    return leaves
+
+
+def _other_scalars(doc: Column, known_paths: list[str]) -> Leaf:
+    def is_other(node: Column) -> Column:
+        return ~node["path"].isin(known_paths) & ~node["kind"].isin("array", "object")
+
+    def columns(_path: str, node: Column) -> list[Leaf]:
+        text = variants.without_mark(variants.text_at(node["value"]))
+        return [Leaf("key", node["pointer"]), Leaf("kind", node["kind"]), Leaf("value", text)]
+
+    return Leaf("other", F.filter(_nodes(doc, F.hex, with_pointers=True), is_other), columns)
+
+
+def _node(path: Column, pointer: Column | None = None, value: Column | None = None) -> Column:
+    kind = None if value is None else variants.kind_at(value)
+    fields = {"path": path, "pointer": pointer, "kind": kind, "value": value}
+    return F.struct(*[F.lit(each).alias(name) for name, each in fields.items()])
+
+
+def _nodes(doc: Column, spell_key: Callable[[Column], Column], with_pointers=False) -> Column:
+    """``_NODES`` for the document and for every value in it."""
+
+    def children(parent: Column) -> Column:
+        def child(step: Column, place: Column, value: Column) -> Column:
+            pointer = None
+            if with_pointers:
+                for special, escaped in (("~", "~0"), ("/", "~1")):
+                    place = F.replace(place, F.lit(special), F.lit(escaped))
+                pointer = F.concat(parent["pointer"], F.lit("/"), place)
+            return _node(F.concat(parent["path"], step), pointer, value)
+
+        members = F.transform(
+            F.map_entries(variants.members_at(parent["value"])),
+            lambda each: child(F.concat(F.lit("."), spell_key(each.key)), each.key, each.value),
+        )
+        elements = F.transform(
+            variants.elements_at(parent["value"]),
+            lambda value, index: child(F.lit("[]"), index.cast("string"), value),
+        )
+        by_kind = F.when(parent["kind"] == "object", members)
+        return by_kind.when(parent["kind"] == "array", elements).otherwise(F.array())
+
+    def descend(levels: Column, _: Column) -> Column:
+        return F.concat(levels, F.array(F.flatten(F.transform(F.element_at(levels, -1), children))))
+
+    top = F.array(F.array(_node(F.lit("$"), F.lit(""), doc))).cast(f"array<{_NODES}>")
+    return F.flatten(F.aggregate(F.sequence(F.lit(1), depth_bound(F.col("line"))), top, descend))
 
 
 def _number_type(whole_digits: int, fraction_digits: int) -> str:
@@ -119,43 +187,3 @@ def _member(value: Column, key: str) -> Column:
     if re.fullmatch(r"\w+", key, re.ASCII):
         return variants.value_at(value, f"$.{key}")
     return F.try_element_at(variants.members_at(value), F.lit(key))
-
-
-def _tally(
-    docs: DataFrame,
-    spell_key: Callable[[str], str],
-    read_number: Callable[[str], float | tuple[int, int]],
-) -> DataFrame:
-    """Each batch's ``_TALLIES``. Numbers read as counts of digits are tallied per such count.
-
-    Inner functions travel to the executors whole, so those need no copy of this package.
-    """
-
-    def count_values(text: str) -> Counter:
-        nodes = [("$", json.loads(text, parse_int=read_number, parse_float=read_number))]
-        for path, value in nodes:
-            if type(value) is dict:
-                nodes += [(f"{path}.{spell_key(key)}", member) for key, member in value.items()]
-            elif type(value) is list:
-                nodes += [(f"{path}[]", element) for element in value]
-        return Counter([(path, v if type(v) is tuple else type(v)) for path, v in nodes])
-
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, documents, first_seen = Counter(), Counter(), {}
-            for text, arrived_at in zip(*batch.sort_by("arrived_at").to_pydict().values()):
-                found = count_values(text)
-                values.update(found)
-                documents.update(found.keys())
-                first_seen |= {key: arrived_at for key in found if key not in first_seen}
-            rows = []
-            for key, count in values.items():
-                path, form = key
-                form, digits = (float, form) if type(form) is tuple else (form, (None, None))
-                place = path.encode(errors="replace"), _KINDS.get(form, "null")
-                row = *place, count, documents[key], first_seen[key], *digits
-                rows.append(dict(zip(arrow_schema.names, row)))
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    arrow_schema = to_arrow_schema(as_struct(_TALLIES))
-    return docs.select("line", "arrived_at").mapInArrow(tally_batches, _TALLIES)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import with_once
+from quayside.operators.documents import exact_document
 from quayside.operators.relationalize import Leaf, relationalize
-from quayside.operators.shapes import discover_shape
+from quayside.operators.shapes import discover_leaves
 from quayside.plans.devices.telemetry import shred_events
 from quayside.sinks.landing import LandingTable
 from quayside.sinks.loaders import RAW_DOCUMENTS, load_documents
@@ -35,6 +37,7 @@ def load_and_shred(warehouse: Warehouse, stage: Stage) -> Table:
 def write_relational(warehouse: Warehouse, docs: DataFrame, root_name: str) -> dict[str, Table]:
     """Discover the shape of ``docs`` and write them as a root table and linked child tables."""
     place = [Leaf("file_name", F.col("file_name")), Leaf("doc_no", F.col("line_no"))]
-    content = discover_shape(docs).leaves("doc", F.col("doc"))
-    parsed = docs.select("file_name", "line_no", "doc")
+    exact = with_once(docs, "doc", exact_document(F.col("line"), F.col("doc")))
+    parsed = exact.select("file_name", "line_no", "line", "doc")
+    content = discover_leaves(parsed, "doc")
     return replace_tables(warehouse, relationalize(parsed, root_name, [*place, *content]))

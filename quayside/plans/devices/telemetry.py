@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions import variants
 from quayside.functions.text import split_fields
 from quayside.functions.times import utc_day_of_millis
-from quayside.operators.documents import exact_elements, exact_json, flatten
+from quayside.operators.documents import exact_document, exact_json, flatten
 
 # The gauges in an event's object "v".
 GAUGES = ("ACHZ", "ACV", "DCA", "DCV", "ENJR", "ERRS", "MXEC", "TMPI")
@@ -17,16 +17,17 @@ _WHOLE_NUMBER = "decimal(38,0)"
 
 def shred_events(docs: DataFrame) -> DataFrame:
     """One row of fifteen columns per event. Numbers are rounded, and ``rv`` stays a variant."""
-    event = F.col("event")
+    event, exact_events = F.col("event"), variants.elements_at(_exact_doc(), _EVENTS)
+    events = F.arrays_zip(_events().alias("plain"), exact_events.alias("exact"))
 
     def number(path: str, name: str) -> Column:
-        return variants.number_at(event, path, _WHOLE_NUMBER).alias(name)
+        return variants.number_at(event["exact"], path, _WHOLE_NUMBER).alias(name)
 
-    return flatten(docs, _events(), "event_index", "event", *_device()).select(
+    return flatten(docs, events, "event_index", "event", *_device()).select(
         "device_type",
         "version",
         number("$.f", "f"),
-        variants.value_at(event, "$.rv").alias("rv"),
+        variants.value_at(event["plain"], "$.rv").alias("rv"),
         number("$.t", "t"),
         *[number(f"$.v.{gauge}", gauge.lower()) for gauge in GAUGES],
         number("$.vd", "vd"),
@@ -49,7 +50,7 @@ def daily_health(events: DataFrame) -> DataFrame:
 
 def whole_events(docs: DataFrame) -> DataFrame:
     """One row per event, as JSON text that keeps unknown keys and every digit."""
-    events = exact_elements(F.col("line"), F.col("doc"), _EVENTS)
+    events = variants.elements_at(_exact_doc(), _EVENTS)
     members = variants.members_at(F.col("event"))
     return flatten(docs, events, "event_index", "event", *_place(), *_device()).select(
         "file_name",
@@ -80,10 +81,14 @@ def look_up_number(docs: DataFrame, path: str, name: str) -> DataFrame:
         *_place(),
         _device_type(),
         variants.kind_at(F.col("doc"), path).alias(f"{name}_kind"),
-        variants.number_at(F.col("doc"), path, _WHOLE_NUMBER).alias(name),
+        variants.number_at(_exact_doc(), path, _WHOLE_NUMBER).alias(name),
     )
 
 
+def _exact_doc() -> Column:
+    return exact_document(F.col("line"), F.col("doc"))
+
+
 def _events() -> Column:
     return variants.elements_at(F.col("doc"), _EVENTS)
 

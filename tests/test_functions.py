@@ -15,7 +15,7 @@ from quayside.functions import text, times, variants
 from quayside.functions.addresses import register_address_functions
 from quayside.functions.numbers import bucket_label, parse_decimal
 from quayside.operators.documents import (
-    exact_elements,
+    exact_document,
     exact_json,
     with_array,
     with_object,
@@ -149,7 +149,7 @@ def test_exact_elements_keep_every_digit():
     elements = ["1" * 50, "0." + "3" * 45, "-1.25E+400", "null"]
     elements.append('{"2e3":"a \\"7e1\\\\","b":[1e2,null]}')
     docs = with_object(frame([(f'{{"e":[{",".join(elements)}]}}',)], "line string"), "line")
-    exact = exact_elements(F.col("line"), F.col("doc"), "$.e")
+    exact = variants.elements_at(exact_document(F.col("line"), F.col("doc")), "$.e")
     printed = docs.select(F.transform(exact, exact_json))
 
     def exactly(texts):

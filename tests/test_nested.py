@@ -2,17 +2,18 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import Decimal
-
-import pytest
+from pathlib import Path
 
 from quayside.operators import shapes
-from quayside.operators.documents import objects
+from quayside.operators.documents import exact_document, objects
 from quayside.operators.relationalize import rebuild_list, relationalize
 from quayside.plans.devices import queries as devices
 from quayside.plans.members import queries as members
 from quayside.plans.members.sql import HISTORY
 from tests.comparison import assert_same_rows, frame, rows_of, run_sql
+from tests.odd_inputs import write_parquet
 
 
 def test_structs_maps_and_lists_in_lists_all_become_flat():
@@ -119,8 +120,35 @@ def test_flattened_events_parse_back_to_their_elements(spark, input_folder):
         assert (json.loads(row.value, parse_float=Decimal), row.key_count) == expected[row[:3]]
 
 
-def test_documents_that_use_keys_as_data_are_refused(monkeypatch):
-    monkeypatch.setattr(shapes, "MOST_PATHS", 2)
-    docs = objects(frame([('{"a":1,"b":2}', None)], "line string, arrived_at timestamp_ntz"))
-    with pytest.raises(ValueError, match="paths"):
-        shapes.discover_shape(docs)
+def write_documents(folder, *texts):
+    rows = [("a.json", number, datetime(2024, 3, 4), text) for number, text in enumerate(texts)]
+    write_parquet(Path(devices.DEVICE_DOCS.path(folder)), rows, devices.DEVICE_DOCS.schema)
+    return str(folder)
+
+
+def test_documents_that_use_keys_as_data_keep_every_value(spark, tmp_path):
+    folder = write_documents(tmp_path, *[f'{{"common":1,"k/{n}":{n}}}' for n in range(6_000)])
+    rows = devices.device_relationalize_any_depth(spark, folder).collect()
+    roots = [json.loads(row.cells) for row in rows if row.parent_table is None]
+    found = {(root["doc_no"], key[4:], root[key]) for root in roots for key in root if "/" in key}
+    doc_of = {root["other"]: root["doc_no"] for root in roots}
+    for row in rows:
+        if row.parent_column == "other":
+            cells = json.loads(row.cells)
+            found.add((doc_of[row.id], cells["key"][1:].replace("~1", "/"), int(cells["value"])))
+    assert found == {(n, f"k/{n}", n) for n in range(6_000)}
+    assert all(root["doc.common"] == 1 for root in roots)
+
+
+def test_a_document_two_hundred_levels_deep(spark, tmp_path):
+    folder = write_documents(tmp_path, '{"a":[' * 100 + '"]}",1e999' + "]}" * 100)
+    profile = devices.device_json_profile(spark, folder).collect()
+    assert len(profile) == 202
+    assert {row.kind for row in profile if row.path == "$" + ".a[]" * 100} == {"string", "number"}
+
+    docs = objects(devices.DEVICE_DOCS.read(spark, folder))
+    docs = docs.withColumn("doc", exact_document(docs.line, docs.doc))
+    tables = relationalize(docs, "t", shapes.discover_leaves(docs, "doc", depth=2))
+    deepest = "/a/0" * 99 + "/a/"
+    expected = [(f"{deepest}0", "string", "]}"), (f"{deepest}1", "number", "1e999")]
+    assert_same_rows(tables["t_other"].select("key", "kind", "value"), expected)
