@@ -7,10 +7,10 @@ it was given.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -40,18 +40,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The size of a file, or of each file below a folder, listed only as far as they are taken."""
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for ``scan``. None passes through Python."""
+    spark = scan.sparkSession
+    sequences = _java_class(spark, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file; it is an error if one is there already."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _open(spark, path)
-    pending = [location]
-    while pending:
-        listing = system.listStatusIterator(pending.pop())
-        while listing.hasNext():
-            status = listing.next()
-            if status.isDirectory():
-                pending.append(status.getPath())
-            else:
-                yield status.getLen()
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def modified(spark: SparkSession, path: str) -> datetime:
@@ -96,9 +104,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def takes_any_letter(spark: SparkSession) -> bool:
-    """Whether names may go beyond ASCII, which a JVM in the C locale can't spell for a disk."""
-    return _java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding") == "UTF-8"
+def takes_any_letter(spark: SparkSession, folder: str) -> bool:
+    """Whether names may go beyond ASCII. In the C locale, the JVM can't put such on a disk."""
+    encoding = _java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding")
+    return encoding == "UTF-8" or not qualified(spark, folder).startswith("file:")
 
 
 def literal_path(path: str) -> str:

@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import salted_join
+
+# Spans become one filter, which must stay short. Sequences beyond so many share their spans.
+_MOST_SPANS = 128
 
 
 def unmatched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What SQL's ``WHEN NOT MATCHED THEN INSERT`` inserts.
+    """What SQL's ``WHEN NOT MATCHED THEN INSERT`` inserts. The target is read once.
 
     Source rows that share a new key are all kept, and a null in the key never matches.
     """
-    return lookup_join(source, target.select(*keys), keys, "left_anti")
+    return salted_join(source, target, keys, "left_anti")
 
 
 def unseen_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,13 +28,15 @@ def unseen_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Da
     return source.join(seen, F.struct(*keys) == F.col("_seen"), "left_anti")
 
 
-def within_span(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Narrow ``target`` to the span of ``key`` in ``source``, outside which nothing can match.
+def spans_of(source: DataFrame, sequence: str, position: str) -> Column:
+    """A condition that holds within each ``sequence``'s span of ``position`` in ``source``.
 
-    The bounds reach the scan. If the key grows over time, as event times and offsets do, a merge
-    skips the old part of a large target, yet goes back as far as a late row needs.
+    Both are integer columns, such as a topic's partition and offset. The bounds reach the scan, so
+    a merge skips the old part of a large target, yet goes back as far as a late row needs.
     """
-    kind = source.schema[key].dataType
-    bounds = source.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(kind) for bound in bounds)
-    return target.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
+    bounds = [bound(name) for name in (sequence, position) for bound in (F.min, F.max)]
+    spans = source.groupBy(F.pmod(sequence, _MOST_SPANS)).agg(*bounds).dropna().collect()
+    wanted = F.col(sequence).isNull() | F.col(position).isNull()
+    for _, first, last, lowest, highest in spans:
+        wanted |= F.col(sequence).between(first, last) & F.col(position).between(lowest, highest)
+    return wanted

@@ -18,7 +18,6 @@ ATHLETE_EVENTS = ParquetInput(
     "athlete_events",
     """athlete_id bigint, name string, sex string, age string, height string, weight string,
     team string, year int, season string, city string, sport string, event string, medal string""",
-    spread=True,
 )
 
 LOAD_MODES = (IfExists.FAIL, IfExists.APPEND, IfExists.FAIL, IfExists.REPLACE)

@@ -13,7 +13,7 @@ from quayside.sinks.loaders import RAW_ELEMENTS, load_arrays
 from quayside.sinks.table import RowCounts, Table
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.stage import Stage
-from quayside.streaming.batches import run_batches
+from quayside.streaming.batches import follow_files
 from quayside.streaming.changes import ChangeStream
 
 FILE_PATTERN = "CARD_"
@@ -33,8 +33,8 @@ def change_stream(warehouse: Warehouse) -> ChangeStream:
 
 
 def publish_view(warehouse: Warehouse, name: str = "landed_card_transactions") -> None:
-    """Create or replace the typed view ``name`` over the rows landed so far."""
-    typed_transactions(landing_table(warehouse).read()).createOrReplaceTempView(name)
+    """Create or replace the typed view ``name`` over the landing table."""
+    landing_table(warehouse).publish(name, typed_transactions)
 
 
 def land(warehouse: Warehouse, stage: Stage, pattern: str = FILE_PATTERN) -> DataFrame:
@@ -52,13 +52,13 @@ def stream_and_refine(
 ) -> StreamingQuery:
     """Run both stages as files arrive, keeping the typed view current."""
     selected = stage.select(pattern=pattern)
+    publish_view(warehouse)
 
     def land_and_refine(entries: DataFrame, _tag: str) -> None:
         load_arrays(landing_table(warehouse), selected, entries)
-        publish_view(warehouse)
         refine(warehouse)
 
-    return run_batches(selected.arrivals(), land_and_refine, warehouse.checkpoint("cards"), every)
+    return follow_files(selected, land_and_refine, warehouse.checkpoint("cards"), every)
 
 
 def purge_landing(warehouse: Warehouse, now: datetime, keep_days: int = 14) -> RowCounts:

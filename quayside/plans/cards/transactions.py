@@ -20,12 +20,12 @@ _QUANTILE_ACCURACY = 10_000
 
 def typed_transactions(landed: DataFrame, *keep: str) -> DataFrame:
     """The ``TRANSACTIONS`` columns after ``keep``. A field of the wrong form is null."""
-    doc = F.col("doc")
+    doc, exact = F.col("doc"), F.coalesce("exact", "doc")
     return landed.select(
         *keep,
-        variants.identifier_at(doc, "$.card.number").alias("card_id"),
-        variants.identifier_at(doc, "$.merchant.id").alias("merchant_id"),
-        variants.identifier_at(doc, "$.transaction.id").alias("transaction_id"),
+        variants.identifier_at(exact, "$.card.number").alias("card_id"),
+        variants.identifier_at(exact, "$.merchant.id").alias("merchant_id"),
+        variants.identifier_at(exact, "$.transaction.id").alias("transaction_id"),
         variants.number_at(doc, "$.transaction.amount", "double").alias("amount"),
         variants.string_at(doc, "$.transaction.currency").alias("currency"),
         variants.boolean_at(doc, "$.transaction.approved").alias("approved"),

@@ -16,8 +16,6 @@ from quayside.sources.stage import TableStage
 DEVICE_DOCS = ParquetInput(
     "device_docs",
     "file_name string, doc_no bigint, arrived_at timestamp_ntz, doc string",
-    spread=True,
-    unique_key=("file_name", "doc_no"),
     rename={"doc_no": "line_no", "doc": "line"},
 )
 
@@ -47,7 +45,7 @@ def device_relationalize_any_depth(spark: SparkSession, folder: str) -> DataFram
 
 def device_docs_preview(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Any few staged documents, unparsed. The scan stops as soon as it has them."""
-    lines = DEVICE_DOCS.unspread().read(spark, folder)
+    lines = DEVICE_DOCS.read(spark, folder)
     return lines.selectExpr("file_name", "line_no AS doc_no", "line AS doc").limit(count)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import utc_second
+from quayside.plans.games import quality
 from quayside.plans.games.logs import (
     ENRICHED,
     EVENT_KEY,
     enrich,
     feed_version,
-    typed_logs,
+    landed_logs,
     with_log_fields,
 )
 from quayside.sinks.landing import LandingTable
@@ -23,6 +24,10 @@ from quayside.sources.stage import LINES, Stage
 from quayside.streaming.batches import run_batches
 from quayside.streaming.changes import ChangeStream
 
+RAW_LOGS = f"""
+    {LINES}, agent string, ip_address string, user_event string, user_login string,
+    datetime_iso8601 timestamp_ntz
+"""
 TYPED_LANDING = """
     log_file_name string, log_file_row_id bigint, load_ltz timestamp,
     datetime_iso8601 timestamp_ntz, user_event string, user_login string, ip_address string
@@ -33,8 +38,8 @@ LONGEST_TEXT = {"log_file_name": 100, "user_event": 25, "user_login": 100, "ip_a
 
 
 def raw_table(warehouse: Warehouse) -> LandingTable:
-    """Every valid document as it was written, so that any later view can be applied to it."""
-    return warehouse.landing("raw/game_logs", LINES)
+    """Every valid document as it was written, beside its typed keys, so that it is parsed once."""
+    return warehouse.landing("raw/game_logs", RAW_LOGS)
 
 
 def typed_landing_table(warehouse: Warehouse) -> LandingTable:
@@ -42,34 +47,43 @@ def typed_landing_table(warehouse: Warehouse) -> LandingTable:
 
 
 def enriched_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("refined/game_events", ENRICHED)
+    """The enriched events by day, each with the name of the file that it came from."""
+    return warehouse.table("refined/game_events", f"{ENRICHED}, file_name string", "game_event_utc")
+
 
+def enriched_events(warehouse: Warehouse) -> DataFrame:
+    return enriched_table(warehouse).read().drop("file_name")
 
-def load_raw(warehouse: Warehouse, stage: Stage, tag: str = "") -> DataFrame:
-    """Load the log files that are new, and return the outcome for each."""
+
+def load_raw(
+    warehouse: Warehouse, stage: Stage, tag: str = "", entries: DataFrame | None = None
+) -> DataFrame:
+    """Load what is new on the stage, or among ``entries``, and return the outcome for each file."""
     table = raw_table(warehouse)
-    return table.load_new(stage, lambda new: with_log_fields(stage.lines(new)), tag=tag)
+    return table.load_new(stage, lambda new: with_log_fields(stage.lines(new)), entries, tag=tag)
 
 
 def publish_view(
     warehouse: Warehouse, name: str = "typed_game_logs", feeds: Sequence[str] | None = None
 ) -> DataFrame:
-    """Create or replace the typed view ``name`` over the rows loaded so far.
+    """Create or replace the typed view ``name`` over the raw table.
 
     ``feeds`` limits it to some values of :func:`feed_version`, as when an old feed is retired.
     """
-    logs = typed_logs(raw_table(warehouse).read()).drop("arrived_at")
-    if feeds is not None:
-        logs = logs.where(feed_version().isin(list(feeds)))
-    logs.createOrReplaceTempView(name)
-    return logs
+    shown = F.lit(True) if feeds is None else feed_version().isin(list(feeds))
+    table = raw_table(warehouse)
+    return table.publish(name, lambda rows: landed_logs(rows).drop("arrived_at").where(shown))
 
 
-def rebuild_enriched(warehouse: Warehouse, raw: DataFrame, ip_locations: DataFrame) -> Table:
-    """Replace the enriched table with the events of ``raw``: staged lines or the raw table."""
-    table = enriched_table(warehouse)
-    table.replace(enrich(typed_logs(raw), ip_locations))
-    return table
+def rebuild_enriched(warehouse: Warehouse, logs: DataFrame, ip_locations: DataFrame) -> None:
+    """Replace the enriched table with the events of typed ``logs``, staged or landed."""
+    enriched_table(warehouse).replace(enrich(logs, ip_locations, "file_name"))
+
+
+def reconcile(warehouse: Warehouse, stage: Stage) -> DataFrame:
+    """Count each file's rows on the stage and in the tables, to show lost or doubled loads."""
+    tables = raw_table(warehouse), enriched_table(warehouse)
+    return quality.layer_counts(stage.lines(), *[table.read() for table in tables])
 
 
 def load_and_merge(
@@ -81,7 +95,7 @@ def load_and_merge(
     started again with the same ``run_id`` skips the steps that it had finished.
     """
     load_raw(warehouse, stage, tag=run_id)
-    events = enrich(typed_logs(raw_table(warehouse).read()), ip_locations)
+    events = enrich(raw_table(warehouse).read(), ip_locations, "file_name")
     merge_unmatched(enriched_table(warehouse), events, EVENT_KEY, tag=run_id)
 
 
@@ -90,9 +104,9 @@ def merge_pending(warehouse: Warehouse, ip_locations: DataFrame) -> bool:
     target = enriched_table(warehouse)
 
     def merge(logs: DataFrame, _tag: str) -> None:
-        merge_unseen(target, enrich(logs, ip_locations), EVENT_KEY, growing_key="game_event_utc")
+        merge_unseen(target, enrich(logs, ip_locations, "file_name"), EVENT_KEY)
 
-    return ChangeStream(raw_table(warehouse), target, typed_logs).consume(merge)
+    return ChangeStream(raw_table(warehouse), target).consume(merge)
 
 
 def stream_and_merge(
@@ -101,7 +115,7 @@ def stream_and_merge(
     """Land log files in the raw table as they arrive, and merge after each landing."""
 
     def land_and_merge(entries: DataFrame, tag: str) -> None:
-        raw_table(warehouse).load(with_log_fields(stage.lines(entries)), tag=tag)
+        load_raw(warehouse, stage, tag, entries)
         merge_pending(warehouse, ip_locations)
 
     return run_batches(stage.arrivals(), land_and_merge, warehouse.checkpoint("game_logs"), every)
@@ -111,7 +125,8 @@ def auto_ingest(warehouse: Warehouse, stage: Stage, every: str | None = None) ->
     """Type log lines as their files arrive; unreadable and over-long ones become rejects."""
 
     def ingest(entries: DataFrame, tag: str) -> None:
-        typed_landing_table(warehouse).load(_typed_records(stage.lines(entries)), tag=tag)
+        table = typed_landing_table(warehouse)
+        table.load_new(stage, lambda new: _typed_records(stage.lines(new)), entries, tag=tag)
 
     return run_batches(stage.arrivals(), ingest, warehouse.checkpoint("game_logs_typed"), every)
 

@@ -48,7 +48,11 @@ def with_log_fields(lines: DataFrame) -> DataFrame:
 
 def typed_logs(lines: DataFrame) -> DataFrame:
     """The readable lines, typed. The first feed has ``agent``, the second ``ip_address``."""
-    logs = with_log_fields(lines).where(F.col("doc").isNotNull())
+    return landed_logs(with_log_fields(lines).where(F.col("doc").isNotNull()))
+
+
+def landed_logs(logs: DataFrame) -> DataFrame:
+    """The columns of :func:`typed_logs`, from rows that have their typed keys already."""
     return logs.select("file_name", F.col("line_no").alias("row_no"), "arrived_at", *LOG_KEYS)
 
 

@@ -10,15 +10,14 @@ from quayside.plans.games.logs import EVENT_KEY, enrich, feed_version
 from quayside.session import checkpointed
 
 
-def layer_counts(lines: DataFrame, logs: DataFrame, ip_locations: DataFrame) -> DataFrame:
-    """Per file: its staged lines, and the rows that they give in each later layer."""
-    logs = checkpointed(logs.drop("row_no", "arrived_at", "agent"))
+def layer_counts(lines: DataFrame, logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per file: its staged lines, and the rows that each later layer holds of them."""
     layers = {
         "staged_lines": lines,
         "raw_rows": logs,
         "view_rows": logs.where(F.col("ip_address").isNotNull()),
         "filtered_rows": logs.where(F.col("ip_address").isNull()),
-        "enriched_rows": enrich(logs, ip_locations, "file_name"),
+        "enriched_rows": events,
     }
     return count_layers(layers, "file_name")
 

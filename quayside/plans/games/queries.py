@@ -18,8 +18,6 @@ from quayside.sources.stage import TableStage
 GAME_LOGS = ParquetInput(
     "game_logs",
     "file_name string, row_no bigint, arrived_at timestamp_ntz, raw_log string",
-    spread=True,
-    unique_key=("file_name", "row_no"),
     rename={"row_no": "line_no", "raw_log": "line"},
 )
 IP_LOCATIONS = ParquetInput(
@@ -48,8 +46,8 @@ def game_logs_current_feed(spark: SparkSession, folder: str) -> DataFrame:
 def game_logs_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the table of events with place, local time, weekday and time of day."""
     warehouse = Warehouse.scratch(spark)
-    raw = GAME_LOGS.read(spark, folder)
-    return jobs.rebuild_enriched(warehouse, raw, IP_LOCATIONS.read(spark, folder)).read()
+    jobs.rebuild_enriched(warehouse, _logs(spark, folder), IP_LOCATIONS.read(spark, folder))
+    return jobs.enriched_events(warehouse)
 
 
 def game_logs_incremental_merge(
@@ -61,7 +59,7 @@ def game_logs_incremental_merge(
     early = stage.where(F.col("arrived_at") < instant(first_run))
     jobs.load_and_merge(warehouse, early, ranges, run_id="first")
     jobs.load_and_merge(warehouse, stage, ranges, run_id="second")
-    return jobs.enriched_table(warehouse).read()
+    return jobs.enriched_events(warehouse)
 
 
 def game_logs_auto_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +80,7 @@ def game_logs_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched table, with one row per event key, after the logs have streamed in."""
     warehouse, stage = Warehouse.scratch(spark), TableStage(GAME_LOGS.stream(spark, folder))
     jobs.stream_and_merge(warehouse, stage, IP_LOCATIONS.read(spark, folder))
-    return jobs.enriched_table(warehouse).read()
+    return jobs.enriched_events(warehouse)
 
 
 def game_raw_purge(spark: SparkSession, folder: str, text: str = TEST_GAMER) -> DataFrame:
@@ -90,15 +88,16 @@ def game_raw_purge(spark: SparkSession, folder: str, text: str = TEST_GAMER) ->
     warehouse = Warehouse.scratch(spark)
     jobs.load_raw(warehouse, TableStage(GAME_LOGS.read(spark, folder)))
     jobs.purge_raw(warehouse, text)
-    return typed_logs(jobs.raw_table(warehouse).read()).select("file_name", "row_no", "user_login")
+    kept = jobs.raw_table(warehouse).read()
+    return kept.selectExpr("file_name", "line_no AS row_no", "user_login")
 
 
 def game_enriched_purge(spark: SparkSession, folder: str, gamer: str = TEST_GAMER) -> DataFrame:
     """What is left of the enriched table once it is backed up and one gamer is deleted."""
-    warehouse, raw = Warehouse.scratch(spark), GAME_LOGS.read(spark, folder)
-    table = jobs.rebuild_enriched(warehouse, raw, IP_LOCATIONS.read(spark, folder))
+    warehouse = Warehouse.scratch(spark)
+    jobs.rebuild_enriched(warehouse, _logs(spark, folder), IP_LOCATIONS.read(spark, folder))
     jobs.purge_gamer(warehouse, gamer)
-    return table.read()
+    return jobs.enriched_events(warehouse)
 
 
 def game_session_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,8 +137,11 @@ def gamer_address_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per log file across the staged, raw, view and enriched layers."""
-    lines, ranges = GAME_LOGS.read(spark, folder), IP_LOCATIONS.read(spark, folder)
-    return quality.layer_counts(lines, typed_logs(lines), ranges)
+    warehouse, stage = Warehouse.scratch(spark), TableStage(GAME_LOGS.read(spark, folder))
+    jobs.load_raw(warehouse, stage)
+    landed = jobs.raw_table(warehouse).read()
+    jobs.rebuild_enriched(warehouse, landed, IP_LOCATIONS.read(spark, folder))
+    return jobs.reconcile(warehouse, stage)
 
 
 def game_data_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,7 @@ from quayside.sources.inputs import ParquetInput
 from quayside.sources.replay import stage_as_files
 from quayside.sources.stage import LINES, FolderStage, TableStage
 
-INCIDENT_LINES = ParquetInput(
-    "incident_lines", LINES, spread=True, unique_key=("file_name", "line_no")
-)
+INCIDENT_LINES = ParquetInput("incident_lines", LINES)
 
 _CALL_REPORT = """
     call_no int, status string, files_loaded bigint, rows_loaded bigint, table_rows bigint
@@ -84,7 +82,8 @@ def incident_unload_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_export_reload(spark: SparkSession, folder: str) -> DataFrame:
     """The incident table of another warehouse, restored from the loaded table's CSV export."""
-    export, warehouse = jobs.unload_incidents(_loaded(spark, folder)), Warehouse.scratch(spark)
+    export = jobs.unload_incidents(_loaded(spark, folder), exact=True)
+    warehouse = Warehouse.scratch(spark)
     jobs.restore_incidents(warehouse, FolderStage(spark, export))
     return jobs.incident_table(warehouse).read()
 

@@ -1,10 +1,11 @@
 """Legislator jobs over a folder's inputs ``persons``, ``memberships`` and ``organizations``."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import filesystem
 from quayside.frames import column, union_all
 from quayside.operators.relationalize import rebuild_list
 from quayside.plans.members import history, jobs
@@ -28,7 +29,6 @@ MEMBERSHIPS = ParquetInput(
     "memberships",
     """person_id string, organization_id string, role string, area_id string,
     on_behalf_of_id string, legislative_period_id string, start_date string, end_date string""",
-    spread=True,
 )
 ORGANIZATIONS = ParquetInput(
     "organizations", "id string, name string, classification string, type string, seats int"
@@ -89,7 +89,7 @@ def member_join_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def membership_organizations(spark: SparkSession, folder: str) -> DataFrame:
     """The organizations that memberships name, known or not."""
-    return MEMBERSHIPS.unspread().read(spark, folder).select("organization_id").distinct()
+    return MEMBERSHIPS.read(spark, folder).select("organization_id").distinct()
 
 
 def persons_json_inferred_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,10 +100,11 @@ def persons_json_inferred_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The folder's datasets in a new catalog database, so that no one else's names change."""
-    catalog = Catalog.create(spark, f"members_{uuid.uuid4().hex[:12]}")
+    """The datasets in a catalog database that belongs to this folder, and is used again."""
+    digest = hashlib.sha256(filesystem.qualified(spark, str(folder)).encode()).hexdigest()
+    catalog = Catalog.create(spark, f"members_{digest[:12]}")
     for dataset in INPUTS:
-        catalog.register(dataset.name, dataset.path(folder))
+        catalog.ensure(dataset.name, dataset.path(folder))
     return catalog
 
 

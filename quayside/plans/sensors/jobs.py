@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.text import parent_folder
 from quayside.plans.sensors.readings import (
     LOG_FILE,
     WINDOW_SIZE,
@@ -11,10 +12,10 @@ from quayside.plans.sensors.readings import (
     parse_readings,
     summarize_windows,
 )
-from quayside.session import cached
+from quayside.session import cached, checkpointed
 from quayside.sinks.table import KeyedTable
 from quayside.sinks.warehouse import Warehouse
-from quayside.sources.stage import Stage
+from quayside.sources.stage import FolderStage, Stage
 from quayside.streaming.batches import run_batches
 
 WINDOWS = """
@@ -28,7 +29,7 @@ def window_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def current_stats(warehouse: Warehouse) -> DataFrame:
-    return window_table(warehouse).read().drop("kept")
+    return window_table(warehouse).read().where(F.col("readings") > 0).drop("kept")
 
 
 def update_windows(
@@ -46,13 +47,38 @@ def update_windows(
         table.upsert(summarize_windows(latest_readings(candidates, size)), tag)
 
 
+def reread_changed_logs(warehouse: Warehouse, stage: FolderStage, size: int = WINDOW_SIZE) -> None:
+    """Work out anew the statistics of the sensors whose logs have grown or been rewritten."""
+    logs = stage.named(LOG_FILE)
+    listing = logs.listing()
+    seen = warehouse.keyed("positions/sensor_logs", listing.schema, ["file_name"])
+    changed = checkpointed(listing.subtract(seen.read()))
+    if changed.isEmpty():
+        return
+    windows = summarize_windows(latest_readings(parse_readings(logs.lines(changed)), size))
+    sensors = changed.select(parent_folder(F.col("file_name")).alias("sensor")).distinct()
+    window_table(warehouse).upsert(sensors.join(windows, "sensor", "left"))
+    seen.upsert(changed)
+
+
 def track_sensors(
     warehouse: Warehouse, stage: Stage, size: int = WINDOW_SIZE, every: str | None = None
-) -> StreamingQuery:
-    """Update the statistics after each batch of a stream of log lines."""
+) -> StreamingQuery | None:
+    """Update the statistics after each batch of a stream of log lines, or as log files change.
+
+    A file stream would read each log only once, so a folder is looked over at every tick instead.
+    """
     logs = stage.named(LOG_FILE)
 
     def update(entries: DataFrame, tag: str) -> None:
         update_windows(warehouse, logs.lines(entries), size, tag)
 
-    return run_batches(logs.arrivals(), update, warehouse.checkpoint("sensor_windows"), every)
+    def reread(*_tick) -> None:
+        reread_changed_logs(warehouse, stage, size)
+
+    if not isinstance(stage, FolderStage):
+        return run_batches(logs.arrivals(), update, warehouse.checkpoint("sensor_windows"), every)
+    if every is None:
+        return reread()
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return run_batches(ticks, reread, warehouse.checkpoint("sensor_logs"), every)

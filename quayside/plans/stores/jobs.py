@@ -71,7 +71,8 @@ def restore_column(warehouse: Warehouse, backup: DataFrame, name: str) -> int:
     table = store_table(warehouse)
     before = table.latest()
     saved = backup.select(KEY, F.col(name).alias("saved"))
-    table.rewrite(table.read().join(saved, KEY, "left").withColumn(name, F.coalesce(name, "saved")))
+    filled = F.coalesce(name, "saved")
+    table.rewrite(lambda rows: rows.join(saved, KEY, "left").withColumn(name, filled))
     return before
 
 

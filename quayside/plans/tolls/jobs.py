@@ -10,7 +10,7 @@ from quayside.session import cached
 from quayside.sinks.exports import export_csv, read_exported_csv
 from quayside.sinks.table import KeyedTable, Table
 from quayside.sinks.warehouse import Warehouse
-from quayside.sinks.writes import merge_unseen
+from quayside.sinks.writes import merge_messages
 from quayside.sources.database import Database
 from quayside.sources.stage import Stage
 from quayside.streaming.batches import run_batches
@@ -60,7 +60,7 @@ def load_messages(
     def load(batch: DataFrame, _tag: str) -> None:
         with cached(messages.decode(batch)) as decoded:
             for table, wanted in ((target, is_valid), (rejects_table(warehouse), ~is_valid)):
-                merge_unseen(table, decoded.where(wanted), MESSAGE_KEY, growing_key="msg_offset")
+                merge_messages(table, decoded.where(wanted), *MESSAGE_KEY)
 
     return run_batches(topic, load, warehouse.checkpoint(TABLE_NAME), every)
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,3 +115,8 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark share even a small shuffle among all cores, since creating any file is slow."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")

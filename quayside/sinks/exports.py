@@ -20,8 +20,9 @@ from quayside.sources.files import STANDARD_CSV
 
 _EXPORTED_CSV = {**STANDARD_CSV, "lineSep": "\n"}
 
-# Escaping can triple a value's bytes, and file systems take names of 255.
-_LONGEST_FOLDER_VALUE = 75
+_LONGEST_FOLDER_NAME = 255
+# The characters that Spark writes as three, such as %2F, in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _FOLDER_OF_NULLS = "__HIVE_DEFAULT_PARTITION__"
 _TRUE_VALUE = "_true_value"
 
@@ -63,17 +64,22 @@ def export_partitioned(output: VersionedFolder, rows: DataFrame, by: str) -> str
     """Parquet with one folder per value of the text column ``by``; null and empty share one.
 
     Rebalancing gives a rare value a single file and still spreads a hot one over many tasks. A
-    text that can't be a folder's name gets a stand-in, which :func:`read_partitioned` undoes.
+    text that can't be a folder's name gets a stand-in, which :func:`read_partitioned` undoes; only
+    an export that has such a text gains a column for it.
     """
     value = column(by)
-    fits = (F.octet_length(value) <= _LONGEST_FOLDER_VALUE) & (value != _FOLDER_OF_NULLS)
-    if not filesystem.takes_any_letter(rows.sparkSession):
+    name = F.concat(F.lit(by), value)
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
+    fits = (escaped_bytes < _LONGEST_FOLDER_NAME) & (value != _FOLDER_OF_NULLS)
+    fits &= ~value.contains("\0")
+    if not filesystem.takes_any_letter(rows.sparkSession, output.path):
         fits &= matches(value, r"\p{ASCII}*")
-    readable = F.regexp_replace(value.substr(1, 40), r"\W", "_")
-    stand_in = F.when(~fits, F.concat_ws("-", readable, F.md5(value)))
-    named = rows.withColumns({by: stand_in.otherwise(value), _TRUE_VALUE: F.when(~fits, value)})
+    if not rows.select(value).distinct().where(~fits).isEmpty():
+        readable = F.regexp_replace(value.substr(1, 40), r"\W", "_")
+        stand_in = F.when(~fits, F.concat_ws("-", readable, F.md5(value)))
+        rows = rows.withColumns({by: stand_in.otherwise(value), _TRUE_VALUE: F.when(~fits, value)})
     with output.writing() as folder:
-        named.hint("rebalance", by).write.partitionBy(by).parquet(folder)
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(folder)
     return folder
 
 

@@ -5,23 +5,24 @@ Records have the table's columns and these:
 
 * ``file_name`` and ``arrived_at``;
 * ``line_no``, the record's place in its file. It is null in a row that isn't a record, such as a
-  header, and only makes sure that a file without records gets into the history;
+  header, and only makes sure that a file without records gets into the history. A header may
+  give its place as ``header_no``;
 * ``error``, null for a good record, and optionally ``field_no``, the field at fault;
 * ``line``, the text to keep if the record is rejected.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import filesystem
-from quayside.frames import empty_frame, quoted
+from quayside.frames import column, empty_frame
 from quayside.operators.joins import lookup_join
-from quayside.session import cached
+from quayside.session import checkpointed
 from quayside.sinks.table import Table
-from quayside.sinks.versions import Mode
+from quayside.sinks.versions import Mode, Version
 from quayside.sources.stage import Stage
 
 LOADED = "LOADED"
@@ -34,22 +35,20 @@ _HISTORY = """
     file_name string, arrived_at timestamp_ntz, status string, rows_parsed bigint,
     rows_loaded bigint, errors_seen bigint, first_error_line bigint, first_error string
 """
+# Of 64 consecutive line numbers of a file, as bits: those that are in, and those that failed.
+_LINE_BLOCKS = """
+    file_name string, block bigint, taken bigint, failed bigint, failed_at timestamp_ntz
+"""
+_PLACES = f"{_LINEAGE}, header_no bigint, error string, is_row boolean"
 
 # Small row groups let many tasks refine a large file that one task had to land.
 _ROW_GROUP_BYTES = 8 << 20
 
-_REJECTED_TEXT = "CASE WHEN error IS NOT NULL THEN line END AS rejected_text"
-_PART = """
-    CASE WHEN error IS NOT NULL THEN 'rejects'
-         WHEN line_no IS NULL OR _in_bad_file THEN 'skipped'
-         ELSE 'rows' END AS part
-"""
-
 # Grouping by the error first leaves only numbers to aggregate over the many good rows.
 _OUTCOMES = f"""
     WITH per_error AS (
         SELECT file_name, error, max(arrived_at) AS arrived_at, count(line_no) AS parsed,
-               count_if(part = 'rows') AS loaded, count(error) AS errors,
+               count_if(is_row) AS loaded, count(error) AS errors,
                min(line_no) FILTER (WHERE error IS NOT NULL) AS bad_line
         FROM {{records}} GROUP BY file_name, error
     )
@@ -84,33 +83,38 @@ class LandingTable(Table):
 
     def history(self) -> DataFrame:
         """One entry for each delivery of a file since the last truncation."""
-        folders = [f"{folder}/history" for folder in self._live_folders()]
-        return self._read_folders(folders, _HISTORY)
+        return self._history_of(self.live_versions())
 
     def rejects(self) -> DataFrame:
         """The bad records since the last truncation, with their place, error and text."""
-        folders = [_part_folder(folder, "rejects") for folder in self._live_folders()]
-        return self._read_folders(folders, _REJECTS)
+        return self._rejects_of(self.live_versions())
 
     def new_entries(
         self, stage: Stage, entries: DataFrame | None = None, retry_failed: bool = False
     ) -> DataFrame:
         """The stage's entries, or those among ``entries``, that haven't been loaded.
 
-        A file that failed is offered again once it arrives anew, or with ``retry_failed``.
+        Entries that are lines are told apart by their numbers, so a file may come in any number of
+        deliveries. What failed is offered again once it arrives anew, or with ``retry_failed``.
         """
         entries = stage.entries() if entries is None else entries
         if not self.exists():
             return entries
-        was_loaded = F.col("status") != LOAD_FAILED
-        history = self.history().where(was_loaded) if retry_failed else self.history()
-        seen = history.groupBy("file_name").agg(
-            F.max("arrived_at").alias("_seen_until"), F.bool_or(was_loaded).alias("_loaded")
-        )
-        is_later = F.col("arrived_at") > F.col("_seen_until")
-        is_new = is_later if stage.files_grow else is_later & ~F.col("_loaded")
-        compared = lookup_join(entries, seen, ["file_name"], "left")
-        return compared.where(F.col("_loaded").isNull() | is_new).select(entries.columns)
+        if "line_no" in entries.columns:
+            block, bit = _block_and_bit(F.col("line_no"))
+            blocks = checkpointed(self._line_blocks(self.live_versions()))
+            keyed = entries.withColumn("block", block)
+            compared = lookup_join(keyed, blocks, ["file_name", "block"], "left")
+            taken, failed = (F.col(name).bitwiseAND(bit) != 0 for name in ("taken", "failed"))
+        else:
+            is_in = F.bool_or(F.col("status") != LOAD_FAILED).alias("taken")
+            files = self.history().groupBy("file_name")
+            files = files.agg(is_in, F.max("arrived_at").alias("failed_at"))
+            compared = lookup_join(entries, files, ["file_name"], "left")
+            taken, failed = F.col("taken"), ~F.col("taken")
+        is_retried = (F.col("arrived_at") > F.col("failed_at")).eqNullSafe(True) | retry_failed
+        is_settled = (taken | (failed & ~is_retried)).eqNullSafe(True)
+        return compared.where(~is_settled).select(entries.columns)
 
     def load_new(
         self,
@@ -125,6 +129,8 @@ class LandingTable(Table):
         An aborting load also judges the files that failed before, because it promises that
         everything offered is in the table afterwards.
         """
+        if self.has(tag):
+            return empty_frame(self.spark, _HISTORY)
         new = self.new_entries(stage, entries, retry_failed=on_error == OnError.ABORT)
         if self.exists() and new.isEmpty():
             return empty_frame(self.spark, _HISTORY)
@@ -142,46 +148,76 @@ class LandingTable(Table):
             return empty_frame(self.spark, _HISTORY)
         with self.writing(Mode.REPLACE if truncate else Mode.APPEND, tag) as folder:
             if on_error == OnError.SKIP_FILE:
-                with cached(records):
-                    self._write_records(_mark_bad_files(records), folder)
+                self._write_records(_mark_bad_files(records), folder)
             else:
-                self._write_records(records.withColumn("_in_bad_file", F.lit(False)), folder)
+                self._write_records(records.withColumn("_in_bad_file", F.lit(None)), folder)
             history = self._write_history(folder)
             if on_error == OnError.ABORT:
                 _abort_on_error(history)
         return history
 
     def _write_records(self, records: DataFrame, folder: str) -> None:
-        """Sort the records into rows, rejects and the rest in a single pass."""
-        wanted = {"file_name", "line_no", "arrived_at", "error", "field_no", *self.schema.names}
-        if missing := wanted - {"field_no", *records.columns}:
+        """Sort the records into rows, rejects and the rest, of which only the places are kept."""
+        required = {"file_name", "line_no", "arrived_at", "error"}
+        if missing := {*required, *self.schema.names} - {*records.columns}:
             raise ValueError(f"The records lack the columns {sorted(missing)}")
-        kept = [name for name in records.columns if name in wanted]
-        parts = records.selectExpr(*map(quoted, kept), _REJECTED_TEXT, _PART)
+        places = [name for name in records.columns if name in {*required, "field_no", "header_no"}]
+        is_reject = F.col("error").isNotNull()
+        is_row = ~is_reject & F.col("line_no").isNotNull() & F.col("_in_bad_file").isNull()
+        values = [name for name in self.schema.names if name not in places]
+        parts = records.select(
+            *places,
+            *[F.when(is_row, column(name)).alias(name) for name in values],
+            F.when(is_reject, F.col("line")).alias("rejected_text"),
+            is_row.alias("is_row"),
+            F.when(is_row, "rows").when(is_reject, "rejects").otherwise("skipped").alias("part"),
+        )
         writer = parts.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("part").parquet(f"{folder}/records")
         for part in ("rows", "rejects"):
             filesystem.make_folder(self.spark, _part_folder(folder, part))
 
     def _write_history(self, folder: str) -> DataFrame:
-        schema = f"{_LINEAGE}, error string, part string"
-        written = self._read_folders([f"{folder}/records"], schema)
+        written = self._read_folders([f"{folder}/records"], _PLACES)
         self.spark.sql(_OUTCOMES, records=written).write.parquet(f"{folder}/history")
         return self._read_folders([f"{folder}/history"], _HISTORY)
 
-    def _live_folders(self) -> list[str]:
-        return [self.folder(version) for version in self.live_versions()]
+    def _history_of(self, versions: Sequence[Version]) -> DataFrame:
+        return self._read_folders([f"{self.folder(each)}/history" for each in versions], _HISTORY)
+
+    def _rejects_of(self, versions: Sequence[Version]) -> DataFrame:
+        folders = [_part_folder(self.folder(version), "rejects") for version in versions]
+        return self._read_folders(folders, _REJECTS)
+
+    def _line_blocks(self, versions: Sequence[Version]) -> DataFrame:
+        """``_LINE_BLOCKS``: summed up from the records of loads, or as rewrites stored them."""
+        loads, rewrites = [], []
+        for version in versions:
+            is_load = version.mode in (Mode.APPEND, Mode.REPLACE)
+            (loads if is_load else rewrites).append(self.folder(version))
+        number = F.coalesce("line_no", "header_no")
+        block, bit = _block_and_bit(number)
+        is_in = F.col("is_row") | F.col("header_no").isNotNull()
+        outcome = F.when(is_in, bit), F.when(~is_in, bit), F.when(~is_in, F.col("arrived_at"))
+        lines = self._read_folders([f"{folder}/records" for folder in loads], _PLACES)
+        stored = self._read_folders([f"{folder}/lines" for folder in rewrites], _LINE_BLOCKS)
+        blocks = stored.union(lines.where(number.isNotNull()).select("file_name", block, *outcome))
+        totals = F.bit_or("taken"), F.bit_or("failed"), F.max("failed_at")
+        return blocks.groupBy("file_name", "block").agg(*totals).toDF(*stored.columns)
 
     def _write(self, rows: DataFrame, mode: Mode, tag: str) -> None:
-        if mode is not Mode.REWRITE:
-            raise TypeError("New rows enter a landing table through load(), for the history's sake")
-        super()._write(rows, mode, tag)
+        raise TypeError("New rows enter a landing table through load(), for the history's sake")
 
-    def _fill(self, folder: str, rows: DataFrame) -> None:
-        """A rewrite takes the history and the rejects along, each merged into a few files."""
+    def _fill(self, folder: str, rows: DataFrame, rewritten: Sequence[Version] = ()) -> None:
+        """A rewrite takes along all that is known of its loads, merged into a few files."""
         super()._fill(folder, rows)
-        self.history().hint("rebalance").write.parquet(f"{folder}/history")
-        self.rejects().hint("rebalance").write.parquet(_part_folder(folder, "rejects"))
+        records = {
+            f"{folder}/history": self._history_of(rewritten),
+            f"{folder}/lines": self._line_blocks(rewritten),
+            _part_folder(folder, "rejects"): self._rejects_of(rewritten),
+        }
+        for path, known in records.items():
+            known.hint("rebalance").write.parquet(path)
 
     def _rows_folder(self, version_folder: str) -> str:
         return _part_folder(version_folder, "rows")
@@ -191,9 +227,14 @@ def _part_folder(version_folder: str, part: str) -> str:
     return f"{version_folder}/records/part={part}"
 
 
+def _block_and_bit(line_no: Column) -> tuple[Column, Column]:
+    place = line_no.bitwiseAND(63).cast("int")
+    return F.shiftright(line_no, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def _mark_bad_files(records: DataFrame) -> DataFrame:
     bad_files = records.where(F.col("error").isNotNull()).select("file_name").distinct()
-    marks = bad_files.withColumn("_in_bad_file", F.lit(True))
+    marks = checkpointed(bad_files.withColumn("_in_bad_file", F.lit(True)))
     return lookup_join(records, marks, ["file_name"], "left")
 
 

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.csv import CsvFormat
-from quayside.operators.documents import NOT_AN_ARRAY, NOT_AN_OBJECT, with_array, with_object
+from quayside.operators.documents import (
+    NOT_AN_ARRAY,
+    NOT_AN_OBJECT,
+    exact_array,
+    with_array,
+    with_object,
+)
 from quayside.operators.validation import ColumnRule, check_lines
 from quayside.sinks.landing import LandingTable, OnError
 from quayside.sources.stage import LINES, Stage
 
 # A raw table keeps the text as it was written beside the parsed document, which is faster to query.
 RAW_DOCUMENTS = f"{LINES}, doc variant"
-RAW_ELEMENTS = "file_name string, line_no bigint, arrived_at timestamp_ntz, doc variant"
+# Elements have no text of their own. Where a number would lose digits, "exact" keeps them all.
+RAW_ELEMENTS = """
+    file_name string, line_no bigint, arrived_at timestamp_ntz, doc variant, exact variant
+"""
 
 
 def document_records(lines: DataFrame) -> DataFrame:
@@ -28,37 +37,30 @@ def element_records(files: DataFrame) -> DataFrame:
     ``line_no`` is an element's position from 1. An unreadable file is a single bad record.
     """
     unreadable = F.col("elements").isNull()
+    exact = F.coalesce(exact_array(F.col("body")), F.array()).alias("exact")
     parsed = with_array(files, "body").select(
         "file_name",
         "arrived_at",
-        "elements",
+        F.arrays_zip(F.col("elements").alias("doc"), exact).alias("elements"),
         F.when(unreadable, NOT_AN_ARRAY).alias("error"),
         F.when(unreadable, F.col("body")).alias("line"),
     )
-    exploded = parsed.select("*", F.posexplode_outer("elements").alias("position", "doc"))
+    exploded = parsed.select("*", F.posexplode_outer("elements").alias("position", "element"))
     line_no = F.when(F.col("error").isNotNull(), 1).otherwise(F.col("position") + 1)
-    return exploded.withColumn("line_no", line_no.cast("bigint")).drop("elements", "position")
+    place = "file_name", line_no.cast("bigint").alias("line_no"), "arrived_at"
+    return exploded.select(*place, "error", "line", "element.*")
 
 
-def staged_elements(stage: Stage, large_file_bytes: int = 4 << 20) -> DataFrame:
-    """The rows that :func:`load_arrays` would land, for querying files without loading them.
-
-    One task has to parse a file, but the elements of a large one are then shared among many.
-    """
-    files, is_large = stage.files(), F.octet_length("body") > large_file_bytes
-    small, large = (
-        element_records(files.where(size)).where("error IS NULL AND line_no IS NOT NULL")
-        for size in (~is_large, is_large)
-    )
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    return small.union(large.repartition(tasks, "file_name", "line_no"))
+def staged_elements(stage: Stage) -> DataFrame:
+    """The rows that :func:`load_arrays` would land, for querying files without loading them."""
+    return element_records(stage.files()).where("error IS NULL AND line_no IS NOT NULL")
 
 
 def pass_over_header(records: DataFrame, header_lines: int) -> DataFrame:
     """Mark the first lines of every file as not being records, whatever they hold."""
-    is_record = ~F.col("line_no").between(1, header_lines)
-    cleared = {name: F.when(is_record, F.col(name)) for name in ("line_no", "error")}
-    return records.withColumns(cleared)
+    is_header = F.col("line_no").between(1, header_lines)
+    cleared = {name: F.when(~is_header, F.col(name)) for name in ("line_no", "error")}
+    return records.withColumns({**cleared, "header_no": F.when(is_header, F.col("line_no"))})
 
 
 def load_documents(table: LandingTable, stage: Stage) -> DataFrame:
@@ -68,7 +70,7 @@ def load_documents(table: LandingTable, stage: Stage) -> DataFrame:
 
 def load_arrays(table: LandingTable, stage: Stage, entries: DataFrame | None = None) -> DataFrame:
     """Append the new files' array elements, setting bad files aside. Returns their outcomes."""
-    entries = stage.with_empty_files(stage.entries() if entries is None else entries)
+    entries = stage.with_empty_files(stage.entries()) if entries is None else entries
     return table.load_new(stage, lambda new: element_records(stage.files(new)), entries)
 
 

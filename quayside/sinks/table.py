@@ -1,8 +1,9 @@
 """Parquet tables whose every change is all-or-nothing and safe to retry."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,19 @@ from quayside import filesystem
 from quayside.frames import Schema, as_struct, column, empty_frame
 from quayside.operators.joins import lookup_join
 from quayside.operators.windows import newest
+from quayside.session import writing_many_files
 from quayside.sinks.versions import Mode, Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
+# A rewrite stores, in this column, the number of the version that first added each row.
+_ADDED_IN = "_added_in"
+
+# For each session and name of a view: the path of the table that it shows, and how.
+_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Transform]]] = WeakKeyDictionary()
+
 
 class RowCounts(NamedTuple):
     before: int
@@ -26,22 +36,46 @@ class Table(VersionedFolder):
     """A table of Parquet files. Writes pick the declared columns by name and cast them.
 
     A write with a ``tag`` that the table already has does nothing. Without a ``schema`` the
-    table takes what it is given, and can't be read before its first write.
+    table takes what it is given, and can't be read before its first write. With ``days_of``, a
+    time column, each write has a folder for every day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema | None = None, days_of: str = ""
+    ):
         super().__init__(spark, path)
         self.schema = None if schema is None else as_struct(schema)
+        self.days_of = days_of
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at version ``as_of``."""
-        return self.read_versions(self.live_versions(as_of))
-
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that these versions wrote."""
-        folders = [self._rows_folder(self.folder(version)) for version in versions]
+        return self._stored(self.live_versions(as_of)).drop(_ADDED_IN)
+
+    def read_days(self, rows: DataFrame) -> DataFrame:
+        """The present rows of the days that occur in ``rows``; all, if it isn't kept by day."""
+        if not self.days_of:
+            return self.read()
+        wanted = {f"day={day}" for (day,) in rows.select(self._day()).distinct().collect()}
+        folders = [
+            f"{folder}/{name}"
+            for folder in map(self.folder, self.live_versions())
+            for name in wanted.intersection(filesystem.child_names(self.spark, folder))
+        ]
         return self._read_folders(folders, self.schema)
 
+    def added_between(self, after: int, until: int) -> DataFrame:
+        """The rows that the versions in between added, as far as ``until`` still has them."""
+        later = [version for version in self.live_versions(until) if version.number > after]
+        added_in = F.col(_ADDED_IN)
+        return self._stored(later).where(added_in.isNull() | (added_in > after)).drop(_ADDED_IN)
+
+    def publish(self, name: str, view: Transform) -> DataFrame:
+        """Create or replace the temporary view ``name``. It follows this session's writes."""
+        _views.setdefault(self.spark, {})[name] = self.path, view
+        rows = view(self.read())
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def count(self) -> int:
         return self.read().count() if self.exists() else 0
 
@@ -51,31 +85,45 @@ class Table(VersionedFolder):
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         self._write(rows, Mode.REPLACE, tag)
 
-    def rewrite(self, rows: DataFrame, tag: str = "") -> None:
-        """Store a changed form of the present rows. Change streams don't deliver them again."""
-        self._write(rows, Mode.REWRITE, tag)
+    def rewrite(self, change: Transform, where: Column | None = None) -> None:
+        """Store a changed form of the present rows. Change streams don't deliver them again.
+
+        With ``where``, only the writes that hold such a row are written anew. ``change`` must
+        pass on the columns that it doesn't know.
+        """
+        live = versions = self.live_versions()
+        if where is not None and len(live) > 1:
+            found = self._stored(live).where(where).select(_version_of_file()).distinct().collect()
+            numbers = {number for (number,) in found}
+            versions = [version for version in live if version.number in numbers]
+        if versions:
+            added_in = F.coalesce(_ADDED_IN, _version_of_file())
+            rows = self._stored(versions).withColumn(_ADDED_IN, added_in)
+            mode = Mode.REWRITE if versions == live else Mode.PATCH
+            with self.writing(mode, patched=versions) as folder:
+                self._fill(folder, change(rows).to(rows.schema), versions)
 
     def update(self, values: Mapping[str, Column], where: Column | None = None) -> None:
         """Set columns in all rows, or in those for which ``where`` is true."""
         chosen = F.lit(True) if where is None else where
         changed = {key: F.when(chosen, new).otherwise(column(key)) for key, new in values.items()}
-        self.rewrite(self.read().withColumns(changed))
+        self.rewrite(lambda rows: rows.withColumns(changed), where)
 
     def delete(self, where: Column) -> RowCounts:
         """Remove the rows for which ``where`` is true; a null condition keeps its row."""
         before = self.count()
-        self.rewrite(self.read().where(~where.eqNullSafe(True)))
+        self.rewrite(lambda rows: rows.where(~where.eqNullSafe(True)), where)
         counts = RowCounts(before, self.count())
         logger.info("Deleted from %s: %d rows before, %d after", self.path, *counts)
         return counts
 
     def compact(self) -> None:
         """Merge the small files that many appends leave into files of Spark's advisory size."""
-        self.rewrite(self.read().hint("rebalance"))
+        self.rewrite(lambda rows: rows if self.days_of else rows.hint("rebalance"))
 
     def clone(self, path: str, as_of: int | None = None) -> "Table":
         """Copy the rows to a table that shares no file with this one."""
-        copy = Table(self.spark, path, self.schema)
+        copy = Table(self.spark, path, self.schema, self.days_of)
         copy.replace(self.read(as_of))
         return copy
 
@@ -87,18 +135,40 @@ class Table(VersionedFolder):
         with self.writing(mode, tag) as folder:
             self._fill(folder, rows)
 
-    def _fill(self, folder: str, rows: DataFrame) -> None:
-        rows.write.parquet(self._rows_folder(folder))
+    def _fill(self, folder: str, rows: DataFrame, rewritten: Sequence[Version] = ()) -> None:
+        if not self.days_of:
+            return rows.write.parquet(self._rows_folder(folder))
+        with writing_many_files(self.spark):
+            by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+            by_day.write.partitionBy("day").parquet(folder)
+
+    def _committed(self) -> None:
+        for name, (path, view) in list(_views.get(self.spark, {}).items()):
+            if path == self.path:
+                self.publish(name, view)
+
+    def _day(self) -> Column:
+        return F.coalesce(column(self.days_of).cast("date").cast("string"), F.lit("none"))
 
     def _rows_folder(self, version_folder: str) -> str:
         return version_folder
 
+    def _stored(self, versions: Sequence[Version]) -> DataFrame:
+        folders = [self._rows_folder(self.folder(version)) for version in versions]
+        declared = self.schema or self._read_folders(folders, None).drop(_ADDED_IN).schema
+        stored = StructType([*declared, StructField(_ADDED_IN, LongType())])
+        return self._read_folders(folders, stored)
+
     def _read_folders(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
-        if schema is None:
-            return self.spark.read.parquet(*map(filesystem.literal_path, folders))
-        if not folders:
+        if schema is not None and not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(filesystem.literal_path, folders))
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        reader = reader if schema is None else reader.schema(schema)
+        return reader.parquet(*map(filesystem.literal_path, folders))
+
+
+def _version_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", r".*/(\d{6,})-[0-9a-f]{8}/", 1).cast("bigint")
 
 
 class KeyedTable:
@@ -135,4 +205,4 @@ class KeyedTable:
         """Insert or overwrite ``rows``, which must have one row per key."""
         self.log.append(rows.withColumn("_version", F.lit(self.log.latest() + 1)), tag)
         if len(self.log.live_versions()) > self.compact_after:
-            self.log.rewrite(newest(self.log.read(), self.keys, self.order))
+            self.log.rewrite(lambda written: newest(written, self.keys, self.order))

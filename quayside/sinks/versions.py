@@ -10,11 +10,10 @@ versions stay readable. Each output must have one writer at a time.
 """
 
 import uuid
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from datetime import datetime
 from enum import StrEnum
 from urllib.parse import quote, unquote
 
@@ -22,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from quayside import filesystem
 
+_listings: ContextVar[dict[str, list["Version"]] | None] = ContextVar("listings", default=None)
+
 
 class Mode(StrEnum):
     """How a version relates to those before it."""
@@ -29,6 +30,7 @@ class Mode(StrEnum):
     APPEND = "append"  # adds new rows
     REPLACE = "replace"  # starts afresh with new rows
     REWRITE = "rewrite"  # holds the earlier rows after an update, a delete or a compaction
+    PATCH = "patch"  # is a rewrite of only those versions that it lists
     NOTE = "note"  # holds no rows and only records its tag
 
 
@@ -42,6 +44,16 @@ class Version:
     tag: str
 
 
+@contextmanager
+def listing_once() -> Iterator[None]:
+    """Within the block, list each output's versions once, and again only to check a commit."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
 class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -50,30 +62,26 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        names = (name.split(".", 3) for name in filesystem.child_names(self.spark, self.markers))
-        return sorted(
-            Version(int(number), Mode(mode), attempt, unquote(tag))
-            for number, mode, attempt, tag in names
-        )
+        listings = _listings.get()
+        if listings is None:
+            return self._listed()
+        if self.path not in listings:
+            listings[self.path] = self._listed()
+        return listings[self.path]
+
+    def tags(self) -> list[str]:
+        return [version.tag for version in self.versions()]
 
     def latest(self) -> int:
         """The number of the newest version; 0 before the first write."""
         return max((version.number for version in self.versions()), default=0)
 
-    def latest_at(self, moment: datetime) -> int:
-        """The number of the version that was the newest at ``moment``, which must have a zone."""
-        versions = self.versions()
-        finished = bisect_right(
-            versions, moment, key=lambda each: filesystem.modified(self.spark, self._marker(each))
-        )
-        return versions[finished - 1].number if finished else 0
-
     def exists(self) -> bool:
         return bool(self.live_versions())
 
     def has(self, tag: str) -> bool:
         """Whether the work named ``tag`` has been written. The empty tag names nothing."""
-        return bool(tag) and any(version.tag == tag for version in self.versions())
+        return bool(tag) and tag in self.tags()
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
         """The versions that together make up the content, now or at version ``as_of``."""
@@ -83,6 +91,10 @@ class VersionedFolder:
                 break
             if version.mode is Mode.APPEND:
                 live.append(version)
+            elif version.mode is Mode.PATCH:
+                listed = filesystem.read_text(self.spark, f"{self.folder(version)}/_patched")
+                patched = set(map(int, listed.split()))
+                live = [*(each for each in live if each.number not in patched), version]
             elif version.mode is not Mode.NOTE:
                 live = [version]
         return live
@@ -95,28 +107,44 @@ class VersionedFolder:
         return self.folder(self.live_versions()[-1])
 
     def superseded_folders(self) -> list[str]:
-        """The folders whose rows are no part of the content any more, for a retention policy.
-
-        Past reads need them, and so does a change stream that hasn't consumed them yet.
-        """
+        """The folders that only past reads still need, for a retention policy."""
         live = set(self.live_versions())
         old = (each for each in self.versions() if each not in live and each.mode is not Mode.NOTE)
         return [self.folder(version) for version in old]
 
     @contextmanager
-    def writing(self, mode: Mode = Mode.REPLACE, tag: str = "") -> Iterator[str]:
+    def writing(
+        self, mode: Mode = Mode.REPLACE, tag: str = "", patched: Sequence[Version] = ()
+    ) -> Iterator[str]:
         """Yield a new folder, which becomes the next version if the block ends without error."""
-        version = Version(self.latest() + 1, mode, uuid.uuid4().hex[:8], tag)
+        versions = self.versions()
+        number = versions[-1].number + 1 if versions else 1
+        version = Version(number, mode, uuid.uuid4().hex[:8], tag)
         yield self.folder(version)
-        if self.latest() >= version.number:
+        if mode is Mode.PATCH:
+            numbers = " ".join(str(each.number) for each in patched)
+            filesystem.write_text(self.spark, f"{self.folder(version)}/_patched", numbers)
+        if any(other.number >= version.number for other in self._listed()):
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
         filesystem.create_marker(self.spark, self._marker(version))
+        versions.append(version)
+        self._committed()
 
     def note(self, tag: str) -> None:
         """Record ``tag`` without changing the content."""
         with self.writing(Mode.NOTE, tag):
             pass
 
+    def _committed(self) -> None:
+        """Called after every write."""
+
+    def _listed(self) -> list[Version]:
+        names = (name.split(".", 3) for name in filesystem.child_names(self.spark, self.markers))
+        return sorted(
+            Version(int(number), Mode(mode), attempt, unquote(tag))
+            for number, mode, attempt, tag in names
+        )
+
     def _marker(self, version: Version) -> str:
         tag = quote(version.tag, safe="")
         return f"{self.markers}/{version.number:06d}.{version.mode}.{version.attempt}.{tag}"

@@ -31,8 +31,8 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: Schema | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: Schema | None = None, days_of: str = "") -> Table:
+        return Table(self.spark, self.path(name), schema, days_of)
 
     def save(self, name: str, rows: DataFrame) -> Table:
         """Create or replace the table ``name`` with ``rows``."""

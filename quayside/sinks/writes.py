@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from quayside.operators.merge import unmatched_rows, unseen_rows, within_span
-from quayside.session import cached
-from quayside.sinks.table import Table
+from quayside.operators.merge import spans_of, unmatched_rows, unseen_rows
+from quayside.session import cached, temporary_folder, written
+from quayside.sinks.table import Table, Transform
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.database import Database, DatabaseTable
 
@@ -60,20 +60,37 @@ def merge_unmatched(target: Table, source: DataFrame, keys: Sequence[str], tag:
 
     The tag is what makes a retry safe, because a row with a null key is inserted by every merge.
     """
-    if target.has(tag):
-        return
-    target.append(unmatched_rows(source, target.read(), keys) if target.exists() else source, tag)
+    if target.has(tag) or not target.exists():
+        return target.append(source, tag)
+    with temporary_folder(target.spark) as folder:
+        source = written(source, f"{folder}/source")
+        target.append(unmatched_rows(source, _matchable(target, source, keys), keys), tag)
 
 
-def merge_unseen(target: Target, source: DataFrame, keys: Sequence[str], growing_key: str) -> None:
-    """Insert one row for each key that the target lacks; doing it again inserts nothing.
+def merge_unseen(target: Table, source: DataFrame, keys: Sequence[str]) -> None:
+    """Insert one row for each key that the target lacks; doing it again inserts nothing."""
+    _insert_unseen(target, source, keys, lambda rows: _matchable(target, rows, keys))
 
-    ``growing_key`` is the key column that rises over time. Only the part of the target within
-    the source's span of it is read.
-    """
+
+def merge_messages(target: Target, source: DataFrame, sequence: str, position: str) -> None:
+    """Like :func:`merge_unseen` for messages, reading only each sequence's span of positions."""
+
+    def in_spans(rows: DataFrame) -> DataFrame:
+        return target.read().where(spans_of(rows, sequence, position))
+
+    _insert_unseen(target, source, [sequence, position], in_spans)
+
+
+def _matchable(target: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """If the table is kept by the days of a key column, only the source's days can match."""
+    return target.read_days(source) if target.days_of in keys else target.read()
+
+
+def _insert_unseen(
+    target: Target, source: DataFrame, keys: Sequence[str], matchable: Transform
+) -> None:
     source = source.dropDuplicates(list(keys))
     if not target.exists():
-        target.append(source)
-        return
+        return target.append(source)
     with cached(source):
-        target.append(unseen_rows(source, within_span(target.read(), source, growing_key), keys))
+        target.append(unseen_rows(source, matchable(source), keys))

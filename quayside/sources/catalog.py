@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from quayside.frames import quoted, union_all
 from quayside.session import shared_folder
 
 _KINDS = {StringType: "text", IntegralType: "integer", ArrayType: "list"}
+_registering = Lock()
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,14 @@ class Catalog:
         location = filesystem.qualified(self.spark, path)
         catalog.createTable(full_name, location, file_format, **options)
 
+    def ensure(self, name: str, path: str) -> None:
+        """Register Parquet files unless ``name`` is there already; then only list them afresh."""
+        with _registering:
+            if self.spark.catalog.tableExists(self._full_name(name)):
+                self.spark.catalog.refreshTable(self._full_name(name))
+            else:
+                self.register(name, path)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._full_name(name))
 

@@ -1,62 +1,40 @@
 """Parquet inputs with a declared schema, read whole or as a stream."""
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-from itertools import islice
-from typing import Self
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import filesystem
 from quayside.session import apply_job_settings
 
-# Spark makes no split smaller than 4 MB, but far less compressed text is worth a task to parse.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSE_TASK_BYTES = 128 << 10
-
 
 @dataclass(frozen=True)
 class ParquetInput:
     """The file or folder ``<name>.parquet`` of an input folder.
 
-    With ``spread``, an input too small to have a split for every core is dealt out to all cores,
-    so that its text is parsed in parallel; a ``unique_key`` makes that cheaper. A large input is
-    never shuffled. ``rename`` maps stored column names to those that jobs expect.
+    ``rename`` maps stored column names to those that jobs expect. A stream works off a backlog in
+    batches of about ``batch_bytes``.
     """
 
     name: str
     schema: str
-    spread: bool = False
-    unique_key: tuple[str, ...] = ()
     rename: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int = 64 << 30
 
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
-    def unspread(self) -> Self:
-        """The same input for a job that parses nothing."""
-        return replace(self, spread=False)
-
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         path = filesystem.literal_path(self.path(folder))
-        return self._prepared(spark.read.schema(self.schema).parquet(path), folder)
+        return self._prepared(spark.read.schema(self.schema).parquet(path))
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{filesystem.literal_path(str(folder))}/{{{self.name}.parquet}}"
-        return self._prepared(spark.readStream.schema(self.schema).parquet(pattern), folder)
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes)
+        return self._prepared(reader.parquet(pattern))
 
-    def _prepared(self, rows: DataFrame, folder: str) -> DataFrame:
+    def _prepared(self, rows: DataFrame) -> DataFrame:
         apply_job_settings(rows.sparkSession)
-        return self._spread(rows, folder).withColumnsRenamed(dict(self.rename))
-
-    def _spread(self, rows: DataFrame, folder: str) -> DataFrame:
-        if not self.spread:
-            return rows
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        sizes = list(islice(filesystem.file_sizes(spark, self.path(folder)), cores))
-        tasks = min(cores, math.ceil(sum(sizes) / _PARSE_TASK_BYTES))
-        splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
-        return rows.repartition(tasks, *self.unique_key) if splits <= 0.75 * tasks else rows
+        return rows.withColumnsRenamed(dict(self.rename))

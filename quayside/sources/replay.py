@@ -1,61 +1,74 @@
 """Replaying files that were archived line by line in a table as real, staged files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import base_name, parent_folder
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpointed
-from quayside.sources.stage import BYTE_ORDER_MARK, FolderStage, Stage, TableStage, cut_into_lines
+from quayside.session import cached, checkpointed, writing_many_files
+from quayside.sources.stage import BYTE_ORDER_MARK, FolderStage, Stage, TableStage
 
-_PIECE_BITS = 16
-_PIECE = ["file_name", "piece_no"]
+# A task sorts the lines of one file in blocks of 2^16 line numbers.
+_BLOCK_BITS = 16
 
 
-def stage_as_files(lines: DataFrame, folder: str, compression: str = "none") -> Stage:
+def stage_as_files(
+    lines: DataFrame, folder: str, compression: str = "none", piece_bytes: int = 32 << 20
+) -> Stage:
     """Write ``lines`` as text files below the new ``folder``, and return a stage that reads them.
 
-    A long file is written as pieces of at most 65,536 lines, so that no file has to pass through
-    one task. The stage gives each line its original file name, number and arrival time.
+    A long file is written as pieces of about ``piece_bytes`` at most, so that no file has to pass
+    through one task. The stage gives each line its original file name, number and arrival time.
 
-    A text file can't hold gaps in its numbering, several arrival times, or a line that has a line
-    feed or a byte order mark. The stage reads such pieces from ``lines`` instead.
+    These come from notes: one on the first line of each piece, and one on every line that a text
+    file can't describe, because its number or arrival breaks step or its text has a line feed.
     """
-    pieces = lines.withColumn("piece_no", F.shiftright("line_no", _PIECE_BITS))
-    index = checkpointed(_index(pieces))
-    writable = index.where("is_plain")
-
-    named = lookup_join(pieces, writable.select(*_PIECE, "piece"), _PIECE)
-    # Creating a file is slow however small it is, so even a few lines are shared among all cores.
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    in_order = named.repartition(tasks, "piece").sortWithinPartitions("piece", "line_no")
-    in_order.select("piece", "line").write.partitionBy("piece").text(folder, compression, "\n")
-
-    written = FolderStage(lines.sparkSession, folder).files()
-    piece = F.substring_index(parent_folder(F.col("file_name")), "=", -1).alias("piece")
-    files = lookup_join(written.select(piece, "body"), writable, ["piece"])
-    replayed = cut_into_lines(files, F.col("first_line_no"))
-
-    unwritten = index.where("NOT is_plain").select(_PIECE)
-    if not unwritten.isEmpty():
-        rest = lookup_join(pieces, unwritten, _PIECE, "left_semi")
-        replayed = replayed.union(rest.select(replayed.columns))
-    # Spark packs the few large files into a few tasks and gives many tasks only tiny files.
-    return TableStage(replayed.repartition(tasks, "file_name", "line_no"))
-
-
-def _index(pieces: DataFrame) -> DataFrame:
-    """One row per piece: where it starts, whether a text file can hold it, and that file's name."""
-    line, lines = F.col("line"), F.count("*")
-    has_no_gaps = F.max("line_no") - F.min("line_no") + 1 == lines
-    arrived_together = F.count("arrived_at").isin(0, lines) & F.equal_null(
-        F.min("arrived_at"), F.max("arrived_at")
-    )
-    has_plain_lines = ~F.bool_or(line.contains("\n") | line.startswith(BYTE_ORDER_MARK))
+    spark = lines.sparkSession
+    with writing_many_files(spark), cached(_placed(lines, piece_bytes)) as placed:
+        in_order = placed.sortWithinPartitions("piece", "place").select("piece", "written")
+        in_order.write.partitionBy("piece").text(folder, compression, "\n")
+        notes = checkpointed(placed.where("place = 1 OR is_odd").drop("written"))
+
+    piece = F.substring_index(parent_folder(F.col("file_name")), "=", -1)
+    read = FolderStage(spark, folder).lines().select(piece, "line_no", "line")
+    firsts = notes.where("place = 1").select("piece", "file_name", "line_no", "arrived_at")
+    replayed = lookup_join(read.toDF("piece", "place", "line"), firsts, ["piece"])
+    replayed = replayed.withColumn("line_no", F.col("line_no") + (F.col("place") - 1))
+
+    odd, note = notes.where("is_odd"), F.col("note")
+    if not odd.isEmpty():
+        odd = odd.select("piece", "place", F.struct("line_no", "arrived_at", "text").alias("note"))
+        corrections = {
+            "line_no": F.coalesce(note["line_no"], "line_no"),
+            "arrived_at": F.nvl2(note, note["arrived_at"], "arrived_at"),
+            "line": F.coalesce(note["text"], "line"),
+        }
+        replayed = lookup_join(replayed, odd, ["piece", "place"], "left").withColumns(corrections)
+    return TableStage(replayed.select("file_name", "line_no", "arrived_at", "line"))
+
+
+def _placed(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """Each line's ``piece`` and ``place`` in it, what is ``written``, and its ``text`` if other."""
+    line = F.col("line")
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
+    in_piece = Window.partitionBy("file_name", "block", "part").orderBy("line_no")
+    bytes_before = F.sum(F.octet_length(line) + 1).over(in_block) - F.octet_length(line) - 1
+    pieces = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+    pieces = pieces.withColumn("part", F.floor(bytes_before / piece_bytes))
+
+    place = F.row_number().over(in_piece)
+    is_in_step = F.col("line_no") - F.first("line_no").over(in_piece) == place - 1
+    is_in_step &= F.col("arrived_at").eqNullSafe(F.first("arrived_at").over(in_piece))
+    is_unwritable = line.contains("\n") | line.startswith(BYTE_ORDER_MARK)
+    blanked = F.translate(line, f"\n{BYTE_ORDER_MARK}", "  ")
     readable_name = F.regexp_replace(base_name(F.col("file_name")).substr(1, 64), r"[^\w.-]", "_")
-    return pieces.groupBy(_PIECE).agg(
-        F.min("line_no").alias("first_line_no"),
-        F.min("arrived_at").alias("arrived_at"),
-        (has_no_gaps & arrived_together & has_plain_lines).alias("is_plain"),
-        F.concat_ws("-", F.md5("file_name"), "piece_no", readable_name).alias("piece"),
+    return pieces.select(
+        F.concat_ws("-", F.md5("file_name"), "block", "part", readable_name).alias("piece"),
+        place.cast("bigint").alias("place"),
+        "file_name",
+        "line_no",
+        "arrived_at",
+        F.when(is_unwritable, blanked).otherwise(line).alias("written"),
+        F.when(is_unwritable, line).alias("text"),
+        (is_unwritable | ~is_in_step).alias("is_odd"),
     )

@@ -10,21 +10,22 @@ were loaded before cost nothing. Content comes in three forms:
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import filesystem
-from quayside.frames import literal_frame
+from quayside.frames import literal_frame, union_all
 from quayside.functions.text import drop_suffix, uncompressed_name
 from quayside.functions.times import utc_wall_time
 from quayside.operators.joins import lookup_join
 from quayside.operators.numbering import number_within
-from quayside.session import setting
+from quayside.session import checkpointed, setting, written
 
 LINES = "file_name string, line_no bigint, arrived_at timestamp_ntz, line string"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -34,9 +35,6 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Stage(ABC):
-    # Whether a later entry for a known file holds further lines, and not the same file again.
-    files_grow: bool
-
     @abstractmethod
     def entries(self) -> DataFrame:
         """What is staged now."""
@@ -65,8 +63,11 @@ class Stage(ABC):
     def listing(self) -> DataFrame:
         """``file_name, size_bytes, arrived_at``; one row per file."""
 
-    def with_empty_files(self, entries: DataFrame) -> DataFrame:
-        """``entries`` and, if the stage has no entries for them, all of its empty files."""
+    def with_empty_files(self, entries: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+        """``entries`` and, if the stage has no entries for them, its empty files.
+
+        Given ``listed``, the ``uri`` and ``modified`` of some files, only those are looked at.
+        """
         return entries
 
     def select(
@@ -102,7 +103,6 @@ class TableStage(Stage):
     """
 
     rows: DataFrame
-    files_grow = True
 
     def entries(self) -> DataFrame:
         return self.rows
@@ -118,7 +118,11 @@ class TableStage(Stage):
         return cut_into_lines(self.files(rows)) if "body" in rows.columns else rows
 
     def files(self, entries: DataFrame | None = None) -> DataFrame:
-        return (self.rows if entries is None else entries).dropDuplicates(["file_name"])
+        """Repeats are found by name alone, so that only their bodies are shuffled."""
+        rows, name = self.rows if entries is None else entries, ["file_name"]
+        repeated = checkpointed(rows.groupBy(name).count().where("count > 1").select(name))
+        copies = lookup_join(rows, repeated, name, "left_semi").dropDuplicates(name)
+        return lookup_join(rows, repeated, name, "left_anti").union(copies)
 
     def contents(self, entries: DataFrame | None = None) -> DataFrame:
         content = F.col("body").cast("binary").alias("content")
@@ -140,18 +144,15 @@ class FolderStage(Stage):
     Compression follows from the suffix, such as ``.gz``. Like all of Spark's file sources, this
     passes over names that start with a dot or an underscore.
 
-    Files of up to ``small_file_bytes`` are cut into lines as they are read. Larger ones are read
-    in parallel splits, whose line counts then give the line numbers. Up to ``files_per_batch``
-    files are opened by name; for more than that, the folder is scanned and the others dropped.
+    Lines are read in parallel splits, whose line counts then give the line numbers. Chosen files
+    are opened by name, ``files_per_batch`` at a time.
     """
 
     spark: SparkSession
     root: str
-    small_file_bytes: int = 4 << 20
     files_per_batch: int = 50_000
     subfolder: str = ""
     conditions: tuple[Column, ...] = ()
-    files_grow = False
 
     def entries(self) -> DataFrame:
         return self._entries_of(self._binary_files())
@@ -163,16 +164,20 @@ class FolderStage(Stage):
         reader = reader.option("maxFileAge", "36500d")
         return self._entries_of(reader.load(filesystem.literal_path(self.root)))
 
-    def with_empty_files(self, entries: DataFrame) -> DataFrame:
+    def with_empty_files(self, entries: DataFrame, listed: DataFrame | None = None) -> DataFrame:
         """Spark lists files of zero bytes, but no scan gives a row for them."""
-        files, root = self._binary_files(), self._absolute_root
-        uris = literal_frame(self.spark, zip(files.inputFiles()), "uri string")
-        listed = uris.select(self._relative(_decoded(F.col("uri"))))
-        empty = [
-            (f"{root}/{name}", filesystem.modified(self.spark, self._path(name)), 0, "")
-            for (name,) in listed.subtract(files.select(self._relative(files.path))).collect()
-        ]
-        return entries.union(self._entries_of(literal_frame(self.spark, empty, _BINARY_FILES)))
+        scanned, name = entries, self._relative(_decoded(F.col("uri")))
+        if listed is None:
+            files = self._binary_files()
+            listed = filesystem.listed_files(files)
+            scanned = files.select(self._relative(files.path).alias("file_name"))
+        names = scanned.select("file_name")
+        empty = listed.withColumn("file_name", name).join(names, "file_name", "left_anti")
+        if "modified" not in empty.columns:
+            empty = self._in_batches(empty, self._modification_times)
+        arrival = utc_wall_time(F.col("modified")).alias("arrived_at")
+        empty = empty.select("file_name", F.lit(0).alias("size_bytes"), arrival)
+        return entries.union(self._selected(empty))
 
     def where(self, condition: Column) -> Self:
         return replace(self, conditions=(*self.conditions, condition))
@@ -184,15 +189,10 @@ class FolderStage(Stage):
         return replace(selected, subfolder=max(self.subfolder, folder, key=len))
 
     def lines(self, entries: DataFrame | None = None) -> DataFrame:
-        entries = self.entries() if entries is None else entries
-        is_small = F.col("size_bytes") <= self.small_file_bytes
-        lines = cut_into_lines(self.where(is_small)._texts(entries))
-        if entries.where(~is_small).isEmpty():
-            return lines
         reader = self.spark.read.format("text").option("lineSep", "\n")
-        splits = self.where(~is_small)._scan(reader, entries).withColumnRenamed("value", "line")
+        splits = self._scan(reader, entries).drop("size_bytes")
         numbered = number_within(splits, "line_no", ["file_name"], "split")
-        return lines.union(numbered.select(lines.columns))
+        return numbered.select("file_name", "line_no", "arrived_at", F.col("value").alias("line"))
 
     def files(self, entries: DataFrame | None = None) -> DataFrame:
         return _and_empty(self._texts(entries), entries, "body")
@@ -239,11 +239,24 @@ class FolderStage(Stage):
         """What ``reader`` finds in these files, beside their entry and the start of its split."""
         if entries is None:
             return self._selected(self._with_origin(self._load(reader, None)))
-        wanted = self._selected(entries).select("file_name")
-        names = [name for (name,) in wanted.take(self.files_per_batch + 1)]
-        if len(names) > self.files_per_batch:
-            return lookup_join(self._scan(reader, None), wanted, ["file_name"], "left_semi")
-        return self._with_origin(self._load(reader, names))
+        wanted = self._selected(entries)
+        return self._in_batches(wanted, lambda names: self._with_origin(self._load(reader, names)))
+
+    def _in_batches(
+        self, entries: DataFrame, read: Callable[[Sequence[str]], DataFrame]
+    ) -> DataFrame:
+        """Apply ``read`` to all names. A batch is stored before the next is taken from Spark."""
+        names = entries.select("file_name").hint("rebalance").toLocalIterator()
+        batches = batched((name for (name,) in names), self.files_per_batch)
+        stored, rows = [], read(next(batches, ()))
+        for batch in batches:
+            stored.append(written(rows))
+            rows = read(batch)
+        return union_all([*stored, rows])
+
+    def _modification_times(self, names: Sequence[str]) -> DataFrame:
+        times = [(name, filesystem.modified(self.spark, self._path(name))) for name in names]
+        return literal_frame(self.spark, times, "file_name string, modified timestamp")
 
     def _load(self, reader: DataFrameReader, names: Sequence[str] | None) -> DataFrame:
         if names is None:
@@ -266,12 +279,12 @@ class FolderStage(Stage):
         )
 
 
-def cut_into_lines(files: DataFrame, first_line_no: Column | int = 1) -> DataFrame:
+def cut_into_lines(files: DataFrame) -> DataFrame:
     """Turn whole files into numbered lines. A final line feed starts no further line."""
     body = F.col("body")
     texts = F.when(body != "", F.split(drop_suffix(body, "\n"), "\n"))
     lines = files.select("*", F.posexplode(texts).alias("position", "line"))
-    line_no = F.col("position").cast("bigint") + first_line_no
+    line_no = F.col("position").cast("bigint") + 1
     return lines.select("file_name", line_no.alias("line_no"), "arrived_at", "line")
 
 

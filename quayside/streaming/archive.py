@@ -10,7 +10,7 @@ from quayside.operators.joins import lookup_join
 from quayside.sinks.table import Table
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.stage import Stage
-from quayside.streaming.batches import run_batches
+from quayside.streaming.batches import follow_files
 
 LANDED_FILES = """
     source_key string, landed_key string, size_bytes bigint, sha256 string, content binary
@@ -42,10 +42,9 @@ def land_files(warehouse: Warehouse, stage: Stage, every: str | None = None) ->
     }
 
     def land(entries: DataFrame, tag: str) -> None:
-        entries = stage.with_empty_files(entries)
         if area.exists():
             landed = area.read().select(F.col("source_key").alias("file_name"))
             entries = lookup_join(entries, landed, ["file_name"], "left_anti")
         area.append(stage.contents(entries).withColumns(described), tag)
 
-    return run_batches(stage.arrivals(), land, warehouse.checkpoint("landed_files"), every)
+    return follow_files(stage, land, warehouse.checkpoint("landed_files"), every)

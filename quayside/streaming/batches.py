@@ -3,8 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside import filesystem
+from quayside.sinks.versions import listing_once
+from quayside.sources.stage import FolderStage, Stage
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -23,7 +28,8 @@ def run_batches(
 
     def handle_tagged(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{batch_id}")
+        with listing_once():
+            handle(rows, f"{stream_id}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(handle_tagged).option("checkpointLocation", checkpoint)
     if every is not None:
@@ -31,3 +37,25 @@ def run_batches(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def follow_files(
+    stage: Stage, handle: BatchHandler, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`run_batches` over a stage's arrivals, with an entry for each empty file too."""
+
+    def handle_all(entries: DataFrame, tag: str) -> None:
+        if isinstance(stage, FolderStage):
+            batch_id = int(tag.rpartition("-")[2])
+            entries = stage.with_empty_files(entries, _batch_files(entries, checkpoint, batch_id))
+        handle(entries, tag)
+
+    return run_batches(stage.arrivals(), handle_all, checkpoint, every)
+
+
+def _batch_files(batch: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """The files of a batch as the stream has logged them, which saves listing the folder again."""
+    log = f"{filesystem.literal_path(checkpoint)}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    files = batch.sparkSession.read.json(log, "path string, timestamp bigint, batchId bigint")
+    modified = F.timestamp_millis("timestamp").alias("modified")
+    return files.where(files.batchId == batch_id).select(files.path.alias("uri"), modified)

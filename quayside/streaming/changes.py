@@ -1,29 +1,38 @@
 """Change streams: the rows added to a table since a consumer last took them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import filesystem
-from quayside.sinks.table import Table
-from quayside.sinks.versions import Mode, Version, VersionedFolder
+from quayside.sinks.table import Table, Transform
+from quayside.sinks.versions import Mode
 from quayside.streaming.batches import BatchHandler, run_batches
 
 
+class Consumer(Protocol):
+    """An output that commits a tag with each write: a versioned folder or a database table."""
+
+    def tags(self) -> list[str]: ...
+
+    def note(self, tag: str) -> None: ...
+
+
 @dataclass(frozen=True)
 class ChangeStream:
     """New rows of ``source``, seen through the row-by-row transform ``view``.
 
     The position is a tag on the ``consumer``'s own writes, so the rows and the position are
-    committed together. Updates, deletes and compactions of the source deliver nothing. Streams
-    that feed one consumer need different names.
+    committed together. Updates, deletes and compactions of the source deliver nothing, but they
+    reach the rows that still wait: a purged row is never delivered. Streams that feed one consumer
+    need different names.
     """
 
     source: Table
-    consumer: VersionedFolder
-    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    consumer: Consumer
+    view: Transform = lambda rows: rows
     name: str = "changes"
 
     def create(self, initial_rows: bool) -> None:
@@ -36,7 +45,7 @@ class ChangeStream:
 
     def pending(self) -> DataFrame:
         """The rows that wait. Reading them doesn't consume them."""
-        return self.view(self.source.read_versions(self._pending_versions()))
+        return self.view(self.source.added_between(self._position(), self.source.latest()))
 
     def consume(self, write: BatchHandler) -> bool:
         """Call ``write(rows, tag)`` if rows wait, and tell whether any did.
@@ -45,15 +54,16 @@ class ChangeStream:
         rows elsewhere, it advances once ``write`` has returned, and a failure in between delivers
         the rows again.
         """
-        versions = self._pending_versions()
-        if not versions:
+        position = self._position()
+        later = [version for version in self.source.versions() if version.number > position]
+        if not any(version.mode in (Mode.APPEND, Mode.REPLACE) for version in later):
             return False
-        tag = self._tag(versions[-1].number)
-        rows = self.view(self.source.read_versions(versions))
+        tag = self._tag(later[-1].number)
+        rows = self.view(self.source.added_between(position, later[-1].number))
         has_rows = not rows.isEmpty()
         if has_rows:
             write(rows, tag)
-        if not self.consumer.has(tag):
+        if tag not in self.consumer.tags():
             self.consumer.note(tag)
         return has_rows
 
@@ -66,16 +76,11 @@ class ChangeStream:
         writes = spark.readStream.text(filesystem.literal_path(markers))
         return run_batches(writes, lambda *_: self.consume(write), checkpoint, every)
 
-    def _pending_versions(self) -> list[Version]:
-        position = max(self._positions(), default=0)
-        return [
-            version
-            for version in self.source.versions()
-            if version.number > position and version.mode in (Mode.APPEND, Mode.REPLACE)
-        ]
+    def _position(self) -> int:
+        return max(self._positions(), default=0)
 
     def _positions(self) -> list[int]:
-        tags = (version.tag.rpartition("-") for version in self.consumer.versions())
+        tags = (tag.rpartition("-") for tag in self.consumer.tags())
         return [int(number) for name, _, number in tags if name == self.name]
 
     def _tag(self, position: int) -> str:

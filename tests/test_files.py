@@ -63,6 +63,13 @@ def test_any_text_survives_as_a_partition_value(spark, warehouse):
     assert_same_rows(exports.read_partitioned(spark, folder, schema, "name"), rows)
 
 
+def test_a_long_name_that_fits_a_folder_reads_back_with_plain_spark(spark, warehouse):
+    rows = [(1, "Committee " * 9), (2, "x" * 250), (3, "/" * 83)]
+    output = warehouse.output("out")
+    folder = exports.export_partitioned(output, frame(rows, "n int, name string"), "name")
+    assert_same_rows(spark.read.parquet(folder), rows)
+
+
 def test_a_rerun_replaces_an_export_only_once_it_is_complete(warehouse, stage, put, crash):
     def exported() -> list[bytes]:
         folder = Path(warehouse.output("exports/visitors").current_folder())

@@ -13,16 +13,23 @@ import pytest
 from quayside.plans.cards import jobs as cards
 from quayside.plans.devices import jobs as devices
 from quayside.plans.games import jobs as games
+from quayside.plans.games.logs import with_log_fields
 from quayside.plans.games.queries import IP_LOCATIONS
 from quayside.plans.incidents import jobs as incidents
 from quayside.sinks.landing import LoadAborted, OnError
 from quayside.sinks.loaders import staged_elements
-from tests.comparison import assert_same_rows, frame
+from quayside.sources.stage import LINES, FolderStage, TableStage
+from tests.comparison import assert_same_rows, frame, rows_of
 from tests.odd_inputs import card_element, incident_line, ip_locations, log_line
 
 OUTCOME = ("file_name", "status", "rows_parsed", "rows_loaded", "first_error_line", "first_error")
 
 
+@pytest.fixture
+def ranges():
+    return frame(ip_locations(), IP_LOCATIONS.schema)
+
+
 @pytest.fixture
 def incident_files(put):
     put("good.csv.gz", "header", incident_line(), incident_line())
@@ -80,8 +87,7 @@ def test_the_typed_view_can_be_replaced_when_the_feed_changes(spark, warehouse,
     assert_same_rows(games.raw_table(warehouse).rejects().select("rejected_text"), [("cut {",)])
 
 
-def test_a_restarted_merge_run_inserts_null_keys_only_once(warehouse, stage, put, crash):
-    ranges = frame(ip_locations(), IP_LOCATIONS.schema)
+def test_a_restarted_merge_run_inserts_null_keys_only_once(warehouse, stage, put, crash, ranges):
     put("1.json", log_line("ann"), log_line("ann"), log_line(None))
     with crash(commit=1):
         games.load_and_merge(warehouse, stage, ranges, "monday")
@@ -115,13 +121,12 @@ def test_a_purge_causes_no_second_load_or_refine(warehouse, stage, put):
     assert_same_rows(refined.select("transaction_id"), [("1",), ("2",)])
 
 
-def test_staged_elements_are_the_same_whichever_files_count_as_large(stage, put):
+def test_staged_elements_are_those_of_the_readable_files(stage, put):
     for name, body in {"a.json": "[1]", "b.json": "[2,null,4]", "cut.json": "[5,6,7,8"}.items():
         put(name, body)
     expected = [("a.json", 1, 1), ("b.json", 1, 2), ("b.json", 2, None), ("b.json", 3, 4)]
-    for large_file_bytes in (0, 5, 100):
-        elements = staged_elements(stage, large_file_bytes)
-        assert_same_rows(elements.selectExpr("file_name", "line_no", "int(doc)"), expected)
+    elements = staged_elements(stage)
+    assert_same_rows(elements.selectExpr("file_name", "line_no", "int(doc)"), expected)
 
 
 def test_the_events_table_is_replaced_and_keeps_raw_values_as_json(warehouse, stage, put):
@@ -130,3 +135,57 @@ def test_the_events_table_is_replaced_and_keeps_raw_values_as_json(warehouse, st
     put("b.json", '{"events":[{"rv":{"cells":[1]}}]}')
     events = devices.load_and_shred(warehouse, stage).read()
     assert_same_rows(events.selectExpr("to_json(rv)"), [('"7"',), ("7",), ('{"cells":[1]}',)])
+
+
+def test_a_stream_after_a_scheduled_run_lands_nothing_twice(warehouse, stage, put, ranges):
+    put("1.json", log_line("ann"), log_line("bob"))
+    games.load_and_merge(warehouse, stage, ranges, "monday")
+    put("2.json", log_line("cy"))
+    games.stream_and_merge(warehouse, stage, ranges)
+    expected = [("1.json", 2, 2, 2, 0, 2), ("2.json", 1, 1, 1, 0, 1)]
+    assert_same_rows(games.reconcile(warehouse, stage), expected)
+
+
+def test_a_doubled_load_shows_in_the_layer_counts(warehouse, stage, put):
+    put("1.json", log_line("ann"), "cut {")
+    for _ in range(2):
+        games.raw_table(warehouse).load(with_log_fields(stage.lines()))
+    assert_same_rows(games.reconcile(warehouse, stage), [("1.json", 2, 2, 2, 0, 0)])
+
+
+@pytest.mark.parametrize("arrival", [None, datetime(2024, 3, 4)])
+def test_further_lines_of_a_file_load_once_whenever_they_arrived(warehouse, arrival):
+    texts = {200: log_line("ann"), 7: "cut {", -1: log_line("fake user"), 8: log_line("bob")}
+    lines = [("logs.json", number, arrival, text) for number, text in texts.items()]
+    games.load_raw(warehouse, TableStage(frame(lines[:1], LINES)))
+    games.load_raw(warehouse, TableStage(frame(lines[:3], LINES)))
+    games.purge_raw(warehouse, "fake user")
+    games.load_raw(warehouse, TableStage(frame(lines, LINES)))
+    table = games.raw_table(warehouse)
+    assert_same_rows(table.read().select("line_no", "user_login"), [(200, "ann"), (8, "bob")])
+    assert (table.rejects().count(), table.history().count()) == (1, 3)
+
+
+def test_a_purged_row_reaches_neither_view_nor_enriched_table(spark, warehouse, stage, put, ranges):
+    games.publish_view(warehouse, "logs")
+    put("1.json", log_line("ann"), log_line("fake user"))
+    games.load_raw(warehouse, stage)
+    assert spark.table("logs").count() == 2
+    games.purge_raw(warehouse, "fake user")
+    assert_same_rows(spark.table("logs").select("user_login"), [("ann",)])
+    games.merge_pending(warehouse, ranges)
+    assert_same_rows(games.enriched_events(warehouse).select("gamer_name"), [("ann",)])
+
+
+def test_an_exact_export_restores_every_value_and_another_one_warns(warehouse, stage, put, caplog):
+    streets = ['"\\N"', '"MAIN ST\r"', "NULL"]
+    put("1.csv", "header", *[incident_line(f1="﻿I1", f13=street) for street in streets])
+    incidents.load_incidents(warehouse, stage)
+    loaded = rows_of(incidents.incident_table(warehouse).read())
+    assert {row[-1] for row in loaded} == {"\\N", "MAIN ST\r", None}
+
+    export = FolderStage(warehouse.spark, incidents.unload_incidents(warehouse, exact=True))
+    incidents.restore_incidents(warehouse, export, "restored")
+    assert_same_rows(incidents.incident_table(warehouse, "restored").read(), loaded)
+    incidents.unload_incidents(warehouse)
+    assert "1 rows of refined/incidents have the text" in caplog.text

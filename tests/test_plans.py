@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quayside.plans.cards import queries as cards
 from quayside.plans.devices import queries as devices
 from quayside.plans.games import queries as games
 from quayside.plans.incidents import queries as incidents
@@ -28,10 +29,25 @@ def test_enrichment_parses_each_line_once_and_shuffles_no_event(plan_of):
 
 def test_telemetry_and_csv_lines_are_parsed_once_without_python(plan_of):
     telemetry, csv = plan_of(devices.device_daily_health), plan_of(incidents.incident_row_errors)
-    assert telemetry.count("parseJson") == csv.count("regexp_extract_all") == 1
+    parses = re.findall(r"parseJson\((\w+)", telemetry)
+    # The second parse is that of the rare documents whose numbers need marking.
+    assert sorted(parses) == ["concat", "regexp_replace"]
+    assert csv.count("regexp_extract_all") == 1
     assert "Python" not in telemetry + csv
 
 
+def test_documents_are_profiled_in_the_jvm(plan_of):
+    plan = plan_of(devices.device_json_profile)
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+def test_only_repeated_card_files_pass_through_an_exchange(plan_of):
+    single, repeated = plan_of(cards.card_small_amounts).split("LeftAnti")
+    assert "Exchange" not in single and repeated.count("Exchange hashpartitioning") == 1
+    assert "LeftSemi" in repeated.partition("Exchange hashpartitioning")[2]
+    assert single.count("from_json(ArrayType(ArrayType") == 1
+
+
 def test_three_toll_files_are_aligned_in_one_scan_without_a_join(plan_of):
     plan = plan_of(tolls.toll_alignment_check)
     assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -5,20 +5,17 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
-import pytest
-
 from quayside.session import setting
 from quayside.sources.replay import stage_as_files
 from quayside.sources.stage import BYTE_ORDER_MARK, LINES, TableStage
-from tests.comparison import assert_same_rows, frame
+from tests.comparison import assert_same_rows, frame, physical_plan
 
 
 def names(stage) -> list[str]:
     return sorted(row.file_name for row in stage.listing().collect())
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 1 << 10, 1 << 20])
-def test_lines_are_numbered_in_every_file(spark, stage, put, small_file_bytes):
+def test_lines_are_numbered_in_every_file(spark, stage, put):
     files = {
         "long.txt": [f"line {n}" for n in range(5_000)],
         "a b/c+d%41 [x]*.txt.gz": ["first\r", "", "é\rx", ""],
@@ -31,7 +28,7 @@ def test_lines_are_numbered_in_every_file(spark, stage, put, small_file_bytes):
     files["marked.txt"] = ["one", "no line feed"]
 
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        lines = replace(stage, small_file_bytes=small_file_bytes).lines()
+        lines = stage.lines()
         assert_same_rows(
             lines.select("file_name", "line_no", "line"),
             [(name, n, line) for name in files for n, line in enumerate(files[name], start=1)],
@@ -57,12 +54,21 @@ def test_files_are_selected_by_prefix_suffix_pattern_or_name(stage, put):
     assert stage.select("absent/").lines().count() == 0
 
 
-def test_more_files_than_are_opened_by_name_are_still_just_those(stage, put):
-    for number in range(4):
+def test_a_line_has_the_same_bytes_in_a_file_of_any_size(stage):
+    for name, padding in (("small.txt", 0), ("large.txt", 5 << 20)):
+        Path(stage.root, name).write_bytes(b"caf\xe9\n" + b"x" * padding)
+    first_lines = stage.lines().where("line_no = 1").selectExpr("binary(line)")
+    assert_same_rows(first_lines, [(b"caf\xe9",)] * 2)
+
+
+def test_more_files_than_a_batch_takes_are_read_without_opening_others(stage, put):
+    for number in range(5):
         put(f"{number}.txt", "x" * number)
-    stage = replace(stage, files_per_batch=0, small_file_bytes=2)
-    lines = stage.lines(stage.entries().where("file_name IN ('0.txt', '3.txt')"))
-    assert_same_rows(lines.select("file_name", "line"), [("0.txt", ""), ("3.txt", "xxx")])
+    # Made up for the test: a file that would fail any attempt to unpack it.
+    Path(stage.root, "corrupt.txt.gz").write_bytes(b"not gzip")
+    stage = replace(stage, files_per_batch=2)
+    lines = stage.lines(stage.entries().where("file_name LIKE '%.txt'"))
+    assert_same_rows(lines.select("file_name", "line"), [(f"{n}.txt", "x" * n) for n in range(5)])
 
 
 def test_empty_files_are_listed_and_have_an_empty_body(stage, put):
@@ -73,9 +79,7 @@ def test_empty_files_are_listed_and_have_an_empty_body(stage, put):
     assert_same_rows(stage.files(stage.listing()), [("a b/em+pty.json", arrival, "")])
 
 
-@pytest.mark.parametrize("files_per_batch", [0, 10])
-def test_unselected_files_are_not_opened(stage, put, files_per_batch):
-    stage = replace(stage, files_per_batch=files_per_batch)
+def test_unselected_files_are_not_opened(stage, put):
     put("good.txt", "fine")
     # Made up for the test: a file that would fail any attempt to unpack it.
     Path(stage.root, "corrupt.txt.gz").write_bytes(b"not gzip")
@@ -98,4 +102,12 @@ def test_replayed_files_give_back_exactly_the_archived_lines(tmp_path, join_stra
     replayed = stage_as_files(frame(rows, LINES), str(tmp_path / "files"), "gzip")
     assert_same_rows(replayed.lines(), rows)
     assert len(list(tmp_path.glob("files/*-file.txt/*.gz"))) == 2
-    assert len(list(tmp_path.glob("files/*/*.gz"))) == 4
+    assert len(list(tmp_path.glob("files/*/*.gz"))) == 8
+
+
+def test_long_lines_are_replayed_in_pieces_of_bounded_size(tmp_path):
+    rows = [("wide.txt", n, None, str(n) * 10_000) for n in range(1, 10)]
+    replayed = stage_as_files(frame(rows, LINES), str(tmp_path / "files"), piece_bytes=25_000)
+    assert_same_rows(replayed.lines(), rows)
+    assert max(path.stat().st_size for path in tmp_path.glob("files/*/part-*")) <= 35_001
+    assert "Exchange hashpartitioning" not in physical_plan(replayed.lines())

@@ -6,10 +6,14 @@ second wave and is started again, which makes Spark replay that batch.
 
 import hashlib
 import random
+import threading
+import time
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from quayside import filesystem
 from quayside.plans.cards import jobs as cards
 from quayside.plans.cards import sql as cards_sql
 from quayside.plans.cards.queries import CARD_FILES
@@ -74,7 +78,7 @@ def test_stream_merge(spark, warehouse, in_waves, stated, odd_folder, commit):
         games.stream_and_merge(warehouse, TableStage(GAME_LOGS.stream(spark, folder)), ranges)
 
     def merged():
-        return rows_of(table.read())
+        return rows_of(games.enriched_events(warehouse))
 
     early = in_waves(GAME_LOGS, odd_inputs.game_logs(), job, merged, commit=commit, committed=True)
     final, enriched = merged(), stated(games_sql.ENRICHED_EVENTS)
@@ -177,3 +181,38 @@ def test_a_topic_gets_only_the_rows_that_it_has_not_had(warehouse):
         tolls.toll_table(warehouse).append(messages.decode(topics.from_kafka(consumed)))
         tolls.publish_messages(warehouse, topic)
     assert topic.records == [(b"0:8", payload), (b"0:9", payload)]
+
+
+def test_a_batch_lists_no_stage_and_each_table_twice_at_most(warehouse, stage, put, monkeypatch):
+    listed, child_names = Counter(), filesystem.child_names
+
+    def counted(spark, folder):
+        listed[folder] += threading.current_thread() is not threading.main_thread()
+        return child_names(spark, folder)
+
+    put("CARD_1.json", "[{}]")
+    put("a b/CARD_empty.json")
+    monkeypatch.setattr(filesystem, "child_names", counted)
+    monkeypatch.delattr(filesystem, "listed_files")
+    cards.stream_and_refine(warehouse, stage)
+    assert max(listed.values()) == 2
+    history = cards.landing_table(warehouse).history().select("file_name", "status")
+    assert_same_rows(history, [("CARD_1.json", "LOADED"), ("a b/CARD_empty.json", "LOAD_FAILED")])
+
+
+def test_a_running_job_follows_sensor_logs_that_grow_or_are_rewritten(warehouse, stage, put):
+    def wait_for(*expected):
+        deadline = time.monotonic() + 120
+        while rows_of(sensors.current_stats(warehouse)) != list(expected):
+            assert running.isActive and time.monotonic() < deadline
+
+    put("roof/temperature.log", "1", "2")
+    put("yard/temperature.log", "5", "6", "7")
+    running = sensors.track_sensors(warehouse, stage, every="200 milliseconds")
+    try:
+        wait_for(("roof", 2, 2, 1.0, 2.0, 1.5), ("yard", 3, 3, 5.0, 7.0, 6.0))
+        put("roof/temperature.log", "1", "2", "3", "6")
+        put("yard/temperature.log", "9")
+        wait_for(("roof", 4, 4, 1.0, 6.0, 3.0), ("yard", 1, 1, 9.0, 9.0, 9.0))
+    finally:
+        running.stop()

@@ -1,13 +1,14 @@
 """Tables change all at once or not at all, and keep their earlier versions."""
 
 import shutil
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.merge import spans_of
 from quayside.sinks.table import KeyedTable
-from quayside.sinks.writes import merge_unseen
+from quayside.sinks.writes import merge_messages, merge_unseen
 from quayside.streaming.changes import ChangeStream
 from tests.comparison import assert_same_rows, frame
 
@@ -39,12 +40,17 @@ def test_update_and_delete_treat_a_null_condition_as_false(table):
     assert_same_rows(table.read(as_of=1), ROWS)
 
 
-def test_any_table_can_be_read_as_it_was_at_an_instant(table):
-    moment = datetime.now(UTC)
-    table.update({"value": F.lit(None)})
-    assert_same_rows(table.read(as_of=table.latest_at(moment)), ROWS)
-    assert table.latest_at(moment - timedelta(hours=1)) == 0
-    assert table.latest_at(moment + timedelta(hours=1)) == 2
+def test_a_delete_rewrites_only_the_writes_that_it_touches(warehouse, table):
+    first_files = set(table.read().inputFiles())
+    stream = ChangeStream(table, warehouse.table("copy", SCHEMA))
+    stream.create(initial_rows=False)
+    table.append(frame([(4, "d"), (5, "e"), (6, "f")], SCHEMA))
+    assert table.delete(F.col("key") == 4) == (6, 5)
+    assert table.delete(F.col("key") == 99) == (5, 5)
+    assert first_files < set(table.read().inputFiles())
+    table.delete(F.col("key").isin(1, 5))
+    assert_same_rows(table.read(), [*ROWS[1:], (6, "f")])
+    assert_same_rows(stream.pending(), [(6, "f")])
 
 
 def test_a_stopped_delete_leaves_the_old_table(table, crash):
@@ -102,10 +108,32 @@ def test_upserts_keep_the_highest_row_of_each_key_across_compactions(spark, tmp_
 def test_merging_unseen_keys_again_inserts_nothing(table):
     source = frame([(2, None), (2, "b"), (2, "b"), (None, None), (-7, "late")], SCHEMA)
     for _ in range(2):
-        merge_unseen(table, source, ["key", "value"], growing_key="key")
+        merge_unseen(table, source, ["key", "value"])
     assert_same_rows(table.read(), [*ROWS, (2, "b"), (None, None), (-7, "late")])
 
 
+def test_a_merge_with_one_late_event_reads_two_days(warehouse):
+    schema, start = "time timestamp_ntz, name string", datetime(2024, 3, 1, 23, 30)
+    old = [(start + timedelta(days=day), "old") for day in range(30)] + [(None, "old")]
+    table = warehouse.table("events", schema, days_of="time")
+    table.append(frame(old, schema))
+    arriving = [old[2], old[29], (old[29][0], "new")]
+    files = table.read_days(frame(arriving, schema)).inputFiles()
+    assert {path.split("/")[-2] for path in files} == {"day=2024-03-03", "day=2024-03-30"}
+    merge_unseen(table, frame([*arriving, old[-1]], schema), ["time", "name"])
+    assert_same_rows(table.read(), [*old, arriving[-1]])
+
+
+def test_offsets_are_bounded_for_each_partition_of_a_topic(warehouse):
+    schema = "part bigint, offset bigint"
+    stored = [(part, offset) for part in (0, 1) for offset in range(100)]
+    table, arriving = warehouse.save("log", frame(stored, schema)), [(0, 3), (1, 99), (1, 100)]
+    read = table.read().where(spans_of(frame(arriving, schema), "part", "offset"))
+    assert_same_rows(read, arriving[:2])
+    merge_messages(table, frame(arriving, schema), "part", "offset")
+    assert_same_rows(table.read(), [*stored, (1, 100)])
+
+
 def test_only_a_finished_write_advances_a_change_stream(warehouse, table, crash):
     copy = warehouse.table("copy", SCHEMA)
     stream = ChangeStream(table, copy)
