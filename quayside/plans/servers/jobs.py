@@ -1,8 +1,11 @@
 """Jobs that load and export access logs and account files."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside import filesystem
 from quayside.operators.validation import table_schema
 from quayside.plans.servers import records
 from quayside.session import cached
@@ -28,6 +31,7 @@ def load_access_logs(
     """Append the new access logs, setting bad lines aside, and return the outcome for each file.
 
     With ``database``, the rows that it doesn't have yet are then appended to its ``access_log``.
+    The database itself records how far it has got, in the transaction that adds the rows.
     """
     table, logs = access_log_table(warehouse), stage.named(records.ACCESS_LOG_FILE)
 
@@ -38,8 +42,8 @@ def load_access_logs(
     outcomes = table.load_new(logs, read_records)
     if database is not None:
         copy = database.table("access_log", ACCESS_LOG)
-        unsent = ChangeStream(table, warehouse.output("positions/access_log"))
-        unsent.consume(lambda rows, _tag: copy.append(rows))
+        origin = hashlib.sha256(filesystem.qualified(table.spark, table.path).encode()).hexdigest()
+        ChangeStream(table, copy, name=origin).consume(copy.append)
     return outcomes
 
 

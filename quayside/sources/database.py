@@ -4,16 +4,20 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 from quayside.frames import Schema, as_struct, empty_frame
 from quayside.session import cached
 
-# The SQL states by which databases say that a table doesn't exist.
-_NO_SUCH_TABLE = ("42", "S0002")
+# How databases say that a table or its schema doesn't exist: by SQL state, or by an error code too.
+_NO_SUCH_TABLE = {"3F000", "42704", "42P01", "42S02", "42X05", "42Y07", "S0002", ("42000", 942)}
+# The table in which writes record their tags.
+_LEDGER = "quayside_writes"
+_FARTHEST = 1 << 62
 _JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
@@ -30,9 +34,17 @@ class Database:
         """The table ``name``, spelled as in the database's own SQL."""
         return DatabaseTable(self, name, schema)
 
+    @property
+    def dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def quoted(self, name: str) -> str:
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(name)
+        return self.dialect.quoteIdentifier(name)
+
+    def renaming(self, old: str, new: str) -> str:
+        """The statement that renames a table."""
+        is_derby = self.url.startswith("jdbc:derby")
+        return f"RENAME TABLE {old} TO {new}" if is_derby else self.dialect.renameTable(old, new)
 
     def reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
@@ -54,7 +66,8 @@ class Database:
             try:
                 connection.createStatement().execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
             except Py4JJavaError as error:
-                if not (error.java_exception.getSQLState() or "").startswith(_NO_SUCH_TABLE):
+                state = error.java_exception.getSQLState()
+                if not _NO_SUCH_TABLE & {state, (state, error.java_exception.getErrorCode())}:
                     raise
                 return False
         return True
@@ -83,7 +96,8 @@ class DatabaseTable:
 
     Spark's JDBC writer commits task by task, so a failed job leaves some rows behind and a retried
     task can write its rows twice. Writes therefore fill a staging table, check its size, and then
-    move its rows in one transaction.
+    move its rows in one transaction. That transaction also records the write's tag, if it has one,
+    so that the same work isn't done twice.
     """
 
     database: Database
@@ -97,29 +111,63 @@ class DatabaseTable:
         return int(self._ask("COUNT(*) AS total")[0]) if self.exists() else 0
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """All rows, in ranges of the integer column ``split_by``, by default the first one."""
+        """All rows, in ranges of ``split_by``: by default the first integer or other number."""
         if self.schema is not None and not self.exists():
             return empty_frame(self.database.spark, self.schema)
         reader = self.database.reader().option("dbtable", self.name)
         whole = reader.load()
         integers = (each.name for each in whole.schema if isinstance(each.dataType, IntegralType))
-        split_by = split_by or next(integers, None)
+        numbers = (each.name for each in whole.schema if isinstance(each.dataType, NumericType))
+        split_by = split_by or next(chain(integers, numbers), None)
         if split_by is None:
             return self._declared(whole)
         quoted = self.database.quoted(split_by)
         lowest, highest = self._ask(f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest")
-        ranges = {"partitionColumn": quoted, "lowerBound": lowest or 0, "upperBound": highest or 0}
+        if lowest is None:
+            return self._declared(whole)
+        # The bounds only place the cuts: the first and the last range are open.
+        lowest, highest = (int(max(-_FARTHEST, min(_FARTHEST, end))) for end in (lowest, highest))
+        ranges = {"partitionColumn": quoted, "lowerBound": lowest, "upperBound": highest}
         return self._declared(reader.load(numPartitions=self.database.connections, **ranges))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, tag: str = "") -> None:
         """Insert ``rows`` by column list, creating the table if it is absent."""
-        self._write(rows)
+        if tag and tag in self.tags():
+            return
+        with self._staged(rows) as staging:
+            self._create_like(rows)
+            self.database.execute(self._insert_from(staging), *self._recording(tag))
 
     def replace(self, rows: DataFrame) -> None:
-        """Leave only ``rows``. The table keeps its definition, grants and indexes."""
-        self._write(rows, f"DELETE FROM {self.name}")
+        """Leave only ``rows``. Unless their columns differ, the table keeps grants and indexes."""
+        with self._staged(rows) as staging:
+            self._create_like(rows)
+            if staging._columns() == self._columns():
+                self.database.execute(f"DELETE FROM {self.name}", self._insert_from(staging))
+            else:
+                rename = self.database.renaming(staging.name, self.name)
+                self.database.execute(f"DROP TABLE {self.name}", rename)
+
+    def tags(self) -> list[str]:
+        if not self.database.has_table(_LEDGER):
+            return []
+        own = f"SELECT tag FROM {_LEDGER} WHERE table_name = {_literal(self.name)}"
+        return [tag for (tag,) in self.database.reader().load(query=own).collect()]
+
+    def note(self, tag: str) -> None:
+        """Record ``tag`` without changing the table."""
+        self.database.execute(*self._recording(tag))
+
+    def _recording(self, tag: str) -> list[str]:
+        if not tag:
+            return []
+        if not self.database.has_table(_LEDGER):
+            columns = "table_name VARCHAR(255), tag VARCHAR(255)"
+            self.database.execute(f"CREATE TABLE {_LEDGER} ({columns})")
+        return [f"INSERT INTO {_LEDGER} VALUES ({_literal(self.name)}, {_literal(tag)})"]
 
-    def _write(self, rows: DataFrame, *first: str) -> None:
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator["DatabaseTable"]:
         database = self.database
         staging = database.table(f"staging_{uuid.uuid4().hex[:16]}")
         with cached(self._declared(rows)) as rows:
@@ -128,21 +176,34 @@ class DatabaseTable:
                 database.writer(rows).mode("append").save(dbtable=staging.name)
                 if staging.count() != rows.count():
                     raise RuntimeError(f"A task wrote its rows twice; {self.name} is unchanged")
-                database.writer(rows.limit(0)).mode("ignore").save(dbtable=self.name)
-                database.execute(*first, self._insert_from(staging.name, rows.columns))
+                yield staging
             finally:
-                database.execute(f"DROP TABLE {staging.name}")
+                if staging.exists():
+                    database.execute(f"DROP TABLE {staging.name}")
+
+    def _create_like(self, rows: DataFrame) -> None:
+        self.database.writer(self._declared(rows).limit(0)).mode("ignore").save(dbtable=self.name)
 
-    def _insert_from(self, source: str, names: Sequence[str]) -> str:
+    def _fields(self) -> StructType:
+        return self.database.reader().load(dbtable=self.name).schema
+
+    def _columns(self) -> dict[str, DataType]:
+        return {each.name.lower(): each.dataType for each in self._fields()}
+
+    def _insert_from(self, source: "DatabaseTable") -> str:
         """The table may spell its columns in another case, and have more of them."""
-        own = self.database.reader().load(dbtable=self.name).columns
-        spelling = {name.lower(): name for name in own}
+        names = source._fields().names
+        spelling = {name.lower(): name for name in self._fields().names}
         into = ", ".join(self.database.quoted(spelling.get(name.lower(), name)) for name in names)
         picked = ", ".join(map(self.database.quoted, names))
-        return f"INSERT INTO {self.name} ({into}) SELECT {picked} FROM {source}"
+        return f"INSERT INTO {self.name} ({into}) SELECT {picked} FROM {source.name}"
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(as_struct(self.schema))
 
     def _ask(self, aggregates: str) -> tuple:
         return self.database.reader().load(query=f"SELECT {aggregates} FROM {self.name}").first()
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

@@ -103,3 +103,41 @@ def test_a_replayed_toll_batch_is_inserted_once(spark, warehouse, database, cras
     tolls.load_messages(warehouse, TOLL_MESSAGES.stream(spark, tmp_path), database)
     stored = database.table(tolls.TABLE_NAME).read()
     assert_same_rows(stored, rows_of(run_sql(tmp_path, tolls_sql.PASSAGES)))
+
+
+def test_a_table_that_may_not_be_read_is_not_taken_for_absent(spark):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+    owner = Database(spark, f"{url};create=true", {"user": "keeper"})
+    setting = "'derby.database.sqlAuthorization', 'true'"
+    owner.execute(f"CALL syscs_util.syscs_set_database_property({setting})")
+    with pytest.raises(Exception, match="shutdown"):
+        Database(spark, f"{url};shutdown=true", {"user": "keeper"}).execute()
+    owner.execute("CREATE TABLE secrets (n INT)")
+    with pytest.raises(Exception, match="permission"):
+        Database(spark, url, {"user": "guest"}).table("keeper.secrets").count()
+
+
+def test_access_logs_sent_just_before_a_crash_are_not_sent_again(
+    warehouse, stage, put, database, monkeypatch
+):
+    append = DatabaseTable.append
+
+    def append_and_die(*arguments):
+        append(*arguments)
+        raise OSError("simulated crash")
+
+    put("one/access-log.txt", "header", "2024-03-04 10:00:00#1#2#AB")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DatabaseTable, "append", append_and_die)
+        servers.load_access_logs(warehouse, stage, database)
+    put("two/access-log.txt", "header", "2024-03-04 11:00:00#1#2#CD")
+    servers.load_access_logs(warehouse, stage, database)
+    assert_same_rows(database.table("access_log").read().select("visitorid"), [("AB",), ("CD",)])
+
+
+def test_replacing_takes_new_columns(database):
+    table = database.table("things")
+    for row, schema in {(1,): "n int", (2,): "n int", ("a", 1.5): "n string, x double"}.items():
+        table.replace(frame([row], schema))
+        assert_same_rows(table.read(), [row])
+    assert table_names(database) == [("THINGS",)]
