@@ -60,6 +60,8 @@ OPTIONS = {
     "inputs": {"help": "folder of the Parquet inputs"},
     "output": {"help": "new folder for the result, as Parquet"},
     "table": {"help": "name of the table"},
+    "catalog": {"help": "name of the catalog database"},
+    "exact": {"help": "escape so that every value reads back as it is", "action": "store_true"},
     "text": {"help": "text that marks a document as a test record"},
     "gamer": {"help": "exact name of the gamer"},
     "column": {"help": "name of the column"},
@@ -95,6 +97,12 @@ def game_ingest(warehouse, stage, every=None):
     return games.auto_ingest(warehouse, stage, every)
 
 
+@command
+def game_reconcile(warehouse, stage):
+    """Count each log file's rows on the stage and in the raw and enriched tables."""
+    return games.reconcile(warehouse, stage)
+
+
 @command
 def game_purge_raw(warehouse, text):
     """Delete the raw game logs that contain a text."""
@@ -140,9 +148,9 @@ def incident_load(
 
 
 @command
-def incident_unload(warehouse, table=incidents.TABLE_NAME):
+def incident_unload(warehouse, table=incidents.TABLE_NAME, exact=False):
     """Export the incident table as CSV."""
-    return incidents.unload_incidents(warehouse, table)
+    return incidents.unload_incidents(warehouse, table, exact)
 
 
 @command
@@ -211,10 +219,10 @@ def account_extract(warehouse, stage, database=None):
 
 
 @command
-def sensor_stats(warehouse, stage):
-    """Update each sensor's statistics from its log as it is now."""
-    sensors.update_windows(warehouse, stage.named(sensors.LOG_FILE).lines())
-    return sensors.current_stats(warehouse)
+def sensor_stats(warehouse, stage, every=None):
+    """Update the statistics of the sensors whose logs have changed."""
+    running = sensors.track_sensors(warehouse, stage, every=every)
+    return running or sensors.current_stats(warehouse)
 
 
 @command
@@ -239,11 +247,9 @@ def store_restore(warehouse, changes, at, column="s_manager"):
 
 
 @command
-def crawl(stage, warehouse=None):
-    """List the datasets in a folder of mixed files and, given a warehouse, write them as tables."""
-    if warehouse is None:
-        return crawler.crawl(stage.lines())
-    return crawler.crawl(stage.lines(), register=warehouse.save)
+def crawl(stage, warehouse, catalog="crawled"):
+    """Write the datasets in a folder of mixed files as catalog tables, and list their columns."""
+    return crawler.crawl(stage.lines(), warehouse, Catalog.create(warehouse.spark, catalog))
 
 
 @command

@@ -7,10 +7,13 @@ from quayside.plans.devices.queries import DEVICE_DOCS
 from quayside.plans.games.queries import GAME_LOGS
 from quayside.plans.incidents.queries import INCIDENT_LINES
 from quayside.plans.text_files import read_text_files
+from quayside.sinks.warehouse import Warehouse
+from quayside.sources.catalog import Catalog
 from quayside.sources.crawler import crawl
 
 
 def crawl_staged_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Detect each file's format, register the datasets as views and list their typed columns."""
+    """Detect each file's format, register the datasets as tables and list their typed columns."""
     others = [files.read(spark, folder) for files in (INCIDENT_LINES, DEVICE_DOCS, GAME_LOGS)]
-    return crawl(union_all([read_text_files(spark, folder), *others]))
+    lines = union_all([read_text_files(spark, folder), *others])
+    return crawl(lines, Warehouse.scratch(spark), Catalog.create(spark, "crawled"))

@@ -1,195 +1,208 @@
-"""Finding the datasets among staged text files of unknown formats, and naming them for SQL.
+"""Finding the datasets among staged text files of unknown formats, and making tables of them.
 
-One pass over all lines finds each file's layout, and a second classifies every value. Only the
-list of datasets and their columns leaves the cluster.
+One pass over all lines finds each file's layout, and a second splits the lines into cells, which
+are then classified. Only one dataset's columns leave the cluster at a time.
 """
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from quayside.frames import literal_frame, unique_name
+from quayside.frames import unique_name, with_once
 from quayside.functions import times, variants
-from quayside.functions.numbers import PLAIN_DECIMAL, parse_number
+from quayside.functions.numbers import PLAIN_DECIMAL
 from quayside.functions.text import drop_carriage_return, matches
-from quayside.operators.documents import objects
+from quayside.operators.documents import exact_document, exact_json, with_object
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpointed
+from quayside.session import checkpointed, temporary_folder
+from quayside.sinks.warehouse import Warehouse
+from quayside.sources.catalog import Catalog
 from quayside.sources.layouts import detect_layouts, split_by_layout
 
 MISSING_TOKENS = ("", "NA", "NULL")
 
-# A column gets a type if at least this share of its values are written like that type.
-FITTING_SHARE = 0.9
-# More datasets or columns than this mean that names hold data, and no catalog would be of use.
-MOST_ENTRIES = 100_000
-
 _LAYOUT = ("pattern", "format", "delimiter", "field_count", "header")
-# Digits with a leading zero are a code, not a number.
-_COUNTING_NUMBER = r"[+-]?(?:0|[1-9]\d{0,17})"
+_OWN_COLUMNS = ("file_name", "line_no", "unplaced")
 _TIMESTAMP = "|".join([times.ISO_TIMESTAMP, times.DAY_FIRST, times.CTIME])
 
-# The kinds of value that each type holds, from the narrowest type on.
+# Digits with a leading zero are a code, not a number, and a double is exact to 15 digits.
+_NUMBERS = {
+    "integer": r"[+-]?(?:0|[1-9]\d{0,14})",
+    "decimal": r"[+-]?(?=.{3,16}\z)(?:0|[1-9]\d*)\.\d+",
+    "long integer": r"[+-]?[1-9]\d{15,17}",
+}
+# The kinds of value that each type holds without loss, from the narrowest type on.
 _TYPES = {
-    "bigint": {"integer"},
-    "double": {"integer", "decimal"},
-    "timestamp_ntz": {"timestamp"},
-    "boolean": {"boolean"},
-    "variant": {"object", "array"},
+    "bigint": ("integer", "long integer"),
+    "double": ("integer", "decimal"),
+    "timestamp_ntz": ("timestamp",),
+    "boolean": ("boolean",),
+    "variant": ("nested",),
 }
-_REPORT = """
-    table_name string, file_pattern string, format string, delimiter string, has_header boolean,
-    file_count bigint, line_count bigint, position int, column_name string, data_type string,
-    value_count bigint, misfit_count bigint
-"""
-
-
-@dataclass(frozen=True)
-class FoundColumn:
-    """``key`` is the JSON key, or the field's position from 0; ``kinds`` counts its values."""
-
-    name: str
-    key: str
-    kinds: Counter
-
-    @property
-    def data_type(self) -> str:
-        enough = max(FITTING_SHARE * self.kinds.total(), 1)
-        return next((name for name in _TYPES if self._fitting(name) >= enough), "string")
-
-    @property
-    def misfit_count(self) -> int:
-        """How many values aren't written like the column's type."""
-        holds_all = self.data_type in ("string", "variant")
-        return 0 if holds_all else self.kinds.total() - self._fitting(self.data_type)
-
-    def typed(self, value: Column) -> Column:
-        text = F.trim(value.cast("string"))
-        if self.data_type == "timestamp_ntz":
-            parsers = times.parse_iso, times.parse_day_first, times.parse_ctime
-            value = F.coalesce(*[parse(text) for parse in parsers])
-        elif self.data_type in ("bigint", "double"):
-            value = parse_number(text, PLAIN_DECIMAL, self.data_type)
-        return value.try_cast(self.data_type).alias(self.name)
-
-    def _fitting(self, data_type: str) -> int:
-        return sum(self.kinds[kind] for kind in _TYPES[data_type])
-
-
-class Dataset:
-    """Files whose names follow one pattern and whose lines have one layout."""
-
-    def __init__(self, name: str, layout: Row, kinds: Mapping[str, Counter]):
-        self.name = name
-        self.layout = layout
-        self.columns: list[FoundColumn] = []
-        taken = ["file_name", "line_no"]
-        for key, label in self._labels(kinds).items():
-            taken.append(unique_name(label, taken))
-            self.columns.append(FoundColumn(taken[-1], key, kinds[key]))
-
-    def view(self, records: DataFrame) -> DataFrame:
-        """This dataset's part of ``records``, under the discovered columns."""
-        # The name's prefix says nothing new, but unlike the dataset's number it reaches the scan.
-        is_near = F.col("file_name").startswith(self.layout.pattern.partition("*")[0])
-        rows = records.where(is_near & (F.col("dataset") == self.layout.dataset))
-        cells = F.col("cells")
-        if self.layout.format == "json":
-            rows = objects(rows).withColumn("cells", variants.members_at(F.col("doc")))
-            typed = [each.typed(F.try_element_at(cells, F.lit(each.key))) for each in self.columns]
-        else:
-            rows = rows.withColumn("cells", split_by_layout())
-            typed = [found.typed(F.get(cells, int(found.key))) for found in self.columns]
-        return rows.select("file_name", "line_no", *typed)
-
-    def describe(self) -> list[tuple]:
-        layout = self.layout
-        table = self.name, layout.pattern, layout.format, layout.delimiter, bool(layout.header)
-        table += layout.file_count, layout.line_count
-        return [
-            (*table, place, found.name, found.data_type, found.kinds.total(), found.misfit_count)
-            for place, found in enumerate(self.columns, start=1)
-        ]
-
-    def _labels(self, kinds: Mapping[str, Counter]) -> dict[str, str]:
-        layout = self.layout
-        if layout.format == "json":
-            commonest_first = sorted(kinds, key=lambda key: (-kinds[key].total(), key))
-            return {key: key or "_" for key in commonest_first}
-        separator = None if layout.format == "padded" else layout.delimiter or "\n"
-        names = layout.header.split(separator) if layout.header else []
-        if len(names) != layout.field_count:
-            names = [f"field_{number + 1}" for number in range(layout.field_count)]
-        return {str(place): name.strip().lower() for place, name in enumerate(names)}
-
-
-def _as_view(name: str, rows: DataFrame) -> None:
-    rows.createOrReplaceTempView(name)
 
 
 def crawl(
-    lines: DataFrame,
-    prefix: str = "crawled_",
-    register: Callable[[str, DataFrame], object] = _as_view,
+    lines: DataFrame, warehouse: Warehouse, catalog: Catalog, most_columns: int = 500
 ) -> DataFrame:
-    """Find the datasets in a stage's ``lines``, ``register`` each by name and list their columns.
+    """Write each dataset among a stage's ``lines`` as a table of ``catalog``; list their columns.
 
-    By default a dataset becomes a view, and no data is copied; pass ``warehouse.save`` to get
-    Parquet tables. Rows have ``file_name`` and ``line_no`` before the discovered columns, in which
-    a value that doesn't fit the type is null. Blank lines aren't records.
+    A column has the narrowest type that holds all of its values. The list also gives the
+    ``usual_type``, which holds most of them, and counts those that it doesn't.
+
+    Every line that isn't blank or a header is a row, with ``file_name`` and ``line_no``. The map
+    ``unplaced`` keeps what has no column: surplus fields by position, the rarest keys beyond
+    ``most_columns``, and under the empty key a line that should be a JSON object and isn't.
     """
     lines = lines.withColumn("line", drop_carriage_return(F.col("line"))).where("trim(line) <> ''")
     files = checkpointed(detect_layouts(lines).withColumn("dataset", F.xxhash64(*_LAYOUT)))
     placed = lookup_join(lines, files.drop("pattern", "line_count"), ["file_name"])
-    records = placed.where(F.col("header").isNull() | (F.col("line_no") != 1))
+    split = _cells(placed.where(F.col("header").isNull() | (F.col("line_no") != 1)))
+
+    with temporary_folder(lines.sparkSession) as folder:
+        split.write.partitionBy("dataset").parquet(f"{folder}/cells")
+        records = lines.sparkSession.read.schema(split.schema).parquet(f"{folder}/cells")
+        found = _datasets(files).join(_columns(records, most_columns), "dataset", "left")
+        found = checkpointed(found.withColumn("columns", _named(F.coalesce("columns", F.array()))))
+        for dataset in found.toLocalIterator():
+            rows = records.where(F.col("dataset") == dataset.dataset).select(*_typed(dataset))
+            table = warehouse.save(f"crawled/{dataset.table_name}", rows)
+            catalog.register(dataset.table_name, table.current_folder())
+
+    return found.select("*", F.posexplode_outer("columns")).selectExpr(
+        *("table_name", "pattern AS file_pattern", "format", "delimiter"),
+        *("header IS NOT NULL AS has_header", "file_count", "line_count"),
+        *("coalesce(unplaced_count, 0) AS unplaced_count", "pos + 1 AS position"),
+        *("col.column_name", "col.data_type", "col.value_count", "col.usual_type"),
+        "col.misfit_count",
+    )
 
-    kinds: dict[int, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
-    for found in _bounded(_value_kinds(records).groupBy("dataset", "key", "kind").count()):
-        kinds[found.dataset][found.key][found.kind] += found["count"] if found.kind else 0
 
+def _cells(records: DataFrame) -> DataFrame:
+    """Each line's ``cells``, by JSON key or position from 1, or else the ``unreadable`` line."""
+    is_json, line = F.col("format") == "json", F.col("line")
+
+    def member_text(_key: Column, value: Column) -> Column:
+        is_nested = variants.kind_at(value).isin("object", "array")
+        return F.when(is_nested, exact_json(value)).otherwise(
+            variants.without_mark(variants.text_at(value))
+        )
+
+    parsed = with_object(records.withColumn("json", F.when(is_json, line)), "json")
+    members = variants.members_at(exact_document(line, F.col("doc")))
+    fields = F.transform(split_by_layout(), lambda text, n: F.struct((n + 1).cast("string"), text))
+    cells = F.when(is_json, F.transform_values(members, member_text))
+    return parsed.select(
+        *("file_name", "line_no", "field_count"),
+        cells.otherwise(F.map_from_entries(fields)).alias("cells"),
+        F.when(is_json & F.col("doc").isNull(), line).alias("unreadable"),
+        "dataset",
+    )
+
+
+def _datasets(files: DataFrame) -> DataFrame:
+    """One row for each layout, with a ``table_name`` made of the words of its files' names."""
     sizes = F.count("*").alias("file_count"), F.sum("line_count").alias("line_count")
-    layouts = _bounded(files.groupBy("dataset", *_LAYOUT).agg(*sizes))
-    names, report = [], []
-    for layout in sorted(layouts, key=lambda layout: (-layout.line_count, layout.dataset)):
-        words = re.findall("[a-z]+", layout.pattern.lower())
-        names.append(unique_name(prefix + "_".join(words), names))
-        dataset = Dataset(names[-1], layout, kinds[layout.dataset])
-        register(dataset.name, dataset.view(records))
-        report += dataset.describe()
-    return literal_frame(lines.sparkSession, report, _REPORT)
-
-
-def _value_kinds(records: DataFrame) -> DataFrame:
-    """``dataset, key, kind`` for every value; the kind of a missing value is null."""
-    is_json, value, text = F.col("format") == "json", F.col("value"), F.col("text")
-    text_kind = (
-        F.when(text.isNull() | text.isin(*MISSING_TOKENS), None)
-        .when(text.contains(":"), F.when(matches(text, _TIMESTAMP), "timestamp").otherwise("text"))
-        .when(~matches(text, PLAIN_DECIMAL), "text")
-        .when(text.contains("."), "decimal")
-        .when(matches(text, _COUNTING_NUMBER), "integer")
-        .otherwise("text")
+    words = F.regexp_extract_all(F.lower("pattern"), F.lit("[a-z]+"), 0)
+    stem = F.coalesce(F.nullif(F.array_join(words, "_").substr(1, 100), F.lit("")), F.lit("files"))
+    number = F.row_number().over(Window.partitionBy(stem).orderBy(F.desc("line_count"), "dataset"))
+    name = F.concat_ws("_", stem, F.when(number > 1, number))
+    return files.groupBy("dataset", *_LAYOUT).agg(*sizes).withColumn("table_name", name)
+
+
+def _columns(records: DataFrame, most_columns: int) -> DataFrame:
+    """Each dataset's ``columns`` in their order, and the number of values that are in none."""
+    # An unreadable line counts as one value without a key.
+    unread = F.array(F.struct(F.lit(None).alias("key"), F.col("unreadable").alias("value")))
+    entries = F.inline(F.coalesce(F.map_entries("cells"), unread))
+    cells = records.select("dataset", "field_count", entries)
+    kind, is_json = F.col("kind"), F.col("field_count").isNull()
+    fitting = {name: F.count_if(kind.isin(*kinds)) for name, kinds in _TYPES.items()}
+    values, most = F.count(kind), F.greatest(*fitting.values())
+
+    def narrowest(count: Column) -> Column:
+        types = [F.when(held == count, name) for name, held in fitting.items()]
+        return F.coalesce(F.when(2 * count > values, F.coalesce(*types)), F.lit("string"))
+
+    keys = with_once(cells, "kind", _kind(F.trim("value"), is_json))
+    keys = keys.groupBy("dataset", "field_count", "key").agg(
+        narrowest(values).alias("data_type"),
+        values.alias("value_count"),
+        narrowest(most).alias("usual_type"),
+        F.when(2 * most > values, values - most).otherwise(0).alias("misfit_count"),
+    )
+    order = F.when(is_json, -F.col("value_count")).otherwise(F.col("key").cast("int"))
+    is_wanted = F.col("key").isNotNull() & (is_json | (order <= F.col("field_count")))
+    position = F.row_number().over(Window.partitionBy("dataset").orderBy(order, "key"))
+    chosen = keys.where(is_wanted).withColumn("position", position)
+    described = F.struct("position", *keys.columns[2:])
+    chosen = chosen.where(F.col("position") <= most_columns).groupBy("dataset")
+    chosen = chosen.agg(
+        F.sort_array(F.collect_list(described)).alias("columns"),
+        F.sum("value_count").alias("placed"),
+    )
+    totals = keys.groupBy("dataset").agg(F.sum("value_count").alias("total"))
+    return totals.join(chosen, "dataset", "left").selectExpr(
+        "dataset", "columns", "total - coalesce(placed, 0) AS unplaced_count"
     )
 
-    each_field = F.posexplode(split_by_layout()).alias("key", "value")
-    fields = records.where(~is_json).select("dataset", "field_count", each_field)
-    fields = fields.where(F.col("key") < F.col("field_count")).withColumn("text", F.trim(value))
-    from_text = fields.select("dataset", F.col("key").cast("string"), text_kind.alias("kind"))
 
-    each_member = F.explode(variants.members_at(F.col("doc"))).alias("key", "value")
-    members = objects(records.where(is_json)).select("dataset", each_member)
-    members = members.withColumn("text", F.trim(variants.text_at(value)))
-    is_text_or_number = ~variants.type_at(value).substr(1, 3).isin("OBJ", "ARR", "BOO")
-    json_kind = F.when(is_text_or_number, text_kind).otherwise(variants.kind_at(value))
-    return from_text.union(members.select("dataset", "key", json_kind))
+def _kind(text: Column, is_json: Column) -> Column:
+    """How a value is written; null if it is missing."""
+    numbers = [F.when(matches(text, pattern), kind) for kind, pattern in _NUMBERS.items()]
+    is_time = text.contains(":") & matches(text, _TIMESTAMP) & ~text.rlike(r"\.\d{6}0*[1-9]")
+    is_nested = is_json & text.substr(1, 1).isin("{", "[")
+    return (
+        F.when(text.isNull() | text.isin(*MISSING_TOKENS), None)
+        .when(matches(text, PLAIN_DECIMAL), F.coalesce(*numbers, F.lit("text")))
+        .when(is_time & _parse_time(text).isNotNull(), "timestamp")
+        .when(text.isin("true", "false"), "boolean")
+        .when(is_nested & (F.to_json(F.try_parse_json(text)) == text), "nested")
+        .otherwise("text")
+    )
 
 
-def _bounded(summary: DataFrame) -> list[Row]:
-    rows = summary.take(MOST_ENTRIES + 1)
-    if len(rows) > MOST_ENTRIES:
-        raise ValueError(f"Found over {MOST_ENTRIES} datasets or columns; crawl a narrower stage")
-    return rows
+def _parse_time(text: Column) -> Column:
+    parsers = times.parse_iso, times.parse_day_first, times.parse_ctime
+    return F.coalesce(*[parse(text) for parse in parsers])
+
+
+def _named(columns: Column) -> Column:
+    """Add each ``column_name``: its key or header, with its position if that name is taken."""
+    separator = F.when(F.col("format") == "padded", " +")
+    separator = separator.otherwise(F.concat(F.lit("\\"), F.coalesce("delimiter", F.lit("n"))))
+    header = F.split(F.lower("header"), separator)
+
+    def label(found: Column) -> Column:
+        by_header = F.trim(F.try_element_at(header, found["position"]))
+        return (
+            F.when(F.col("format") == "json", F.nullif(found["key"], F.lit("")))
+            .when(F.array_size(header) == F.col("field_count"), by_header)
+            .otherwise(F.concat(F.lit("field_"), found["key"]))
+        )
+
+    def named(found: Column, place: Column) -> Column:
+        before = F.transform(F.slice(columns, 1, place), lambda other: F.lower(label(other)))
+        taken = F.array_compact(F.concat(before, F.lit(list(_OWN_COLUMNS))))
+        is_free = ~F.array_contains(taken, F.lower(label(found)))
+        numbered = F.concat_ws("_", label(found), found["position"])
+        return found.withField("column_name", F.when(is_free, label(found)).otherwise(numbered))
+
+    return F.transform(columns, named)
+
+
+def _typed(dataset: Row) -> Iterator[Column]:
+    """The columns of a dataset's table."""
+    yield from map(F.col, ("file_name", "line_no"))
+    taken = list(_OWN_COLUMNS)
+    for found in dataset.columns:
+        value = F.try_element_at("cells", F.lit(found.key))
+        if found.data_type != "string":
+            parse = {"timestamp_ntz": _parse_time, "variant": F.try_parse_json}.get(found.data_type)
+            value = parse(F.trim(value)) if parse else F.trim(value).try_cast(found.data_type)
+        taken.append(unique_name(found.column_name, taken))
+        yield value.alias(taken[-1])
+    keys = [found.key for found in dataset.columns]
+    rest = F.map_filter("cells", lambda key, _: ~key.isin(keys))
+    yield F.coalesce(rest, F.create_map(F.lit(""), "unreadable")).alias("unplaced")

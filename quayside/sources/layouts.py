@@ -14,9 +14,6 @@ from quayside.session import checkpointed
 
 DELIMITERS = (",", "\t", "#", ":", "|", ";")
 
-# A shorter file says too little about itself, and is read like the files that are named like it.
-FEWEST_TELLING_LINES = 20
-
 # Only comma-separated files are taken to have quotes and escapes.
 _COMMA_SEPARATED = CsvFormat(escape="\\", trim=True)
 _ALL_NAMES = rf"[A-Za-z_][\w ]*+(?:[{''.join(DELIMITERS)}][A-Za-z_][\w ]*+)*+"
@@ -25,7 +22,8 @@ _ALL_NAMES = rf"[A-Za-z_][\w ]*+(?:[{''.join(DELIMITERS)}][A-Za-z_][\w ]*+)*+"
 def detect_layouts(lines: DataFrame) -> DataFrame:
     """Per file: its layout, its ``line_count`` and the ``pattern`` that its name follows.
 
-    Among the layouts that most of a file's lines agree on, the one with the most fields wins.
+    Among the layouts that most of a file's lines agree on, the one with the most fields wins. But
+    a file takes the layout of the files that are named like it if that suits its lines as well.
     """
     line = F.col("line")
     marked = lines.withColumns({"votes": _votes(line), "is_names": matches(line, _ALL_NAMES)})
@@ -39,12 +37,15 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
         F.sum("count").alias("line_count"),
         F.when(other_name_lines * 2 < F.sum("count"), F.max("opening_names")).alias("header"),
     )
-    files = files.join(_winners(ballots, "file_name", "own"), "file_name")
-    files = lookup_join(files, checkpointed(_winners(ballots, "pattern", "common")), ["pattern"])
-    goes_its_own_way = (F.col("line_count") >= FEWEST_TELLING_LINES) | (
-        F.col("common.format") == "single"
-    )
-    files = files.withColumn("layout", F.when(goes_its_own_way, files.own).otherwise(files.common))
+    tallies = _tallies(ballots, "file_name")
+    usual = _winners(_tallies(ballots, "pattern"), "pattern").select("pattern", "winner.vote")
+    files = lookup_join(files, checkpointed(usual), ["pattern"])
+    files = files.join(tallies, ["file_name", "vote"], "left")
+    files = files.join(_winners(tallies, "file_name"), "file_name")
+    own, common = F.col("winner.vote"), F.col("vote")
+    own_support = F.when(own.format == "single", 1).otherwise(F.col("winner.support"))
+    suits = (common.format != "single") & (F.col("support") >= own_support)
+    files = files.withColumn("layout", F.when(suits, common).otherwise(own))
     return files.select("file_name", "pattern", "line_count", "layout.*", "header")
 
 
@@ -90,17 +91,21 @@ def _votes(line: Column) -> Column:
     return as_json.otherwise(F.array(*delimited, padded, single))
 
 
-def _winners(ballots: DataFrame, by: str, name: str) -> DataFrame:
-    vote, support = F.col("vote"), F.col("support")
-    tallies = (
+def _tallies(ballots: DataFrame, by: str) -> DataFrame:
+    vote = F.col("vote")
+    return (
         ballots.select(by, "count", F.explode("votes").alias("vote"))
         .where(vote.format.isin("json", "single") | (vote.field_count > 1))
         .groupBy(by, "vote")
         .agg(F.sum("count").alias("support"))
     )
+
+
+def _winners(tallies: DataFrame, by: str) -> DataFrame:
+    vote, support = F.col("vote"), F.col("support")
     # Every line votes for "single", so the largest tally is the number of lines.
     tallies = tallies.withColumn("voters", F.max(support).over(Window.partitionBy(by)))
     is_json, is_padded = vote.format == "json", vote.format == "padded"
     merit = F.struct(is_json, vote.field_count, ~is_padded, support, vote)
     majorities = tallies.where(support * 2 > F.col("voters"))
-    return majorities.groupBy(by).agg(F.max_by(vote, merit).alias(name))
+    return majorities.groupBy(by).agg(F.max(merit).alias("winner"))

@@ -57,7 +57,7 @@ def test_sensor_statistics_follow_a_log_that_grows(warehouse, stage, put):
 def test_crawled_datasets_become_tables(warehouse, stage, put):
     put("stock/day1.tsv", "sku\tcount", "a1\t3", "b2\t4")
     cli.main(["crawl", "--warehouse", warehouse.root, "--stage", stage.root])
-    stock = warehouse.table("crawled_stock_day_tsv").read()
+    stock = warehouse.spark.table("crawled.stock_day_tsv")
     assert_same_rows(stock.select("sku", "count"), [("a1", 3), ("b2", 4)])
 
 

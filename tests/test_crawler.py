@@ -2,34 +2,42 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans.discovery.queries import crawl_staged_folders
+from quayside.sources.catalog import Catalog
 from quayside.sources.crawler import crawl
 from tests.comparison import assert_same_rows, run_sql
 
 
-def test_mixed_files_become_typed_views(spark, stage, put):
+@pytest.fixture
+def crawled(spark, warehouse, stage):
+    catalog = Catalog.create(spark, "found")
+    return lambda **options: crawl(stage.lines(), warehouse, catalog, **options)
+
+
+def test_mixed_files_become_typed_tables(spark, crawled, put):
     sales = [f'{n},"Kim, {n}",00{n},{n}.5,4/3/2024 7:05' for n in range(30)]
     put("shop/2024/sales_1.csv", "Id,Name,Code,Price,Sold At", *sales[:29], "x,y,z,,")
     put("shop/2025/sales_2.csv", "Id,Name,Code,Price,Sold At")
     put("shop/2025/sales_3.csv", *["a|b"] * 25)
     put("app/events.json", *['{"n":1,"N":"x","ok":true,"tags":[1],"never":null}'] * 3, "cut", "")
-    report = crawl(stage.lines(), prefix="found_")
+    report = crawled()
 
     columns = "collect_list(column_name || ' ' || data_type)"
     tables = report.groupBy("table_name", "format", "has_header", "file_count")
     found = {row[:4]: sorted(row[4]) for row in tables.agg(F.expr(columns)).collect()}
     assert found == {
-        ("found_shop_sales_csv", "delimited", True, 2): [
+        ("shop_sales_csv", "delimited", True, 2): [
             "code string",
-            "id bigint",
+            "id string",
             "name string",
             "price double",
             "sold at timestamp_ntz",
         ],
-        ("found_shop_sales_csv_2", "delimited", False, 1): ["field_1 string", "field_2 string"],
-        ("found_app_events_json", "json", False, 1): [
+        ("shop_sales_csv_2", "delimited", False, 1): ["field_1 string", "field_2 string"],
+        ("app_events_json", "json", False, 1): [
             "N string",
             "n_2 bigint",
             "never string",
@@ -37,16 +45,34 @@ def test_mixed_files_become_typed_views(spark, stage, put):
             "tags variant",
         ],
     }
-    assert report.where("misfit_count > 0").select("column_name").first()[0] == "id"
+    assert report.where("misfit_count = 1 AND usual_type = 'bigint'").first().column_name == "id"
+    assert not spark.catalog.getTable("found.shop_sales_csv").isTemporary
+    sold = spark.table("found.shop_sales_csv").drop("file_name", "unplaced")
     assert_same_rows(
-        spark.table("found_shop_sales_csv").where("line_no IN (3, 31)").drop("file_name"),
+        sold.where("line_no IN (3, 31)"),
         [
-            (3, 1, "Kim, 1", "001", 1.5, datetime(2024, 3, 4, 7, 5)),
-            (31, None, "y", "z", None, None),
+            (3, "1", "Kim, 1", "001", 1.5, datetime(2024, 3, 4, 7, 5)),
+            (31, "x", "y", "z", None, None),
         ],
     )
-    events = spark.table("found_app_events_json").selectExpr("n", "n_2", "ok", "to_json(tags)")
-    assert_same_rows(events, [("x", 1, True, "[1]")] * 3)
+    events = spark.table("found.app_events_json").selectExpr("n", "n_2", "ok", "to_json(tags)")
+    assert_same_rows(events, [("x", 1, True, "[1]")] * 3 + [(None,) * 4])
+
+
+def test_no_value_is_changed_or_lost(spark, crawled, put):
+    put("pay/day1.csv", "amount,code", *[f"{n},{n}" for n in range(98)], "98.75,0098", "1,2,extra")
+    put("pay/day2.csv", "1|2|3", "4|5|6")
+    put("app/events.json", '{"a":1e999,"b":1}', '{"a":2}', "cut {")
+    report = crawled(most_columns=1).where("format = 'json'").first()
+    assert (report.column_name, report.unplaced_count) == ("a", 2)
+    events = spark.table("found.app_events_json").orderBy("line_no").select("a", "unplaced")
+    assert events.collect() == [("1e999", {"b": "1"}), ("2", {}), (None, {"": "cut {"})]
+
+    crawled()
+    paid = spark.table("found.pay_day_csv").where("line_no >= 100").orderBy("line_no")
+    assert [row[2:] for row in paid.collect()] == [(98.75, "0098", {}), (1.0, "2", {"3": "extra"})]
+    short = spark.table("found.pay_day_csv_2").select("field_1", "field_2", "field_3")
+    assert_same_rows(short, [(1, 2, 3), (4, 5, 6)])
 
 
 def test_each_kind_of_generated_file_is_one_dataset(spark, data_dir):
@@ -69,6 +95,6 @@ def test_each_kind_of_generated_file_is_one_dataset(spark, data_dir):
         ],
     )
     data_lines = "FROM incident_lines WHERE line_no > 1 AND trim(line, ' ' || chr(13)) <> ''"
-    incidents = spark.table("crawled_incidents_csv")
+    incidents = spark.table("crawled.incidents_csv")
     assert incidents.count() == run_sql(folder, data_lines).num_rows
-    assert dict(incidents.dtypes)["occurred_on_date"] == "timestamp_ntz"
+    assert report.where("column_name = 'occurred_on_date'").first().usual_type == "timestamp_ntz"
