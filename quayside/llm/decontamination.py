@@ -40,7 +40,7 @@ def with_benchmark_overlap(
     ``n_hit`` (words inside an occurrence), ``spans`` (their ranges, from 0 and without the end) and
     the sorted ``item_ids`` whose patterns occur.
 
-    The driver holds about ``part_bytes`` of benchmark text at a time; a larger benchmark takes one
+    Tables are built for about ``part_bytes`` of items at a time; a larger benchmark takes one
     pass over the documents for each such part, with the same result.
 
     Null and empty texts have no words, on either side. An item id counts once, however many rows

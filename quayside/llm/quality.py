@@ -59,7 +59,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that have a label from 0 (bad) to 1 (good).
 
-    The driver trains on a sample of whole documents, drawn by the hash of their ids: at most
+    One process trains on a sample of whole documents, drawn by the hash of their ids: at most
     ``sample_documents`` of them, with at most ``sample_passages`` passages in all.
 
     Null ids and labels that are null or out of range are left out. Several labels of one id are

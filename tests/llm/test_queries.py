@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from quayside.llm import queries, sql
+from quayside.llm.__main__ import main
 from quayside.session import written
 from tests.comparison import assert_same_table, run_sql
 
@@ -22,6 +23,12 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_same_table(query(spark, str(folder)).toArrow(), run_sql(folder, STATED_RESULTS[query]))
 
 
+def test_a_query_runs_from_the_command_line(spark, data_dir, tmp_path):
+    output = str(tmp_path / "packed")
+    main(["packed-sequences", "--inputs", str(data_dir / "sf0.001"), "--output", output])
+    assert spark.read.parquet(output).select("doc_id").distinct().count() == 200
+
+
 @pytest.fixture
 def tables(data_dir):
     names = ("documents", "labels", "benchmark")
