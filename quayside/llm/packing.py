@@ -133,8 +133,9 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[
 def _pack_pool(number: int, pool: pa.Table, capacity: int) -> pa.Table:
     pool = pool.sort_by([("n_tokens", "descending"), ("draw", "ascending")])
     sizes = pool["n_tokens"].to_numpy()
-    source_bits, of_largest_source = _conflict_bits(pool["source"])
-    cluster_bits, _ = _conflict_bits(pool["cluster"])
+    may_share = (sizes > 0) & (sizes < capacity)
+    source_bits, of_largest_source = _conflict_bits(pool["source"], may_share)
+    cluster_bits, _ = _conflict_bits(pool["cluster"], may_share)
 
     # The largest source needs a bin for each piece anyway. It goes first, and the rest fills up.
     order = np.argsort(~of_largest_source, kind="stable")
@@ -150,10 +151,10 @@ def _pack_pool(number: int, pool: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def _conflict_bits(labels: pa.ChunkedArray) -> tuple[list[int], np.ndarray]:
+def _conflict_bits(labels: pa.ChunkedArray, may_share: np.ndarray) -> tuple[list[int], np.ndarray]:
     """Each piece's bit, which only repeated labels need, and whether its label is the commonest."""
     codes = labels.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
-    counts = np.bincount(codes)
+    counts = np.bincount(codes, may_share)
     counts[0] = 0
     bits = {code: 1 << place for place, code in enumerate(np.flatnonzero(counts > 1).tolist())}
     return [bits.get(code, 0) for code in codes.tolist()], codes == counts.argmax()

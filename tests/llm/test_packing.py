@@ -77,6 +77,7 @@ def test_every_token_is_placed_once_in_full_bins_without_conflicts():
         for field in ("source", "cluster"):
             labels = [row[field] for row in pieces if row[field] is not None]
             assert len(labels) == len(set(labels))
+    assert sum(row.n_tokens for row in found) > 0.97 * 100 * len(bins)
     pools = defaultdict(list)
     for bin_id, pieces in bins.items():
         pools[bin_id >> 32] += [row.n_tokens for row in pieces]
