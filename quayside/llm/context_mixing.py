@@ -5,8 +5,9 @@ The design is that of Mahoney, "Adaptive weighing of context models for lossless
 odds, with a set of weights that a gate picks by how much evidence each predictor has. An adaptive
 map then refines the mixed odds. Weights and map are learned online: predict, see the bit, adjust.
 
-Everything works on grams, a byte above the five before it in one integer, so that a gram that
-occurs many times is evaluated once.
+That much depends only on a gram, a byte above the five before it in one integer, so a gram that
+occurs many times is evaluated once. A last mixer belongs to the text that is being coded: it starts
+by trusting the refined odds alone, and learns as it goes which predictors suit this text.
 """
 
 from dataclasses import dataclass, field
@@ -16,12 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.arrays import GOLDEN_RATIO, owners_of, run_starts, scramble
+from quayside.llm.arrays import GOLDEN_RATIO, offsets_of, owners_of, run_starts, scramble
 from quayside.llm.words import Words, eight_bytes_at, text_bytes
 
 _HISTORY = 5
 _HISTORY_BITS = 8 * _HISTORY
-_SPARE_BITS = 64 - _HISTORY_BITS - 8
 # Neither byte is part of any word: one fills the history before a text, and one ends a text.
 _BEFORE, _END = b"\t", b"\n"
 
@@ -40,6 +40,12 @@ _GRAMS_PER_STEP = 512
 _GRAMS_PER_BLOCK = 2048
 _LEARNING_RATE = 0.05
 
+# A text's own mixer takes a step of AdaGrad after so many bytes. Some texts advance side by side.
+_BYTES_PER_STEP = 128
+_TEXTS_IN_STEP = 24
+_TEXT_LEARNING_RATE = 0.02
+_TEXT_INERTIA = 1e5
+
 
 def grams_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The grams of the texts, read as words with single spaces and an end, and their number."""
@@ -112,31 +118,31 @@ class Mixer:
             squares += slopes**2
             self.parameters[:] -= _LEARNING_RATE * slopes / np.sqrt(squares)
 
-    def gram_bits(self, table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the last byte of each gram, by a table of opinions."""
-        nats = np.empty(len(grams))
+    def votes(self, table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """For each gram, bit and voter, the scaled log odds that the voter gives the true bit.
+
+        The voters are the predictors, by a ``table`` of their opinions, and last this mixer.
+        """
+        votes = np.empty((len(grams), 8, _PREDICTORS + 1), np.int16)
         for start in range(0, len(grams), _GRAMS_PER_BLOCK):
             block = slice(start, start + _GRAMS_PER_BLOCK)
             slots, prefixes, bits = _decisions(grams[block], len(table))
-            odds = self._predict(table.take(slots), prefixes).refined.clip(-30, 30)
-            nats[block] = np.log1p(np.exp(np.where(bits, -odds, odds))).reshape(-1, 8).sum(axis=1)
-        return nats / np.log(2)
+            packed = table.take(slots)
+            refined = self._predict(packed, prefixes).refined.clip(-30, 30) * _ODDS_SCALE
+            odds = np.vstack([packed >> 2, np.rint(refined).astype(np.int16)])
+            odds *= 2 * bits.astype(np.int16) - 1
+            votes[block] = odds.T.reshape(-1, 8, len(odds))
+        return votes
 
     def text_bits(self, table: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The total bits of each text, from what :func:`grams_of` returns."""
-        most = 1 << _SPARE_BITS
-        totals = [np.zeros(0)]
-        for start in range(0, len(sizes), most):
-            some = sizes[start : start + most]
-            tagged, grams = grams[: some.sum()] << _SPARE_BITS, grams[some.sum() :]
-            tagged |= owners_of(some).view(np.uint64)
-            tagged.sort()
-            text = (tagged & most - 1).view(np.int64)
-            tagged >>= _SPARE_BITS
-            first = run_starts(tagged)
-            bits = np.repeat(self.gram_bits(table, tagged[first]), np.diff(first, append=len(text)))
-            totals.append(np.bincount(text, bits, len(some)))
-        return np.concatenate(totals)
+        """The bits that it takes to code each text, from what :func:`grams_of` returns."""
+        distinct, gram = _deduplicated(grams)
+        votes, starts = self.votes(table, distinct), offsets_of(sizes)
+        bits, longest_first = np.zeros(len(sizes)), np.argsort(-sizes)
+        for first in range(0, len(sizes), _TEXTS_IN_STEP):
+            texts = longest_first[first : first + _TEXTS_IN_STEP]
+            bits[texts] = _code(votes, gram, starts[texts], sizes[texts])
+        return bits
 
     def _predict(self, packed: np.ndarray, prefixes: np.ndarray) -> _Prediction:
         odds = (packed >> 2) * np.float32(1 / _ODDS_SCALE)
@@ -154,6 +160,41 @@ class Mixer:
         return _Prediction(odds, gates, mixed, knots, beyond, refined)
 
 
+def _code(votes: np.ndarray, gram: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Code texts, given longest first, from start to end: predict, count the bits, then adapt."""
+    weights = np.zeros((len(sizes), _PREDICTORS + 1, 1), np.float32)
+    weights[:, -1] = 1
+    squares, nats = np.full_like(weights, _TEXT_INERTIA), np.zeros(len(sizes))
+    for done in range(0, sizes[0], _BYTES_PER_STEP):
+        going = slice(np.count_nonzero(sizes > done))
+        places = done + np.arange(min(_BYTES_PER_STEP, sizes[0] - done))
+        inputs = votes.take(gram.take(starts[going, None] + places, mode="clip"), axis=0)
+        inputs = inputs.reshape(len(inputs), -1, _PREDICTORS + 1).astype(np.float32)
+        against = np.exp((inputs @ (weights[going] / -_ODDS_SCALE)).clip(-30, 30))
+        against.reshape(len(inputs), -1, 8)[places >= sizes[going, None]] = 0
+        nats[going] += np.log1p(against).sum(axis=(1, 2))
+
+        slopes = inputs.swapaxes(1, 2) @ (against / (1 + against)) / _ODDS_SCALE
+        squares[going] += slopes**2
+        weights[going] += _TEXT_LEARNING_RATE * slopes / np.sqrt(squares[going])
+    return nats / np.log(2)
+
+
+def _deduplicated(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grams with hardly a repeat, and where each given one is among them.
+
+    Sorting hashes with the positions in their low bits is several times faster than ``np.unique``.
+    """
+    low_bits = (1 << len(grams).bit_length()) - 1
+    tagged = grams * GOLDEN_RATIO | low_bits
+    tagged -= np.arange(len(grams), dtype=np.uint64)
+    tagged.sort()
+    order = (~tagged & low_bits).view(np.int64)
+    first, places = run_starts(grams[order]), np.empty(len(grams), np.int32)
+    places[order] = owners_of(np.diff(first, append=len(grams)))
+    return grams[order[first]], places
+
+
 def _decisions(grams: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the eight bits of each gram: every predictor's slot, the byte so far, and the bit."""
     history = grams & (1 << _HISTORY_BITS) - 1

@@ -2,7 +2,7 @@
 
 Training counts every gram of every text. The predictors' counters are sums over those counts. The
 mixer then learns online from the grams, in parallel streams whose results are averaged. Scoring
-leaves the model as it is, so a text's score depends on the training texts and on nothing else.
+adapts to each text afresh, so a score depends on that text and the training texts alone.
 """
 
 import math

@@ -31,26 +31,44 @@ def mean_bits_per_byte(rows, model):
     return rows.agg(F.avg(model.score("text")["bits_per_byte"])).first()[0]
 
 
-def test_the_chances_of_all_next_bytes_add_up_to_one(model):
-    for history in (b"\t\t\t\t\t", b"of th", b"\xff\x00qq7"):
-        grams = [int.from_bytes(history + bytes([byte]), "little") for byte in range(256)]
-        bits = model.mixer.gram_bits(model.table, np.array(grams, np.uint64))
-        assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
+def bits_of(model, data: bytes) -> float:
+    padded = b"\t" * 5 + data
+    grams = [int.from_bytes(padded[n : n + 6], "little") for n in range(len(data))]
+    return model.mixer.text_bits(model.table, np.array(grams, np.uint64), np.array([len(data)]))[0]
 
 
-def test_a_score_is_the_sum_over_every_byte_of_the_text(model):
-    def bits(text):
+@pytest.mark.parametrize("start", [b"a", b"of th", b"\xff\x00qq7 " * 64])
+def test_the_chances_of_all_next_bytes_add_up_to_one(model, start):
+    bits = [bits_of(model, start + bytes([byte])) - bits_of(model, start) for byte in range(256)]
+    assert np.exp2(-np.array(bits)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_a_score_is_that_of_coding_the_text_on_its_own(model):
+    def slow_bits(text):
         data = b"\t" * 5 + b" ".join(words_of(text, lower=True)) + b"\n"
         grams = [int.from_bytes(data[n : n + 6], "little") for n in range(len(data) - 5)]
-        return model.mixer.gram_bits(model.table, np.array(grams, np.uint64))
+        votes = model.mixer.votes(model.table, np.array(grams, np.uint64))
+        weights, squares, bits = np.eye(8)[-1], 1e5, 0
+        for start in range(0, len(grams), 128):
+            odds = votes[start : start + 128].reshape(-1, 8) / 256
+            chances = 1 / (1 + np.exp(-odds @ weights))
+            bits -= np.log2(chances).sum()
+            slopes = (1 - chances) @ odds
+            squares += slopes**2
+            weights += 0.02 * slopes / np.sqrt(squares)
+        return bits, len(grams)
 
     found = documents(odd_rows()).select("text", model.score("text")).collect()
     assert len(found) == len(odd_rows())
     for text, score in found:
-        expected = bits(text)
-        assert score.bits == pytest.approx(expected.sum(), rel=1e-5)
-        assert score.bits_per_byte == pytest.approx(expected.mean(), rel=1e-5)
-        assert score.log10_probability == pytest.approx(-score.bits * math.log10(2))
+        bits, size = slow_bits(text)
+        assert score == pytest.approx((-bits * math.log10(2), bits, bits / size), rel=1e-3)
+
+
+def test_a_strange_text_gets_cheaper_as_the_mixer_adapts(model):
+    strange = prose(1, 300).encode() + b" "
+    first, both = bits_of(model, strange), bits_of(model, strange * 2)
+    assert both - first < 0.98 * first
 
 
 def test_very_many_short_texts_in_one_batch_keep_their_own_scores(model):
