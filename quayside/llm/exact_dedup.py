@@ -99,13 +99,17 @@ def _chunked(texts: DataFrame, chunk_words: int, digest_bits: int) -> DataFrame:
         ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.size(words))
         return F.zip_with(cuts, ends, make)
 
+    # Inside a lambda, slice() would copy all words for each chunk.
+    def chunk(start: Column, end: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(start, end - 1), lambda n: F.get(words, n)), " ")
+
     places = F.sequence(F.lit(0), F.size(words) - 1)
     steps = {
         "plain": normalized("text"),
         "words": F.split("plain", " "),
         "cuts": F.array_union(F.array(F.lit(0)), F.filter(places, is_cut)),
         "starts": F.flatten(between("cuts", lambda a, b: F.sequence(a, b - 1, F.lit(longest)))),
-        "chunks": between("starts", lambda a, b: F.array_join(F.slice(words, a + 1, b - a), " ")),
+        "chunks": between("starts", chunk),
     }
     for name, value in steps.items():
         texts = with_once(texts, name, value)

@@ -67,6 +67,12 @@ def test_dropping_leaves_one_unchanged_row_of_each_text(join_strategy):
     assert Counter(doc_id for doc_id, _ in found) == wanted
 
 
+def test_texts_of_two_million_words(spark):
+    words = "array_join(transform(sequence(1, 2000000), n -> string(n)), if(id = 0, ' ', '  '))"
+    found = find_exact_copies(spark.range(2).selectExpr("id AS doc_id", f"{words} AS text"))
+    assert_same_rows(found.select("doc_id", "keep_id"), [(0, 0), (1, 0)])
+
+
 def test_no_documents():
     assert drop_exact_copies(documents([])).count() == 0
 
