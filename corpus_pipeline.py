@@ -15,8 +15,8 @@ from quayside.llm.queries import QUALITY_THRESHOLD, pack_by_words, quality_model
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, rejects."""
-    model = quality_model(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what a classifier, trained on the folder's labelled documents, rejects."""
+    model = quality_model(*[read_table(spark, sf_dir, name) for name in ("documents", "labels")])
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
