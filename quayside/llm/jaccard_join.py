@@ -21,7 +21,7 @@ from quayside.llm import arrays
 from quayside.llm.corpus import Stage, ids_and_texts, kept_rows, seniority, staged, staging
 from quayside.llm.segment_index import PLANS, SCREENED, VISITS, SegmentIndex
 from quayside.llm.segments import Similarity, shingle_sets
-from quayside.llm.shards import SHARD_BYTES, in_buckets, in_shards, shard_count, sharded
+from quayside.llm.shards import in_buckets, in_shards, shard_bytes, shard_count, sharded
 from quayside.operators.components import component_labels, relabel
 from quayside.operators.joins import lookup_join
 
@@ -35,7 +35,7 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.75, **options) -
 
     A document's set holds its distinct runs of ``shingle_words`` (5) words, split at ASCII white
     space and with A to Z in lower case, as 64-bit hashes. Fewer words make one shingle. Further
-    ``options`` are ``id_column``, ``text_column`` and ``shard_bytes``, the text in a task's hands.
+    ``options`` are ``id_column`` and ``text_column``.
 
     Returns, for every row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id),
     ``component_size``, ``set_id`` (the smallest id with an equal set), ``kept`` and ``text_hash``.
@@ -113,14 +113,13 @@ class _Join:
         shingle_words: int = 5,
         id_column: str = "doc_id",
         text_column: str = "text",
-        shard_bytes: int = SHARD_BYTES,
     ):
         if not 0.1 <= threshold <= 1 or shingle_words < 1:
             raise ValueError("threshold must be between 0.1 and 1, and shingle_words positive")
-        self._stage, self._block_bytes = stage, max(shard_bytes // _KEYS_FACTOR, 1)
+        self._stage, self._block_bytes = stage, shard_bytes(documents) / _KEYS_FACTOR
         similarity = Similarity(Fraction(threshold).limit_denominator(1_000_000))
         texts = ids_and_texts(documents, id_column, text_column)
-        index = SegmentIndex(similarity, shingle_words, shard_count(texts, shard_bytes))
+        index = SegmentIndex(similarity, shingle_words, shard_count(texts))
         rows = sharded(texts.withColumn("text_hash", F.xxhash64("text")), index.buckets)
         with staging(documents.sparkSession) as briefly:
             subsets = in_shards(rows, index.send_subsets)
@@ -139,7 +138,7 @@ class _Join:
                 F.min("text").alias("text"),
             )
         )
-        self._index = index = replace(index, buckets=shard_count(self.nodes, self._block_bytes))
+        self._index = index = replace(index, buckets=shard_count(self.nodes, _KEYS_FACTOR))
         rows = sharded(self.nodes.select("node", "oddness", "text"), index.buckets, "node")
         with staging(documents.sparkSession) as briefly:
             lists = briefly(in_buckets(in_shards(rows, index.send_entries), index.measure_lists))

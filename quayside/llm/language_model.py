@@ -19,11 +19,13 @@ from quayside.frames import column
 from quayside.llm import arrays
 from quayside.llm.context_mixing import Mixer, count_bits, grams_of, opinions
 from quayside.llm.corpus import staging
-from quayside.llm.shards import PACKETS, SHARD_BYTES, Topic, bucket_of, in_buckets, shard_count
+from quayside.llm.shards import PACKETS, Topic, bucket_of, in_buckets, shard_count
 from quayside.llm.words import map_texts, split_words, text_slices
 
 _GRAMS = Topic("grams", gram="u8", count="i8")
 
+# The more text a task looks at together, the more of its grams are repeats.
+_SLICE_BYTES = 3 << 20
 # A task sums up gram counts until it holds this many, and only then sends them.
 _HELD_GRAMS = 1_000_000
 _COUNTER_SLICES = 64
@@ -43,7 +45,7 @@ class LanguageModel:
         by an end byte. A null or empty text is that byte alone. Nothing is shuffled.
         """
         kind = "struct<log10_probability: double, bits: double, bits_per_byte: double>"
-        return map_texts(text, self._score, kind, SHARD_BYTES)
+        return map_texts(text, self._score, kind, _SLICE_BYTES)
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
         grams, sizes = grams_of(split_words(texts, lower=True))
@@ -85,7 +87,7 @@ def _send_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
 
     held = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
-        for part in text_slices(batch["text"], SHARD_BYTES):
+        for part in text_slices(batch["text"], _SLICE_BYTES):
             grams, _ = grams_of(split_words(batch["text"][part], lower=True))
             counted = np.unique(grams, return_counts=True)
             held = arrays.tally(*map(np.concatenate, zip(held, counted)))

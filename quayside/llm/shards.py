@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import run_starts
 from quayside.llm.words import binary_array, text_bytes
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES_SETTING = "spark.quayside.llm.shardBytes"
 PACKETS = "to bigint, sender bigint, topic string, records binary"
 
+_DEFAULT_SHARD_BYTES = 3 << 20
 _ROW_BYTES = 32
 
 
@@ -74,10 +75,20 @@ class Topic:
         return own.mapInArrow(unpack, ", ".join(f"{name} bigint" for name in names))
 
 
-def shard_count(rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
-    """Enough shards for about ``shard_bytes`` of ``text`` in each, and for work on every core."""
+def shard_bytes(rows: DataFrame) -> int:
+    """The text that a task holds at once, for which it needs up to a hundred times the memory.
+
+    The default suits small executors. The records in a packet grow with the square of this size,
+    so for many terabytes it pays to raise it as far as memory allows. Results don't depend on it.
+    """
+    return int(rows.sparkSession.conf.get(SHARD_BYTES_SETTING, str(_DEFAULT_SHARD_BYTES)))
+
+
+def shard_count(rows: DataFrame, weight: int = 1) -> int:
+    """Enough shards for the ``text``, counted ``weight`` times, and for work on every core."""
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    return max(math.ceil(size / shard_bytes), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(weight * size / shard_bytes(rows)), 2 * cores)
 
 
 def sharded(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
@@ -123,7 +134,7 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket's number above 32 check bits, of which only the latter need to be sent.
 
-    Buckets don't grow with the corpus, so at any size about one key in 10,000 meets an equal one by
-    chance. Such keys suit searches whose finds are verified.
+    Buckets don't grow with the corpus, so at any size only the same small share of keys meets an
+    equal one by chance. Such keys suit searches whose finds are verified.
     """
     return bucket_of(hashes, buckets) << 32 | hashes.astype(np.uint32)

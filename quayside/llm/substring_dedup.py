@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from quayside.llm import arrays
 from quayside.llm.corpus import ids_and_texts, staged, staging
 from quayside.llm.shards import (
-    SHARD_BYTES,
     Topic,
     bucket_of,
     in_buckets,
@@ -53,7 +52,6 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     crowd: int = 4,
-    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Cut each run of ``min_words`` or more words that a document with a smaller id also has.
 
@@ -68,7 +66,7 @@ def remove_repeated_passages(
     if min_words < 1 or crowd < 1:
         raise ValueError("min_words and crowd must be positive")
     texts = ids_and_texts(documents, id_column, text_column)
-    search = _AnchorSearch(min_words, crowd, shard_count(texts, shard_bytes))
+    search = _AnchorSearch(min_words, crowd, shard_count(texts))
     rows = sharded(texts, search.buckets)
     is_grown = F.col("topic") == _GROWN.name
     with staging(documents.sparkSession) as stage:

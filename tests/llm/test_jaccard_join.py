@@ -8,6 +8,8 @@ import pytest
 
 from quayside.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
 from quayside.llm.segments import Partitions, ShingleSets, Similarity
+from quayside.llm.shards import SHARD_BYTES_SETTING
+from quayside.session import setting
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, rank, words_of
 
@@ -52,17 +54,24 @@ def corpus():
     return list(enumerate(texts))
 
 
-def test_groups_are_those_of_brute_force():
+@pytest.fixture
+def small_shards(spark):
+    """Shards so small that the hot group needs a grid of blocks."""
+    with setting(spark, SHARD_BYTES_SETTING, "60000"):
+        yield
+
+
+def test_groups_are_those_of_brute_force(small_shards):
     rows = corpus() + odd_rows()
-    found = find_near_copies(documents(rows), shard_bytes=60_000)
+    found = find_near_copies(documents(rows))
     assert_same_rows(found.drop("set_id", "text_hash"), list(brute_force(rows)))
 
 
 @pytest.mark.parametrize("threshold, width", [(0.75, 5), (0.5, 1), (0.9, 2)])
-def test_no_pair_is_missed(threshold, width):
+def test_no_pair_is_missed(small_shards, threshold, width):
     by_set = {shingles(text, width): text for _, text in corpus()}
     rows = list(enumerate(by_set.values()))
-    found = similar_pairs(documents(rows), threshold, shingle_words=width, shard_bytes=90_000)
+    found = similar_pairs(documents(rows), threshold, shingle_words=width)
     assert_same_rows(found, list(links(by_set, threshold)))
 
 
