@@ -59,7 +59,7 @@ def with_texts(rows: DataFrame, text: str, keys: Sequence[str], name: str = "doc
     is_one_object = is_flat | stands_alone
     exact = F.when(source.rlike(_RESPELLED_NUMBER), _with_marked_numbers(source)).otherwise(source)
     rows = rows.withColumn("_parsed", F.when(is_one_object, F.from_json(exact, schema, options)))
-    texts = F.struct(*[_without_marks(parsed[key]).alias(key) for key in keys])
+    texts = F.struct(*[without_marks(parsed[key]).alias(key) for key in keys])
     is_read = parsed.isNotNull() & parsed["_unreadable"].isNull()
     return with_once(rows, name, F.when(is_read, texts)).drop("_parsed")
 
@@ -114,7 +114,13 @@ def exact_array(text: Column) -> Column:
 
 def exact_json(value: Column) -> Column:
     """JSON text of a part of an :func:`exact_document`."""
-    return _without_marks(F.coalesce(F.to_json(value), F.lit("null")))
+    return without_marks(F.coalesce(F.to_json(value), F.lit("null")))
+
+
+def without_marks(text: Column) -> Column:
+    """The text of a value of an :func:`exact_document`, with its numbers as they were written."""
+    plain = F.regexp_replace(text, rf'\A{NUMBER_MARK}|"{_ESCAPED_MARK}([^"]+)"', "$1")
+    return F.when(text.contains(NUMBER_MARK[1:]), plain).otherwise(text)
 
 
 def depth_bound(text: Column) -> Column:
@@ -131,11 +137,6 @@ def _with_marked_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_ESCAPED_MARK}$2"')
 
 
-def _without_marks(text: Column) -> Column:
-    plain = F.regexp_replace(text, rf'\A{NUMBER_MARK}|"{_ESCAPED_MARK}([^"]+)"', "$1")
-    return F.when(text.contains(NUMBER_MARK[1:]), plain).otherwise(text)
-
-
 def _opens_object(text: Column) -> Column:
     return text.startswith("{") | text.rlike(r"\A\s*\{")
 

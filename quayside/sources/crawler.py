@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quayside.frames import unique_name, with_once
-from quayside.functions import times, variants
+from quayside.functions import times
 from quayside.functions.numbers import PLAIN_DECIMAL
 from quayside.functions.text import drop_carriage_return, matches
-from quayside.operators.documents import exact_document, exact_json, with_object
+from quayside.operators.documents import exact_document, with_object, without_marks
 from quayside.operators.joins import lookup_join
 from quayside.session import checkpointed, temporary_folder
 from quayside.sinks.warehouse import Warehouse
@@ -82,17 +82,10 @@ def crawl(
 def _cells(records: DataFrame) -> DataFrame:
     """Each line's ``cells``, by JSON key or position from 1, or else the ``unreadable`` line."""
     is_json, line = F.col("format") == "json", F.col("line")
-
-    def member_text(_key: Column, value: Column) -> Column:
-        is_nested = variants.kind_at(value).isin("object", "array")
-        return F.when(is_nested, exact_json(value)).otherwise(
-            variants.without_mark(variants.text_at(value))
-        )
-
     parsed = with_object(records.withColumn("json", F.when(is_json, line)), "json")
-    members = variants.members_at(exact_document(line, F.col("doc")))
+    members = exact_document(line, F.col("doc")).cast("map<string, string>")
     fields = F.transform(split_by_layout(), lambda text, n: F.struct((n + 1).cast("string"), text))
-    cells = F.when(is_json, F.transform_values(members, member_text))
+    cells = F.when(is_json, F.transform_values(members, lambda _, text: without_marks(text)))
     return parsed.select(
         *("file_name", "line_no", "field_count"),
         cells.otherwise(F.map_from_entries(fields)).alias("cells"),
@@ -132,6 +125,7 @@ def _columns(records: DataFrame, most_columns: int) -> DataFrame:
         narrowest(most).alias("usual_type"),
         F.when(2 * most > values, values - most).otherwise(0).alias("misfit_count"),
     )
+    keys = checkpointed(keys)
     order = F.when(is_json, -F.col("value_count")).otherwise(F.col("key").cast("int"))
     is_wanted = F.col("key").isNotNull() & (is_json | (order <= F.col("field_count")))
     position = F.row_number().over(Window.partitionBy("dataset").orderBy(order, "key"))
