@@ -2,6 +2,9 @@
 
 A folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every stage takes all
 that the one before it kept, and all but the last return those rows with their columns unchanged.
+
+Every stage reads whole texts of any length, takes a null text for an empty one, lets further
+columns have any name, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +18,41 @@ from quayside.llm.queries import QUALITY_THRESHOLD, pack_by_words, quality_model
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labelled documents, rejects."""
+    """Drop what a classifier, trained on the folder's labelled documents, rejects.
+
+    Empty texts are scored like others, equal texts fare alike, and without labels all rows stay.
+    """
     model = quality_model(*[read_table(spark, sf_dir, name) for name in ("documents", "labels")])
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ in white space at most."""
+    """Keep the first of the documents that differ in white space at most.
+
+    One of all empty texts stays, and one of any repeated rows. A null id ranks last.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that similar shingles link."""
+    """Keep the first of each group of documents that similar shingles link.
+
+    Texts without words link with nothing and all stay. Of other repeated rows, one stays.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item. Empty texts and clean repeats all stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    An empty text is its end mark alone, a repeated row is packed each time, and a null source
+    conflicts with nothing.
+    """
     return pack_by_words(docs)
 
 
