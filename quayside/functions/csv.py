@@ -128,7 +128,7 @@ def escaped_record(schema: StructType, exact: bool = False) -> Column:
         for special in ("\\", ","):
             text = F.replace(text, F.lit(special), F.lit("\\" + special))
         if exact:
-            text = F.regexp_replace(text, r"\A﻿|(?<=\A\\\\)N\z", r"\\$0")
+            text = F.regexp_replace(text, r"\A\x{FEFF}|(?<=\A\\\\)N\z", r"\\$0")
         return F.coalesce(text, F.lit(NULL_MARKER))
 
     return F.concat_ws(",", *map(written, schema))

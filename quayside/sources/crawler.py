@@ -4,7 +4,6 @@ One pass over all lines finds each file's layout, and a second splits the lines
 are then classified. Only one dataset's columns leave the cluster at a time.
 """
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Row, Window

@@ -246,7 +246,7 @@ class FolderStage(Stage):
         self, entries: DataFrame, read: Callable[[Sequence[str]], DataFrame]
     ) -> DataFrame:
         """Apply ``read`` to all names. A batch is stored before the next is taken from Spark."""
-        names = entries.select("file_name").hint("rebalance").toLocalIterator()
+        names = entries.select("file_name").hint("rebalance", "file_name").toLocalIterator()
         batches = batched((name for (name,) in names), self.files_per_batch)
         stored, rows = [], read(next(batches, ()))
         for batch in batches:

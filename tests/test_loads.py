@@ -18,7 +18,7 @@ from quayside.plans.games.queries import IP_LOCATIONS
 from quayside.plans.incidents import jobs as incidents
 from quayside.sinks.landing import LoadAborted, OnError
 from quayside.sinks.loaders import staged_elements
-from quayside.sources.stage import LINES, FolderStage, TableStage
+from quayside.sources.stage import BYTE_ORDER_MARK, LINES, FolderStage, TableStage
 from tests.comparison import assert_same_rows, frame, rows_of
 from tests.odd_inputs import card_element, incident_line, ip_locations, log_line
 
@@ -179,7 +179,8 @@ def test_a_purged_row_reaches_neither_view_nor_enriched_table(spark, warehouse,
 
 def test_an_exact_export_restores_every_value_and_another_one_warns(warehouse, stage, put, caplog):
     streets = ['"\\N"', '"MAIN ST\r"', "NULL"]
-    put("1.csv", "header", *[incident_line(f1="﻿I1", f13=street) for street in streets])
+    number = f"{BYTE_ORDER_MARK}I1"
+    put("1.csv", "header", *[incident_line(f1=number, f13=street) for street in streets])
     incidents.load_incidents(warehouse, stage)
     loaded = rows_of(incidents.incident_table(warehouse).read())
     assert {row[-1] for row in loaded} == {"\\N", "MAIN ST\r", None}
