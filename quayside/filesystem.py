@@ -89,15 +89,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 @contextmanager
 def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with an unused name inside ``parent``, and remove it after the block."""
-    folder = f"{parent}/quayside-{uuid.uuid4().hex}"
-    system, location = _open(spark, folder)
-    system.mkdirs(location)
+    folder = _unused_folder(spark, parent)
     try:
         yield folder
     finally:
+        system, location = _open(spark, folder)
         system.delete(location, True)
 
 
+def new_folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Like :func:`new_folder`, but the folder lasts until the application ends."""
+    folder = _unused_folder(spark, parent)
+    system, location = _open(spark, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
+def _unused_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/quayside-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if one is there already."""
     system, location = _open(spark, path)

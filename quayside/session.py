@@ -86,9 +86,11 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
     A checkpoint inherits Spark's size estimate of its plan. Every join multiplies such estimates,
     and after a dozen passes the planner spends minutes on numbers of millions of digits.
+
+    Without a ``folder``, the table gets one that is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark)
+    folder = folder or f"{filesystem.new_folder_until_exit(spark, shared_folder(spark))}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

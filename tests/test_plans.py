@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quayside import filesystem
 from quayside.plans.cards import queries as cards
 from quayside.plans.devices import queries as devices
 from quayside.plans.games import queries as games
@@ -11,7 +12,7 @@ from quayside.plans.incidents import queries as incidents
 from quayside.plans.sensors import queries as sensors
 from quayside.plans.stores import queries as stores
 from quayside.plans.tolls import queries as tolls
-from quayside.session import scratch_folder, shared_folder
+from quayside.session import scratch_folder, shared_folder, temporary_folder, written
 from tests.comparison import physical_plan
 
 
@@ -68,3 +69,10 @@ def test_the_branches_of_a_split_window_share_their_shuffles(spark, odd_folder):
 def test_scratch_space_is_below_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert scratch_folder(spark).startswith(configured)
+
+
+def test_a_temporary_folder_goes_with_its_block_even_after_an_error(spark):
+    with pytest.raises(KeyError), temporary_folder(spark) as folder:
+        assert written(spark.range(3), f"{folder}/rows").count() == 3
+        raise KeyError
+    assert not filesystem.exists(spark, folder) and filesystem.exists(spark, shared_folder(spark))
