@@ -1,10 +1,8 @@
 """Counting the tokens of a byte-level BPE tokenizer without producing them.
 
-A piece of text starts as a linked list of single bytes. A heap yields the adjacent pair of lowest
-rank until none can be merged, and the count is the number of bytes less the number of merges.
+Texts are cut into the tokenizer's pieces, and each distinct piece of a batch is merged once.
 """
 
-import heapq
 import json
 import re
 from dataclasses import dataclass
@@ -14,15 +12,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quayside.llm.arrays import offsets_of
+from quayside.llm.byte_pairs import PairMerger
 from quayside.llm.words import binary_array, map_texts, text_bytes
 
-# A task remembers the counts of so many chunks, each of at most so many bytes.
-_MEMO_ENTRIES = 650_000
-_MEMO_LENGTH = 64
+# The more text a task looks at together, the more of its pieces are repeats.
+_SLICE_BYTES = 8 << 20
+_ONE_PIECE = r"^ ?\p{L}+$"
 
 _BLANK_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 _ENDS_NO_BLANK = bytes(byte not in _BLANK_ENDINGS for byte in range(256))
@@ -32,9 +32,9 @@ _OTHER_ASCII = bytes(byte < 0x80 and not _ASCII_LETTER[byte] for byte in range(2
 
 @dataclass(frozen=True)
 class MergeRules:
-    """The rank of each pair of symbols that merges, and the strings that are one token each."""
+    """The pairs of symbols that merge, and the strings that are one token each."""
 
-    ranks: dict[tuple[str, str], int]
+    merger: PairMerger
     special_tokens: tuple[str, ...] = ()
 
     @classmethod
@@ -53,8 +53,7 @@ class MergeRules:
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        return cls(ranks, tuple(token["content"] for token in added))
+        return cls(PairMerger(pairs), tuple(token["content"] for token in added))
 
 
 def token_count(text: Column | str, rules: MergeRules) -> Column:
@@ -63,54 +62,26 @@ def token_count(text: Column | str, rules: MergeRules) -> Column:
     A null or empty text has none, a special token's string counts as one, and no begin or end
     token is added. Bytes that aren't UTF-8 count as U+FFFD. Every row is counted on its own.
     """
-    return map_texts(text, _Counter(rules).count_texts, "bigint")
-
-
-def merged_length(piece: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left of ``piece`` after all merges. Equal ranks merge left to right."""
-    symbols = [*piece, None]
-    following = list(range(1, len(symbols) + 1))
-    preceding = list(range(-1, len(symbols)))
-    rank_of = ranks.get
-    first_ranks = enumerate(map(rank_of, zip(piece, piece[1:])))
-    heap = [(rank, place) for place, rank in first_ranks if rank is not None]
-    heapq.heapify(heap)
-
-    merges = 0
-    while heap:
-        rank, left = heapq.heappop(heap)
-        right = following[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
-            continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        merges += 1
-        if (rank := rank_of((symbols[before], merged))) is not None:
-            heapq.heappush(heap, (rank, before))
-        if (rank := rank_of((merged, symbols[after]))) is not None:
-            heapq.heappush(heap, (rank, left))
-    return len(piece) - merges
+    return map_texts(text, _Counter(rules).count_texts, "bigint", _SLICE_BYTES)
 
 
 class _Counter:
-    """Counts texts chunk by chunk, so that a task merges each distinct word about once."""
+    """Counts texts chunk by chunk, where a chunk is nearly always a single piece."""
 
     def __init__(self, rules: MergeRules):
         self._specials = sorted(map(str.encode, rules.special_tokens), key=len, reverse=True)
         self._any_special = re.compile(b"|".join(map(re.escape, self._specials)))
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._ranks = rules.ranks
-        self._memo: dict[bytes, int] = {}
+        self._merger = rules.merger
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         data, bounds = text_bytes(texts)
         cuts = self._cuts(data, bounds)
         chunks = binary_array(data, cuts).dictionary_encode()
-        known = self._memo.get
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        counts = np.array([known(chunk) or self._count_chunk(chunk) for chunk in distinct], int)
+        distinct, counts = chunks.dictionary, np.zeros(len(chunks.dictionary), np.int64)
+        is_word = np.array(pc.match_substring_regex(distinct.view(pa.large_string()), _ONE_PIECE))
+        counts[is_word] = self._merger.count_all(*text_bytes(distinct.filter(is_word)))
+        counts[~is_word] = self._count_mixed(distinct.filter(~is_word).to_pylist())
         totals = offsets_of(counts[chunks.indices.to_numpy()])
         return pa.array(np.diff(totals[np.searchsorted(cuts, bounds)]))
 
@@ -132,14 +103,11 @@ class _Counter:
                     is_cut[list(found.span())] = True
         return np.flatnonzero(is_cut)
 
-    def _count_chunk(self, chunk: bytes) -> int:
-        if chunk in self._specials:
-            return 1
-        count = 0
-        for piece, _ in self._splitter.pre_tokenize_str(chunk.decode(errors="replace")):
-            count += merged_length(piece, self._ranks)
-        if len(self._memo) >= _MEMO_ENTRIES:
-            self._memo.clear()
-        if len(chunk) <= _MEMO_LENGTH:
-            self._memo[chunk] = count
-        return count
+    def _count_mixed(self, chunks: list[bytes]) -> np.ndarray:
+        """Count chunks by the tokenizer's own splitter, which spells a byte as one letter."""
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        pieces = [self._splitter.pre_tokenize_str(text) for text in texts]
+        offsets = offsets_of([len(piece) for found in pieces for piece, _ in found])
+        counts = self._merger.count_all("".join(texts).encode(), offsets)
+        totals = np.diff(offsets_of(counts)[offsets_of([len(found) for found in pieces])])
+        return np.where([chunk in self._specials for chunk in chunks], 1, totals)

@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quayside.llm.arrays import offsets_of
+from quayside.llm.byte_pairs import PairMerger
 from quayside.llm.queries import TOKENIZER_FILE, token_counts
-from quayside.llm.token_counts import MergeRules, merged_length, token_count
+from quayside.llm.token_counts import MergeRules, token_count
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
 
@@ -57,9 +60,17 @@ def test_the_query_counts_whole_documents(spark, data_dir, library_count):
 
 
 def test_lower_ranks_merge_first_and_ties_from_the_left():
-    assert merged_length("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
-    assert merged_length("aaab", {("a", "a"): 0, ("a", "b"): 1}) == 2
-    assert merged_length("", {}) == 0
+    assert PairMerger([("b", "c"), ("a", "b"), ("ab", "c")]).count(b"abc") == 2
+    assert PairMerger([("a", "a"), ("a", "b")]).count(b"aaab") == 2
+    assert PairMerger([]).count(b"") == 0
+
+
+def test_pieces_merged_side_by_side_count_as_they_do_alone(rules):
+    draw = random.Random(7)
+    alphabets = [b"a", b"th e", b"etaoinshr", bytes(range(256))]
+    pieces = [bytes(draw.choices(draw.choice(alphabets), k=n % 70)) for n in range(7000)]
+    counts = rules.merger.count_all(b"".join(pieces), offsets_of([len(each) for each in pieces]))
+    assert counts.tolist() == [rules.merger.count(piece) for piece in pieces]
 
 
 def test_other_kinds_of_tokenizer_are_refused(folder):
