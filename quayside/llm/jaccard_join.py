@@ -130,7 +130,7 @@ class _Join:
         self.members = screened.drop("text", "oddness")
         self.nodes = stage(
             screened.where(F.col("text").isNotNull())
-            .groupBy("set_hash", "oddness")
+            .groupBy("set_hash", "oddness", F.col("n_shingles").alias("size"))
             .agg(
                 F.min("row").alias("node"),
                 F.min(seniority()).alias("senior"),
@@ -139,7 +139,7 @@ class _Join:
             )
         )
         self._index = index = replace(index, buckets=shard_count(self.nodes, _KEYS_FACTOR))
-        rows = sharded(self.nodes.select("node", "oddness", "text"), index.buckets, "node")
+        rows = sharded(self.nodes.select("node", "size", "oddness", "text"), index.buckets, "node")
         with staging(documents.sparkSession) as briefly:
             lists = briefly(in_buckets(in_shards(rows, index.send_entries), index.measure_lists))
             self._plans = stage(in_shards(rows, index.plan, lists, PLANS))
@@ -164,9 +164,9 @@ class _Join:
         """Links between the ``labels`` of nodes: all of them, or enough to connect the same."""
         index = self._index
         plans = relabel(self._plans.withColumn("label", F.col("node")), "label", labels)
-        sent = in_shards(plans.drop("text"), index.send_labels)
-        venues = self._stage(in_buckets(sent, index.find_open_lists))
-        visits = self._stage(in_shards(plans, index.visit_venues, venues, VISITS))
+        champions = in_shards(plans.drop("text"), index.send_champions)
+        rivals = self._stage(in_buckets(champions, index.name_rivals))
+        visits = self._stage(in_shards(plans, index.visit_venues, rivals, VISITS))
         return self._verified(visits, every_pair)
 
     def _verified(self, visits: DataFrame, every_pair: bool = False) -> DataFrame:

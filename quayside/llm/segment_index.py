@@ -1,13 +1,13 @@
 """The inverted lists of the Jaccard join: what shards of sets and buckets of keys tell each other.
 
 There are two indexes, one of the sets' subsets and one of their one-deletion neighbours. A list is
-never gathered in one place: its bucket only learns its length, its most typical set, and whether
-its sets are all known to be connected.
+never gathered in one place: its bucket only learns its length, its most typical set, and the
+few sets that show whether it still pairs any that aren't connected.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ SCREENED = (
     " oddness float, text string"
 )
 PLANS = (
-    "shard bigint, node bigint, text string, hub bigint, is_hub boolean, probes array<bigint>,"
-    " postings array<bigint>"
+    "shard bigint, node bigint, text string, size bigint, hub bigint, is_hub boolean,"
+    " probes array<bigint>, postings array<bigint>"
 )
 VISITS = "venue bigint, probing boolean, node bigint, label bigint, text string, keys array<bigint>"
 
@@ -31,10 +31,8 @@ _SUBSETS = Topic("subsets", check="u4")
 _ENTRIES = Topic("entries", check="u4", length="u4", asks="u1", oddness="f2", hub="i8")
 _QUESTIONS = Topic("questions", check="u4")
 _LISTS = Topic("lists", check="u4", length="i8", hub="i8")
-_LABELS = Topic("labels", check="u4", roles="u1", low="i8", high="i8")
-_VENUES = Topic("venues", check="u4", venue="u4")
-
-_ROLES = {"probes": 1, "postings": 2}
+_USES = Topic("uses", check="u4", probing="u1", label="i8", size="i4")
+_RIVALS = Topic("rivals", check="u4", probing="u1", label="i8", size="i4", venue="u4")
 
 
 class _Keys(NamedTuple):
@@ -47,6 +45,47 @@ class _Keys(NamedTuple):
     deletion_segments: np.ndarray
 
 
+class _Uses(NamedTuple):
+    """Sets that probe a list or stand in it, each with its size and the label of its group."""
+
+    key: np.ndarray
+    probing: np.ndarray
+    label: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, records: np.ndarray) -> Self:
+        columns = keys, *(records[name] for name in cls._fields[1:])
+        return cls(*(values.astype(np.int64) for values in columns))
+
+    def at(self, places: np.ndarray) -> Self:
+        return self._make(values[places] for values in self)
+
+    def records(self) -> dict[str, np.ndarray]:
+        return dict(zip(("check", *self._fields[1:]), self))
+
+    def champions(self) -> Self:
+        """Of each list, the smallest member and largest prober, and the next of another label.
+
+        A set needs to find only partners up to its own size. So whoever has a rival on the other
+        side of a list has one among these.
+        """
+        side = 2 * self.key + self.probing
+        ranked = np.lexsort([self.label, self.size * (1 - 2 * self.probing), side])
+        first = arrays.run_starts(side[ranked])
+        best_label = np.repeat(self.label[ranked[first]], np.diff(first, append=len(ranked)))
+        others = ranked[self.label[ranked] != best_label]
+        return self.at(np.append(ranked[first], others[arrays.run_starts(side[others])]))
+
+    def rivalries(self, champions: Self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a use and a champion that have yet to be compared."""
+        opposite = 2 * champions.key + 1 - champions.probing
+        use, rival = arrays.equal_pairs(2 * self.key + self.probing, opposite)
+        surplus = (self.size[use] - champions.size[rival]) * (2 * self.probing[use] - 1)
+        is_open = (surplus >= 0) & (self.label[use] != champions.label[rival])
+        return use[is_open], rival[is_open]
+
+
 @dataclass(frozen=True)
 class SegmentIndex:
     """The steps of the candidate search, in the order in which shards and buckets take them."""
@@ -177,7 +216,7 @@ class SegmentIndex:
         row, found = np.concatenate(probes, axis=1)
         return pa.table(
             {
-                **{name: rows[name] for name in ("shard", "node", "text")},
+                **{name: rows[name] for name in ("shard", "node", "text", "size")},
                 "hub": _commonest_other(nodes, row, lists["hub"][found]),
                 "is_hub": arrays.positions_in(nodes, lists["hub"]) >= 0,
                 "probes": keys_by_row(probes),
@@ -185,44 +224,37 @@ class SegmentIndex:
             }
         )
 
-    def send_labels(self, shard: int, plans: pa.Table) -> pa.Table:
-        """For each key, send the range of the labels of the sets that probe it or are in it."""
-        uses = []
-        for name, role in _ROLES.items():
-            keys, row = arrays.list_elements(plans[name])
-            uses.append(np.broadcast_arrays(keys, plans["label"].to_numpy()[row], role))
-        keys, labels, roles = np.concatenate(uses, axis=1)
-        keys, summary = _label_ranges(keys, roles, labels, labels)
-        return _LABELS.send(shard, keys >> 32, check=keys, **summary)
-
-    def find_open_lists(self, bucket: int, packets: pa.Table) -> pa.Table:
-        """Name a venue for each list that pairs different labels. Related lists get the same."""
-        uses, shards = _LABELS.read(packets)
-        checks, summary = _label_ranges(uses["check"], uses["roles"], uses["low"], uses["high"])
-        is_open = (summary["roles"] == sum(_ROLES.values())) & (summary["low"] < summary["high"])
-        venues = arrays.scramble(summary["low"][is_open]) % self.buckets
-        found = arrays.positions_in(uses["check"], checks[is_open])
-        shards, found = shards[found >= 0], found[found >= 0]
-        return _VENUES.send(bucket, shards, check=checks[is_open][found], venue=venues[found])
+    def send_champions(self, shard: int, plans: pa.Table) -> pa.Table:
+        champions = _planned_uses(plans)[0].champions()
+        return _USES.send(shard, champions.key >> 32, **champions.records())
+
+    def name_rivals(self, bucket: int, packets: pa.Table) -> pa.Table:
+        """Tell shards of their rivals, and where to meet. Lists of one group get one venue."""
+        records, shards = _USES.read(packets)
+        uses = _Uses.of(records["check"], records)
+        champions = uses.champions()
+        use, rival = uses.rivalries(champions)
+        shards, rival = arrays.distinct_rows(shards[use], rival)
+        smallest_member = arrays.positions_in(champions.key[rival], champions.key)
+        venues = arrays.scramble(champions.label[smallest_member]) % self.buckets
+        return _RIVALS.send(bucket, shards, venue=venues, **champions.at(rival).records())
 
     def visit_venues(self, shard: int, plans: pa.Table, inbox: pa.Table) -> pa.Table:
-        """Send each set once to every venue of its open lists, for each of its two roles."""
-        venues, open_keys = _VENUES.read_keyed(inbox)
-        visits = []
-        for name in _ROLES:
-            keys, row = arrays.list_elements(plans[name])
-            found = arrays.positions_in(keys, open_keys)
-            venue = venues["venue"][found[found >= 0]].astype(np.int64)
-            row, venue, keys = arrays.distinct_rows(row[found >= 0], venue, keys[found >= 0])
-            first = arrays.run_starts(row, venue)
-            columns = {
+        """Send each set to every venue where it has a rival, at most once in either role."""
+        (rivals, keys), (uses, row) = _RIVALS.read_keyed(inbox), _planned_uses(plans)
+        use, rival = uses.rivalries(_Uses.of(keys, rivals))
+        row, probing, venue, keys = arrays.distinct_rows(
+            row[use], uses.probing[use], rivals["venue"][rival].astype(np.int64), uses.key[use]
+        )
+        first = arrays.run_starts(row, probing, venue)
+        return pa.table(
+            {
                 "venue": venue[first],
-                "probing": np.full(len(first), name == "probes"),
+                "probing": probing[first] == 1,
                 **{field: plans[field].take(row[first]) for field in ("node", "label", "text")},
                 "keys": pa.ListArray.from_arrays(np.append(first, len(row)).astype("i4"), keys),
             }
-            visits.append(pa.table(columns))
-        return pa.concat_tables(visits)
+        )
 
     def _filled_subsets(
         self, sets: ShingleSets
@@ -256,13 +288,9 @@ def _commonest_other(nodes: np.ndarray, row: np.ndarray, named: np.ndarray) -> n
     return chosen
 
 
-def _label_ranges(
-    keys: np.ndarray, roles: np.ndarray, lows: np.ndarray, highs: np.ndarray
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    order = np.argsort(keys)
-    first = arrays.run_starts(keys[order])
-    return keys[order[first]], {
-        "roles": np.bitwise_or.reduceat(roles[order], first),
-        "low": np.minimum.reduceat(lows[order], first),
-        "high": np.maximum.reduceat(highs[order], first),
-    }
+def _planned_uses(plans: pa.Table) -> tuple[_Uses, np.ndarray]:
+    """Every use of a list in some plans, and the row of each."""
+    postings, probes = (arrays.list_elements(plans[name]) for name in ("postings", "probes"))
+    keys, row = np.concatenate([postings, probes], axis=1)
+    probing = np.repeat([0, 1], [len(postings[0]), len(probes[0])])
+    return _Uses(keys, probing, plans["label"].to_numpy()[row], plans["size"].to_numpy()[row]), row

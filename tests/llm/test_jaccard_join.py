@@ -75,7 +75,7 @@ def test_no_pair_is_missed(small_shards, threshold, width):
     assert_same_rows(found, list(links(by_set, threshold)))
 
 
-def test_the_threshold_itself_links_and_one_unchanged_row_of_a_group_stays():
+def test_the_threshold_itself_links_and_one_unchanged_row_of_a_group_stays(join_strategy):
     words = prose(1, 105).split()
     other = prose(2, 105).split()
     rows = [(1, words[:104]), (2, words[:79]), (3, other), (4, other[:79]), (5, ["a"]), (5, ["a"])]
