@@ -28,6 +28,7 @@ _KINDS = {
 }
 # Longer exponents would take a decimal cast very long, and give zero or nothing anyway.
 _MARKED_NUMBER = rf"(?<=\A{NUMBER_MARK})[\d.-]++(?:[eE][+-]?0*\d{{1,4}})?"
+_NUMBER_PARTS = r":-?(\d++)\.?(\d*+)[eE]?(.*)"
 
 
 def value_at(doc: Column, path: str) -> Column:
@@ -64,6 +65,23 @@ def plain_text_at(doc: Column, path: str = ROOT) -> Column:
     return F.when(type_at(doc, path) == "DOUBLE", _without_exponent(text)).otherwise(text)
 
 
+def marked_decimal_at(doc: Column, path: str = ROOT) -> Column:
+    """A marked number as its shortest decimal without an exponent; null for any other value.
+
+    Only the point is moved, so every digit is kept however many there are.
+    """
+    text = text_at(doc, path)
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, n) for n in (1, 2, 3))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
+    point = F.length(whole) + F.greatest(shift, F.lit(0)) + 1
+    pointed = F.overlay(padded, F.lit("."), point, 0)
+    shortest = F.rtrim(F.regexp_replace(F.btrim(pointed, F.lit("0")), r"\A\.", "0."), F.lit("."))
+    sign = F.when(text.rlike(r":-[0.]*+[1-9]"), "-").otherwise("")
+    is_number = text.startswith(NUMBER_MARK) & text.rlike(rf"{_MARKED_NUMBER}\z")
+    return F.when(is_number, F.concat(sign, shortest))
+
+
 def string_at(doc: Column, path: str = ROOT) -> Column:
     return F.when(type_at(doc, path) == "STRING", text_at(doc, path))
 

@@ -23,11 +23,13 @@ def shred_events(docs: DataFrame) -> DataFrame:
     def number(path: str, name: str) -> Column:
         return variants.number_at(event["exact"], path, _WHOLE_NUMBER).alias(name)
 
+    # Written without its exponent, a number of up to 38 digits is held exactly.
+    exact_rv = F.try_parse_json(variants.marked_decimal_at(event["exact"], "$.rv"))
     return flatten(docs, events, "event_index", "event", *_device()).select(
         "device_type",
         "version",
         number("$.f", "f"),
-        variants.value_at(event["plain"], "$.rv").alias("rv"),
+        F.coalesce(exact_rv, variants.value_at(event["plain"], "$.rv")).alias("rv"),
         number("$.t", "t"),
         *[number(f"$.v.{gauge}", gauge.lower()) for gauge in GAUGES],
         number("$.vd", "vd"),
@@ -98,8 +100,11 @@ def _place() -> list[Column]:
 
 
 def _device() -> list[Column]:
-    keys = ("device_type", "version")
-    return [variants.plain_text_at(F.col("doc"), f"$.{key}").alias(key) for key in keys]
+    def text(path: str) -> Column:
+        exact = variants.marked_decimal_at(_exact_doc(), path)
+        return F.coalesce(exact, variants.plain_text_at(F.col("doc"), path))
+
+    return [text(f"$.{key}").alias(key) for key in ("device_type", "version")]
 
 
 def _device_type() -> Column:

@@ -42,6 +42,21 @@ def test_gauges_are_rounded_exactly(spark, tmp_path):
     assert_same_rows(events, [(None, "7")] * len(docs) + second_events)
 
 
+def test_versions_and_raw_values_are_plain_decimals_with_every_digit(spark, tmp_path):
+    plain = {
+        "9007199254740993e0": "9007199254740993",
+        "-1.2345678901234567890E-3": "-0.001234567890123456789",
+        "0.0250e+4": "250",
+        "1200e-2": "12",
+        "-0e5": "0",
+    }
+    long = "1234567890" * 5 + ".5"
+    docs = [f'{{"device_type":{long}0,"version":{n},"events":[{{"rv":{n}}}]}}' for n in plain]
+    events = devices.device_events_shred(spark, write_lines(tmp_path, devices.DEVICE_DOCS, docs))
+    expected = [(long, text, text) for text in plain.values()]
+    assert_same_rows(events.select("device_type", "version", "rv"), expected)
+
+
 def test_logins_that_are_numbers_stay_as_written(spark, tmp_path):
     logins = ["12345678.5", "12345678901234567890.5", "1e999", "1.50", "-0", '[1e7,{"a":"2.0"}]']
     folder = write_lines(tmp_path, games.GAME_LOGS, [f'{{"user_login": {n}}}' for n in logins])
