@@ -97,6 +97,12 @@ def game_ingest(warehouse, stage, every=None):
     return games.auto_ingest(warehouse, stage, every)
 
 
+@command
+def game_enrich(warehouse, ip_locations, every=None):
+    """Merge the events that game-ingest has landed into the enriched table."""
+    return games.merge_ingested(warehouse, ip_locations, every)
+
+
 @command
 def game_reconcile(warehouse, stage):
     """Count each log file's rows on the stage and in the raw and enriched tables."""

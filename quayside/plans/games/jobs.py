@@ -21,7 +21,7 @@ from quayside.sinks.table import RowCounts, Table
 from quayside.sinks.warehouse import Warehouse
 from quayside.sinks.writes import merge_unmatched, merge_unseen
 from quayside.sources.stage import LINES, Stage
-from quayside.streaming.batches import run_batches
+from quayside.streaming.batches import BatchHandler, run_batches
 from quayside.streaming.changes import ChangeStream
 
 RAW_LOGS = f"""
@@ -102,11 +102,7 @@ def load_and_merge(
 def merge_pending(warehouse: Warehouse, ip_locations: DataFrame) -> bool:
     """Enrich the rows landed since the last merge and insert their unseen keys, however late."""
     target = enriched_table(warehouse)
-
-    def merge(logs: DataFrame, _tag: str) -> None:
-        merge_unseen(target, enrich(logs, ip_locations, "file_name"), EVENT_KEY)
-
-    return ChangeStream(raw_table(warehouse), target).consume(merge)
+    return ChangeStream(raw_table(warehouse), target).consume(_merger(target, ip_locations))
 
 
 def stream_and_merge(
@@ -131,6 +127,20 @@ def auto_ingest(warehouse: Warehouse, stage: Stage, every: str | None = None) ->
     return run_batches(stage.arrivals(), ingest, warehouse.checkpoint("game_logs_typed"), every)
 
 
+def merge_ingested(
+    warehouse: Warehouse, ip_locations: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Follow the table of :func:`auto_ingest`, and merge its new events into the enriched one."""
+    target = enriched_table(warehouse)
+    changes = ChangeStream(
+        typed_landing_table(warehouse),
+        target,
+        lambda logs: logs.withColumnRenamed("log_file_name", "file_name"),
+        name="ingested",
+    )
+    return changes.follow(_merger(target, ip_locations), warehouse.checkpoint("game_events"), every)
+
+
 def purge_raw(warehouse: Warehouse, text: str) -> RowCounts:
     """Delete the raw rows whose document, as it was written, contains ``text``."""
     return raw_table(warehouse).delete(F.col("line").contains(text))
@@ -143,6 +153,13 @@ def purge_gamer(warehouse: Warehouse, gamer_name: str) -> RowCounts:
     return table.delete(F.col("gamer_name") == gamer_name)
 
 
+def _merger(target: Table, ip_locations: DataFrame) -> BatchHandler:
+    def merge(logs: DataFrame, _tag: str) -> None:
+        merge_unseen(target, enrich(logs, ip_locations, "file_name"), EVENT_KEY)
+
+    return merge
+
+
 def _typed_records(lines: DataFrame) -> DataFrame:
     typed = with_log_fields(lines).select(
         "*",

@@ -19,6 +19,7 @@ from quayside.plans.cards import sql as cards_sql
 from quayside.plans.cards.queries import CARD_FILES
 from quayside.plans.games import jobs as games
 from quayside.plans.games import sql as games_sql
+from quayside.plans.games.logs import EVENT_KEY, enrich
 from quayside.plans.games.queries import GAME_LOGS, IP_LOCATIONS
 from quayside.plans.sensors import jobs as sensors
 from quayside.plans.sensors import sql as sensors_sql
@@ -70,6 +71,20 @@ def test_auto_ingest(spark, warehouse, in_waves, stated):
     assert_same_rows(table.rejects().drop("field_no"), stated(games_sql.REJECTED_LINES))
 
 
+def test_ingested_logs_are_merged_once(spark, warehouse, in_waves, odd_folder):
+    ranges = IP_LOCATIONS.read(spark, odd_folder)
+
+    def job(folder):
+        games.auto_ingest(warehouse, TableStage(GAME_LOGS.stream(spark, folder)))
+        games.merge_ingested(warehouse, ranges)
+
+    in_waves(GAME_LOGS, odd_inputs.game_logs(), job, commit=2)
+    events = enrich(games.typed_landing_table(warehouse).read(), ranges)
+    expected = Counter(events.select(*EVENT_KEY).distinct().collect())
+    merged = Counter(games.enriched_events(warehouse).select(*EVENT_KEY).collect())
+    assert merged and merged == expected
+
+
 @pytest.mark.parametrize("commit", [1, 2], ids=["after landing", "after merging"])
 def test_stream_merge(spark, warehouse, in_waves, stated, odd_folder, commit):
     table, ranges = games.enriched_table(warehouse), IP_LOCATIONS.read(spark, odd_folder)
