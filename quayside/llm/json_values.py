@@ -1,101 +1,64 @@
-"""JSON values with exact numbers: reading them, checking them by a schema, writing them one way."""
+"""JSON values with exact numbers: reading them, and writing them in one way."""
 
 import json
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
 
 # An argument {"$result": "<call id>"} stands for what another call returns.
 _REFERENCE = "$result"
 
 _EXACT = Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX)
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    Decimal: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_BOUNDS = {
-    Decimal: ("minimum", "maximum"),
-    str: ("minLength", "maxLength"),
-    list: ("minItems", "maxItems"),
-}
+_CONSTANTS = {None: "null", True: "true", False: "false"}
 
 
 def parse(text: str):
     """The value of strict JSON, with every number as a ``Decimal``."""
-
-    def refuse(name: str):
-        raise ValueError(f"{name} is not JSON")
-
-    return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=refuse)
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse)
 
 
 def canonical(value) -> str:
     """JSON with sorted keys, no blanks, few escapes, and one spelling for equal numbers."""
-    match value:
-        case dict():
-            members = (f"{canonical(key)}:{canonical(value[key])}" for key in sorted(value))
-            return "{" + ",".join(members) + "}"
-        case list():
-            return "[" + ",".join(map(canonical, value)) + "]"
-        case Decimal():
-            number = _EXACT.plus(value).normalize(_EXACT)
-            return format(number, "f" if -7 < number.adjusted() < 21 else "e")
-    # Half a surrogate pair has no UTF-8, and stays an escape.
-    return json.dumps(value, ensure_ascii=False).encode(errors="backslashreplace").decode()
-
-
-def references(value) -> Iterator[str]:
-    """The ids of the calls whose results ``value`` refers to."""
-    if _is_reference(value):
-        yield value[_REFERENCE]
-    elif isinstance(value, dict | list):
-        for part in value.values() if isinstance(value, dict) else value:
-            yield from references(part)
+    return encodable(_spelled(value))
 
 
-def violations(value, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """The path and keyword of each way in which ``value`` breaks a JSON Schema.
+def encodable(text: str) -> str:
+    """``text`` with an escape for each half of a surrogate pair, which has no UTF-8."""
+    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
 
-    The keywords checked are type, enum, const, anyOf, pattern, required, properties,
-    additionalProperties, items and the bounds on numbers and lengths. A reference fits any type.
-    """
-    if schema is False:
-        yield f"{path} unexpected"
-    if isinstance(schema, bool) or _is_reference(value):
-        return
-    yield from (f"{path} {keyword}" for keyword in _broken_keywords(value, schema))
-    if isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
-    elif isinstance(value, dict):
-        missing = [name for name in schema.get("required", ()) if name not in value]
-        yield from (f"{path}.{name} required" for name in missing)
-        declared, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        for name in sorted(value):
-            yield from violations(value[name], declared.get(name, others), f"{path}.{name}")
+
+def reduced(number: Decimal) -> Decimal:
+    """The same number without trailing zeros, and zero without a sign."""
+    return _EXACT.plus(number).normalize(_EXACT)
 
 
-def _is_reference(value) -> bool:
+def is_reference(value) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get(_REFERENCE), str)
 
 
-def _broken_keywords(value, schema: Mapping) -> list[str]:
-    types = {_TYPE_NAMES[type(value)]}
-    if isinstance(value, Decimal) and value == value.to_integral_value():
-        types.add("integer")
-    tests = {
-        "type": lambda wanted: types & ({wanted} if isinstance(wanted, str) else set(wanted)),
-        "enum": lambda choices: canonical(value) in map(canonical, choices),
-        "const": lambda only: canonical(value) == canonical(only),
-        "anyOf": lambda schemas: any(not any(violations(value, each)) for each in schemas),
-        "pattern": lambda pattern: not isinstance(value, str) or re.search(pattern, value),
-    }
-    if type(value) in _BOUNDS:
-        measure = value if isinstance(value, Decimal) else len(value)
-        least, most = _BOUNDS[type(value)]
-        tests |= {least: lambda bound: measure >= bound, most: lambda bound: measure <= bound}
-    return [word for word, holds in tests.items() if word in schema and not holds(schema[word])]
+def references(value, levels: int = 100) -> Iterator[str]:
+    """The ids of the calls whose results ``value`` refers to. It may nest ``levels`` deep."""
+    if is_reference(value):
+        yield value[_REFERENCE]
+    elif isinstance(value, (dict, list)):
+        if not levels:
+            raise ValueError("The value is nested too deeply")
+        for part in value.values() if isinstance(value, dict) else value:
+            yield from references(part, levels - 1)
+
+
+def _refuse(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _spelled(value) -> str:
+    if isinstance(value, str):
+        return json.dumps(value, ensure_ascii=False)
+    if isinstance(value, dict):
+        members = [f"{_spelled(key)}:{_spelled(value[key])}" for key in sorted(value)]
+        return "{" + ",".join(members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_spelled, value)) + "]"
+    if isinstance(value, Decimal):
+        number = reduced(value)
+        return format(number, "f" if -7 < number.adjusted() < 21 else "e")
+    return _CONSTANTS[value]

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 from quayside.frames import union_all
 from quayside.llm import json_values
 from quayside.llm.corpus import Stage, staged, staging
+from quayside.llm.tool_schemas import violations
 from quayside.operators.joins import lookup_join
 from quayside.operators.numbering import number_within
 
@@ -47,6 +48,7 @@ def format_chats(
     found their call), ``issues``, ``valid`` (no issues) and ``json``. An issue names a call id and
     one of: missing or duplicate id, unknown tool, malformed arguments, a schema violation, circular
     or unknown dependency, missing, duplicate or orphan result. No message is dropped for an issue.
+    Arguments that aren't JSON, or nest over 100 levels deep, are malformed and stay as text.
 
     Rows that are equal in all six columns are one message. Null turns come last, and messages of
     one turn in the order of a hash of their content. Rows without ``conv_id`` are one conversation,
@@ -116,12 +118,13 @@ def _checked(call: dict, schemas: Mapping[str, Mapping]) -> dict:
     try:
         value = json_values.parse(arguments)
         needs = set(json_values.references(value))
-        broken = list(json_values.violations(value, schemas.get(name, True)))
-        # What can't be written out again is as good as malformed.
-        "".join([json_values.canonical([[[value]]]), *needs, *broken]).encode()
-        arguments, faults = value, faults + broken
+        # An id that has no UTF-8 can't name a call.
+        "".join(needs).encode()
     except (TypeError, ValueError, ArithmeticError, RecursionError):
         needs, faults = set(), [*faults, "malformed arguments"]
+    else:
+        broken = violations(value, schemas.get(name, True))
+        arguments, faults = value, [*faults, *map(json_values.encodable, broken)]
     return {"id": call_id, "name": name, "arguments": arguments, "needs": needs, "faults": faults}
 
 

@@ -3,8 +3,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm.json_values import canonical, parse, violations
+from quayside.llm.json_values import canonical, parse
 from quayside.llm.tool_calls import format_chats, ordered_calls
+from quayside.llm.tool_schemas import violations
 from tests.comparison import frame
 
 # The tool and all chat turns below are made up for the tests.
@@ -117,7 +118,50 @@ def test_canonical_json_keeps_every_digit_and_reads_back_the_same():
         ({"b": 1}, {"required": ["a"]}, ["$.a required"]),
         ({"b": 1}, {"additionalProperties": False}, ["$.b unexpected"]),
         (None, {"anyOf": [{"type": "string"}, {"type": "number"}]}, ["$ anyOf"]),
+        (3, {"oneOf": [{"type": "integer"}, {"minimum": 2}]}, ["$ oneOf"]),
+        (1, {"oneOf": [{"type": "integer"}, {"minimum": 2}], "not": {"const": 1}}, ["$ not"]),
+        (0, {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]}, ["$ exclusiveMinimum"]),
+        ([0.3, 0.35, 0, 2e300, -7], {"items": {"multipleOf": 0.1}}, ["$[1] multipleOf"]),
+        ([1e300, 3e300], {"items": {"multipleOf": 3}}, ["$[0] multipleOf"]),
+        ([1, 1.0], {"uniqueItems": True}, ["$ uniqueItems"]),
+        ([1, True], {"uniqueItems": True, "minimum": 5}, []),
+        (["a", 2], {"prefixItems": [{"type": "string"}], "items": False}, ["$[1] unexpected"]),
+        ({}, {"minProperties": 1, "maxProperties": 1}, ["$ minProperties"]),
+        (
+            {"x1": "a", "y": 1},
+            {"patternProperties": {"^x": {"type": "number"}}, "additionalProperties": False},
+            ["$.x1 type", "$.y unexpected"],
+        ),
     ],
 )
 def test_schema_keywords(value, schema, expected):
     assert list(violations(*parse(json.dumps([value, schema])))) == expected
+
+
+def test_a_schema_may_refer_to_its_own_parts():
+    node = {"required": ["name"], "properties": {"child": {"$ref": "#/$defs/a~1node"}}}
+    schema = {"$defs": {"a/node": node}, "$ref": "#/$defs/a~1node"}
+    tree = {"name": "a", "child": {"name": "b", "child": {}}}
+    assert list(violations(tree, schema)) == ["$.child.child.name required"]
+    with pytest.raises(ValueError, match="outside"):
+        list(violations(tree, {"$ref": "other.json#/node"}))
+
+
+@pytest.mark.parametrize("depth, faults", [(100, []), (101, ["malformed arguments"])])
+def test_the_deepest_arguments_are_checked_to_the_bottom(depth, faults):
+    schemas = {"add": {"anyOf": [{"type": "array", "items": {"$ref": "#"}}]}}
+    (checked,) = ordered_calls([call("a", arguments="[" * depth + "]" * depth)], schemas)
+    assert checked["faults"] == faults
+
+
+@pytest.mark.parametrize("exponent, whole", [("9" * 18, True), ("-" + "9" * 18, False)])
+def test_extreme_numbers_are_checked_without_writing_them_out(exponent, whole):
+    number, schema = parse(f"3e{exponent}"), parse('{"type": "integer", "multipleOf": 6}')
+    assert list(violations(number, schema)) == ([] if whole else ["$ type", "$ multipleOf"])
+    assert parse(canonical(number)) == number
+
+
+def test_a_key_without_utf8_is_named_by_its_escape():
+    schemas = {"add": {"additionalProperties": False}}
+    (checked,) = ordered_calls([call("a", arguments='{"\\ud800":1}')], schemas)
+    assert checked["faults"] == ["$.\\ud800 unexpected"]
