@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
+from json.encoder import encode_basestring
 
 # An argument {"$result": "<call id>"} stands for what another call returns.
 _REFERENCE = "$result"
@@ -52,9 +53,9 @@ def _refuse(name: str):
 
 def _spelled(value) -> str:
     if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
+        return encode_basestring(value)
     if isinstance(value, dict):
-        members = [f"{_spelled(key)}:{_spelled(value[key])}" for key in sorted(value)]
+        members = [f"{encode_basestring(key)}:{_spelled(value[key])}" for key in sorted(value)]
         return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(_spelled, value)) + "]"

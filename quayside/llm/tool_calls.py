@@ -64,7 +64,7 @@ def format_chats(
         places = staged(_numbered(_linked(outline, stage)))
 
     content = F.struct("role", "text", "tool_calls", "tool_call_id")
-    rendered = rows.select("chat", "message", _renderer(schemas)(content).alias("json"))
+    rendered = rows.select("chat", "message", _renderer()(content).alias("json"))
     entry = F.struct("position", "json", "n_calls", "linked", "issues")
     entries = F.col("entries")
     return (
@@ -140,13 +140,13 @@ def _planner(schemas: Mapping[str, Mapping]):
     return plan
 
 
-def _renderer(schemas: Mapping[str, Mapping]):
+def _renderer():
     def rendered(row: dict) -> str:
         message = {"role": row["role"], "content": row["text"]}
         if row["tool_call_id"] is not None:
             message["tool_call_id"] = row["tool_call_id"]
         if row["tool_calls"]:
-            calls, shown = ordered_calls(row["tool_calls"], schemas), ("id", "name", "arguments")
+            calls, shown = ordered_calls(row["tool_calls"], {}), ("id", "name", "arguments")
             message["tool_calls"] = [{key: call[key] for key in shown} for call in calls]
         return json_values.canonical(message)
 
