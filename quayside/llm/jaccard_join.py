@@ -91,8 +91,7 @@ def similar_pairs(documents: DataFrame, threshold: float = 0.75, **options) -> D
     """
     with staging(documents.sparkSession) as stage:
         join = _Join(documents, threshold, stage, **options)
-        unlinked = join.nodes.select("node", F.col("node").alias("label")).limit(0)
-        links = stage(join.links_between(unlinked, every_pair=True).distinct())
+        links = join.all_links()
         for end in ("node", "other"):
             ids = join.nodes.select("node", "senior.doc_id").toDF(end, f"{end}_id")
             links = lookup_join(links, ids, [end])
@@ -101,6 +100,24 @@ def similar_pairs(documents: DataFrame, threshold: float = 0.75, **options) -> D
         return staged(links.select(*ends, "n_shared", "n_union"))
 
 
+def count_links(documents: DataFrame, threshold: float = 0.75, **options) -> DataFrame:
+    """For every row: ``doc_id`` and ``n_links``, the number of other rows that are similar to it.
+
+    Equal sets count without being paired, and the rest costs as much as :func:`similar_pairs`. A
+    null or blank text has no links, a repeated row links with its copies, and no rows give no rows.
+    """
+    with staging(documents.sparkSession) as stage:
+        join = _Join(documents, threshold, stage, **options)
+        links = join.all_links().select("node", "other")
+        sizes = join.nodes.select(F.col("node").alias("other"), "copies")
+        partners = lookup_join(links.union(links.select("other", "node")), sizes, ["other"])
+        totals = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
+        n_links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
+        by_set = stage(join.nodes.join(totals, "node", "left").select("set_hash", n_links))
+        members = lookup_join(join.members, by_set, ["set_hash"], "left")
+        return staged(members.select("doc_id", F.zeroifnull("n_links").alias("n_links")))
+
+
 class _Join:
     """The distinct sets that may have a partner, as ``nodes``, and the lists that they probe."""
 
@@ -160,6 +177,11 @@ class _Join:
         guests = visits(self._plans.where("hub <> node"), "hub", True)
         return self._verified(guests.union(visits(self._plans.where("is_hub"), "node", False)))
 
+    def all_links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        unlinked = self.nodes.select("node", F.col("node").alias("label")).limit(0)
+        return self._stage(self.links_between(unlinked, every_pair=True).distinct())
+
     def links_between(self, labels: DataFrame, every_pair: bool) -> DataFrame:
         """Links between the ``labels`` of nodes: all of them, or enough to connect the same."""
         index = self._index

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm.jaccard_join import drop_near_copies, find_near_copies, similar_pairs
+from quayside.llm.jaccard_join import count_links, drop_near_copies, find_near_copies, similar_pairs
 from quayside.llm.segments import Partitions, ShingleSets, Similarity
 from quayside.llm.shards import SHARD_BYTES_SETTING
 from quayside.session import setting
@@ -75,6 +75,15 @@ def test_no_pair_is_missed(small_shards, threshold, width):
     assert_same_rows(found, list(links(by_set, threshold)))
 
 
+def test_links_are_counted_as_by_brute_force():
+    rows = corpus()
+    rows += rows[:40] + odd_rows()
+    sets = [shingles(text, 5) for _, text in rows]
+    ends = Counter(end for link in links(sets, 0.75) for end in link[:2])
+    expected = [(doc_id, ends[place]) for place, (doc_id, _) in enumerate(rows)]
+    assert_same_rows(count_links(documents(rows)), expected)
+
+
 def test_the_threshold_itself_links_and_one_unchanged_row_of_a_group_stays(join_strategy):
     words = prose(1, 105).split()
     other = prose(2, 105).split()
