@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import with_once
 from quayside.functions import variants
 from quayside.functions.text import split_fields
 from quayside.functions.times import utc_day_of_millis
@@ -17,7 +18,8 @@ _WHOLE_NUMBER = "decimal(38,0)"
 
 def shred_events(docs: DataFrame) -> DataFrame:
     """One row of fifteen columns per event. Numbers are rounded, and ``rv`` stays a variant."""
-    event, exact_events = F.col("event"), variants.elements_at(_exact_doc(), _EVENTS)
+    docs = _with_exact_doc(docs)
+    event, exact_events = F.col("event"), variants.elements_at(F.col("exact_doc"), _EVENTS)
     events = F.arrays_zip(_events().alias("plain"), exact_events.alias("exact"))
 
     def number(path: str, name: str) -> Column:
@@ -52,7 +54,8 @@ def daily_health(events: DataFrame) -> DataFrame:
 
 def whole_events(docs: DataFrame) -> DataFrame:
     """One row per event, as JSON text that keeps unknown keys and every digit."""
-    events = variants.elements_at(_exact_doc(), _EVENTS)
+    docs = _with_exact_doc(docs)
+    events = variants.elements_at(F.col("exact_doc"), _EVENTS)
     members = variants.members_at(F.col("event"))
     return flatten(docs, events, "event_index", "event", *_place(), *_device()).select(
         "file_name",
@@ -79,16 +82,16 @@ def event_counts(docs: DataFrame) -> DataFrame:
 
 def look_up_number(docs: DataFrame, path: str, name: str) -> DataFrame:
     """For each document, the JSON kind at ``path`` and the whole number there, if it is one."""
-    return docs.select(
+    return _with_exact_doc(docs).select(
         *_place(),
         _device_type(),
         variants.kind_at(F.col("doc"), path).alias(f"{name}_kind"),
-        variants.number_at(_exact_doc(), path, _WHOLE_NUMBER).alias(name),
+        variants.number_at(F.col("exact_doc"), path, _WHOLE_NUMBER).alias(name),
     )
 
 
-def _exact_doc() -> Column:
-    return exact_document(F.col("line"), F.col("doc"))
+def _with_exact_doc(docs: DataFrame) -> DataFrame:
+    return with_once(docs, "exact_doc", exact_document(F.col("line"), F.col("doc")))
 
 
 def _events() -> Column:
@@ -101,7 +104,7 @@ def _place() -> list[Column]:
 
 def _device() -> list[Column]:
     def text(path: str) -> Column:
-        exact = variants.marked_decimal_at(_exact_doc(), path)
+        exact = variants.marked_decimal_at(F.col("exact_doc"), path)
         return F.coalesce(exact, variants.plain_text_at(F.col("doc"), path))
 
     return [text(f"$.{key}").alias(key) for key in ("device_type", "version")]
