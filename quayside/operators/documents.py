@@ -28,6 +28,11 @@ _ESCAPED_MARK = NUMBER_MARK.replace("\0", r"\\u0000")
 _INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
 _RESPELLED_NUMBER = r'(?:"\s*+:|[,\[])\s*+(?:-0|-?\d++[.eE])'
 
+# A record of printable ASCII strings without escapes, in which every quote opens or closes one.
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+{_PLAIN_STRING}"
+_PLAIN_RECORD = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
+
 # Spark's parser refuses documents that are nested deeper.
 _DEEPEST = 1000
 _USUAL_DEPTH = 4
@@ -46,22 +51,21 @@ def with_texts(rows: DataFrame, text: str, keys: Sequence[str], name: str = "doc
     """Add some top-level ``keys`` of column ``text`` as a struct of strings.
 
     The struct is null unless the text is exactly one JSON object. A value that isn't a string
-    gives its JSON text, with numbers as they were written. For flat records this takes about half
-    the time of :func:`with_object`.
+    gives its JSON text, with numbers as they were written, and of a repeated key the last counts.
+    A record of nothing but plain strings, as most log lines are, is read without the JSON parser.
     """
     apply_job_settings(rows.sparkSession)
-    source, parsed = F.col(text), F.col("_parsed")
-    schema = ", ".join(f"{quoted(key)} string" for key in (*keys, "_unreadable"))
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unreadable"}
-    # Nothing can follow an object whose first closing brace ends the text.
-    is_flat = source.rlike(r"\A\s*\{[^}]*\}[ \t\r\n]*\z")
-    stands_alone = _opens_object(source) & _held_one_value(_parse_enclosed(source), source)
-    is_one_object = is_flat | stands_alone
-    exact = F.when(source.rlike(_RESPELLED_NUMBER), _with_marked_numbers(source)).otherwise(source)
-    rows = rows.withColumn("_parsed", F.when(is_one_object, F.from_json(exact, schema, options)))
+    source, is_plain, parsed = F.col(text), F.col("_is_plain"), F.col("_parsed")
+    # A key of punctuation could also be found between two strings.
+    are_words = all(key.isidentifier() for key in keys)
+    rows = rows.withColumn("_is_plain", source.rlike(_PLAIN_RECORD) & are_words)
+    rows = rows.withColumn("_parsed", F.when(~is_plain, _parse_members(source, keys)))
+
+    cut_out = F.struct(*[_plain_member(source, key).alias(key) for key in keys])
     texts = F.struct(*[without_marks(parsed[key]).alias(key) for key in keys])
     is_read = parsed.isNotNull() & parsed["_unreadable"].isNull()
-    return with_once(rows, name, F.when(is_read, texts)).drop("_parsed")
+    members = F.when(is_plain, cut_out).when(is_read, texts)
+    return with_once(rows, name, members).drop("_is_plain", "_parsed")
 
 
 def objects(rows: DataFrame, text: str = "line", name: str = "doc") -> DataFrame:
@@ -132,6 +136,23 @@ def depth_bound(text: Column) -> Column:
     return F.least(F.shiftright(F.length(brackets), 1) + _USUAL_DEPTH, F.lit(_DEEPEST))
 
 
+def _plain_member(record: Column, key: str) -> Column:
+    label = f'"{key}":'
+    up_to_its_end = F.substring_index(F.substring_index(record, label, -1), '"', 2)
+    return F.when(record.contains(label), F.substring_index(up_to_its_end, '"', -1))
+
+
+def _parse_members(text: Column, keys: Sequence[str]) -> Column:
+    """The ``keys`` of one JSON object. Any other text gives null, or sets ``_unreadable``."""
+    schema = ", ".join(f"{quoted(key)} string" for key in (*keys, "_unreadable"))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unreadable"}
+    # Nothing can follow an object whose first closing brace ends the text.
+    is_flat = text.rlike(r"\A\s*\{[^}]*\}[ \t\r\n]*\z")
+    stands_alone = _opens_object(text) & _held_one_value(_parse_enclosed(text), text)
+    exact = F.when(text.rlike(_RESPELLED_NUMBER), _with_marked_numbers(text)).otherwise(text)
+    return F.when(is_flat | stands_alone, F.from_json(exact, schema, options))
+
+
 def _with_marked_numbers(text: Column) -> Column:
     """JSON with every number as a marked string. What wasn't valid doesn't become so."""
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_ESCAPED_MARK}$2"')
