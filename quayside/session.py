@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import filesystem
@@ -119,6 +122,28 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def side_by_side[T](
+    spark: SparkSession, work: Callable[[T], object], items: Iterable[T], at_once: int = 8
+) -> None:
+    """Call ``work`` for ``at_once`` items at a time, so that small jobs leave no executor idle.
+
+    The jobs join the caller's job group. After an error, those that run are finished, no further
+    one starts, and the error is raised. ``work`` must not change the session's settings.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = set()
+        for item in items:
+            # Each thread needs its own copy of the job's properties, as Spark writes to them.
+            inheriting = inheritable_thread_target(spark)(work)
+            running.add(pool.submit(copy_context().run, inheriting, item))
+            if len(running) == at_once:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                for job in finished:
+                    job.result()
+        for job in running:
+            job.result()
+
+
 def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark share even a small shuffle among all cores, since creating any file is slow."""
     return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")

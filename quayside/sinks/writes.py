@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from quayside.operators.merge import spans_of, unmatched_rows, unseen_rows
-from quayside.session import cached, temporary_folder, written
+from quayside.session import cached, side_by_side, temporary_folder, written
 from quayside.sinks.table import Table, Transform
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.database import Database, DatabaseTable
@@ -48,10 +48,13 @@ def bulk_load(target: Target, rows: DataFrame, if_exists: IfExists) -> LoadRepor
 def replace_tables(
     store: Warehouse | Database, frames: Mapping[str, DataFrame]
 ) -> dict[str, Target]:
-    """Write each frame as the table of its name."""
+    """Write each frame as the table of its name. A database is sent one table at a time."""
     tables = {name: store.table(name, rows.schema) for name, rows in frames.items()}
-    for name, table in tables.items():
-        table.replace(frames[name])
+    if isinstance(store, Warehouse):
+        side_by_side(store.spark, lambda name: tables[name].replace(frames[name]), tables)
+    else:
+        for name, table in tables.items():
+            table.replace(frames[name])
     return tables
 
 

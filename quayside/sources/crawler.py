@@ -1,7 +1,7 @@
 """Finding the datasets among staged text files of unknown formats, and making tables of them.
 
 One pass over all lines finds each file's layout, and a second splits the lines into cells, which
-are then classified. Only one dataset's columns leave the cluster at a time.
+are then classified. Only a few datasets' columns leave the cluster at a time.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from quayside.functions.numbers import PLAIN_DECIMAL
 from quayside.functions.text import drop_carriage_return, matches
 from quayside.operators.documents import exact_document, with_object, without_marks
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpointed, temporary_folder
+from quayside.session import checkpointed, side_by_side, temporary_folder
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.catalog import Catalog
 from quayside.sources.layouts import detect_layouts, split_by_layout
@@ -64,11 +64,14 @@ def crawl(
         records = lines.sparkSession.read.schema(split.schema).parquet(f"{folder}/cells")
         found = _datasets(files).join(_columns(records, most_columns), "dataset", "left")
         found = checkpointed(found.withColumn("columns", _named(F.coalesce("columns", F.array()))))
-        for dataset in found.toLocalIterator():
+
+        def publish(dataset: Row) -> None:
             rows = records.where(F.col("dataset") == dataset.dataset).select(*_typed(dataset))
             table = warehouse.save(f"crawled/{dataset.table_name}", rows)
             catalog.register(dataset.table_name, table.current_folder())
 
+        side_by_side(lines.sparkSession, publish, found.toLocalIterator())
+
     return found.select("*", F.posexplode_outer("columns")).selectExpr(
         *("table_name", "pattern AS file_pattern", "format", "delimiter"),
         *("header IS NOT NULL AS has_header", "file_count", "line_count"),
