@@ -7,6 +7,9 @@ Every write goes to a folder of its own and counts only once an empty marker fil
 
 A stopped job thus leaves the old output, never a mix. Nothing is renamed or removed, so earlier
 versions stay readable. Each output must have one writer at a time.
+
+After the first few hundred, markers go into subfolders of as many each, such as
+``versions/000501-77d02b4a/``. A full one never changes, so a process lists it only once.
 """
 
 import uuid
@@ -15,12 +18,16 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import lru_cache
+from operator import attrgetter
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from quayside import filesystem
 
+_PAGE_VERSIONS = 500
+
 _listings: ContextVar[dict[str, list["Version"]] | None] = ContextVar("listings", default=None)
 
 
@@ -43,6 +50,10 @@ class Version:
     attempt: str
     tag: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:06d}-{self.attempt}"
+
 
 @contextmanager
 def listing_once() -> Iterator[None]:
@@ -100,7 +111,7 @@ class VersionedFolder:
         return live
 
     def folder(self, version: Version) -> str:
-        return f"{self.path}/{version.number:06d}-{version.attempt}"
+        return f"{self.path}/{version.name}"
 
     def current_folder(self) -> str:
         """Where the newest write is; for output that is only ever replaced, that is all of it."""
@@ -126,7 +137,7 @@ class VersionedFolder:
             filesystem.write_text(self.spark, f"{self.folder(version)}/_patched", numbers)
         if any(other.number >= version.number for other in self._listed()):
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
-        filesystem.create_marker(self.spark, self._marker(version))
+        filesystem.create_marker(self.spark, self._marker(version, versions))
         versions.append(version)
         self._committed()
 
@@ -139,12 +150,31 @@ class VersionedFolder:
         """Called after every write."""
 
     def _listed(self) -> list[Version]:
-        names = (name.split(".", 3) for name in filesystem.child_names(self.spark, self.markers))
-        return sorted(
-            Version(int(number), Mode(mode), attempt, unquote(tag))
-            for number, mode, attempt, tag in names
-        )
-
-    def _marker(self, version: Version) -> str:
+        names = filesystem.child_names(self.spark, self.markers)
+        versions = [_version_of(name) for name in names if "." in name]
+        starts = {name: int(name.partition("-")[0]) for name in names if "." not in name}
+        newest = max(starts.values(), default=0)
+        for name, start in starts.items():
+            read = _page if start == newest else _full_page
+            versions += read(self.spark, f"{self.markers}/{name}")
+        return sorted(versions, key=attrgetter("number"))
+
+    def _marker(self, version: Version, earlier: Sequence[Version]) -> str:
+        """A page is named after its first version, so that no name is ever used for two."""
+        start = len(earlier) - len(earlier) % _PAGE_VERSIONS
+        first = earlier[start] if start < len(earlier) else version
+        page = f"{self.markers}/{first.name}" if start else self.markers
         tag = quote(version.tag, safe="")
-        return f"{self.markers}/{version.number:06d}.{version.mode}.{version.attempt}.{tag}"
+        return f"{page}/{version.number:06d}.{version.mode}.{version.attempt}.{tag}"
+
+
+def _version_of(marker: str) -> Version:
+    number, mode, attempt, tag = marker.split(".", 3)
+    return Version(int(number), Mode(mode), attempt, unquote(tag))
+
+
+def _page(spark: SparkSession, folder: str) -> tuple[Version, ...]:
+    return tuple(map(_version_of, filesystem.child_names(spark, folder)))
+
+
+_full_page = lru_cache(maxsize=4096)(_page)

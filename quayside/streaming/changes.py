@@ -73,7 +73,7 @@ class ChangeStream:
         """Consume whenever the source has finished a write; see :func:`run_batches`."""
         spark, markers = self.source.spark, self.source.markers
         filesystem.make_folder(spark, markers)
-        writes = spark.readStream.text(filesystem.literal_path(markers))
+        writes = spark.readStream.text(filesystem.literal_path(markers), recursiveFileLookup=True)
         return run_batches(writes, lambda *_: self.consume(write), checkpoint, every)
 
     def _position(self) -> int:
