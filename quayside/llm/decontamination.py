@@ -10,16 +10,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayside.frames import column, unique_name
 from quayside.llm import arrays
-from quayside.llm.corpus import ids_and_texts, staged
+from quayside.llm.corpus import staged
 from quayside.llm.words import ALPHANUMERIC, Words, split_words, text_slices
 from quayside.llm.wu_manber import PatternTable
 
-OVERLAP = (
+_OVERLAP = (
     "struct<n_words: bigint, n_hit: bigint, spans: array<struct<start: bigint, end: bigint>>,"
-    " item_ids: array<bigint>>"
+    " item_ids: array<{}>>"
 )
 
 
@@ -34,11 +35,11 @@ def with_benchmark_overlap(
 ) -> DataFrame:
     """Add the struct ``name``, which tells what each text shares with ``benchmark``.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. Words are runs of ASCII letters, digits
+    ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of ASCII letters, digits
     and any other than ASCII characters, with A to Z in lower case. The patterns are all runs of
     ``window`` words of an item, or the whole item if it is shorter. The struct has ``n_words``,
     ``n_hit`` (words inside an occurrence), ``spans`` (their ranges, from 0 and without the end) and
-    the sorted ``item_ids`` whose patterns occur.
+    the sorted ``item_ids`` whose patterns occur. Ids that aren't integers are listed as strings.
 
     Tables are built for about ``part_bytes`` of items at a time; a larger benchmark takes one
     pass over the documents for each such part, with the same result.
@@ -49,15 +50,19 @@ def with_benchmark_overlap(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    items = ids_and_texts(benchmark, "item_id", "text").distinct()
+    are_integers = isinstance(benchmark.select("item_id").schema[0].dataType, IntegralType)
+    id_type = "bigint" if are_integers else "string"
+    overlap_type = _OVERLAP.format(id_type)
+    items = benchmark.select(F.col("item_id").cast(id_type), F.col("text").cast("string"))
+    items = items.toDF("item_id", "text").fillna({"text": ""}).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     parts = math.ceil(size / part_bytes)
 
     found = unique_name(name, documents.columns)
-    rows = documents.withColumn(found, F.lit(None).cast(OVERLAP))
+    rows = documents.withColumn(found, F.lit(None).cast(overlap_type))
     for number in range(parts):
-        part = items.where(F.pmod(F.xxhash64("doc_id", "text"), parts) == number)
-        search = _BenchmarkSearch(part.toArrow(), window)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == number)
+        search = _BenchmarkSearch(part.toArrow(), window, overlap_type)
         rows = staged(rows) if number else rows
         rows = rows.withColumn(found, search.column(column(text_column), column(found)))
     return rows if found == name else rows.drop(name).withColumnRenamed(found, name)
@@ -76,11 +81,12 @@ class _BenchmarkSearch:
     In a common table, a single item of one word would leave nothing to jump over.
     """
 
-    def __init__(self, items: pa.Table, window: int):
+    def __init__(self, items: pa.Table, window: int, overlap_type: str):
+        self._ids, self._overlap_type = items["item_id"].combine_chunks(), overlap_type
         words = split_words(items["text"], ALPHANUMERIC, lower=True)
         encoded = words.values().dictionary_encode()
         self._vocabulary, symbols = encoded.dictionary, encoded.indices.to_numpy()
-        ids, named = items["doc_id"].fill_null(0).to_numpy(), items["doc_id"].is_valid().to_numpy()
+        named = items["item_id"].is_valid().to_numpy()
 
         lengths = np.minimum(words.counts, window)
         self._tables: list[tuple[PatternTable, np.ndarray, np.ndarray]] = []
@@ -89,11 +95,11 @@ class _BenchmarkSearch:
             starts, item = arrays.ranges(words.offsets[:-1], windows), arrays.owners_of(windows)
             runs = np.lib.stride_tricks.sliding_window_view(symbols, length)[starts]
             patterns, pattern = np.unique(runs, axis=0, return_inverse=True)
-            holders = arrays.distinct_rows(pattern[named[item]], ids[item][named[item]])
+            holders = arrays.distinct_rows(pattern[named[item]], item[named[item]])
             self._tables.append((PatternTable(patterns), *holders))
 
     def column(self, text: Column, earlier: Column) -> Column:
-        @F.arrow_udf(OVERLAP)
+        @F.arrow_udf(self._overlap_type)
         def search(texts: pa.Array, found: pa.Array) -> pa.Array:
             parts = text_slices(texts)
             return pa.concat_arrays([self._overlaps(texts[part], found[part]) for part in parts])
@@ -104,28 +110,28 @@ class _BenchmarkSearch:
         words = split_words(texts, ALPHANUMERIC, lower=True)
         owner = words.owners()
         symbols = pc.index_in(words.values(), value_set=self._vocabulary).fill_null(-1).to_numpy()
-        spans, listed = [_earlier_spans(earlier, words)], [_earlier_items(earlier)]
+        spans, listed = [_earlier_spans(earlier, words)], [_earlier_list(earlier, "item_ids")]
 
-        for table, held_pattern, holder_id in self._tables:
+        for table, held_pattern, holder in self._tables:
             starts, pattern = table.search(symbols)
             within_text = owner[starts] == owner[starts + table.length - 1]
             starts, pattern = starts[within_text], pattern[within_text]
             spans.append((starts, starts + table.length))
             text, pattern = arrays.distinct_rows(owner[starts], pattern)
             first, holders = arrays.equal_ranges(held_pattern, pattern)
-            listed.append((np.repeat(text, holders), holder_id[arrays.ranges(first, holders)]))
+            ids = self._ids.take(holder[arrays.ranges(first, holders)])
+            listed.append((np.repeat(text, holders), ids))
 
         hit = np.flatnonzero(arrays.covered(len(owner), *np.concatenate(spans, axis=1)))
         first = arrays.run_starts(owner[hit], hit - np.arange(len(hit)))
         span_text = owner[hit[first]]
         start = hit[first] - words.offsets[span_text]
         merged = arrays.struct_of(start=start, end=start + np.diff(first, append=len(hit)))
-        item_text, item_id = arrays.distinct_rows(*np.concatenate(listed, axis=1))
         return arrays.struct_of(
             n_words=words.counts,
             n_hit=np.bincount(owner[hit], minlength=len(texts)),
             spans=arrays.lists_by_owner(merged, span_text, len(texts)),
-            item_ids=arrays.lists_by_owner(item_id, item_text, len(texts)),
+            item_ids=_sorted_sets(listed, len(texts)),
         )
 
 
@@ -140,6 +146,11 @@ def _earlier_spans(earlier: pa.StructArray, words: Words) -> tuple[np.ndarray, n
     return starts, ends
 
 
-def _earlier_items(earlier: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    text, ids = _earlier_list(earlier, "item_ids")
-    return text, ids.to_numpy()
+def _sorted_sets(listed: list[tuple[np.ndarray, pa.Array]], count: int) -> pa.ListArray:
+    """The distinct ids of each of ``count`` texts, from lists of text numbers and their ids."""
+    texts, parts = zip(*listed)
+    ids = pa.concat_arrays([part.cast(parts[0].type) for part in parts])
+    in_order = ids.unique().sort()
+    ranks = pc.index_in(ids, value_set=in_order).to_numpy()
+    text, rank = arrays.distinct_rows(np.concatenate(texts), ranks)
+    return arrays.lists_by_owner(in_order.take(rank), text, count)

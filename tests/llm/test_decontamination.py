@@ -90,3 +90,12 @@ def test_the_shift_table_rules_out_nearly_every_position():
     draw = np.random.default_rng(0)
     table = PatternTable(draw.integers(0, 1000, (500, 10)))
     assert len(table.stops(draw.integers(0, 1000, 100_000))) < 1000
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 600])
+def test_items_may_be_named_by_strings(part_bytes):
+    items = [(None if number is None else f"quiz/{number}", text) for number, text in ITEMS]
+    named = frame(items, "item_id string, text string")
+    found = with_benchmark_overlap(documents(corpus()), named, part_bytes=part_bytes)
+    found = found.select("doc_id", "overlap.*").drop("spans")
+    assert_same_rows(found, list(brute_force(corpus(), items)))
