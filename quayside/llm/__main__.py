@@ -1,14 +1,18 @@
-"""Run one of the corpus queries over a folder of Parquet tables, and write its result."""
+"""Run one of the corpus operators over a folder of Parquet tables, and write its result."""
 
-import argparse
-from collections.abc import Sequence
+import json
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside import filesystem
 from quayside.llm import queries
+from quayside.llm.tool_calls import format_chats
+from quayside.llm.url_filter import Rule, judge_urls
 from quayside.session import build_session
 
-COMMANDS = (
+DOCUMENT_QUERIES = (
     queries.quality_scores,
     queries.language_model_scores,
     queries.exact_copies,
@@ -20,17 +24,53 @@ COMMANDS = (
 )
 
 
+def url_verdicts(
+    spark: SparkSession, folder: str, block_list: str, allow: Sequence[str], block: Sequence[str]
+) -> DataFrame:
+    """Whether each of the pages is allowed, by its longest rule or else by a block list."""
+    rules = [_rule("allow", name) for name in allow] + [_rule("block", name) for name in block]
+    listed = spark.read.text(filesystem.literal_path(block_list)).selectExpr("trim(value) AS url")
+    return judge_urls(queries.read_table(spark, folder, "pages"), listed, rules)
+
+
+def chat_transcripts(spark: SparkSession, folder: str, tools: str) -> DataFrame:
+    """Each of the conversations as canonical JSON, with the issues of its tool calls."""
+    schemas = json.loads(filesystem.read_text(spark, tools))
+    return format_chats(queries.read_table(spark, folder, "conversations"), schemas)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m quayside.llm", description=__doc__)
+    options = vars(_parser().parse_args(arguments))
+    query, inputs, output = (options.pop(name) for name in ("query", "inputs", "output"))
+    spark = SparkSession.getActiveSession() or build_session()
+    query(spark, inputs, **options).write.parquet(output)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="python -m quayside.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for query in COMMANDS:
+
+    def add_command(query: Callable[..., DataFrame]) -> ArgumentParser:
         command = commands.add_parser(query.__name__.replace("_", "-"), help=query.__doc__)
         command.add_argument("--inputs", required=True, help="folder of the Parquet tables")
         command.add_argument("--output", required=True, help="new folder for the result")
         command.set_defaults(query=query)
-    options = parser.parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
-    options.query(spark, options.inputs).write.parquet(options.output)
+        return command
+
+    for query in DOCUMENT_QUERIES:
+        add_command(query)
+    urls = add_command(url_verdicts)
+    urls.add_argument("--block-list", required=True, help="text files with one whole URL a line")
+    for verdict in ("--allow", "--block"):
+        urls.add_argument(verdict, action="append", default=[], metavar="HOST/PATH", help="a rule")
+    chats = add_command(chat_transcripts)
+    chats.add_argument("--tools", required=True, help="JSON file of argument schemas by tool name")
+    return parser
+
+
+def _rule(verdict: str, name: str) -> Rule:
+    host, _, path = name.partition("/")
+    return Rule(verdict, host, f"/{path}")
 
 
 if __name__ == "__main__":
