@@ -4,9 +4,13 @@ import pytest
 
 from quayside.llm.exact_dedup import find_exact_copies
 from quayside.llm.jaccard_join import find_near_copies
+from quayside.llm.packing import pack_best_fit
 from quayside.llm.substring_dedup import remove_repeated_passages
+from quayside.llm.tool_calls import format_chats
+from quayside.llm.url_filter import judge_urls
 from tests.comparison import assert_same_rows, frame, rows_of
 from tests.llm.corpora import prose
+from tests.llm.test_tool_calls import SCHEMA, TOOLS, answers, asks, call, says
 from tests.test_retries import flaky
 
 
@@ -15,3 +19,25 @@ def test_retried_tasks_change_nothing(find):
     rows = [(n, f"{prose(n % 7, 90)} {prose(n, n % 3)}") for n in range(40)]
     given = frame(rows, "doc_id bigint, text string")
     assert_same_rows(find(flaky(given)), rows_of(find(given)))
+
+
+def test_retried_tasks_fill_the_same_bins():
+    rows = [(n % 50, 7 * n % 45, f"source {n % 6}") for n in range(80)]
+    given = frame(rows, "doc_id bigint, n_tokens bigint, source string")
+    expected = rows_of(pack_best_fit(given, 32, pool_pieces=30))
+    assert_same_rows(pack_best_fit(flaky(given), 32, pool_pieces=30), expected)
+
+
+def test_retried_tasks_block_the_same_pages():
+    pages = frame([(n, f"http://a.test/{n % 9}") for n in range(30)], "page_id int, url string")
+    judged = judge_urls(flaky(pages), flaky(pages.where("page_id < 4")))
+    assert_same_rows(judged.select("page_id", "listed"), [(n, n % 9 < 4) for n in range(30)])
+
+
+def test_retried_tasks_write_the_same_transcripts():
+    # Chat turns made up for the test, several of them with one number.
+    rows = [says(n % 3, n % 4, f"message {n}") for n in range(24)]
+    rows += [asks(0, 1, call("b", uses="a"), call("a")), answers(0, 2, "b"), answers(0, 3, "a")]
+    given = frame(rows, SCHEMA)
+    expected = rows_of(format_chats(given, TOOLS, part_messages=5))
+    assert_same_rows(format_chats(flaky(given), TOOLS, part_messages=5), expected)
