@@ -1,13 +1,17 @@
-"""Predicting text bit by bit, by logistic mixing of hashed contexts.
+"""Predicting text bit by bit, by logistic mixing of contexts.
 
 The design is that of Mahoney, "Adaptive weighing of context models for lossless data compression",
 2005. Each predictor looks up how often a 0 and a 1 followed its context. A mixer adds up their log
-odds, with a set of weights that a gate picks by how much evidence each predictor has. An adaptive
-map then refines the mixed odds. Weights and map are learned online: predict, see the bit, adjust.
+odds, with a set of weights that a gate picks by how much evidence each predictor has, trimmed by
+the byte so far and by how sure and how well backed the predictor is. An adaptive map then refines
+the mixed odds. Weights and map are learned online: predict, see the bit, adjust.
 
 That much depends only on a gram, a byte above the five before it in one integer, so a gram that
 occurs many times is evaluated once. A last mixer belongs to the text that is being coded: it starts
 by trusting the refined odds alone, and learns as it goes which predictors suit this text.
+
+No two contexts share a counter. A table has a row for each context and byte that followed it, so it
+grows with the texts. The grams of one :func:`family_of` hold all counts of their long contexts.
 """
 
 from dataclasses import dataclass, field
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.arrays import GOLDEN_RATIO, offsets_of, owners_of, run_starts, scramble
+from quayside.llm.arrays import GOLDEN_RATIO, offsets_of, owners_of, run_starts, scramble, tally
 from quayside.llm.words import Words, eight_bytes_at, text_bytes
 
 _HISTORY = 5
@@ -31,6 +35,14 @@ _GATING_PREDICTORS = 4
 _EVIDENCE_STEPS = (1, 4, 32)
 _GATES = 4**_GATING_PREDICTORS
 _ODDS_SCALE = 256
+# A predictor has a trim for each prefix of a byte, and for its whole log odds beside the mean ones.
+_TRIMS = 256 + 32 * 16
+
+# A context of at least so many bytes is long, and its keys sort after all others.
+_FAMILY_BYTES = 3
+FIRST_LONG_KEY = 1 << 56
+TABLE_ROW = np.dtype([("key", "u8"), ("opinions", "i2", 8)])
+OPINIONS_SHAPE, VOTES_SHAPE = (_PREDICTORS, 8), (8, _PREDICTORS + 1)
 
 # The adaptive map has a knot at each whole log odds up to this, for each prefix of a byte.
 _MAP_REACH = 12
@@ -57,13 +69,53 @@ def grams_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.diff(bounds) - _HISTORY
 
 
-def count_bits(counters: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-    """Add the bits of ``grams`` to ``counters``, which hold the zeros and ones of each slot."""
-    for start in range(0, len(grams), _GRAMS_PER_BLOCK):
-        block = slice(start, start + _GRAMS_PER_BLOCK)
-        slots, _, bits = _decisions(grams[block], len(counters))
-        times = np.tile(np.repeat(counts[block], 8), _PREDICTORS)
-        np.add.at(counters.ravel(), (2 * slots + bits).ravel(), times)
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, in the order of their contexts, and each given one's place among them."""
+    fewer, places = _deduplicated(grams)
+    turn = 64 - _HISTORY_BITS
+    turned, place = np.unique(fewer << turn | fewer >> _HISTORY_BITS, return_inverse=True)
+    return turned >> turn | turned << _HISTORY_BITS, place.astype(np.int32)[places]
+
+
+def family_of(grams: np.ndarray) -> np.ndarray:
+    """A hash that is equal for any two grams that share a long context."""
+    return scramble((grams & (1 << _HISTORY_BITS) - 1) >> _HISTORY_BITS - 8 * _FAMILY_BYTES)
+
+
+def count_contexts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys, each a context with a byte after it, and how often each one occurs."""
+    return tally(_keys(grams).ravel(), np.tile(counts, _PREDICTORS))
+
+
+def opinion_table(keys: np.ndarray, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """For each key, its context's opinions on the bits of its byte.
+
+    A context must come with all its keys. Each row omits ``left_out`` of its own occurrences.
+    """
+    table, same = np.empty(len(keys), TABLE_ROW), counts
+    table["key"] = keys
+    for later_bits in range(8):
+        first = run_starts(keys >> later_bits + 1)
+        both = np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(keys)))
+        own, other = (same - left_out).astype(np.float32), (both - same).astype(np.float32)
+        bit = (keys >> later_bits & 1).astype(bool)
+        zeros, ones = np.where(bit, other, own), np.where(bit, own, other)
+        table["opinions"][:, 7 - later_bits], same = opinions(zeros, ones), both
+    return table
+
+
+def look_up(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The opinion for each predictor, gram and bit; zero where its context has seen nothing.
+
+    A byte that never followed a context shares its first bits with the nearest one that did.
+    """
+    if not len(table):
+        return np.zeros((_PREDICTORS, len(grams), 8), np.int16)
+    keys, known = _keys(grams), table["key"]
+    after = np.searchsorted(known, keys).clip(max=len(table) - 1)
+    nearest = table.take(after - (known[after - 1] ^ keys < known[after] ^ keys))
+    apart = np.minimum(nearest["key"] ^ keys, 256).astype(np.int16)
+    return nearest["opinions"] * (apart[..., None] < 256 >> np.arange(8, dtype=np.int16))
 
 
 def opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -78,6 +130,7 @@ def opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 class _Prediction(NamedTuple):
     odds: np.ndarray
     gates: np.ndarray
+    trims: tuple[np.ndarray, np.ndarray]
     mixed: np.ndarray
     knots: np.ndarray
     beyond_knot: np.ndarray
@@ -86,33 +139,35 @@ class _Prediction(NamedTuple):
 
 def _even_parameters() -> np.ndarray:
     weights = np.full(_PREDICTORS * _GATES, 1 / _PREDICTORS)
-    return np.concatenate([weights, np.zeros(256 * _KNOTS)], dtype=np.float32)
+    knots, trims = np.zeros(256 * _KNOTS), np.zeros(_PREDICTORS * _TRIMS)
+    return np.concatenate([weights, knots, trims], dtype=np.float32)
 
 
 @dataclass(frozen=True)
 class Mixer:
-    """The gated weights and the adaptive map, in one vector so that mixers can be averaged."""
+    """The gated weights, adaptive map and trims, in one vector so that mixers can be averaged."""
 
     parameters: np.ndarray = field(default_factory=_even_parameters)
 
-    def learn(self, counters: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, unaided: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
         """Go through a stream of counted grams once, with a step of AdaGrad after every few.
 
-        Each bit is predicted with its own occurrence taken out of ``counters``, as if it were new.
+        ``unaided`` is what :func:`look_up` finds with one occurrence left out, as if it were new.
         """
         size = len(self.parameters)
         squares = np.ones(size)
         for start in range(0, len(grams), _GRAMS_PER_STEP):
             block = slice(start, start + _GRAMS_PER_STEP)
-            slots, prefixes, bits = _decisions(grams[block], len(counters))
-            seen = counters[slots]
-            made = self._predict(opinions(seen[..., 0] - ~bits, seen[..., 1] - bits), prefixes)
+            prefixes, bits = _decisions(grams[block])
+            made = self._predict(unaided[:, block].reshape(_PREDICTORS, -1), prefixes)
 
             times = np.repeat(counts[block], 8)
             mixer_error = times * (_chance(made.mixed) - bits)
             map_error = times * (_chance(made.refined) - bits)
             weights = np.arange(_PREDICTORS)[:, None] * _GATES + made.gates
             slopes = np.bincount(weights.ravel(), (mixer_error * made.odds).ravel(), size)
+            for trims in made.trims:
+                slopes += np.bincount(trims.ravel(), (mixer_error * made.odds).ravel(), size)
             slopes += np.bincount(made.knots, map_error * (1 - made.beyond_knot), size)
             slopes += np.bincount(made.knots + 1, map_error * made.beyond_knot, size)
             squares += slopes**2
@@ -123,11 +178,11 @@ class Mixer:
 
         The voters are the predictors, by a ``table`` of their opinions, and last this mixer.
         """
-        votes = np.empty((len(grams), 8, _PREDICTORS + 1), np.int16)
+        votes = np.empty((len(grams), *VOTES_SHAPE), np.int16)
         for start in range(0, len(grams), _GRAMS_PER_BLOCK):
             block = slice(start, start + _GRAMS_PER_BLOCK)
-            slots, prefixes, bits = _decisions(grams[block], len(table))
-            packed = table.take(slots)
+            prefixes, bits = _decisions(grams[block])
+            packed = look_up(table, grams[block]).reshape(_PREDICTORS, -1)
             refined = self._predict(packed, prefixes).refined.clip(-30, 30) * _ODDS_SCALE
             odds = np.vstack([packed >> 2, np.rint(refined).astype(np.int16)])
             odds *= 2 * bits.astype(np.int16) - 1
@@ -136,13 +191,8 @@ class Mixer:
 
     def text_bits(self, table: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each text, from what :func:`grams_of` returns."""
-        distinct, gram = _deduplicated(grams)
-        votes, starts = self.votes(table, distinct), offsets_of(sizes)
-        bits, longest_first = np.zeros(len(sizes)), np.argsort(-sizes)
-        for first in range(0, len(sizes), _TEXTS_IN_STEP):
-            texts = longest_first[first : first + _TEXTS_IN_STEP]
-            bits[texts] = _code(votes, gram, starts[texts], sizes[texts])
-        return bits
+        distinct, gram = distinct_grams(grams)
+        return coded_bits(self.votes(table, distinct), gram, sizes)
 
     def _predict(self, packed: np.ndarray, prefixes: np.ndarray) -> _Prediction:
         odds = (packed >> 2) * np.float32(1 / _ODDS_SCALE)
@@ -150,14 +200,28 @@ class Mixer:
         for evidence in packed[-_GATING_PREDICTORS:] & 3:
             gates = gates << 2 | evidence
         weights = self.parameters[: _PREDICTORS * _GATES].reshape(_PREDICTORS, _GATES)
-        mixed = (weights.take(gates, axis=1) * odds).sum(axis=0)
+        firsts = weights.size + 256 * _KNOTS + _TRIMS * np.arange(_PREDICTORS, dtype=np.int16)
+        backing = ((odds.mean(axis=0) * np.sign(odds)).clip(-8, 7) + 8).astype(np.int16)
+        sureness = backing << 5 | np.abs(packed >> 2) // _ODDS_SCALE
+        trims = firsts[:, None] + prefixes, firsts[:, None] + 256 + sureness
+        trimmed = sum(map(self.parameters.take, trims), weights.take(gates, axis=1))
+        mixed = (trimmed * odds).sum(axis=0)
 
         place = mixed.clip(-_MAP_REACH, _MAP_REACH) + _MAP_REACH
         whole = np.floor(place)
         knots, beyond = weights.size + prefixes * _KNOTS + whole.astype(np.int64), place - whole
         below, above = self.parameters.take(knots), self.parameters.take(knots + 1)
         refined = mixed + below + beyond * (above - below)
-        return _Prediction(odds, gates, mixed, knots, beyond, refined)
+        return _Prediction(odds, gates, trims, mixed, knots, beyond, refined)
+
+
+def coded_bits(votes: np.ndarray, gram: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bits of texts of these ``sizes``, whose bytes have the rows ``gram`` of ``votes``."""
+    bits, starts, longest_first = np.zeros(len(sizes)), offsets_of(sizes), np.argsort(-sizes)
+    for first in range(0, len(sizes), _TEXTS_IN_STEP):
+        texts = longest_first[first : first + _TEXTS_IN_STEP]
+        bits[texts] = _code(votes, gram, starts[texts], sizes[texts])
+    return bits
 
 
 def _code(votes: np.ndarray, gram: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -195,22 +259,25 @@ def _deduplicated(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[order[first]], places
 
 
-def _decisions(grams: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the eight bits of each gram: every predictor's slot, the byte so far, and the bit."""
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """For each predictor and gram: the predictor, its whole context and the byte, in one number."""
     history = grams & (1 << _HISTORY_BITS) - 1
     contexts = [history >> _HISTORY_BITS - 8 * order for order in range(_HISTORY + 1)]
     word = history
     for shorter in contexts[:0:-1]:
         word = np.where(shorter & 0xFF <= ord(" "), shorter >> 8, word)
-    salts = np.arange(1, _PREDICTORS + 1, dtype=np.uint64)[:, None] * GOLDEN_RATIO
-    hashes = scramble(np.stack([*contexts, word]) + salts)
-    bases = ((hashes >> 32) * (slots - 256) >> 32).view(np.int64)
+    predictors = np.arange(_PREDICTORS, dtype=np.uint64)[:, None] << _HISTORY_BITS
+    keys = (predictors | np.stack([*contexts, word])) << 8 | grams >> _HISTORY_BITS
+    keys[_FAMILY_BYTES:-1] |= FIRST_LONG_KEY
+    keys[-1, word >> 8 * (_FAMILY_BYTES - 1) > 0] |= FIRST_LONG_KEY
+    return keys
+
 
+def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the eight bits of each gram: the byte so far, and the bit."""
     marked = (grams >> _HISTORY_BITS).view(np.int64)[:, None] | 256
     with_bit = marked >> np.arange(7, -1, -1)
-    prefixes = with_bit >> 1
-    places = (bases[:, :, None] + prefixes).reshape(_PREDICTORS, -1)
-    return places, prefixes.ravel(), (with_bit & 1).astype(bool).ravel()
+    return (with_bit >> 1).ravel(), (with_bit & 1).astype(bool).ravel()
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:

@@ -3,56 +3,132 @@
 Training counts every gram of every text. The predictors' counters are sums over those counts. The
 mixer then learns online from the grams, in parallel streams whose results are averaged. Scoring
 adapts to each text afresh, so a score depends on that text and the training texts alone.
+
+Every context has counters of its own. Those of up to two bytes, which the alphabet bounds, go to
+every task. So do the longer ones while they are few; otherwise they stay in buckets, by a hash of
+their last bytes, and each shard of texts asks for its grams. The scores are the same either way.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.frames import column
 from quayside.llm import arrays
-from quayside.llm.context_mixing import Mixer, count_bits, grams_of, opinions
-from quayside.llm.corpus import staging
-from quayside.llm.shards import PACKETS, Topic, bucket_of, in_buckets, shard_count
+from quayside.llm.context_mixing import (
+    FIRST_LONG_KEY,
+    OPINIONS_SHAPE,
+    TABLE_ROW,
+    VOTES_SHAPE,
+    Mixer,
+    coded_bits,
+    count_contexts,
+    distinct_grams,
+    family_of,
+    grams_of,
+    look_up,
+    opinion_table,
+)
+from quayside.llm.corpus import staged, staging
+from quayside.llm.shards import (
+    PACKETS,
+    Topic,
+    bucket_of,
+    in_buckets,
+    in_shards,
+    shard_count,
+    sharded,
+)
 from quayside.llm.words import map_texts, split_words, text_slices
 
 _GRAMS = Topic("grams", gram="u8", count="i8")
+_LESSONS = Topic("lessons", gram="u8", count="i8", unaided=("i2", OPINIONS_SHAPE))
+_ROWS = Topic("rows", **{name: TABLE_ROW[name] for name in TABLE_ROW.names})
+_QUESTIONS = Topic("questions", gram="u8")
+# A bucket answers in the order in which it was asked, and voter by voter, which compresses best.
+_VOTES = Topic("votes", votes=("i2", VOTES_SHAPE[::-1]))
+
+_SCORE = "struct<log10_probability: double, bits: double, bits_per_byte: double>"
 
 # The more text a task looks at together, the more of its grams are repeats.
 _SLICE_BYTES = 3 << 20
 # A task sums up gram counts until it holds this many, and only then sends them.
 _HELD_GRAMS = 1_000_000
-_COUNTER_SLICES = 64
+# Votes are many times the size of their texts, so shards take turns and free the disk in between.
+_TURNS = 8
+_QUESTION_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The predictors' opinions, in a table of fixed size, and the mixer that combines them."""
+    """The predictors' opinions and the mixer that combines them.
+
+    In a large model, ``table`` has only the short contexts, and ``spread`` has the counted grams
+    in so many ``buckets``.
+    """
 
     table: np.ndarray
     mixer: Mixer
+    spread: DataFrame | None = None
+    buckets: int = 0
 
     def score(self, text: Column | str) -> Column:
         """A struct of ``log10_probability``, ``bits`` and ``bits_per_byte`` for each whole text.
 
         A text is read as its words, with A to Z in lower case, joined by single spaces and closed
-        by an end byte. A null or empty text is that byte alone. Nothing is shuffled.
+        by an end byte. A null or empty text is that byte alone. Nothing is shuffled, so the model
+        must fit in a task; :meth:`scores` takes one of any size.
         """
-        kind = "struct<log10_probability: double, bits: double, bits_per_byte: double>"
-        return map_texts(text, self._score, kind, _SLICE_BYTES)
+        if self.spread is not None:
+            raise ValueError("This model is spread over the cluster: use scores() instead")
+        return map_texts(text, self._score, _SCORE, _SLICE_BYTES)
+
+    def scores(self, texts: DataFrame, name: str = "score") -> DataFrame:
+        """Rows with a ``doc_id``, with their ``text`` replaced by its :meth:`score` as ``name``."""
+        rows = texts.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+        if self.spread is None:
+            scored = rows.select("rest", self.score("text").alias("score"))
+        else:
+            scored = self._scored_in_shards(rows)
+        quoted = "`" + name.replace("`", "``") + "`"
+        whole = F.col("rest").withField(quoted, F.col("score"))
+        return scored.select(whole.alias("whole")).select("whole.*")
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
         grams, sizes = grams_of(split_words(texts, lower=True))
-        bits = self.mixer.text_bits(self.table, grams, sizes)
-        return arrays.struct_of(
-            log10_probability=-bits * np.log10(2), bits=bits, bits_per_byte=bits / sizes
-        )
+        return _as_scores(self.mixer.text_bits(self.table, grams, sizes), sizes)
+
+    def _scored_in_shards(self, rows: DataFrame) -> DataFrame:
+        context = rows.sparkSession.sparkContext
+        short, parts = context.broadcast(self.table), []
+        with staging(rows.sparkSession) as stage:
+            rows = stage(rows.fillna({"text": ""}))
+            schema = StructType([rows.schema["rest"]]).add("score", StructType.fromDDL(_SCORE))
+            shards = shard_count(rows)
+            turns = min(_TURNS, math.ceil(shards / context.defaultParallelism))
+            for turn in range(turns):
+                own = sharded(rows, shards).where(F.col("shard") % turns == turn)
+                questions = in_shards(own, partial(_ask, buckets=self.buckets))
+                answers = (
+                    self.spread.union(questions)
+                    .repartition("to")
+                    .sortWithinPartitions("to", F.col("topic") != _GRAMS.name)
+                    .mapInArrow(partial(_answer, short=short, mixer=self.mixer), PACKETS)
+                )
+                code = partial(_code_shard, buckets=self.buckets)
+                parts.append(staged(in_shards(own, code, answers, schema)))
+        short.destroy()
+        return reduce(DataFrame.union, parts)
 
 
 def fit_language_model(
@@ -62,7 +138,9 @@ def fit_language_model(
     table_bits: int = 22,
     stream_grams: int = 250_000,
 ) -> LanguageModel:
-    """Learn from all texts, into ``2 ** table_bits`` slots, in streams of about ``stream_grams``.
+    """Learn from all texts, in streams of about ``stream_grams``.
+
+    A model of more than ``2 ** table_bits`` rows stays spread over the cluster, with equal scores.
 
     A null text is empty, a repeated one counts each time, and other columns are ignored. Without
     any row, the model takes eight bits for every byte. Order and partitioning don't count.
@@ -70,19 +148,29 @@ def fit_language_model(
     if table_bits < 10:
         raise ValueError("table_bits must be at least 10")
     texts = documents.select(column(text_column).cast("string").alias("text"))
-    sent = texts.mapInArrow(partial(_send_grams, buckets=shard_count(texts)), PACKETS)
-    with staging(documents.sparkSession) as stage:
-        grams = stage(in_buckets(sent, _sum_grams, "gram bigint, count bigint"))
-        counters = _bit_counters(grams, 1 << table_bits)
-        streams = math.ceil(grams.count() / stream_grams)
-        mixer = _learned_mixer(grams, counters, streams) if streams else Mixer()
-    table = np.concatenate([opinions(*part.T) for part in np.split(counters, _COUNTER_SLICES)])
-    return LanguageModel(table, mixer)
+    buckets = shard_count(texts)
+    sent = texts.mapInArrow(partial(_send_grams, buckets=buckets), PACKETS)
+    grams = staged(in_buckets(sent, _sum_grams))
+
+    totals = in_buckets(grams, _take_stock, "kind string, key bigint, count bigint")
+    totals = totals.groupBy("kind", "key").agg(F.sum("count").alias("count")).toArrow()
+    kinds = "short", "long", "grams"
+    short, long, distinct = (totals.filter(pc.field("kind") == kind) for kind in kinds)
+    short = short.sort_by("key")
+    counted = short["key"].to_numpy().view(np.uint64), short["count"].to_numpy()
+    streams = math.ceil(distinct["count"].to_numpy().sum() / stream_grams)
+    mixer = _learned_mixer(grams, opinion_table(*counted, 1), streams) if streams else Mixer()
+
+    table = opinion_table(*counted)
+    if len(table) + long["count"].to_numpy().sum() > 1 << table_bits:
+        return LanguageModel(table, mixer, grams, buckets)
+    rest, _ = _ROWS.read(in_buckets(grams, _send_long_table).toArrow())
+    return LanguageModel(np.concatenate([table, rest.take(np.argsort(rest["key"]))]), mixer)
 
 
 def _send_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     def packets(grams: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
-        to = bucket_of(arrays.scramble(grams), buckets)
+        to = bucket_of(family_of(grams), buckets)
         return _GRAMS.send(0, to, gram=grams, count=counts).to_batches()
 
     held = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -100,53 +188,97 @@ def _send_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
 def _sum_grams(bucket: int, packets: pa.Table) -> pa.Table:
     records, _ = _GRAMS.read(packets)
     grams, counts = arrays.tally(records["gram"], records["count"])
-    return pa.table({"gram": grams.view(np.int64), "count": counts})
+    return _GRAMS.send(bucket, np.full(len(grams), bucket), gram=grams, count=counts)
 
 
-def _counted(grams: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return grams["gram"].to_numpy().view(np.uint64), grams["count"].to_numpy()
+def _take_stock(bucket: int, packets: pa.Table) -> pa.Table:
+    """The bucket's counts of short contexts, and its numbers of long keys and of grams."""
+    records, _ = _GRAMS.read(packets)
+    keys, counts = count_contexts(records["gram"], records["count"])
+    short = np.count_nonzero(keys < FIRST_LONG_KEY)
+    return pa.table(
+        {
+            "kind": ["short"] * short + ["long", "grams"],
+            "key": np.append(keys[:short].view(np.int64), [0, 0]),
+            "count": np.append(counts[:short], [len(keys) - short, len(records)]),
+        }
+    )
 
 
-def _bit_counters(grams: DataFrame, slots: int) -> np.ndarray:
-    """Each task fills a table of its own, and the tables are added up slice by slice."""
+def _long_table(records: np.ndarray, left_out: int = 0) -> np.ndarray:
+    keys, counts = count_contexts(records["gram"], records["count"])
+    long = keys >= FIRST_LONG_KEY
+    return opinion_table(keys[long], counts[long], left_out)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros((slots, 2), np.int64)
-        for batch in batches:
-            count_bits(own, *_counted(batch))
-        for number, part in enumerate(np.split(own, _COUNTER_SLICES)):
-            yield pa.record_batch({"slice": [number], "counters": [part.tobytes()]})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            total += sum(np.frombuffer(part.as_buffer(), np.int64) for part in batch["counters"])
-        summed = [total.astype(np.float32).tobytes()]
-        yield pa.record_batch({"slice": batch["slice"][:1], "counters": summed})
+def _send_long_table(bucket: int, packets: pa.Table) -> pa.Table:
+    table = _long_table(_GRAMS.read(packets)[0])
+    to = np.full(len(table), bucket)
+    return _ROWS.send(bucket, to, key=table["key"], opinions=table["opinions"])
 
-    schema = "slice bigint, counters binary"
-    sums = grams.mapInArrow(fill, schema).groupBy("slice").applyInArrow(add_up, schema).toArrow()
-    counters = np.zeros((_COUNTER_SLICES, 2 * slots // _COUNTER_SLICES), np.float32)
-    for number, part in zip(sums["slice"].to_numpy(), sums["counters"]):
-        counters[number] = np.frombuffer(part.as_buffer(), np.float32)
-    return counters.reshape(slots, 2)
 
+def _learned_mixer(grams: DataFrame, short_table: np.ndarray, streams: int) -> Mixer:
+    short = grams.sparkSession.sparkContext.broadcast(short_table)
 
-def _learned_mixer(grams: DataFrame, counters: np.ndarray, streams: int) -> Mixer:
-    shared = grams.sparkSession.sparkContext.broadcast(counters)
+    def send_lessons(bucket: int, packets: pa.Table) -> pa.Table:
+        records, _ = _GRAMS.read(packets)
+        own, table = records["gram"], np.concatenate([short.value, _long_table(records, 1)])
+        to, unaided = arrays.scramble(own) % streams, look_up(table, own).swapaxes(0, 1)
+        return _LESSONS.send(bucket, to, gram=own, count=records["count"], unaided=unaided)
 
-    def learn(stream: pa.Table) -> pa.Table:
-        mixer = Mixer()
-        mixer.learn(shared.value, *_counted(stream.sort_by("draw")))
+    def learn(stream: int, packets: pa.Table) -> pa.Table:
+        lessons, mixer = _LESSONS.read(packets)[0], Mixer()
+        lessons = lessons.take(np.argsort(arrays.scramble(lessons["gram"])))
+        mixer.learn(lessons["unaided"].swapaxes(0, 1), lessons["gram"], lessons["count"])
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    means = (
-        grams.withColumn("draw", F.xxhash64("gram"))
-        .groupBy(F.pmod("draw", streams))
-        .applyInArrow(learn, "place bigint, value float")
-        .groupBy("place")
-        .agg(F.avg("value").cast("float").alias("value"))
-        .toArrow()
-    )
-    shared.destroy()
+    learned = in_buckets(in_buckets(grams, send_lessons), learn, "place bigint, value float")
+    with staging(grams.sparkSession) as stage:
+        means = learned.groupBy("place").agg(F.avg("value").cast("float").alias("value"))
+        means = stage(means).toArrow()
+    short.destroy()
     return Mixer(means.sort_by("place")["value"].to_numpy())
+
+
+def _ask(shard: int, rows: pa.Table, buckets: int) -> pa.Table:
+    distinct, _ = distinct_grams(grams_of(split_words(rows["text"], lower=True))[0])
+    return _QUESTIONS.send(shard, bucket_of(family_of(distinct), buckets), gram=distinct)
+
+
+def _answer(
+    batches: Iterator[pa.RecordBatch], short: Broadcast, mixer: Mixer
+) -> Iterator[pa.RecordBatch]:
+    """Go through buckets, each with its grams first, and answer their questions a few at a time."""
+    held, table = None, short.value
+    for batch in batches:
+        to = batch["to"].to_numpy()
+        for start, end in pairwise([*arrays.run_starts(to), len(to)]):
+            bucket, packets = to[start], batch[start:end]
+            if bucket != held:
+                long = _long_table(_GRAMS.read(packets[:1])[0])
+                held, table = bucket, np.concatenate([short.value, long])
+            for part in text_slices(packets["records"], _QUESTION_BYTES):
+                asked, shards = _QUESTIONS.read(packets[part])
+                distinct, gram = distinct_grams(asked["gram"])
+                votes = np.ascontiguousarray(mixer.votes(table, distinct).swapaxes(1, 2))
+                yield from _VOTES.send(bucket, shards, votes=votes.take(gram, axis=0)).to_batches()
+
+
+def _code_shard(shard: int, rows: pa.Table, inbox: pa.Table, buckets: int) -> pa.Table:
+    grams, sizes = grams_of(split_words(rows["text"], lower=True))
+    distinct, gram = distinct_grams(grams)
+    to = bucket_of(family_of(distinct), buckets)
+    asked, bounds = np.argsort(to, kind="stable"), arrays.offsets_of(np.bincount(to))
+    votes = np.empty((len(distinct), *VOTES_SHAPE), np.int16)
+    # Packet by packet, because reading the whole inbox would copy it several times.
+    for bucket, packet in zip(inbox["sender"].to_numpy(), inbox["records"]):
+        answers = np.frombuffer(packet.as_buffer(), np.int16).reshape(-1, *VOTES_SHAPE[::-1])
+        votes[asked[bounds[bucket] : bounds[bucket + 1]]] = answers.swapaxes(1, 2)
+    scores = _as_scores(coded_bits(votes, gram, sizes), sizes)
+    return pa.table({"rest": rows["rest"], "score": scores})
+
+
+def _as_scores(bits: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
+    return arrays.struct_of(
+        log10_probability=-bits * np.log10(2), bits=bits, bits_per_byte=bits / sizes
+    )

@@ -87,7 +87,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     texts = ids_and_texts(read_table(spark, folder, "documents"), "doc_id", "text")
     texts = texts.withColumn("held_out", fold("doc_id", 5).eqNullSafe(1))
     model = fit_language_model(texts.where(~F.col("held_out")))
-    scored = with_unigram_scores(texts).withColumn("coded", model.score("text"))
+    scored = model.scores(with_unigram_scores(texts), "coded")
     return scored.select(
         "doc_id",
         "held_out",

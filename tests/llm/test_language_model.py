@@ -93,6 +93,47 @@ def test_the_model_ignores_partitioning(texts, model):
     np.testing.assert_allclose(again.mixer.parameters, model.mixer.parameters, atol=1e-6)
 
 
+def test_every_context_has_the_counts_of_its_own_bits():
+    def decisions(text):
+        data = b"\t" * 5 + text.encode() + b"\n"
+        for end in range(5, len(data)):
+            history, bits = data[end - 5 : end], f"{data[end]:08b}"
+            word = history.replace(b"\t", b" ").split(b" ")[-1]
+            contexts = [*(history[5 - order :] for order in range(6)), word]
+            for known in range(8):
+                for context in enumerate(contexts):
+                    yield (context, bits[:known]), int(bits[known])
+
+    seen, probe = prose(1, 4000), f"{prose(1, 50)} {prose(2, 50)} 東京 zebra"
+    counts = Counter(decisions(seen))
+    expected = [
+        256 * math.log((counts[context, bit] + 0.2) / (counts[context, 1 - bit] + 0.2))
+        for context, bit in decisions(probe)
+    ]
+    fitted = fit_language_model(documents([(1, seen)]))
+    votes = fitted.mixer.votes(fitted.table, grams_of(split_words(pa.array([probe])))[0])
+    np.testing.assert_allclose(votes[..., :-1].ravel(), expected, atol=0.51)
+
+
+def test_a_model_too_large_for_a_task_gives_the_same_scores():
+    seen = prose(1, 4000)
+    training, given = documents([(1, seen)]), documents([(1, seen), *odd_rows()])
+    whole, spread = fit_language_model(training), fit_language_model(training, table_bits=10)
+    assert whole.spread is None and spread.spread is not None
+
+    def listed(rows):
+        rows = rows.select("doc_id", "shard", "`a.b`", "score.bits").sort("doc_id", "bits")
+        *others, bits = zip(*rows.collect())
+        return others, bits
+
+    others, bits = listed(given.withColumn("score", whole.score("text")))
+    for fitted in (whole, spread):
+        assert listed(fitted.scores(given)) == (others, pytest.approx(bits, rel=1e-5))
+    assert spread.scores(documents([])).count() == 0
+    with pytest.raises(ValueError, match="spread over the cluster"):
+        spread.score("text")
+
+
 def test_without_training_texts_a_byte_takes_eight_bits():
     blank = fit_language_model(documents([]), table_bits=10)
     assert mean_bits_per_byte(documents([(1, "any text"), (2, None)]), blank) == pytest.approx(8)
