@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import literal_path
 from quayside.llm import arrays
-from quayside.llm.corpus import fold, ids_and_texts
+from quayside.llm.corpus import fold, ids_and_texts, staged
 from quayside.llm.decontamination import with_benchmark_overlap
 from quayside.llm.exact_dedup import find_exact_copies
 from quayside.llm.jaccard_join import find_near_copies
@@ -20,6 +20,7 @@ from quayside.llm.substring_dedup import remove_repeated_passages
 from quayside.llm.token_counts import MergeRules, token_count
 from quayside.llm.unigrams import with_unigram_scores
 from quayside.llm.words import map_texts, split_words
+from quayside.operators.joins import lookup_join
 
 QUALITY_THRESHOLD = 0.7
 SEQUENCE_WORDS = 1024
@@ -113,15 +114,26 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1,024 words."""
-    return pack_by_words(read_table(spark, folder, "documents"))
+    """The place of every piece of every document in sequences of 1,024 words, near copies apart."""
+    documents = read_table(spark, folder, "documents")
+    # Hashes stand in for the ids, which may be null or repeated, so each group has its own name.
+    found = find_near_copies(documents.select(F.xxhash64("text").alias("doc_id"), "text"))
+    groups = found.where(F.col("component_size") > 1).select("text_hash", "component_id")
+    return pack_by_words(documents, staged(groups.distinct()))
+
 
+def pack_by_words(documents: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Pack each text's words and one end mark. Texts with the same words are one cluster.
 
-def pack_by_words(documents: DataFrame) -> DataFrame:
-    """Pack each text's words and one end mark. Texts with the same words are one cluster."""
+    Where ``groups`` gives a ``component_id`` for a text's ``text_hash``, that is its cluster.
+    """
     measures = map_texts("text", _measure, "struct<n_tokens: bigint, cluster: bigint>")
-    measured = documents.select("doc_id", "source", measures.alias("measures"))
-    sized = measured.select("doc_id", "source", "measures.*")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    measured = documents.select("doc_id", "source", text_hash, measures.alias("measures"))
+    sized = measured.select("doc_id", "source", "text_hash", "measures.*")
+    if groups is not None:
+        sized = lookup_join(sized, groups, ["text_hash"], "left")
+        sized = sized.withColumn("cluster", F.coalesce("component_id", "cluster"))
     return pack_best_fit(sized, SEQUENCE_WORDS, cluster="cluster")
 
 

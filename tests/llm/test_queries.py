@@ -9,6 +9,7 @@ from quayside.llm import queries, sql
 from quayside.llm.__main__ import main
 from quayside.session import written
 from tests.comparison import assert_same_table, run_sql
+from tests.llm.corpora import prose
 
 STATED_RESULTS = {
     queries.exact_copies: sql.EXACT_COPIES,
@@ -75,3 +76,24 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tables, tm
 def test_the_pipeline_runs_on_empty_tables(spark, tables, tmp_path):
     folder = write_tables(tmp_path, {name: table.slice(0, 0) for name, table in tables.items()})
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+@pytest.fixture
+def near_copy_folder(tmp_path):
+    """Near and equal copies, near copies without ids, two blank texts and a text on its own."""
+    first, second = prose(1, 60), prose(2, 60)
+    columns = {
+        "doc_id": [1, 2, 3, None, None, 6, 7, 8],
+        "text": [first, f"{first} more", first, second, f"{second} more", None, " ", prose(3, 60)],
+        "source": list("abcdefgh"),
+    }
+    return write_tables(tmp_path, {"documents": pa.table(columns)})
+
+
+def test_near_copies_are_packed_into_different_sequences(spark, near_copy_folder):
+    placed = queries.packed_sequences(spark, near_copy_folder).select("source", "bin_id").collect()
+    bins = dict(placed)
+    assert len(placed) == 8
+    for group in ("abc", "de", "fg"):
+        assert len({bins[source] for source in group}) == len(group)
+    assert len(set(bins.values())) == 3
