@@ -7,6 +7,8 @@ similar pair, and are verified on their whole sets. Three things keep the work f
 - Each node first tries a single likely partner, its hub. That connects most of every group.
 - The other candidates are then compared only where they aren't connected yet, in blocks of bounded
   size. Skipping a pair that is already connected can't change a group.
+
+Listing or counting the links does take every similar pair of different sets.
 """
 
 from dataclasses import replace
@@ -30,7 +32,9 @@ _LINKS = "node bigint, other bigint, n_shared bigint, n_union bigint"
 _KEYS_FACTOR = 3
 
 
-def find_near_copies(documents: DataFrame, threshold: float = 0.75, **options) -> DataFrame:
+def find_near_copies(
+    documents: DataFrame, threshold: float = 0.75, *, with_links: bool = False, **options
+) -> DataFrame:
     """Group the documents that chains of pairs with a Jaccard similarity of ``threshold`` link.
 
     A document's set holds its distinct runs of ``shingle_words`` (5) words, split at ASCII white
@@ -39,6 +43,7 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.75, **options) -
 
     Returns, for every row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id),
     ``component_size``, ``set_id`` (the smallest id with an equal set), ``kept`` and ``text_hash``.
+    ``with_links`` adds the ``n_links`` of :func:`count_links`, at the cost of that function.
 
     A null or blank text has no shingles and links with nothing. Exactly one row of a group is kept,
     even if ids repeat: rows are linked by their texts alone. A null id ranks after all others.
@@ -46,11 +51,18 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.75, **options) -
     """
     with staging(documents.sparkSession) as stage:
         join = _Join(documents, threshold, stage, **options)
-        by_hubs = component_labels(join.hub_links())
-        by_the_rest = component_labels(join.links_between(by_hubs, every_pair=False))
-
-        nodes = join.nodes.select("set_hash", "senior", "copies", F.col("node").alias("label"))
-        nodes = stage(relabel(relabel(nodes, "label", by_hubs), "label", by_the_rest))
+        nodes = join.nodes.withColumn("label", F.col("node"))
+        nodes = nodes.select("set_hash", "senior", "copies", "node", "label")
+        if with_links:
+            links = join.all_links()
+            nodes = stage(_with_link_counts(nodes, links))
+            nodes = relabel(nodes, "label", component_labels(links))
+        else:
+            by_hubs = component_labels(join.hub_links())
+            by_the_rest = component_labels(join.links_between(by_hubs, every_pair=False))
+            nodes = relabel(relabel(nodes, "label", by_hubs), "label", by_the_rest)
+
+        nodes = stage(nodes.drop("node"))
         groups = nodes.groupBy("label").agg(
             F.min("senior").alias("first"), F.sum("copies").alias("size")
         )
@@ -66,6 +78,7 @@ def find_near_copies(documents: DataFrame, threshold: float = 0.75, **options) -
                 F.coalesce("senior", seniority())["doc_id"].alias("set_id"),
                 (first["row"] == F.col("row")).alias("kept"),
                 "text_hash",
+                *([F.zeroifnull("n_links").alias("n_links")] if with_links else []),
             )
         )
 
@@ -108,16 +121,22 @@ def count_links(documents: DataFrame, threshold: float = 0.75, **options) -> Dat
     """
     with staging(documents.sparkSession) as stage:
         join = _Join(documents, threshold, stage, **options)
-        links = join.all_links().select("node", "other")
-        sizes = join.nodes.select(F.col("node").alias("other"), "copies")
-        partners = lookup_join(links.union(links.select("other", "node")), sizes, ["other"])
-        totals = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
-        n_links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
-        by_set = stage(join.nodes.join(totals, "node", "left").select("set_hash", n_links))
+        counted = _with_link_counts(join.nodes, join.all_links())
+        by_set = stage(counted.select("set_hash", "n_links"))
         members = lookup_join(join.members, by_set, ["set_hash"], "left")
         return staged(members.select("doc_id", F.zeroifnull("n_links").alias("n_links")))
 
 
+def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``: the node's other ``copies``, and all those of the nodes linked to it."""
+    links = links.select("node", "other")
+    sizes = nodes.select(F.col("node").alias("other"), "copies")
+    partners = lookup_join(links.union(links.select("other", "node")), sizes, ["other"])
+    totals = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
+    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
+    return nodes.join(totals, "node", "left").withColumn("n_links", n_links).drop("partners")
+
+
 class _Join:
     """The distinct sets that may have a partner, as ``nodes``, and the lists that they probe."""
 

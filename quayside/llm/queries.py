@@ -43,8 +43,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, its group under a Jaccard similarity of 0.75 on five-word shingles."""
-    return find_near_copies(read_table(spark, folder, "documents")).drop("text_hash")
+    """Each document's group and number of links, at a Jaccard of 0.75 on five-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return find_near_copies(documents, with_links=True).drop("text_hash")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

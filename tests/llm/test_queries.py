@@ -8,7 +8,7 @@ import corpus_pipeline
 from quayside.llm import queries, sql
 from quayside.llm.__main__ import main
 from quayside.session import written
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.llm.corpora import prose
 
 STATED_RESULTS = {
@@ -97,3 +97,10 @@ def test_near_copies_are_packed_into_different_sequences(spark, near_copy_folder
     for group in ("abc", "de", "fg"):
         assert len({bins[source] for source in group}) == len(group)
     assert len(set(bins.values())) == 3
+
+
+def test_near_copies_come_with_their_numbers_of_links(spark, near_copy_folder):
+    found = queries.near_copies(spark, near_copy_folder)
+    expected = [(n, 1, 3, 2) for n in (1, 2, 3)] + [(None, None, 2, 1)] * 2
+    expected += [(n, n, 1, 0) for n in (6, 7, 8)]
+    assert_same_rows(found.select("doc_id", "component_id", "component_size", "n_links"), expected)
