@@ -112,10 +112,5 @@ def lists_by_owner(values: pa.Array | np.ndarray, owners: np.ndarray, count: int
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def list_elements(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in a column of lists, and the row of each."""
-    return pc.list_flatten(lists).to_numpy(), owners_of(pc.list_value_length(lists).to_numpy())
-
-
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,35 +1,38 @@
 """An exact Jaccard self-join on word shingles, and the groups of near copies that it links.
 
 Candidates come from the partition index of :mod:`quayside.llm.segment_index`, which misses no
-similar pair, and are verified on their whole sets. Three things keep the work far from quadratic:
+similar pair, and are verified on their whole sets. Four things keep the work far from quadratic:
 
 - Sets that provably have no partner leave after the first pass, and equal sets become one node.
 - Each node first tries a single likely partner, its hub. That connects most of every group.
 - The other candidates are then compared only where they aren't connected yet, in blocks of bounded
   size. Skipping a pair that is already connected can't change a group.
+- A text travels only to where a small sketch of its set leaves a link possible.
 
-Listing or counting the links does take every similar pair of different sets.
+Links are counted in the blocks that find them, and never stored. Sets that are close to one hub all
+link with each other, so they are counted without being compared. Any other pair is compared once.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm import arrays
+from quayside.llm import comparisons
 from quayside.llm.corpus import Stage, ids_and_texts, kept_rows, seniority, staged, staging
 from quayside.llm.segment_index import PLANS, SCREENED, VISITS, SegmentIndex
-from quayside.llm.segments import Similarity, shingle_sets
+from quayside.llm.segments import Similarity
 from quayside.llm.shards import in_buckets, in_shards, shard_bytes, shard_count, sharded
 from quayside.operators.components import component_labels, relabel
 from quayside.operators.joins import lookup_join
 
-_LINKS = "node bigint, other bigint, n_shared bigint, n_union bigint"
 # With its deletions, a set has about this many times the keys that it has without.
 _KEYS_FACTOR = 3
+_VISIT_BYTES = 32
 
 
 def find_near_copies(
@@ -54,13 +57,10 @@ def find_near_copies(
         nodes = join.nodes.withColumn("label", F.col("node"))
         nodes = nodes.select("set_hash", "senior", "copies", "node", "label")
         if with_links:
-            links = join.all_links()
-            nodes = stage(_with_link_counts(nodes, links))
-            nodes = relabel(nodes, "label", component_labels(links))
+            nodes, tallies = join.with_link_counts(nodes)
         else:
-            by_hubs = component_labels(join.hub_links())
-            by_the_rest = component_labels(join.links_between(by_hubs, every_pair=False))
-            nodes = relabel(relabel(nodes, "label", by_hubs), "label", by_the_rest)
+            tallies = join.tallies(join.homes, every_pair=False)
+        nodes = relabel(relabel(nodes, "label", join.homes), "label", join.merged_homes(tallies))
 
         nodes = stage(nodes.drop("node"))
         groups = nodes.groupBy("label").agg(
@@ -121,24 +121,17 @@ def count_links(documents: DataFrame, threshold: float = 0.75, **options) -> Dat
     """
     with staging(documents.sparkSession) as stage:
         join = _Join(documents, threshold, stage, **options)
-        counted = _with_link_counts(join.nodes, join.all_links())
+        counted, _ = join.with_link_counts(join.nodes.select("set_hash", "copies", "node"))
         by_set = stage(counted.select("set_hash", "n_links"))
         members = lookup_join(join.members, by_set, ["set_hash"], "left")
         return staged(members.select("doc_id", F.zeroifnull("n_links").alias("n_links")))
 
 
-def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_links``: the node's other ``copies``, and all those of the nodes linked to it."""
-    links = links.select("node", "other")
-    sizes = nodes.select(F.col("node").alias("other"), "copies")
-    partners = lookup_join(links.union(links.select("other", "node")), sizes, ["other"])
-    totals = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
-    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
-    return nodes.join(totals, "node", "left").withColumn("n_links", n_links).drop("partners")
-
-
 class _Join:
-    """The distinct sets that may have a partner, as ``nodes``, and the lists that they probe."""
+    """The distinct sets that may have a partner, as ``nodes``, and the lists that they probe.
+
+    ``homes`` labels the groups that the links between nodes and their own hubs connect.
+    """
 
     def __init__(
         self,
@@ -175,45 +168,94 @@ class _Join:
             )
         )
         self._index = index = replace(index, buckets=shard_count(self.nodes, _KEYS_FACTOR))
-        rows = sharded(self.nodes.select("node", "size", "oddness", "text"), index.buckets, "node")
+        rows = self.nodes.select("node", "size", "copies", "oddness", "text")
+        rows = sharded(rows, index.buckets, "node")
         with staging(documents.sparkSession) as briefly:
             lists = briefly(in_buckets(in_shards(rows, index.send_entries), index.measure_lists))
             self._plans = stage(in_shards(rows, index.plan, lists, PLANS))
+        self._hub_links = stage(self._links(self._hub_visits()))
+        self.homes = component_labels(self._hub_links)
 
-    def hub_links(self) -> DataFrame:
-        """The links between nodes and their own hubs."""
+    def all_links(self) -> DataFrame:
+        """Every link between two nodes, once."""
+        return self._stage(self._links(self._visits(self.homes.limit(0), every_pair=True)))
+
+    def tallies(self, labels: DataFrame, every_pair: bool) -> DataFrame:
+        """Sum up the links between the ``labels`` of nodes: all, or enough to connect the same."""
+        tally = partial(comparisons.tally_links, every_pair=every_pair)
+        return self._in_cells(self._visits(labels, every_pair), tally, comparisons.TALLIES)
+
+    def merged_homes(self, tallies: DataFrame) -> DataFrame:
+        """Labels for the ``homes`` that the tallied links connect."""
+        links = tallies.select(F.col("label").alias("node"), "other")
+        return component_labels(relabel(relabel(links, "node", self.homes), "other", self.homes))
+
+    def with_link_counts(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add ``n_links``: the node's other ``copies``, and all those of the nodes linked to it.
+
+        The Jaccard distance is a metric, so the sets within half the greatest distance of one hub
+        form a clique. Also returns the tallies of the links between cliques.
+        """
+        part, whole = ((1 + self._index.similarity.threshold) / 2).as_integer_ratio()
+        close = self._hub_links.where(F.col("n_shared") * whole >= F.col("n_union") * part)
+        cliques = close.select("node", F.col("other").alias("label"))
+        tallies = self._stage(self.tallies(cliques, every_pair=True))
+
+        nodes = relabel(nodes.withColumn("clique", F.col("node")), "clique", cliques)
+        inside = self._stage(nodes.groupBy("clique").agg(F.sum("copies").alias("inside")))
+        outside = tallies.groupBy("node").agg(F.sum("partners").alias("outside"))
+        nodes = lookup_join(nodes, inside, ["clique"]).join(outside, "node", "left")
+        nodes = nodes.withColumn("n_links", F.col("inside") - 1 + F.zeroifnull("outside"))
+        return nodes.drop("clique", "inside", "outside"), tallies
+
+    def _venue(self, host: str) -> Column:
+        return F.pmod(F.xxhash64(host), self._index.buckets)
+
+    def _hub_visits(self) -> DataFrame:
+        """The visits in which nodes meet their own hubs."""
 
         def visits(plans: DataFrame, hub: str, probing: bool) -> DataFrame:
             return plans.select(
-                F.pmod(F.xxhash64(hub), self._index.buckets).alias("venue"),
+                self._venue(hub).alias("venue"),
                 F.lit(probing).alias("probing"),
                 "node",
                 F.col("node").alias("label"),
                 "text",
-                F.array(hub).alias("keys"),
+                F.unhex(F.lpad(F.hex(hub), 16, "0")).alias("keys"),
             )
 
         guests = visits(self._plans.where("hub <> node"), "hub", True)
-        return self._verified(guests.union(visits(self._plans.where("is_hub"), "node", False)))
+        return guests.union(visits(self._plans.where("is_hub"), "node", False))
 
-    def all_links(self) -> DataFrame:
-        """Every link between two nodes, once."""
-        unlinked = self.nodes.select("node", F.col("node").alias("label")).limit(0)
-        return self._stage(self.links_between(unlinked, every_pair=True).distinct())
-
-    def links_between(self, labels: DataFrame, every_pair: bool) -> DataFrame:
-        """Links between the ``labels`` of nodes: all of them, or enough to connect the same."""
+    def _visits(self, labels: DataFrame, every_pair: bool) -> DataFrame:
+        """The visits in which nodes meet all that may link with them and have other ``labels``."""
         index = self._index
-        plans = relabel(self._plans.withColumn("label", F.col("node")), "label", labels)
-        champions = in_shards(plans.drop("text"), index.send_champions)
-        rivals = self._stage(in_buckets(champions, index.name_rivals))
-        visits = self._stage(in_shards(plans, index.visit_venues, rivals, VISITS))
-        return self._verified(visits, every_pair)
-
-    def _verified(self, visits: DataFrame, every_pair: bool = False) -> DataFrame:
+        plans = self._plans.drop("text").selectExpr("*", "node AS label", "node AS home")
+        plans = relabel(relabel(plans, "label", labels), "home", self.homes)
+        plans = plans.withColumn("venue", self._venue("home"))
+        with staging(plans.sparkSession) as briefly:
+            champions = in_shards(plans.drop("sketch"), index.send_champions)
+            rivals = briefly(in_buckets(champions, index.name_rivals))
+            visits = briefly(in_shards(plans, index.visit_venues, rivals, VISITS))
+            visits = self._in_cells(visits, comparisons.plausible_visits, comparisons.PLAUSIBLE)
+            texts = self._plans.select("node", "copies", "text")
+            visits = visits.distinct().hint("shuffle_hash").join(texts, "node")
+            if every_pair:
+                in_turn = Window.partitionBy("node", "probing").orderBy("venue")
+                before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+                visits = visits.withColumn("earlier", F.listagg("keys").over(before))
+            return self._stage(visits)
+
+    def _links(self, visits: DataFrame) -> DataFrame:
+        return self._in_cells(visits, comparisons.list_links, comparisons.LINKS)
+
+    def _in_cells(
+        self, visits: DataFrame, compare: Callable[[pa.Table, SegmentIndex], pa.Table], schema: str
+    ) -> DataFrame:
         """Compare sets that share a key. A large venue is a grid, of probing by indexed blocks."""
         index, probing = self._index, F.col("probing")
-        size = F.octet_length("text") + 8 * F.size("keys")
+        long = [name for name, kind in visits.dtypes if kind in ("string", "binary")]
+        size = sum(F.zeroifnull(F.octet_length(name)) for name in long) + _VISIT_BYTES
         sides = {"across": probing, "down": ~probing}
         blocks = [F.ceil(F.sum(F.when(side, size)) / self._block_bytes) for side in sides.values()]
         grids = visits.groupBy("venue").agg(*blocks).toDF("venue", *sides).dropna()
@@ -224,44 +266,6 @@ class _Join:
             cells = cells.withColumn(name, F.explode(F.when(side, F.array(own)).otherwise(every)))
 
         def verify(cell: pa.Table) -> pa.Table:
-            return _verify(cell, index, every_pair)
-
-        return cells.groupBy("venue", *sides).applyInArrow(verify, _LINKS)
-
-
-def _verify(cell: pa.Table, index: SegmentIndex, every_pair: bool) -> pa.Table:
-    """Link the labels of similar sets. Unless ``every_pair`` is wanted, linked groups merge."""
-    hashes, sizes = shingle_sets(cell["text"], index.shingle_words)
-    distinct, shingles = np.unique(hashes, return_inverse=True)
-    offsets, in_prober = arrays.offsets_of(sizes), np.zeros(len(distinct), bool)
-    labels, probing = cell["label"].to_numpy(), cell["probing"].to_numpy()
-    groups, is_reached = labels.copy(), index.similarity.is_reached
-
-    keys, row = arrays.list_elements(cell["keys"])
-    listed_keys, listed_rows = arrays.distinct_rows(keys[~probing[row]], row[~probing[row]])
-    list_starts, list_lengths = arrays.equal_ranges(listed_keys, keys)
-    key_offsets = np.searchsorted(row, np.arange(len(cell) + 1))
-
-    links = [np.zeros((4, 0), np.int64)]
-    for prober in np.flatnonzero(probing):
-        own_keys, size = slice(*key_offsets[prober : prober + 2]), sizes[prober]
-        is_listed = np.zeros(len(cell), bool)
-        is_listed[listed_rows[arrays.ranges(list_starts[own_keys], list_lengths[own_keys])]] = True
-        found = np.flatnonzero(is_listed & (groups != groups[prober]))
-        found = found[is_reached(sizes[found], size) & is_reached(size, sizes[found])]
-        if not len(found):
-            continue
-
-        own_shingles = shingles[offsets[prober] : offsets[prober + 1]]
-        in_prober[own_shingles] = True
-        common = in_prober[shingles[arrays.ranges(offsets[found], sizes[found])]]
-        in_prober[own_shingles] = False
-        shared = np.add.reduceat(common, arrays.offsets_of(sizes[found])[:-1], dtype=np.int64)
-        union = size + sizes[found] - shared
-        similar = np.flatnonzero(is_reached(shared, union))
-        if len(similar) and not every_pair:
-            joined, first = np.unique(groups[found[similar]], return_index=True)
-            similar, groups[np.isin(groups, joined, kind="sort")] = similar[first], groups[prober]
-        ends = labels[prober], labels[found[similar]]
-        links.append([np.minimum(*ends), np.maximum(*ends), shared[similar], union[similar]])
-    return pa.table(list(np.concatenate(links, axis=1)), ["node", "other", "n_shared", "n_union"])
+            return compare(cell, index)
+
+        return cells.groupBy("venue", *sides).applyInArrow(verify, schema)

@@ -15,23 +15,26 @@ import pyarrow.compute as pc
 
 from quayside.llm import arrays
 from quayside.llm.segments import Partitions, ShingleSets, Similarity, shingle_sets
-from quayside.llm.shards import Topic, short_keys
+from quayside.llm.shards import Topic, packed, short_keys, unpacked
 
 SCREENED = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, set_hash struct<a: bigint, b: bigint>,"
     " oddness float, text string"
 )
 PLANS = (
-    "shard bigint, node bigint, text string, size bigint, hub bigint, is_hub boolean,"
-    " probes array<bigint>, postings array<bigint>"
+    "shard bigint, node bigint, text string, size bigint, copies bigint, hub bigint,"
+    " is_hub boolean, sketch binary, probes binary, postings binary"
+)
+VISITS = (
+    "venue bigint, probing boolean, node bigint, label bigint, size bigint, sketch binary,"
+    " keys binary"
 )
-VISITS = "venue bigint, probing boolean, node bigint, label bigint, text string, keys array<bigint>"
 
 _SUBSETS = Topic("subsets", check="u4")
 _ENTRIES = Topic("entries", check="u4", length="u4", asks="u1", oddness="f2", hub="i8")
 _QUESTIONS = Topic("questions", check="u4")
 _LISTS = Topic("lists", check="u4", length="i8", hub="i8")
-_USES = Topic("uses", check="u4", probing="u1", label="i8", size="i4")
+_USES = Topic("uses", check="u4", probing="u1", label="i8", size="i4", venue="u4")
 _RIVALS = Topic("rivals", check="u4", probing="u1", label="i8", size="i4", venue="u4")
 
 
@@ -46,12 +49,13 @@ class _Keys(NamedTuple):
 
 
 class _Uses(NamedTuple):
-    """Sets that probe a list or stand in it, each with its size and the label of its group."""
+    """Sets that probe a list or stand in it, each with its group's label, size and venue."""
 
     key: np.ndarray
     probing: np.ndarray
     label: np.ndarray
     size: np.ndarray
+    venue: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, records: np.ndarray) -> Self:
@@ -138,7 +142,7 @@ class SegmentIndex:
         """Enter the sets in both indexes, and ask for the length of every list they might read."""
         rows = rows.sort_by([("oddness", "ascending"), ("node", "ascending")])
         entries, questions = [], []
-        for keys in self._keys(rows):
+        for keys in self._keys(shingle_sets(rows["text"], self.shingle_words)):
             row = keys.partitions.rows[keys.partitions.owner]
             entries.append(np.broadcast_arrays(keys.subsets, row, int(keys.indexed), 1))
             if keys.indexed:
@@ -188,8 +192,8 @@ class SegmentIndex:
         """
         lists, list_keys = _LISTS.read_keyed(inbox)
         lengths, nodes = np.append(lists["length"], 0), rows["node"].to_numpy()
-        probes, postings = [], []
-        for keys in self._keys(rows):
+        sets, probes, postings = shingle_sets(rows["text"], self.shingle_words), [], []
+        for keys in self._keys(sets):
             row = keys.partitions.rows[keys.partitions.owner]
             whole, deleted = np.arange(len(row)), keys.deletion_segments
             same, one_more, one_less = (
@@ -208,17 +212,18 @@ class SegmentIndex:
                 for found, segment in ((same, whole), (as_deletion, deleted)):
                     postings.append((row[segment[found >= 0]], found[found >= 0]))
 
-        def keys_by_row(pairs: list) -> pa.ListArray:
+        def keys_by_row(pairs: list) -> pa.BinaryArray:
             row, found = np.concatenate(pairs, axis=1)
             order = np.argsort(row, kind="stable")
-            return arrays.lists_by_owner(list_keys[found[order]], row, len(rows))
+            return packed(list_keys[found[order]], np.bincount(row, minlength=len(rows)))
 
         row, found = np.concatenate(probes, axis=1)
         return pa.table(
             {
-                **{name: rows[name] for name in ("shard", "node", "text", "size")},
+                **{name: rows[name] for name in ("shard", "node", "text", "size", "copies")},
                 "hub": _commonest_other(nodes, row, lists["hub"][found]),
                 "is_hub": arrays.positions_in(nodes, lists["hub"]) >= 0,
+                "sketch": packed(*sets.sketches()),
                 "probes": keys_by_row(probes),
                 "postings": keys_by_row(postings),
             }
@@ -229,15 +234,15 @@ class SegmentIndex:
         return _USES.send(shard, champions.key >> 32, **champions.records())
 
     def name_rivals(self, bucket: int, packets: pa.Table) -> pa.Table:
-        """Tell shards of their rivals, and where to meet. Lists of one group get one venue."""
+        """Tell shards of their rivals, and where to meet: at a list's smallest member's venue."""
         records, shards = _USES.read(packets)
         uses = _Uses.of(records["check"], records)
         champions = uses.champions()
         use, rival = uses.rivalries(champions)
         shards, rival = arrays.distinct_rows(shards[use], rival)
         smallest_member = arrays.positions_in(champions.key[rival], champions.key)
-        venues = arrays.scramble(champions.label[smallest_member]) % self.buckets
-        return _RIVALS.send(bucket, shards, venue=venues, **champions.at(rival).records())
+        rivals = champions.at(rival)._replace(venue=champions.venue[smallest_member])
+        return _RIVALS.send(bucket, shards, **rivals.records())
 
     def visit_venues(self, shard: int, plans: pa.Table, inbox: pa.Table) -> pa.Table:
         """Send each set to every venue where it has a rival, at most once in either role."""
@@ -247,12 +252,13 @@ class SegmentIndex:
             row[use], uses.probing[use], rivals["venue"][rival].astype(np.int64), uses.key[use]
         )
         first = arrays.run_starts(row, probing, venue)
+        carried = "node", "label", "size", "sketch"
         return pa.table(
             {
                 "venue": venue[first],
                 "probing": probing[first] == 1,
-                **{field: plans[field].take(row[first]) for field in ("node", "label", "text")},
-                "keys": pa.ListArray.from_arrays(np.append(first, len(row)).astype("i4"), keys),
+                **{name: plans[name].take(row[first]) for name in carried},
+                "keys": packed(keys, np.diff(first, append=len(row))),
             }
         )
 
@@ -265,9 +271,8 @@ class SegmentIndex:
             keys = short_keys(partitions.subsets().hashes[filled], self.buckets)
             yield partitions, partitions.owner[filled], keys
 
-    def _keys(self, rows: pa.Table) -> Iterator[_Keys]:
+    def _keys(self, sets: ShingleSets) -> Iterator[_Keys]:
         """A set is indexed in its own band, and probes that band and the one below."""
-        sets = shingle_sets(rows["text"], self.shingle_words)
         for below in (False, True):
             partitions = Partitions(sets, self.similarity, below)
             subsets, deletions = partitions.subsets(), partitions.deletions()
@@ -290,7 +295,8 @@ def _commonest_other(nodes: np.ndarray, row: np.ndarray, named: np.ndarray) -> n
 
 def _planned_uses(plans: pa.Table) -> tuple[_Uses, np.ndarray]:
     """Every use of a list in some plans, and the row of each."""
-    postings, probes = (arrays.list_elements(plans[name]) for name in ("postings", "probes"))
-    keys, row = np.concatenate([postings, probes], axis=1)
-    probing = np.repeat([0, 1], [len(postings[0]), len(probes[0])])
-    return _Uses(keys, probing, plans["label"].to_numpy()[row], plans["size"].to_numpy()[row]), row
+    (postings, listed), (probes, probed) = unpacked(plans["postings"]), unpacked(plans["probes"])
+    row = np.concatenate([arrays.owners_of(listed), arrays.owners_of(probed)])
+    probing = np.repeat([0, 1], [len(postings), len(probes)])
+    of_sets = (plans[name].to_numpy()[row] for name in ("label", "size", "venue"))
+    return _Uses(np.concatenate([postings, probes]), probing, *of_sets), row

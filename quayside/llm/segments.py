@@ -22,6 +22,7 @@ _LARGEST_SET = 1 << 31
 _NARROWEST_BAND = Fraction(5, 4)
 # More segments than the H + 1 levels need, so that there are cheap ones to choose from.
 _SEGMENTS_PER_LEVEL = 1.5
+_SHINGLES_PER_SKETCH_WORD = 32
 
 
 class ShingleSets(NamedTuple):
@@ -34,6 +35,20 @@ class ShingleSets(NamedTuple):
         """The sum, modulo 2^64, of one value for each shingle over each set."""
         return _run_sums(values, self.sizes)
 
+    def sketches(self) -> tuple[np.ndarray, np.ndarray]:
+        """A bitmap of each set, in which every shingle flips one bit, and its number of words.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits. The widths are
+        powers of two, so a bitmap folds into any narrower one by exclusive or.
+        """
+        least = np.maximum(self.sizes / _SHINGLES_PER_SKETCH_WORD, 1)
+        widths = 1 << np.ceil(np.log2(least)).astype(np.int64)
+        offsets = 64 * arrays.offsets_of(widths)
+        bits = self.hashes.view(np.int64) & np.repeat(64 * widths - 1, self.sizes)
+        flips = np.zeros(offsets[-1], np.uint8)
+        np.add.at(flips, bits + np.repeat(offsets[:-1], self.sizes), np.uint8(1))
+        return np.packbits(flips & 1).view(np.int64), widths
+
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> ShingleSets:
     """The distinct runs of ``width`` words of each text; fewer words, if any, make one shingle."""

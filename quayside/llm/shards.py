@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import run_starts
+from quayside.llm.arrays import offsets_of, run_starts
 from quayside.llm.words import binary_array, text_bytes
 
 SHARD_BYTES_SETTING = "spark.quayside.llm.shardBytes"
@@ -75,6 +75,17 @@ class Topic:
         return own.mapInArrow(unpack, ", ".join(f"{name} bigint" for name in names))
 
 
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Lists of 64-bit integers as one binary value each, which Spark moves without a look in it."""
+    return binary_array(values.view(np.uint8), 8 * offsets_of(lengths)).cast(pa.binary())
+
+
+def unpacked(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The integers in a column of :func:`packed` lists, and the length of each list."""
+    data, offsets = text_bytes(lists)
+    return np.frombuffer(data, np.int64), np.diff(offsets) // 8
+
+
 def shard_bytes(rows: DataFrame) -> int:
     """The text that a task holds at once, for which it needs up to a hundred times the memory.
 

@@ -4,12 +4,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quayside.llm.jaccard_join import count_links, drop_near_copies, find_near_copies, similar_pairs
-from quayside.llm.segments import Partitions, ShingleSets, Similarity
+from quayside.llm.segments import Partitions, ShingleSets, Similarity, shingle_sets
 from quayside.llm.shards import SHARD_BYTES_SETTING
-from quayside.session import setting
+from quayside.session import setting, written
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, rank, words_of
 
@@ -84,6 +85,35 @@ def test_links_are_counted_as_by_brute_force():
     assert_same_rows(count_links(documents(rows)), expected)
 
 
+def test_large_groups_are_counted_without_a_row_for_each_link(small_shards, monkeypatch):
+    draw, table_sizes = random.Random(5), []
+    texts = [f"{prose(1, 100)} end{n}" for n in range(200)]
+    texts += [edited(prose(2, 100), 1 + n % 3, draw) for n in range(200)]
+    rows = list(enumerate(texts + texts[150:250]))
+
+    def measured(table, folder):
+        stored = written(table, folder)
+        table_sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("quayside.llm.corpus.written", measured)
+    found = find_near_copies(documents(rows), with_links=True).drop("set_id", "text_hash")
+    sets = [shingles(text, 5) for _, text in rows]
+    ends = Counter(end for link in links(sets, 0.75) for end in link[:2])
+    assert_same_rows(found, [(*row, ends[place]) for place, row in enumerate(brute_force(rows))])
+    assert max(table_sizes) < 10 * len(rows)
+
+
+def test_sketches_differ_in_no_more_bits_than_their_sets_in_shingles():
+    draw = random.Random(7)
+    texts = [edited(prose(1, 200), edits, draw) for edits in range(20)] + [prose(2, 200)]
+    words, _ = shingle_sets(pa.chunked_array([texts]), 5).sketches()
+    sketches = words.view(np.uint64).reshape(len(texts), -1)
+    apart = np.bitwise_count(sketches ^ sketches[0]).sum(axis=1)
+    assert all(apart <= [len(shingles(text, 5) ^ shingles(texts[0], 5)) for text in texts])
+    assert apart[-1] > Similarity(Fraction(3, 4)).most_differences(196, 196)
+
+
 def test_the_threshold_itself_links_and_one_unchanged_row_of_a_group_stays(join_strategy):
     words = prose(1, 105).split()
     other = prose(2, 105).split()
