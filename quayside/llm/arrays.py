@@ -59,6 +59,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def least_in_runs(runs: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """Of each run of equal values in ``runs``, the row that a sort by ``columns`` puts first."""
+    rows = np.arange(len(runs))
+    for column in columns:
+        first, values = run_starts(runs[rows]), column[rows]
+        least = np.minimum.reduceat(values, first)
+        rows = rows[values == np.repeat(least, np.diff(first, append=len(rows)))]
+    return rows[run_starts(runs[rows])]
+
+
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct rows of some columns, sorted."""
     order = np.lexsort(columns[::-1])
@@ -86,6 +96,12 @@ def positions_in(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return pc.index_in(keys, value_set=table).fill_null(-1).to_numpy()
 
 
+def positions_of_each(keys: list[np.ndarray], table: np.ndarray) -> list[np.ndarray]:
+    """:func:`positions_in` for several arrays of keys, for which ``table`` is hashed only once."""
+    ends = np.cumsum([len(each) for each in keys])
+    return np.split(positions_in(np.concatenate(keys), table), ends[:-1])
+
+
 def equal_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions ``(i, j)`` at which ``left[i] == right[j]``, in the order of ``i``."""
     order = np.argsort(right, kind="stable")

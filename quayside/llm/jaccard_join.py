@@ -149,24 +149,27 @@ class _Join:
         similarity = Similarity(Fraction(threshold).limit_denominator(1_000_000))
         texts = ids_and_texts(documents, id_column, text_column)
         index = SegmentIndex(similarity, shingle_words, shard_count(texts))
-        rows = sharded(texts.withColumn("text_hash", F.xxhash64("text")), index.buckets)
-        with staging(documents.sparkSession) as briefly:
-            subsets = in_shards(rows, index.send_subsets)
-            shared = briefly(in_buckets(subsets, index.find_shared_subsets))
-            screened = in_shards(rows, index.screen, shared, SCREENED)
-            screened = stage(screened.withColumn("row", F.monotonically_increasing_id()))
-
-        self.members = screened.drop("text", "oddness")
-        self.nodes = stage(
-            screened.where(F.col("text").isNotNull())
+        texts = texts.withColumn("text_hash", F.xxhash64("text"))
+        subsets = in_shards(sharded(texts, index.buckets), index.send_subsets)
+        shared = in_buckets(subsets, index.find_shared_subsets)
+        screened = in_buckets(shared, index.screen, SCREENED)
+        screened = stage(screened.withColumn("row", F.monotonically_increasing_id()))
+
+        self.members = screened.drop("may_link", "oddness")
+        sets = stage(
+            screened.where("may_link")
             .groupBy("set_hash", "oddness", F.col("n_shingles").alias("size"))
             .agg(
                 F.min("row").alias("node"),
                 F.min(seniority()).alias("senior"),
                 F.count("*").alias("copies"),
-                F.min("text").alias("text"),
             )
+            .withColumn("key", F.struct("senior.doc_id", "senior.text_hash"))
         )
+        texts = texts.select(F.struct("doc_id", "text_hash").alias("key"), "text")
+        seniors = lookup_join(texts, sets.select("key"), ["key"], "left_semi")
+        seniors = seniors.groupBy("key").agg(F.min("text").alias("text"))
+        self.nodes = stage(sets.hint("shuffle_hash").join(seniors, "key").drop("key"))
         self._index = index = replace(index, buckets=shard_count(self.nodes, _KEYS_FACTOR))
         rows = self.nodes.select("node", "size", "copies", "oddness", "text")
         rows = sharded(rows, index.buckets, "node")
@@ -224,8 +227,10 @@ class _Join:
                 F.unhex(F.lpad(F.hex(hub), 16, "0")).alias("keys"),
             )
 
-        guests = visits(self._plans.where("hub <> node"), "hub", True)
-        return guests.union(visits(self._plans.where("is_hub"), "node", False))
+        guests = self._plans.where("hub <> node")
+        chosen = guests.select(F.col("hub").alias("node"))
+        hubs = lookup_join(self._plans, chosen, ["node"], "left_semi")
+        return visits(guests, "hub", True).union(visits(hubs, "node", False))
 
     def _visits(self, labels: DataFrame, every_pair: bool) -> DataFrame:
         """The visits in which nodes meet all that may link with them and have other ``labels``."""

@@ -11,7 +11,6 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from quayside.llm import arrays
 from quayside.llm.segments import Partitions, ShingleSets, Similarity, shingle_sets
@@ -19,18 +18,33 @@ from quayside.llm.shards import Topic, packed, short_keys, unpacked
 
 SCREENED = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, set_hash struct<a: bigint, b: bigint>,"
-    " oddness float, text string"
+    " oddness float, may_link boolean"
 )
 PLANS = (
     "shard bigint, node bigint, text string, size bigint, copies bigint, hub bigint,"
-    " is_hub boolean, sketch binary, probes binary, postings binary"
+    " sketch binary, probes binary, postings binary"
 )
 VISITS = (
     "venue bigint, probing boolean, node bigint, label bigint, size bigint, sketch binary,"
     " keys binary"
 )
 
-_SUBSETS = Topic("subsets", check="u4")
+# A set has a slot for each of its two partitionings. Slots are numbered in 16 bits.
+_NO_SLOT = 0xFFFF
+_SETS_PER_SENDER = _NO_SLOT // 2
+
+_SUBSETS = Topic("subsets", check="u4", slot="u2")
+_SHARED = Topic("shared", slot="u2")
+_SETS = Topic(
+    "sets",
+    doc_id="i8",
+    unnamed="?",
+    text_hash="i8",
+    size="i8",
+    set_hash=("u8", 2),
+    private=("i4", 2),
+    most_differences=("i8", 2),
+)
 _ENTRIES = Topic("entries", check="u4", length="u4", asks="u1", oddness="f2", hub="i8")
 _QUESTIONS = Topic("questions", check="u4")
 _LISTS = Topic("lists", check="u4", length="i8", hub="i8")
@@ -75,11 +89,14 @@ class _Uses(NamedTuple):
         side of a list has one among these.
         """
         side = 2 * self.key + self.probing
-        ranked = np.lexsort([self.label, self.size * (1 - 2 * self.probing), side])
-        first = arrays.run_starts(side[ranked])
-        best_label = np.repeat(self.label[ranked[first]], np.diff(first, append=len(ranked)))
-        others = ranked[self.label[ranked] != best_label]
-        return self.at(np.append(ranked[first], others[arrays.run_starts(side[others])]))
+        order, rank = np.argsort(side), self.size * (1 - 2 * self.probing)
+
+        def best_of(uses: np.ndarray) -> np.ndarray:
+            return uses[arrays.least_in_runs(side[uses], rank[uses], self.label[uses])]
+
+        best, lengths = best_of(order), np.diff(arrays.run_starts(side[order]), append=len(order))
+        others = order[self.label[order] != np.repeat(self.label[best], lengths)]
+        return self.at(np.append(best, best_of(others)))
 
     def rivalries(self, champions: Self) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a use and a champion that have yet to be compared."""
@@ -99,42 +116,44 @@ class SegmentIndex:
     buckets: int
 
     def send_subsets(self, shard: int, rows: pa.Table) -> pa.Table:
-        """Send each subset that isn't empty, and send it twice if this shard repeats it."""
-        sets = shingle_sets(rows["text"], self.shingle_words)
-        keys = np.concatenate([keys for _, _, keys in self._filled_subsets(sets)])
-        keys = arrays.thinned(keys, copies=2)
-        return _SUBSETS.send(shard, keys >> 32, check=keys)
+        """Send the subsets, and all that :meth:`screen` needs to know without reading the texts.
 
-    def find_shared_subsets(self, bucket: int, packets: pa.Table) -> pa.Table:
-        subsets, shards = _SUBSETS.read(packets)
-        checks, counts = np.unique(subsets["check"], return_counts=True)
-        shared = arrays.positions_in(subsets["check"], checks[counts > 1]) >= 0
-        return _SUBSETS.send(bucket, shards[shared], check=subsets["check"][shared])
+        Rows are sorted, so that a retried task gives them the same slots.
+        """
+        rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+        return pa.concat_tables(
+            self._subset_packets(shard + part * self.buckets, rows.slice(start, _SETS_PER_SENDER))
+            for part, start in enumerate(range(0, len(rows), _SETS_PER_SENDER))
+        )
 
-    def screen(self, shard: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
-        """Keep the text of a set only if it has no allocation that costs nothing.
+    def find_shared_subsets(self, bucket: int, packets: pa.Table) -> pa.Table:
+        """Name the slot of every subset that came more than once, and pass the sets on."""
+        subsets, senders = _SUBSETS.read(packets)
+        checks = np.sort(subsets["check"])
+        repeated = arrays.positions_in(subsets["check"], checks[1:][checks[1:] == checks[:-1]]) >= 0
+        shared = np.flatnonzero(repeated & (subsets["slot"] != _NO_SLOT))
+        answers = _SHARED.send(bucket, senders[shared], slot=subsets["slot"][shared])
+        sets, senders = _SETS.read(packets)
+        fields = {name: sets[name] for name in sets.dtype.names}
+        return pa.concat_tables([answers, _SETS.send(bucket, senders, **fields)])
+
+    def screen(self, sender: int, inbox: pa.Table) -> pa.Table:
+        """A set may link only if it has no allocation that costs nothing.
 
         Such an allocation, on subsets that no other set has, proves that the set has no partner.
         ``oddness`` is the number of such subsets for each shingle.
         """
-        sets = shingle_sets(rows["text"], self.shingle_words)
-        _, shared = _SUBSETS.read_keyed(inbox)
-        may_link, oddness = np.zeros(len(rows), bool), np.zeros(len(rows), np.float32)
-        for partitions, owner, keys in self._filled_subsets(sets):
-            alone = arrays.positions_in(keys, shared) < 0
-            private = np.bincount(owner[alone], minlength=len(partitions.rows))
-            may_link[partitions.rows] |= private <= partitions.most_differences
-            np.maximum.at(oddness, partitions.rows, private / sets.sizes[partitions.rows])
-
-        halves = {"a": sets.sums(sets.hashes), "b": sets.sums(arrays.scramble(sets.hashes))}
+        (sets, _), (shared, _) = _SETS.read(inbox), _SHARED.read(inbox)
+        lost = np.bincount(shared["slot"], minlength=2 * len(sets)).reshape(-1, 2)
+        private, (a, b) = sets["private"] - lost, sets["set_hash"].T.astype(np.int64)
         return pa.table(
             {
-                "doc_id": rows["doc_id"],
-                "text_hash": rows["text_hash"],
-                "n_shingles": sets.sizes,
-                "set_hash": arrays.struct_of(**{k: v.view(np.int64) for k, v in halves.items()}),
-                "oddness": oddness,
-                "text": pc.if_else(may_link, rows["text"], None),
+                "doc_id": pa.array(sets["doc_id"].copy(), mask=sets["unnamed"].copy()),
+                "text_hash": sets["text_hash"].copy(),
+                "n_shingles": sets["size"].copy(),
+                "set_hash": arrays.struct_of(a=a, b=b),
+                "oddness": (private.max(axis=1) / sets["size"].clip(min=1)).astype(np.float32),
+                "may_link": (private <= sets["most_differences"]).any(axis=1),
             }
         )
 
@@ -167,7 +186,10 @@ class SegmentIndex:
     def measure_lists(self, bucket: int, packets: pa.Table) -> pa.Table:
         """Tell of every list in which a set could find another: its length and least odd set."""
         (entries, holders), (questions, askers) = _ENTRIES.read(packets), _QUESTIONS.read(packets)
-        checks, entry = np.unique(entries["check"], return_inverse=True)
+        order = np.argsort(entries["check"])
+        entries, holders = entries.take(order), holders[order]
+        first = arrays.run_starts(entries["check"])
+        checks, entry = entries["check"][first], arrays.owners_of(np.diff(first, append=len(order)))
         asked = arrays.positions_in(questions["check"], checks)
         asked, askers = asked[asked >= 0], askers[asked >= 0]
         lengths = np.bincount(entry, entries["length"], len(checks)).astype(np.int64)
@@ -175,10 +197,9 @@ class SegmentIndex:
         wanted[asked] = True
         wanted &= lengths > 0
 
-        of_wanted = wanted[entry]
-        entries, holders, entry = entries[of_wanted], holders[of_wanted], entry[of_wanted]
-        ranked = np.lexsort([entries["hub"], entries["oddness"], entry])
-        best = ranked[arrays.run_starts(entry[ranked])]
+        of_wanted = np.flatnonzero(wanted[entry])
+        entries, holders, entry = entries.take(of_wanted), holders[of_wanted], entry[of_wanted]
+        best = arrays.least_in_runs(entry, entries["oddness"].astype(np.float32), entries["hub"])
         hubs = np.zeros(len(checks), np.int64)
         hubs[entry[best]] = entries["hub"][best]
         told = np.concatenate([entry, asked[wanted[asked]]])
@@ -196,9 +217,9 @@ class SegmentIndex:
         for keys in self._keys(sets):
             row = keys.partitions.rows[keys.partitions.owner]
             whole, deleted = np.arange(len(row)), keys.deletion_segments
-            same, one_more, one_less = (
-                arrays.positions_in(wanted, list_keys)
-                for wanted in (keys.subsets, keys.subsets + 1, keys.deletions)
+            as_listed = keys.deletions + 1 if keys.indexed else keys.deletions[:0]
+            same, one_more, one_less, as_deletion = arrays.positions_of_each(
+                [keys.subsets, keys.subsets + 1, keys.deletions, as_listed], list_keys
             )
             others = np.maximum(lengths[same] - keys.indexed, 0)
             neighbours = lengths[one_more] + np.bincount(deleted, lengths[one_less], len(row))
@@ -208,7 +229,6 @@ class SegmentIndex:
                 taken = (found >= 0) & (levels[segment] >= level)
                 probes.append((row[segment[taken]], found[taken]))
             if keys.indexed:
-                as_deletion = arrays.positions_in(keys.deletions + 1, list_keys)
                 for found, segment in ((same, whole), (as_deletion, deleted)):
                     postings.append((row[segment[found >= 0]], found[found >= 0]))
 
@@ -222,7 +242,6 @@ class SegmentIndex:
             {
                 **{name: rows[name] for name in ("shard", "node", "text", "size", "copies")},
                 "hub": _commonest_other(nodes, row, lists["hub"][found]),
-                "is_hub": arrays.positions_in(nodes, lists["hub"]) >= 0,
                 "sketch": packed(*sets.sketches()),
                 "probes": keys_by_row(probes),
                 "postings": keys_by_row(postings),
@@ -262,14 +281,35 @@ class SegmentIndex:
             }
         )
 
-    def _filled_subsets(
-        self, sets: ShingleSets
-    ) -> Iterator[tuple[Partitions, np.ndarray, np.ndarray]]:
-        for below in (False, True):
+    def _subset_packets(self, sender: int, rows: pa.Table) -> pa.Table:
+        """Send each subset that isn't empty: with its slot, or twice without if it is repeated."""
+        sets, keys, slots = shingle_sets(rows["text"], self.shingle_words), [], []
+        most_differences = np.full((len(rows), 2), -1)
+        for side, below in enumerate((False, True)):
             partitions = Partitions(sets, self.similarity, below)
-            filled = partitions.subset_sizes > 0
-            keys = short_keys(partitions.subsets().hashes[filled], self.buckets)
-            yield partitions, partitions.owner[filled], keys
+            filled = np.flatnonzero(partitions.subset_sizes > 0)
+            keys.append(short_keys(partitions.subsets().hashes[filled], self.buckets))
+            slots.append((2 * partitions.rows + side).astype(np.uint16)[partitions.owner[filled]])
+            most_differences[partitions.rows, side] = partitions.most_differences
+
+        keys, slots = np.concatenate(keys), np.concatenate(slots)
+        order = np.argsort(keys)
+        keys, slots, sent = keys[order], slots[order], np.ones(len(keys), bool)
+        repeats = np.flatnonzero(keys[1:] == keys[:-1])
+        slots[repeats] = slots[repeats + 1] = _NO_SLOT
+        sent[2:] = keys[2:] != keys[:-2]
+        keys, slots = keys[sent], slots[sent]
+        fields = {
+            "doc_id": rows["doc_id"].fill_null(0).to_numpy(),
+            "unnamed": rows["doc_id"].is_null().to_numpy(),
+            "text_hash": rows["text_hash"].to_numpy(),
+            "size": sets.sizes,
+            "set_hash": np.c_[sets.sums(sets.hashes), sets.sums(arrays.scramble(sets.hashes))],
+            "private": np.bincount(slots, minlength=_NO_SLOT)[: 2 * len(rows)].reshape(-1, 2),
+            "most_differences": most_differences,
+        }
+        known = _SETS.send(sender, np.full(len(rows), sender % self.buckets), **fields)
+        return pa.concat_tables([known, _SUBSETS.send(sender, keys >> 32, check=keys, slot=slots)])
 
     def _keys(self, sets: ShingleSets) -> Iterator[_Keys]:
         """A set is indexed in its own band, and probes that band and the one below."""

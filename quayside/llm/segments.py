@@ -139,7 +139,8 @@ class Partitions:
         """
         prices = np.concatenate([first_costs, np.maximum(first_costs, second_costs)])
         owners = np.tile(self.owner, 2)
-        steps = np.lexsort([prices, owners])
+        prices = 2 * prices.clip(max=1 << 30).astype(np.int64) + np.repeat([0, 1], len(self.owner))
+        steps = np.argsort(owners << 32 | prices)
         first_steps = arrays.offsets_of(np.bincount(owners, minlength=len(self.rows)))[:-1]
         taken = steps[arrays.ranges(first_steps, self.levels_needed)]
         return np.bincount(taken % max(len(self.owner), 1), minlength=len(self.owner))

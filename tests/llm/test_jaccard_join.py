@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from quayside.llm.jaccard_join import count_links, drop_near_copies, find_near_copies, similar_pairs
+from quayside.llm.segment_index import SegmentIndex
 from quayside.llm.segments import Partitions, ShingleSets, Similarity, shingle_sets
 from quayside.llm.shards import SHARD_BYTES_SETTING
 from quayside.session import setting, written
@@ -114,6 +115,26 @@ def test_sketches_differ_in_no_more_bits_than_their_sets_in_shingles():
     assert apart[-1] > Similarity(Fraction(3, 4)).most_differences(196, 196)
 
 
+def test_sets_are_screened_without_a_second_reading_of_their_texts():
+    index = SegmentIndex(Similarity(Fraction(3, 4)), shingle_words=5, buckets=2)
+    crowded = [(n, "") for n in range(40_000)] + [(-1, prose(1, 80)), (None, prose(2, 80))]
+    small = [(-2, f"{prose(2, 80)} more"), (-3, prose(3, 80)), (-4, prose(3, 80))]
+    packets = []
+    for shard, rows in enumerate([crowded, small]):
+        ids, texts = zip(*rows)
+        table = pa.table({"doc_id": ids, "text": texts, "text_hash": range(len(rows))})
+        packets.append(index.send_subsets(shard, table))
+
+    def delivered(packets, step):
+        to = packets["to"].to_numpy()
+        return pa.concat_tables(step(n, packets.filter(to == n)) for n in np.unique(to))
+
+    answers = delivered(pa.concat_tables(packets), index.find_shared_subsets)
+    screened = delivered(answers, index.screen)
+    assert Counter(screened["doc_id"].to_pylist()) == Counter(row[0] for row in crowded + small)
+    assert set(screened.filter(screened["may_link"])["doc_id"].to_pylist()) == {None, -2, -3, -4}
+
+
 def test_the_threshold_itself_links_and_one_unchanged_row_of_a_group_stays(join_strategy):
     words = prose(1, 105).split()
     other = prose(2, 105).split()
