@@ -91,9 +91,14 @@ def read_partitioned(spark: SparkSession, folder: str, schema: Schema, by: str)
 
 
 def export_compacted(output: VersionedFolder, rows: DataFrame, file_count: int) -> str:
-    """Parquet in ``file_count`` files of about equal size."""
+    """Parquet in ``file_count`` files of about equal size.
+
+    A file has one writer. That of a single file streams ``rows`` from their source, without a
+    shuffle and a sort of them all, so rows that are costly to compute should be stored first.
+    """
+    parts = rows.coalesce(1) if file_count == 1 else rows.repartition(file_count)
     with output.writing() as folder:
-        rows.repartition(file_count).write.option("maxRecordsPerFile", 0).parquet(folder)
+        parts.write.option("maxRecordsPerFile", 0).parquet(folder)
     return folder
 
 

@@ -55,6 +55,21 @@ def test_compaction_gives_the_chosen_number_of_files(spark, warehouse):
     assert_same_rows(compacted, [(n,) for n in range(1_000)])
 
 
+def test_compaction_into_one_file_shuffles_nothing(spark, warehouse):
+    stored = warehouse.save("numbers", spark.range(0, 1_000, 1, 20)).read()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "compaction")
+    try:
+        folder = exports.export_compacted(warehouse.output("out"), stored, 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    compacted = spark.read.parquet(folder)
+    assert len(compacted.inputFiles()) == 1
+    assert_same_rows(compacted, [(n,) for n in range(1_000)])
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("compaction"))
+    assert [len(job.stageIds) for job in jobs] == [1]
+
+
 def test_any_text_survives_as_a_partition_value(spark, warehouse):
     names = ["007", "a/b=%41", "Zoë", "/" * 300, "/" * 301, "__HIVE_DEFAULT_PARTITION__", None]
     rows, schema = [(name, n) for n, name in enumerate(names)], "name string, n int"
