@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.arrays import GOLDEN_RATIO, offsets_of, owners_of, run_starts, scramble, tally
+from quayside.llm.arrays import GOLDEN_RATIO, offsets_of, run_starts, scramble, tally
 from quayside.llm.words import Words, eight_bytes_at, text_bytes
 
 _HISTORY = 5
@@ -58,6 +58,9 @@ _TEXTS_IN_STEP = 24
 _TEXT_LEARNING_RATE = 0.02
 _TEXT_INERTIA = 1e5
 
+# Votes take 128 bytes a gram, so texts with more distinct grams than this are coded half by half.
+_VOTED_GRAMS = 1 << 20
+
 
 def grams_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The grams of the texts, read as words with single spaces and an end, and their number."""
@@ -192,7 +195,12 @@ class Mixer:
     def text_bits(self, table: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each text, from what :func:`grams_of` returns."""
         distinct, gram = distinct_grams(grams)
-        return coded_bits(self.votes(table, distinct), gram, sizes)
+        if len(distinct) <= _VOTED_GRAMS or len(sizes) == 1:
+            return coded_bits(self.votes(table, distinct), gram, sizes)
+        del distinct, gram
+        half = len(sizes) // 2
+        halves = zip(np.split(grams, [sizes[:half].sum()]), np.split(sizes, [half]))
+        return np.concatenate([self.text_bits(table, *texts) for texts in halves])
 
     def _predict(self, packed: np.ndarray, prefixes: np.ndarray) -> _Prediction:
         odds = (packed >> 2) * np.float32(1 / _ODDS_SCALE)
@@ -253,9 +261,10 @@ def _deduplicated(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     tagged = grams * GOLDEN_RATIO | low_bits
     tagged -= np.arange(len(grams), dtype=np.uint64)
     tagged.sort()
-    order = (~tagged & low_bits).view(np.int64)
+    order = np.invert(tagged, out=tagged).view(np.int64)
+    order &= low_bits
     first, places = run_starts(grams[order]), np.empty(len(grams), np.int32)
-    places[order] = owners_of(np.diff(first, append=len(grams)))
+    places[order] = np.arange(len(first), dtype=np.int32).repeat(np.diff(first, append=len(grams)))
     return grams[order[first]], places
 
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,7 +91,9 @@ class LanguageModel:
         """
         if self.spread is not None:
             raise ValueError("This model is spread over the cluster: use scores() instead")
-        return map_texts(text, self._score, _SCORE, _SLICE_BYTES)
+        # In the function's closure, a worker would hold the table twice: pickled and unpickled.
+        table = SparkSession.active().sparkContext.broadcast(self.table)
+        return map_texts(text, partial(_score, table=table, mixer=self.mixer), _SCORE, _SLICE_BYTES)
 
     def scores(self, texts: DataFrame, name: str = "score") -> DataFrame:
         """Rows with a ``doc_id``, with their ``text`` replaced by its :meth:`score` as ``name``."""
@@ -104,10 +106,6 @@ class LanguageModel:
         whole = F.col("rest").withField(quoted, F.col("score"))
         return scored.select(whole.alias("whole")).select("whole.*")
 
-    def _score(self, texts: pa.Array) -> pa.StructArray:
-        grams, sizes = grams_of(split_words(texts, lower=True))
-        return _as_scores(self.mixer.text_bits(self.table, grams, sizes), sizes)
-
     def _scored_in_shards(self, rows: DataFrame) -> DataFrame:
         context = rows.sparkSession.sparkContext
         short, parts = context.broadcast(self.table), []
@@ -164,8 +162,7 @@ def fit_language_model(
     table = opinion_table(*counted)
     if len(table) + long["count"].to_numpy().sum() > 1 << table_bits:
         return LanguageModel(table, mixer, grams, buckets)
-    rest, _ = _ROWS.read(in_buckets(grams, _send_long_table).toArrow())
-    return LanguageModel(np.concatenate([table, rest.take(np.argsort(rest["key"]))]), mixer)
+    return LanguageModel(_whole_table(table, in_buckets(grams, _send_long_table).toArrow()), mixer)
 
 
 def _send_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -217,6 +214,18 @@ def _send_long_table(bucket: int, packets: pa.Table) -> pa.Table:
     return _ROWS.send(bucket, to, key=table["key"], opinions=table["opinions"])
 
 
+def _whole_table(short_table: np.ndarray, packets: pa.Table) -> np.ndarray:
+    """All rows in the order of their keys, each copied from its packet straight to its place."""
+    long = (np.frombuffer(packet.as_buffer(), TABLE_ROW) for packet in packets["records"])
+    parts = [short_table, *long]
+    keys = np.concatenate([part["key"] for part in parts])
+    keys.sort()
+    table = np.empty(len(keys), TABLE_ROW)
+    for part in parts:
+        table[np.searchsorted(keys, part["key"])] = part
+    return table
+
+
 def _learned_mixer(grams: DataFrame, short_table: np.ndarray, streams: int) -> Mixer:
     short = grams.sparkSession.sparkContext.broadcast(short_table)
 
@@ -240,6 +249,11 @@ def _learned_mixer(grams: DataFrame, short_table: np.ndarray, streams: int) -> M
     return Mixer(means.sort_by("place")["value"].to_numpy())
 
 
+def _score(texts: pa.Array, table: Broadcast, mixer: Mixer) -> pa.StructArray:
+    grams, sizes = grams_of(split_words(texts, lower=True))
+    return _as_scores(mixer.text_bits(table.value, grams, sizes), sizes)
+
+
 def _ask(shard: int, rows: pa.Table, buckets: int) -> pa.Table:
     distinct, _ = distinct_grams(grams_of(split_words(rows["text"], lower=True))[0])
     return _QUESTIONS.send(shard, bucket_of(family_of(distinct), buckets), gram=distinct)

@@ -89,16 +89,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     texts = ids_and_texts(read_table(spark, folder, "documents"), "doc_id", "text")
     texts = texts.withColumn("held_out", fold("doc_id", 5).eqNullSafe(1))
     model = fit_language_model(texts.where(~F.col("held_out")))
-    scored = model.scores(with_unigram_scores(texts), "coded")
-    return scored.select(
+    # Each model reads the texts by itself: chained, they would need two Python workers in a task.
+    # Ids may be null or repeated, so the scores meet by id and text.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    counted = with_unigram_scores(texts).withColumn("key", key)
+    coded = model.scores(texts.withColumn("key", key)).select("key", "score.*")
+    return counted.join(coded.dropDuplicates(["key"]), "key").select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         "train_tokens",
         "base_score",
-        F.col("coded.log10_probability").alias("score"),
-        "coded.bits_per_byte",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
     )
 
 

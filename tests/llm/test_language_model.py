@@ -1,5 +1,7 @@
 import math
 import random
+import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm.context_mixing import Mixer, grams_of
-from quayside.llm.corpus import ids_and_texts
+from quayside.llm.corpus import fold, ids_and_texts
 from quayside.llm.language_model import LanguageModel, fit_language_model
 from quayside.llm.queries import language_model_scores, read_table
 from quayside.llm.unigrams import with_unigram_scores
@@ -37,6 +39,14 @@ def bits_of(model, data: bytes) -> float:
     return model.mixer.text_bits(model.table, np.array(grams, np.uint64), np.array([len(data)]))[0]
 
 
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("start", [b"a", b"of th", b"\xff\x00qq7 " * 64])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, start):
     bits = [bits_of(model, start + bytes([byte])) - bits_of(model, start) for byte in range(256)]
@@ -134,6 +144,24 @@ def test_a_model_too_large_for_a_task_gives_the_same_scores():
         spread.score("text")
 
 
+def test_votes_of_varied_texts_are_not_all_held_at_once(model):
+    # Random bytes, made up for the test so that hardly any gram repeats.
+    noise = pa.array([random.Random(seed).randbytes(3000 + seed) for seed in range(500)])
+    grams, sizes = grams_of(split_words(noise))
+    bits, peak = with_peak_bytes(lambda: model.mixer.text_bits(model.table, grams, sizes))
+    assert peak < 128 * len(grams)
+    for row in (0, 249, 250, 499):
+        alone = model.mixer.text_bits(model.table, *grams_of(split_words(noise[row : row + 1])))
+        assert bits[row] == pytest.approx(alone[0], rel=1e-6)
+
+
+def test_the_table_is_not_copied_into_the_scoring_function(model):
+    large = LanguageModel(np.zeros(1_000_000, model.table.dtype), model.mixer)
+    model.score("text")
+    _, peak = with_peak_bytes(lambda: large.score("text"))
+    assert peak < large.table.nbytes / 2
+
+
 def test_without_training_texts_a_byte_takes_eight_bits():
     blank = fit_language_model(documents([]), table_bits=10)
     assert mean_bits_per_byte(documents([(1, "any text"), (2, None)]), blank) == pytest.approx(8)
@@ -163,3 +191,30 @@ def test_the_query_finds_held_out_texts_harder(spark, data_dir):
     assert (training.n_known == training.n_tokens).all()
     assert set(found.train_tokens) == {training.n_tokens.sum()}
     assert training.bits_per_byte.median() < held_out.bits_per_byte.median() < 3
+
+
+@pytest.fixture(scope="module")
+def odd_scores(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    documents(odd_rows()).write.parquet(str(folder / "documents.parquet"))
+    return language_model_scores(spark, str(folder))
+
+
+def test_a_task_of_the_query_needs_one_python_worker_at_most(odd_scores):
+    def most_workers(node, above=0):
+        name, children = node.nodeName(), node.children()
+        own = 0 if "Exchange" in name else above + bool(re.search("Python|Arrow|Pandas", name))
+        return max([own, *(most_workers(children.apply(n), own) for n in range(children.size()))])
+
+    assert most_workers(odd_scores._jdf.queryExecution().executedPlan().initialPlan()) == 1
+
+
+def test_rows_with_null_or_repeated_ids_each_get_both_of_their_own_scores(odd_scores):
+    texts = ids_and_texts(documents(odd_rows()), "doc_id", "text")
+    texts = texts.withColumn("held_out", fold("doc_id", 5).eqNullSafe(1))
+    fitted = fit_language_model(texts.where("not held_out"))
+    expected = fitted.scores(with_unigram_scores(texts)).sort("doc_id", "score.bits_per_byte")
+    found = odd_scores.sort("doc_id", "bits_per_byte").collect()
+    assert len(found) == len(odd_rows())
+    for row, (*counted, coded) in zip(found, expected.collect(), strict=True):
+        assert row == pytest.approx((*counted, coded.log10_probability, coded.bits_per_byte))
